@@ -1,0 +1,107 @@
+"""Graph algorithms as repeated joins. Each writes its state as it goes, to keep lineage short."""
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from nightledger.operators.lookups import lookup
+from nightledger.operators.rows import stack
+from nightledger.storage.scratch import materialize
+
+_STEPS_PER_WRITE = 5
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every ``node`` of the undirected ``edges (node, other)`` with its ``component``.
+
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes the name of whoever
+    hashes lowest among itself and its neighbours, and nodes of one name merge. The graph shrinks by
+    a constant factor per step, so even a long chain takes a logarithmic number of steps.
+    """
+    renamings = []
+    for step in count():
+        ends = edges.select(F.explode(F.array("node", "other")).alias("end"), "node", "other")
+        lowest = F.least(
+            *(
+                F.struct(F.xxhash64(name, F.lit(step)).alias("rank"), F.col(name).alias("name"))
+                for name in ("node", "other")
+            )
+        )
+        names = ends.groupBy("end").agg(F.min(lowest)["name"]).toDF("node", "component")
+        names = materialize(names, "names")
+        renamings.append(names)
+        merged = lookup(lookup(edges, names, "node"), names.toDF("other", "beside"), "other")
+        edges = (
+            merged.where("component != beside")
+            .selectExpr("least(component, beside) AS node", "greatest(component, beside) AS other")
+            .distinct()
+        )
+        edges = materialize(edges, "edges")
+        if edges.isEmpty():
+            break
+
+    labels = renamings.pop()
+    for names in reversed(renamings):
+        labels = lookup(names, labels.toDF("component", "final"), "component").select(
+            "node", F.coalesce("final", "component").alias("component")
+        )
+    return labels
+
+
+def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
+    """The ``hops`` from each reachable ``node`` to its nearest ``source``, the least if several.
+
+    Nodes are adjacent if they share a group in ``memberships (node, group)``. The search passes
+    through the groups, so their members are never paired.
+    """
+    memberships = materialize(memberships, "memberships")
+    levels = [materialize(sources.select("node", F.col("node").alias("source")), "level")]
+    nearest = F.min("source").alias("source")
+    while not levels[-1].isEmpty():
+        groups = lookup(memberships, levels[-1], "node", "inner").groupBy("group").agg(nearest)
+        reached = lookup(memberships, groups, "group", "inner").groupBy("node").agg(nearest)
+        # In an undirected graph a step can only lead back into the last two levels.
+        levels.append(materialize(reached.join(stack(levels[-2:]), "node", "left_anti"), "level"))
+    return stack(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
+
+
+def spread_scores(
+    ties: DataFrame, seeds: DataFrame, steps: int, damping: float
+) -> tuple[DataFrame, DataFrame]:
+    """Personalised PageRank on a two-sided graph, for a fixed number of steps.
+
+    ``ties`` has the columns ``left, right, weight``; ``seeds`` has ``node, base`` and lies on the
+    left. Returns ``node, score`` for the nodes of either side that anything reached.
+
+    A side's scores depend only on the other side's scores of the step before. So each join carries
+    two consecutive steps across in one direction, rather than one step in both.
+    """
+    directions = [_shares(ties, "left", "right"), _shares(ties, "right", "left")]
+    restart = (1 - damping) * F.col("base")
+    restarts = seeds.select("node", restart.alias("score"), restart.alias("next_score"))
+
+    def cross(scores: DataFrame, step: int) -> DataFrame:
+        passed = lookup(directions[step % 2], scores, "node", "inner").select(
+            F.col("target").alias("node"),
+            *((damping * F.col("share") * F.col(s)).alias(s) for s in ("score", "next_score")),
+        )
+        received = passed.unionByName(restarts) if step % 2 else passed
+        return received.groupBy("node").agg(*(F.sum(s).alias(s) for s in ("score", "next_score")))
+
+    scores = seeds.select("node", F.col("base").alias("score"), restart.alias("next_score"))
+    for step in range(steps - 1):
+        scores = cross(scores, step)
+        if (steps - 2 - step) % _STEPS_PER_WRITE == 0:
+            scores = materialize(scores, "scores")
+    this_side = scores.selectExpr("node", "next_score AS score")
+    far_side = cross(scores, steps - 1).select("node", "score")
+    return (this_side, far_side) if steps % 2 else (far_side, this_side)
+
+
+def _shares(ties: DataFrame, origin: str, target: str) -> DataFrame:
+    """The part of its score that each ``node`` on one side passes to each ``target``."""
+    outgoing = ties.select(F.col(origin).alias("node"), F.col(target).alias("target"), "weight")
+    totals = outgoing.groupBy("node").agg(F.sum("weight").alias("total"))
+    shares = lookup(outgoing, totals, "node").selectExpr("node", "target", "weight / total AS share")
+    return materialize(shares, "shares")
