@@ -12,6 +12,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from nightledger.functions.values import sort_key
 
+_COPIES_PER_LOT = 50_000
+
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables with the same columns, repeats included."""
@@ -34,6 +36,19 @@ def _pick(extreme, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return picked.select(*keys, "picked.*")
 
 
+def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row as many times as given. A large number is spread over tasks in lots."""
+    lots = F.sequence(times, F.lit(1), F.lit(-_COPIES_PER_LOT))
+    copies = F.array_repeat(F.lit(True), F.least("_left", F.lit(_COPIES_PER_LOT)).cast("int"))
+    return (
+        rows.where(times > 0)
+        .withColumn("_left", F.explode(lots))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("_copy", F.explode(copies))
+        .select(*rows.columns)
+    )
+
+
 def scalar(rows: DataFrame, aggregate: Column) -> Any:
     """The value of one aggregate over all rows."""
     return rows.agg(aggregate).first()[0]

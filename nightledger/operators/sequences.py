@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.values import sort_key
-from nightledger.operators.slices import find_borders
+from nightledger.operators.rows import repeat_rows
+from nightledger.operators.slices import plan_slices
 
 
 def with_neighbours(
@@ -15,40 +16,53 @@ def with_neighbours(
     order: Sequence[str],
     neighbours: Mapping[str, tuple[Column | str, int]],
     outline: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add values from the rows around each row: exactly LEAD and LAG, in one shuffle.
 
     ``neighbours`` maps a new column to a value and an offset; 1 is the next row and -2 the row
     before the previous one. ``order`` is ascending with nulls last, and null keys form one group.
+    With ``distinct``, repeated rows are dropped first, within the same shuffle.
 
     The slices of a busy key overlap: rows near a cut go to both sides of it, so every row finds
     its neighbours in its own slice. Cuts are planned from the keys and the first two order columns.
     ``outline`` is a cheaper table to plan from, such as ``rows`` before a lookup; each combination
     of those columns in it must occur in ``rows``.
     """
-    ascending = [F.asc_nulls_last(name) for name in order]
-
-    def shifted(*partition: str) -> dict[str, Column]:
-        window = Window.partitionBy(*partition).orderBy(*ascending)
-        return {
-            name: F.lead(value, offset).over(window) for name, (value, offset) in neighbours.items()
-        }
-
     position = sort_key([*keys, *order[:2]])
     reach = max(abs(offset) for _, offset in neighbours.values())
-    borders = find_borders(rows if outline is None else outline, keys, position, margin=reach)
-    if borders is None:
-        return rows.withColumns(shifted(*keys))
+    slicing = plan_slices(rows if outline is None else outline, keys, position, margin=reach)
 
-    # Borders come in threes: where the overlap starts, the cut, and where the overlap ends.
-    return (
-        rows.withColumn("_passed", borders.passed(position))
-        .withColumn("_slice", F.explode(F.expr("sequence(_passed div 3, (_passed + 2) div 3)")))
-        .repartition(*keys, "_slice")
-        .withColumns(shifted(*keys, "_slice"))
-        .where("_slice = (_passed + 1) div 3")
-        .drop("_passed", "_slice")
-    )
+    def shift_within(part: DataFrame, *partition: str) -> DataFrame:
+        part = part.repartition(*partition)
+        window = Window.partitionBy(*partition).orderBy(*map(F.asc_nulls_last, order))
+        return (part.distinct() if distinct else part).withColumns(
+            {name: F.lead(value, by).over(window) for name, (value, by) in neighbours.items()}
+        )
+
+    def shift(part: DataFrame) -> DataFrame:
+        if not slicing.borders:
+            return shift_within(part, *keys)
+        # Borders come in threes: where an overlap starts, the cut, and where the overlap ends.
+        slices = F.expr("sequence(_passed div 3, (_passed + 2) div 3)")
+        part = slicing.count_borders(part, position, "_passed")
+        part = shift_within(part.withColumn("_slice", F.explode(slices)), *keys, "_slice")
+        return part.where("_slice = (_passed + 1) div 3").drop("_passed", "_slice")
+
+    if not slicing.has_crowd:
+        return shift(rows)
+    if distinct:
+        return shift(rows.distinct())
+
+    # Of many copies of a row only the outer ones see other rows; the rest need no sorting.
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    outer = F.least("_copies", F.lit(2 * reach))
+    own_values = {
+        name: F.col(value) if isinstance(value, str) else value
+        for name, (value, _) in neighbours.items()
+    }
+    inner = repeat_rows(counted, F.col("_copies") - outer).withColumns(own_values)
+    return shift(repeat_rows(counted, outer)).unionByName(inner).drop("_copies")
 
 
 def with_running_sums(
@@ -77,26 +91,26 @@ def with_running_sums(
         return F.coalesce(total, F.lit(0))
 
     valued = rows.withColumns({name: value for name, (value, _) in sums.items()})
-    borders = find_borders(rows if outline is None else outline, [key], position(0))
-    if borders is None:
+    slicing = plan_slices(rows if outline is None else outline, [key], position(0))
+    if not slicing.borders:
         return valued.withColumns({name: running(name, key) for name in sums})
 
     # A row's value is posted to the slice in which its delay runs out.
     due = {delay: f"_due_{delay}" for delay in sorted({0, *(delay for _, delay in sums.values())})}
-    posted = (
-        valued.withColumns({due[delay]: borders.passed(position(delay)) for delay in due})
-        .withColumn("_slice", F.explode(F.array_distinct(F.array(*due.values()))))
-        .withColumns(
-            {
-                name: F.when(F.col("_slice") == F.col(due[delay]), F.col(name))
-                for name, (_, delay) in sums.items()
-            }
-        )
+    posted = valued
+    for delay, slice_no in due.items():
+        posted = slicing.count_borders(posted, position(delay), slice_no)
+    posted = posted.withColumn("_slice", F.explode(F.array_distinct(F.array(*due.values()))))
+    posted = posted.withColumns(
+        {
+            name: F.when(F.col("_slice") == F.col(due[delay]), F.col(name))
+            for name, (_, delay) in sums.items()
+        }
     )
     earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     opening = F.struct(*(F.sum(name).over(earlier).alias(name) for name in sums))
     openings = (
-        posted.where(borders.is_busy)
+        posted.where(slicing.is_busy())
         .groupBy(key, "_slice")
         .agg(*(F.sum(name).alias(name) for name in sums))
         .select(key, "_slice", opening.alias("_opening"))

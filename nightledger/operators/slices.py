@@ -13,40 +13,53 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from nightledger.functions.values import holds
+
 # Session setting: keys with fewer rows than this are left whole.
 MIN_SLICE_ROWS = "spark.nightledger.minSliceRows"
 
 _DEFAULT_MIN_SLICE_ROWS = 16_000
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 100
+_SLICES_PER_PARTITION = 8
+_SAMPLES_PER_SLICE = 50
 # Bounds the sample and the list of borders, however large the table is.
 _MAX_SLICES = 20_000
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
-class Borders:
-    """A sorted constant array of positions, all of them within busy keys."""
+class Slicing:
+    """Where the busy keys of a table are cut.
+
+    ``borders`` are positions, in order, as JSON. ``has_crowd`` tells that a single position holds
+    more than a slice of rows, which no cut can divide.
+    """
 
-    positions: Column
-    size: int
-    is_busy: Column
+    keys: Sequence[str]
+    borders: Sequence[str] = ()
+    busy_hashes: frozenset[int] = frozenset()
+    has_crowd: bool = False
 
-    def passed(self, position: Column) -> Column:
-        """How many borders lie at or before a busy key's position, by binary search; else 0."""
+    def is_busy(self) -> Column:
+        hashes = ", ".join(f"{hashed}L" for hashed in sorted(self.busy_hashes))
+        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({hashes})")
 
-        def advance(count: Column, stride: Column) -> Column:
-            border = F.get(self.positions, count + stride - 1)
-            return F.when(border <= position, count + stride).otherwise(count)
+    def count_borders(self, rows: DataFrame, position: Column, name: str) -> DataFrame:
+        """Add ``name``: how many borders lie at or before a busy key's position; else 0.
 
-        strides = [1 << bit for bit in reversed(range(self.size.bit_length()))]
-        return F.when(self.is_busy, F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
+        A binary search with one projection per level, so that it stays within generated code.
+        """
+        rows = rows.withColumns({"_position": F.when(self.is_busy(), position), name: F.lit(0)})
+        level_type = ArrayType(rows.schema["_position"].dataType)
+        for bit in reversed(range(len(self.borders).bit_length())):
+            level = ",".join(self.borders[2**bit - 1 :: 2 ** (bit + 1)])
+            border = F.get(F.from_json(F.lit(f"[{level}]"), level_type, _JSON_OPTIONS), name)
+            is_past = holds(border <= F.col("_position")).cast("int")
+            rows = rows.withColumn(name, 2 * F.col(name) + is_past)
+        return rows.drop("_position")
 
 
-def find_borders(
-    rows: DataFrame, keys: Sequence[str], position: Column, margin: int = 0
-) -> Borders | None:
-    """Where to cut the busy keys of ``rows``, or ``None`` if there are none.
+def plan_slices(rows: DataFrame, keys: Sequence[str], position: Column, margin: int = 0) -> Slicing:
+    """Find the busy keys of ``rows``, and where to cut them.
 
     ``position`` is a struct that starts with the keys and orders the rows. Each cut is one border.
     With a ``margin`` it is three: the cut itself, and a position on either side of it that is at
@@ -55,36 +68,39 @@ def find_borders(
     total = rows.count()
     slice_rows = max(_slice_rows(rows.sparkSession, total), 2 * margin + 1)
     if total <= slice_rows:
-        return None
+        return Slicing(keys)
 
+    # At most a million positions, which one task sorts in seconds.
     samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
     sample = (
         rows.sample(fraction=samples_per_slice / slice_rows, seed=0)
-        .select(*keys, position.alias("position"))
-        .repartition(*keys)
-        .distinct()
+        .groupBy(*keys, position.alias("position"))
+        .count()
+        .coalesce(1)
     )
     in_order = Window.partitionBy(*keys).orderBy("position")
-    offsets = sorted({-margin, 0, margin})
-    key_hash = F.xxhash64(*keys)
-    cuts = (
+    around = [F.lead("position", offset).over(in_order) for offset in sorted({-margin, 0, margin})]
+    is_cut = (F.row_number().over(in_order) % samples_per_slice == 0) & around[-1].isNotNull()
+    borders = F.array(*(F.to_json(border, _JSON_OPTIONS) for border in around))
+    findings = (
         sample.select(
-            key_hash.alias("key_hash"),
-            F.row_number().over(in_order).alias("rank"),
-            F.array(*(F.lead("position", at).over(in_order) for at in offsets)).alias("borders"),
+            "position",
+            F.xxhash64(*keys).alias("key_hash"),
+            F.when(is_cut, borders).alias("borders"),
+            (F.col("count") > samples_per_slice).alias("is_crowd"),
         )
-        .where((F.col("rank") % samples_per_slice == 0) & F.element_at("borders", -1).isNotNull())
-        .select("key_hash", F.explode("borders").alias("border"))
+        .where("borders IS NOT NULL OR is_crowd")
+        .orderBy("position")
+        .drop("position")
+        .collect()
+    )
+    cuts = [found for found in findings if found.borders]
+    return Slicing(
+        keys,
+        borders=[border for cut in cuts for border in cut.borders],
+        busy_hashes=frozenset(cut.key_hash for cut in cuts),
+        has_crowd=any(found.is_crowd for found in findings),
     )
-    found = cuts.select("key_hash", F.to_json("border", _JSON_OPTIONS)).collect()
-    if not found:
-        return None
-
-    # One JSON literal, which the optimizer folds, is far cheaper than a literal per border.
-    text = F.lit(f"[{','.join(border for _, border in found)}]")
-    positions = F.from_json(text, ArrayType(cuts.schema["border"].dataType), _JSON_OPTIONS)
-    busy_hashes = sorted({hashed for hashed, _ in found})
-    return Borders(F.sort_array(positions), len(found), key_hash.isin(busy_hashes))
 
 
 def _slice_rows(spark: SparkSession, total: int) -> int:

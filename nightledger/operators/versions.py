@@ -10,14 +10,16 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.times import as_text, moment
+from nightledger.functions.times import as_text, moment, ticks
 from nightledger.functions.values import differs
 from nightledger.model import OPEN_END, Entity
 from nightledger.operators.lookups import lookup
-from nightledger.operators.rows import last_per_key
-from nightledger.operators.sequences import with_neighbours
+from nightledger.operators.rows import last_per_key, stack
+from nightledger.operators.sequences import with_neighbours, with_running_sums
 from nightledger.storage.scratch import materialize
 
+_LONG_HISTORY = 500
+
 
 def is_open() -> Column:
     return F.col("effective_to") == moment(OPEN_END)
@@ -72,10 +74,38 @@ def timeline(
     )
 
 
-def lookup_as_of(rows: DataFrame, periods: DataFrame, key: str, time: str) -> DataFrame:
-    """Give each row the values that its key had at its time. Rows are neither lost nor copied."""
-    within = (F.col("since") <= F.col(time)) & (F.col(time) < F.col("until"))
-    return lookup(rows, periods, key, condition=within).drop("since", "until")
+def in_period(time: str) -> Column:
+    return (F.col("since") <= F.col(time)) & (F.col(time) < F.col("until"))
+
+
+def has_long_history(*keys: DataFrame) -> bool:
+    """Whether a key has too many rows, in one of these key columns, to try them one by one."""
+    rows = stack(of_one.toDF("key").withColumn("history", F.lit(n)) for n, of_one in enumerate(keys))
+    return not rows.groupBy("history", "key").count().where(F.col("count") > _LONG_HISTORY).isEmpty()
+
+
+def lookup_as_of(
+    rows: DataFrame, periods: DataFrame, key: str, time: str, by_sorting: bool = False
+) -> DataFrame:
+    """Give each row the values that its key had at its time. Rows are neither lost nor copied.
+
+    Normally a row is tried against each of its key's few periods, which takes one join. Where
+    histories are long, ``by_sorting`` first finds the one period that fits, at the price of a sort.
+    """
+    if not by_sorting:
+        return lookup(rows, periods, key, condition=in_period(time)).drop("since", "until")
+
+    # A row and its period are the two for which the same number of the key's periods has begun.
+    starts = periods.select(key, F.col("since").alias(time), F.struct("*").alias("_period"))
+    events = rows.unionByName(starts, allowMissingColumns=True).withColumns(
+        {"_owner": F.coalesce(key, F.lit("")), "_tick": ticks(F.col(time))}
+    )
+    begun = {"_begun": (F.isnotnull("_period").cast("int"), 0)}
+    events = with_running_sums(materialize(events, "events"), "_owner", "_tick", begun)
+    slot = F.concat("_begun", F.lit(" "), key).alias("_slot")
+    placed = events.where(F.isnull("_period")).select(*rows.columns, slot)
+    numbered = events.where(F.isnotnull("_period")).select(slot, "_period.*").drop(key)
+    return lookup(placed, numbered, "_slot", condition=in_period(time)).drop("_slot", "since", "until")
 
 
 def overlay(periods: DataFrame, linked: DataFrame, key: str) -> DataFrame:

@@ -39,7 +39,7 @@ def in_sequence(transactions: DataFrame, tables: Tables) -> DataFrame:
     """The distinct transactions, each with its city, its card's next use and two attempts before."""
     attempt = rules.attempt()
     return with_neighbours(
-        links.with_city_as_of(transactions.distinct(), tables),
+        links.with_city_as_of(transactions, tables),
         ["card_num"],
         TRANSACTION_ORDER,
         {
@@ -49,6 +49,7 @@ def in_sequence(transactions: DataFrame, tables: Tables) -> DataFrame:
             "second": (attempt, -1),
         },
         outline=transactions,
+        distinct=True,
     )
 
 

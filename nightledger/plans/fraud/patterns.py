@@ -20,14 +20,13 @@ def amount_guessing_chains(
     spark: SparkSession, data_dir: str, limit: timedelta = GUESSING_LIMIT
 ) -> DataFrame:
     """Find whole runs of two or more rejected, ever smaller amounts that end in a success."""
-    transactions = links.card_transactions(open_tables(spark, data_dir))
     this = attempt()
     rows = with_neighbours(
-        transactions.distinct(),
+        links.card_transactions(open_tables(spark, data_dir)),
         ["card_num"],
         TRANSACTION_ORDER,
         {"before": (this, -1), "after": (this, 1)},
-        outline=transactions,
+        distinct=True,
     ).withColumn("this", this)
 
     def retried(earlier: str, later: str) -> Column:

@@ -19,13 +19,13 @@ def card_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     its first use after a day's pause and leaves a day after its last use before the next pause.
     """
     transactions = card_transactions(open_tables(spark, data_dir))
-    tick = ticks(F.col("trans_date"))
+    transactions = transactions.withColumn("tick", ticks(F.col("trans_date")))
     rows = with_neighbours(
-        transactions.distinct().withColumn("tick", tick),
+        transactions,
         ["card_num", "terminal"],
         TRANSACTION_ORDER,
         {"last_use": ("tick", -1), "next_use": ("tick", 1)},
-        outline=transactions,
+        distinct=True,
     )
     hour, day = ticks_in(HOUR), ticks_in(DAY)
     terminal_enters, terminal_leaves = (
@@ -43,9 +43,7 @@ def card_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     sums = {}
     for name, (entering, leaving, length) in figures.items():
         sums |= {f"{name}_in": (entering, 0), f"{name}_out": (leaving, length)}
-    summed = with_running_sums(
-        rows, "card_num", "tick", sums, outline=transactions.withColumn("tick", tick)
-    )
+    summed = with_running_sums(rows, "card_num", "tick", sums, outline=transactions)
     balances = ((F.col(f"{name}_in") - F.col(f"{name}_out")).alias(name) for name in figures)
     features = summed.select("trans_id", "trans_date", "card_num", *balances)
     return features.withColumn("amt_24h", F.col("amt_24h").cast(MONEY_TOTAL))

@@ -7,9 +7,15 @@ transactions. The transactions then take one join for the holder and one for the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.model import ACCOUNTS, CARDS, CLIENTS, TERMINALS
+from nightledger.model import ACCOUNTS, CARDS, CLIENTS, SOURCE_ENTITIES, TERMINALS
 from nightledger.operators.lookups import lookup
-from nightledger.operators.versions import current_versions, lookup_as_of, overlay, timeline
+from nightledger.operators.versions import (
+    current_versions,
+    has_long_history,
+    lookup_as_of,
+    overlay,
+    timeline,
+)
 from nightledger.sources.tables import Tables
 
 
@@ -70,15 +76,18 @@ def with_current_city(transactions: DataFrame, tables: Tables) -> DataFrame:
 
 def with_city_as_of(transactions: DataFrame, tables: Tables) -> DataFrame:
     """Add the ``city`` in which the terminal stood when it was used."""
-    cities = timeline(tables[TERMINALS.history], TERMINALS, ["terminal_city"])
+    history = tables[TERMINALS.history]
+    cities = timeline(history, TERMINALS, ["terminal_city"])
     cities = cities.withColumnsRenamed({"terminal_id": "terminal", "terminal_city": "city"})
-    return lookup_as_of(transactions, cities, "terminal", "trans_date")
+    by_sorting = has_long_history(history.select(TERMINALS.key))
+    return lookup_as_of(transactions, cities, "terminal", "trans_date", by_sorting)
 
 
 def with_holder_as_of(transactions: DataFrame, tables: Tables) -> DataFrame:
     """Add account, client and blacklisting as they were when the card was used."""
     holders = with_listing(holder_timeline(tables), tables["fct_blacklist"])
-    return lookup_as_of(transactions, holders, "card_num", "trans_date")
+    by_sorting = has_long_history(*(tables[e.history].select(e.key) for e in SOURCE_ENTITIES))
+    return lookup_as_of(transactions, holders, "card_num", "trans_date", by_sorting)
 
 
 def _keyed_as_owner(clients: DataFrame) -> DataFrame:

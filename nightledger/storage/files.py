@@ -78,5 +78,9 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def discard_at_exit(self, folder: str) -> None:
+        """Have a folder that this application made for itself removed when it ends."""
+        self._fs.deleteOnExit(self._path(folder))
+
     def _matches(self, folder: str, pattern: str) -> Sequence:
         return self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []

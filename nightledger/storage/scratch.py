@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightledger.storage.files import FileSystem
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path below ``spark.checkpoint.dir``, in a folder named after the application."""
@@ -17,10 +19,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and continue from the written copy.
 
     The copy outlives any executor, ends the lineage, and tells the optimizer its true size.
+    It is removed when the application ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
+    FileSystem(spark, folder).discard_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from datetime import datetime
 
+from nightledger.model import LoadRefused
 from nightledger.operators.rows import literal_rows
 from nightledger.storage.warehouse import Draft, Snapshot
 
@@ -12,6 +13,8 @@ WATERMARKED_SOURCES = ("cards", "accounts", "clients", "blacklist", "transaction
 
 def read_watermarks(snapshot: Snapshot) -> dict[str, datetime]:
     """The watermark of each of the five sources."""
+    if WATERMARKS not in snapshot:
+        raise LoadRefused("the warehouse has no watermarks; create it with init or adopt first")
     return dict(snapshot[WATERMARKS].collect())
 
 

@@ -6,7 +6,7 @@ table, ``<name>_open``, which every batch replaces.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,13 +17,7 @@ from nightledger.operators.time_blocks import session_start
 from nightledger.sources.tables import open_tables
 from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Draft, Snapshot, Warehouse
-from nightledger.streaming.batches import (
-    advance_clock,
-    publish_batches,
-    recent_table,
-    with_recent,
-    with_stored,
-)
+from nightledger.streaming.batches import advance_clock, publish_batches, with_recent, with_stored
 from nightledger.streaming.replay import DEFAULT_BATCHES, feed_of_transactions, play
 
 SESSIONS = "card_sessions"
@@ -64,20 +58,30 @@ def sessions_writer(
                 money_total("success_amt").alias("success_amt"),
             )
         )
-        sessions = materialize(sessions, "sessions")
-        is_over = F.col("last_dt") + interval(gap) <= moment(stretch.until)
-        draft.append(SESSIONS, sessions.where(is_over))
-        draft.replace(f"{SESSIONS}_open", sessions.where(~is_over))
+        _settle(draft, SESSIONS, sessions, F.col("last_dt") + interval(gap) <= moment(stretch.until))
 
     return publish_batches(transactions.where(F.isnotnull("card_num")), warehouse, SESSIONS, extend)
 
 
 def reject_bursts(transactions: DataFrame, min_rejects: int = 3) -> DataFrame:
-    """The hours, starting at any quarter, in which a terminal rejected at least half of its uses."""
-    hour = F.window("trans_date", "1 hour", "15 minutes")
+    """The hours, starting at any quarter, in which a terminal rejected half or more of its uses.
+
+    Few hours have enough rejections at all. Only the uses in those are counted.
+    """
+    slot = ["terminal", "window_start"]
+    windowed = transactions.withColumn(
+        "window_start", F.window("trans_date", "1 hour", "15 minutes")["start"]
+    )
+    candidates = (
+        windowed.where(rejected())
+        .groupBy(*slot)
+        .count()
+        .where(F.col("count") >= min_rejects)
+    )
     return (
-        transactions.distinct()
-        .groupBy("terminal", hour["start"].alias("window_start"))
+        windowed.join(materialize(candidates, "candidates"), slot, "left_semi")
+        .distinct()
+        .groupBy(*slot)
         .agg(
             F.count("*").alias("transactions"),
             F.count_if(rejected()).alias("rejects"),
@@ -92,16 +96,20 @@ def reject_bursts_writer(transactions: DataFrame, warehouse: Warehouse) -> DataS
 
     def watch(draft: Draft, batch: DataFrame) -> None:
         stretch = advance_clock(draft, BURSTS, batch)
-        rows = with_recent(draft, BURSTS, stretch, HOUR)
         end = F.col("window_start") + interval(HOUR)
-        just_closed = (end > moment(stretch.since)) & (end <= moment(stretch.until))
-        draft.append(BURSTS, reject_bursts(rows).where(just_closed))
-        unfinished = reject_bursts(draft[recent_table(BURSTS)]).where(end > moment(stretch.until))
-        draft.replace(f"{BURSTS}_open", unfinished)
+        bursts = reject_bursts(with_recent(draft, BURSTS, stretch, HOUR))
+        was_open, is_over = end > moment(stretch.since), end <= moment(stretch.until)
+        _settle(draft, BURSTS, bursts.where(was_open), is_over)
 
     return publish_batches(transactions.where(F.isnotnull("terminal")), warehouse, BURSTS, watch)
 
 
+def _settle(draft: Draft, table: str, results: DataFrame, is_over: Column) -> None:
+    results = materialize(results, table)
+    draft.append(table, results.where(is_over))
+    draft.replace(f"{table}_open", results.where(~is_over))
+
+
 def stream_card_sessions(
     spark: SparkSession,
     data_dir: str,

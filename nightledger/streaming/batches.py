@@ -80,11 +80,7 @@ def advance_clock(draft: Draft, clock: str, batch: DataFrame, time: str = "trans
 
 def with_recent(draft: Draft, job: str, stretch: Stretch, memory: timedelta) -> DataFrame:
     """A stretch's transactions and those of the ``memory`` before it, which the job keeps."""
-    rows = with_stored(draft, recent_table(job), stretch.rows)
+    rows = with_stored(draft, f"{job}_recent", stretch.rows)
     still_needed = F.col("trans_date") + interval(memory) > moment(stretch.until)
-    draft.replace(recent_table(job), rows.where(still_needed))
+    draft.replace(f"{job}_recent", rows.where(still_needed))
     return rows
-
-
-def recent_table(job: str) -> str:
-    return f"{job}_recent"

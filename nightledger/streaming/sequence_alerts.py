@@ -32,13 +32,12 @@ def two_cities_writer(
     def alert(draft: Draft, batch: DataFrame) -> None:
         stretch = advance_clock(draft, TWO_CITIES_ALERTS, batch)
         rows = with_recent(draft, TWO_CITIES_ALERTS, stretch, rules.CITY_LIMIT)
-        located = lookup(rows, cities, "terminal", "inner")
         pairs = with_neighbours(
-            located.distinct(),
+            lookup(rows, cities, "terminal", "inner"),
             ["card_num"],
             TRANSACTION_ORDER,
             {"next_trans_id": ("trans_id", 1), "next_dt": ("trans_date", 1), "next_city": ("city", 1)},
-            outline=located,
+            distinct=True,
         ).withColumnRenamed("trans_date", "event_dt")
         gap = F.col("next_dt") - F.col("event_dt")
         alerts = pairs.where(
@@ -59,7 +58,7 @@ def amount_guessing_writer(transactions: DataFrame, warehouse: Warehouse) -> Dat
         rows = with_recent(draft, GUESSING_ALERTS, stretch, rules.GUESSING_LIMIT)
         attempts = {"first": (rules.attempt(), -2), "second": (rules.attempt(), -1)}
         alerts = (
-            with_neighbours(rows.distinct(), ["card_num"], TRANSACTION_ORDER, attempts, outline=rows)
+            with_neighbours(rows, ["card_num"], TRANSACTION_ORDER, attempts, distinct=True)
             .where(rules.amount_guessed() & (F.col("trans_date") > moment(stretch.since)))
             .select(
                 "trans_id",
