@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+_TICK = timedelta(microseconds=1)
 
 
 def moment(value: datetime) -> Column:
@@ -44,8 +45,7 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 def bucket_number(when: Column, width: timedelta) -> Column:
     """The number of the stretch of time that holds ``when``; stretches align with midnight."""
-    seconds = seconds_between(moment(datetime.min), when)
-    return F.floor(seconds / width.total_seconds())
+    return F.call_function("div", when - moment(datetime.min), interval(width))
 
 
 def bucket_start(when: Column, width: timedelta) -> Column:
@@ -55,10 +55,9 @@ def bucket_start(when: Column, width: timedelta) -> Column:
 
 def ticks(when: Column) -> Column:
     """A time as a count of microseconds, for range frames, which take whole numbers only."""
-    seconds = (when - moment(datetime.min)).cast("decimal(18,6)")
-    return (seconds * 1_000_000).cast("bigint")
+    return bucket_number(when, _TICK)
 
 
 def ticks_in(length: timedelta) -> int:
     """A length of time in the unit of ``ticks``."""
-    return length // timedelta(microseconds=1)
+    return length // _TICK

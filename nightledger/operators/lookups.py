@@ -14,11 +14,12 @@ def lookup(
     """Join on the column ``key`` of both tables, in a form that adaptive execution can split.
 
     Spark broadcasts ``details`` if it measures them as small. Otherwise it splits the partitions
-    of frequent keys, but only if both sides come straight from a shuffle, which details that were
-    just grouped by the key do not. Joining on a computed copy of their key gives them one.
+    of frequent keys, unless the step before or after the join shares its partitioning, as an
+    aggregate by the same key would. Joining on computed copies of the key rules that out.
     """
-    keyed = details.withColumn("_key", F.concat(key, F.lit(""))).drop(key)
-    matches = F.col(key) == F.col("_key")
+    key_copy = F.concat(key, F.lit(""))
+    keyed = details.withColumn("_key", key_copy).drop(key)
+    matches = key_copy == F.col("_key")
     return rows.join(keyed, matches if condition is None else matches & condition, how).drop("_key")
 
 

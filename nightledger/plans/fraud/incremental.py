@@ -87,7 +87,7 @@ def _differences(old: DataFrame, arrivals: DataFrame, tables: Tables) -> DataFra
 
     nearby = within(card_transactions(tables), "trans_date", context).unionByName(arrivals)
     sides = (
-        alerts_of(nearby, tables).withColumn("gained", F.lit(True)),
+        alerts_of(materialize(nearby, "nearby"), tables).withColumn("gained", F.lit(True)),
         old.withColumn("gained", F.lit(False)),
     )
     return (

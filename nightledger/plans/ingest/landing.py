@@ -10,9 +10,10 @@ from nightledger.storage.warehouse import Warehouse
 
 def land_inbox(inbox: Inbox, warehouse: Warehouse) -> None:
     """Replace the three inbox tables with the rows of the waiting files, which stay where they are."""
+    deliveries = inbox.deliveries()
     with warehouse.update() as draft:
         for kind in FILE_PATTERNS:
-            if deliveries := inbox.deliveries(kind):
-                draft.replace(kind, stack(delivery[kind] for delivery in deliveries))
+            if days := [delivery[kind] for delivery in deliveries if delivery.paths(kind)]:
+                draft.replace(kind, stack(days))
             else:
                 draft.attach(kind, StructType.fromDDL(SCHEMAS[kind]))

@@ -47,7 +47,7 @@ def archive_consumed(inbox: Inbox, warehouse: Warehouse) -> None:
 def load_transaction_files(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
     """Append all waiting transaction files to the fact, archive them, and return the fact."""
     archive_consumed(inbox, warehouse)
-    deliveries = inbox.deliveries("transaction_lines")
+    deliveries = inbox.deliveries(lambda file: file.kind == "transaction_lines")
     if deliveries:
         with warehouse.update() as draft:
             lines = stack(delivery["transaction_lines"] for delivery in deliveries)

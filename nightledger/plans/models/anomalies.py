@@ -5,6 +5,8 @@ a band, and the rarer that band is, the more it adds to the score. The model is
 bands, and every score comes with the trait that raised it most.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ BANDS = "anomaly_bands"
 SCORES = "anomaly_scores"
 
 _SHOWN = ["trans_id", "trans_date", "card_num", "oper_type", "amt", "oper_result", "city"]
+# Bands are logarithmic, so all values fall in this range. The last band means "unknown".
+_BANDS = range(-64, 65)
 
 
 def transaction_anomaly_scores(
@@ -45,7 +49,7 @@ def _with_traits(tables: Tables) -> DataFrame:
         F.when(F.isnotnull("card_num"), pause).alias("pause"),
         (succeeded() & rejected("second.oper_result")).alias("after_reject"),
         F.isnotnull("client_id").alias("known_holder"),
-        F.to_json(F.struct("card_num", "city")).alias("haunt"),
+        F.array("card_num", "city").cast("string").alias("haunt"),
     )
     passed = materialize(passed, "passed")
     cards = passed.groupBy("card_num").agg(F.avg("size").alias("usual"), F.count("*").alias("uses"))
@@ -65,7 +69,7 @@ def _with_traits(tables: Tables) -> DataFrame:
 
 
 def _band(value: Column) -> Column:
-    return F.coalesce(F.floor(value).cast("string"), F.lit("unknown"))
+    return F.coalesce(F.floor(value).cast("int"), F.lit(_BANDS[-1]))
 
 
 def _learn_bands(rows: DataFrame) -> DataFrame:
@@ -76,16 +80,14 @@ def _learn_bands(rows: DataFrame) -> DataFrame:
 
 
 def _score(rows: DataFrame, bands: DataFrame) -> DataFrame:
-    # Bands are logarithmic, so there are a few hundred at most.
-    learnt = bands.collect()
-    surprise_of = F.map_from_arrays(
-        F.lit([f"{row.trait} {row.band}" for row in learnt]).cast("array<string>"),
-        F.lit([row.surprise for row in learnt]).cast("array<double>"),
-    )
-    surprises = {
-        name: F.element_at(surprise_of, F.concat(F.lit(f"{name} "), F.col("traits")[name]))
-        for name in rows.schema["traits"].dataType.names
-    }
+    """Add up the surprises of each row's traits, and name the greatest."""
+    learnt = {(trait, band): surprise for trait, band, surprise in bands.collect()}
+
+    def surprise_of(trait: str) -> Column:
+        by_band = json.dumps([learnt.get((trait, band)) for band in _BANDS])
+        return F.get(F.from_json(F.lit(by_band), "array<double>"), F.col("traits")[trait] - _BANDS[0])
+
+    surprises = {trait: surprise_of(trait) for trait in rows.schema["traits"].dataType.names}
     strongest = F.greatest(
         *(F.struct(s.alias("surprise"), F.lit(name).alias("trait")) for name, s in surprises.items())
     )

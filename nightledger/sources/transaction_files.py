@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nightledger.storage.files import literal_path
+from nightledger.storage.files import file_name, literal_path
 from nightledger.storage.scratch import materialize
 
 # The file format: the fields of a line by position, and how times and amounts are written.
@@ -19,11 +19,6 @@ TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}
 AMOUNT_PATTERN = r"\A(-?[0-9]{1,16}(,[0-9]{1,2})?)?\z"
 
 
-def file_name(path: Column) -> Column:
-    """The name of a file, given its address as Spark's file metadata writes it."""
-    return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-
-
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` of every line of the files.
 

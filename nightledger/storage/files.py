@@ -5,7 +5,8 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -20,6 +21,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
+def file_name(address: Column) -> Column:
+    """The name of a file, given its address as Spark's file metadata writes it."""
+    return F.url_decode(F.replace(F.substring_index(address, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``, reached with the session's settings."""
 

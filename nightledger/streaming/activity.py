@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from nightledger.functions.measures import money_total, rejected, success_total
 from nightledger.functions.rules import GUESSING_LIMIT
-from nightledger.functions.times import HOUR, bucket_number, interval, moment
+from nightledger.functions.times import HOUR, bucket_number, bucket_start, interval, moment
 from nightledger.operators.time_blocks import session_start
 from nightledger.sources.tables import open_tables
 from nightledger.storage.scratch import materialize
@@ -23,6 +23,8 @@ from nightledger.streaming.replay import DEFAULT_BATCHES, feed_of_transactions,
 SESSIONS = "card_sessions"
 BURSTS = "reject_bursts"
 
+_QUARTER = HOUR / 4
+
 
 def closed_and_open(published: Snapshot, table: str) -> DataFrame:
     """All results of a job so far, the unfinished ones included."""
@@ -68,20 +70,22 @@ def reject_bursts(transactions: DataFrame, min_rejects: int = 3) -> DataFrame:
 
     Few hours have enough rejections at all. Only the uses in those are counted.
     """
-    slot = ["terminal", "window_start"]
-    windowed = transactions.withColumn(
-        "window_start", F.window("trans_date", "1 hour", "15 minutes")["start"]
-    )
+    slot = ["terminal", "quarter"]
+    uses = transactions.withColumn("quarter", bucket_start(F.col("trans_date"), _QUARTER))
+    hour = F.window("trans_date", "1 hour", "15 minutes")
+    quarters = F.sequence("window.start", F.col("window.end") - interval(_QUARTER), interval(_QUARTER))
     candidates = (
-        windowed.where(rejected())
-        .groupBy(*slot)
+        transactions.where(rejected())
+        .groupBy("terminal", hour)
         .count()
         .where(F.col("count") >= min_rejects)
+        .select("terminal", F.explode(quarters).alias("quarter"))
     )
     return (
-        windowed.join(materialize(candidates, "candidates"), slot, "left_semi")
+        uses.join(materialize(candidates, "candidates"), slot, "left_semi")
+        .drop("quarter")
         .distinct()
-        .groupBy(*slot)
+        .groupBy("terminal", hour["start"].alias("window_start"))
         .agg(
             F.count("*").alias("transactions"),
             F.count_if(rejected()).alias("rejects"),

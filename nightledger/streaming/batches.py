@@ -17,6 +17,10 @@ def job_folder(warehouse: Warehouse, job: str) -> str:
     return f"{warehouse.root}/streams/{job}"
 
 
+def checkpointed(stream: DataFrame, warehouse: Warehouse, job: str) -> DataStreamWriter:
+    return stream.writeStream.option("checkpointLocation", f"{job_folder(warehouse, job)}/checkpoint")
+
+
 def publish_batches(
     stream: DataFrame, warehouse: Warehouse, job: str, apply: Callable[[Draft, DataFrame], None]
 ) -> DataStreamWriter:
@@ -32,8 +36,7 @@ def publish_batches(
                 apply(draft, batch)
                 draft.notes[f"{job}.batch"] = number
 
-    checkpoint = f"{job_folder(warehouse, job)}/checkpoint"
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
+    return checkpointed(stream, warehouse, job).foreachBatch(publish)
 
 
 def drain(*writers: DataStreamWriter) -> None:

@@ -1,15 +1,18 @@
-"""Running the nightly batch as soon as a day's files are there."""
+"""Acting on dropped files as soon as they arrive."""
 
 import logging
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from nightledger.model import LoadRefused
+from nightledger.model import SCHEMAS, LoadRefused
+from nightledger.operators.rows import stack
 from nightledger.plans.nightly.batch import NightlyBatch
-from nightledger.sources.inbox import FILE_PATTERNS
+from nightledger.sources.inbox import FILE_PATTERNS, Inbox
 from nightledger.storage.files import literal_path
-from nightledger.streaming.batches import job_folder
+from nightledger.storage.warehouse import Warehouse
+from nightledger.streaming.batches import checkpointed, job_folder
 
 log = logging.getLogger(__name__)
 
@@ -22,16 +25,6 @@ def inbox_writer(batch: NightlyBatch) -> DataStreamWriter:
     An incomplete day waits for its missing files and holds back later days. The warehouse itself
     records which days are loaded, so an arrival that is announced twice does no harm.
     """
-    arrivals = (
-        batch.inbox.spark.readStream.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .options(
-            pathGlobFilter=f"{{{','.join(FILE_PATTERNS.values())}}}",
-            recursiveFileLookup="true",
-            ignoreMissingFiles="true",
-        )
-        .load(literal_path(batch.inbox.folder))
-    )
 
     def load_waiting_days(files: DataFrame, number: int) -> None:
         log.info("arrival %d brought %d files", number, files.count())
@@ -41,6 +34,39 @@ def inbox_writer(batch: NightlyBatch) -> DataStreamWriter:
         except LoadRefused as refusal:
             log.warning("waiting: %s", refusal)
 
-    checkpoint = f"{job_folder(batch.warehouse, 'inbox')}/checkpoint"
-    writer = arrivals.select("path").writeStream.option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(load_waiting_days)
+    arrivals = _arrivals(batch.inbox, *FILE_PATTERNS)
+    return checkpointed(arrivals, batch.warehouse, "inbox").foreachBatch(load_waiting_days)
+
+
+def landing(inbox: Inbox, kind: str, warehouse: Warehouse) -> tuple[DataStreamWriter, DataFrame]:
+    """A writer that reads arriving files of one kind, and the stream of the rows that it has read.
+
+    That stream is the live input of the other jobs. Any number of them can follow it, while each
+    file is unpacked and numbered only once. The files stay in the inbox.
+    """
+    job = f"landing_{kind}"
+    landed = f"{job_folder(warehouse, job)}/landed"
+    warehouse.files.make_folder(landed)
+
+    def land(files: DataFrame, number: int) -> None:
+        arrived = {path for (path,) in files.collect()}
+        deliveries = inbox.deliveries(lambda file: file.path in arrived)
+        if deliveries and not warehouse.files.exists(f"{landed}/{number}"):
+            unfinished = f"{landed}-{uuid4().hex}"
+            stack(delivery[kind] for delivery in deliveries).write.parquet(unfinished)
+            warehouse.files.move(unfinished, f"{landed}/{number}")
+
+    writer = checkpointed(_arrivals(inbox, kind), warehouse, job).foreachBatch(land)
+    return writer, inbox.spark.readStream.schema(SCHEMAS[kind]).parquet(f"{literal_path(landed)}/*")
+
+
+def _arrivals(inbox: Inbox, *kinds: str) -> DataFrame:
+    """A stream of the ``path`` of each new file. Contents are not read."""
+    patterns = ",".join(FILE_PATTERNS[kind] for kind in kinds)
+    return (
+        inbox.spark.readStream.format("binaryFile")
+        .schema(_FILE_SCHEMA)
+        .options(pathGlobFilter=f"{{{patterns}}}", recursiveFileLookup=True, ignoreMissingFiles=True)
+        .load(literal_path(inbox.folder))
+        .select("path")
+    )

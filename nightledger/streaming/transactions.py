@@ -8,6 +8,7 @@ from nightledger.functions.measures import money_total, rejected
 from nightledger.functions.times import HOUR, bucket_start, day_of
 from nightledger.model import TRANSACTION_COLUMNS
 from nightledger.plans.ingest.transactions import FACT, QUARANTINE, unseen_transactions
+from nightledger.session import shuffle_partitions
 from nightledger.sources.tables import open_tables, open_warehouse
 from nightledger.sources.transaction_files import malformed, well_formed
 from nightledger.storage.warehouse import Draft, Warehouse
@@ -18,6 +19,9 @@ INGESTED = "ingested_transactions"
 HOURLY_TOTALS = "hourly_totals"
 TOO_LATE = "too_late_transactions"
 
+# Lines are totalled before they are shuffled, so a few state partitions serve any volume.
+HOURLY_STATE_PARTITIONS = 4
+
 
 def ingest_writer(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append to the warehouse's fact each transaction id that it lacks, and quarantine bad lines.
@@ -84,5 +88,6 @@ def stream_hourly_totals(
     """Replay the dropped lines into hourly totals, and return those."""
     tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
     feed = feed_of_deliveries(tables["transaction_lines"], warehouse, HOURLY_TOTALS)
-    play([feed], *hourly_totals_writers(feed.stream, warehouse))
+    with shuffle_partitions(spark, HOURLY_STATE_PARTITIONS):
+        play([feed], *hourly_totals_writers(feed.stream, warehouse))
     return warehouse.snapshot()[HOURLY_TOTALS]

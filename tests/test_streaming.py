@@ -11,17 +11,24 @@ from nightledger.definitions import definition
 from nightledger.jobs import JOBS
 from nightledger.model import OPEN_END
 from nightledger.plans.ingest.transactions import FACT, QUARANTINE
-from nightledger.sources.tables import open_tables
+from nightledger.sources.inbox import Inbox
+from nightledger.sources.tables import open_tables, open_warehouse
 from nightledger.storage.warehouse import Warehouse
 from nightledger.streaming.activity import SESSIONS, closed_and_open, sessions_writer
+from nightledger.streaming.batches import drain
 from nightledger.streaming.dimensions import stream_terminal_registry
 from nightledger.streaming.documents import MATCHES, RECENT_ENTRIES, RECENT_USES, lookback_writer
+from nightledger.streaming.inbox_watch import landing
 from nightledger.streaming.replay import Feed, play
 from nightledger.streaming.transactions import (
+    INGESTED,
     TOO_LATE,
+    ingest_writer,
     stream_hourly_totals,
     stream_transactions_ingest,
 )
+from tests.support.awkward import FILE_DATES, awkward_bank
+from tests.support.files import drop_files
 from tests.support.tables import assert_matches_sql, assert_same_rows, at, frame, write_tables
 
 
@@ -103,6 +110,19 @@ def test_ingest_extends_the_fact_and_quarantines_the_rest(spark, small_bank, war
     assert assert_matches_sql(published[QUARANTINE], small_bank, definition("transactions_quarantine"))
 
 
+def test_dropped_files_are_ingested_as_they_arrive(spark, tmp_path, warehouse_dir):
+    bank, folder = awkward_bank(seed=1), tmp_path / "in box"
+    data = write_tables(tmp_path / "data", bank)
+    warehouse = open_warehouse(spark, data, warehouse_dir, [FACT])
+    folder.mkdir()
+    reader, lines = landing(Inbox(spark, str(folder)), "transaction_lines", warehouse)
+    for day in FILE_DATES:
+        drop_files(folder, bank, day)
+        drain(reader)
+        drain(ingest_writer(lines, warehouse))
+    assert_matches_sql(warehouse.snapshot()[INGESTED], data, definition("stream_transactions_ingest"))
+
+
 def test_lines_of_closed_hours_are_kept_in_a_side_table(spark, small_bank, warehouse_dir):
     refused = sum(row.too_late for row in stream_hourly_totals(spark, small_bank, warehouse_dir).collect())
     assert open_tables(spark, warehouse_dir)[TOO_LATE].count() == refused > 0
