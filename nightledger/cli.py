@@ -63,7 +63,8 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create a warehouse over existing histories and facts, without copying them."""
-    open_warehouse(spark, args.data, args.warehouse, [*WAREHOUSE_TABLES, WATERMARKS], args.watermark)
+    needed = [*WAREHOUSE_TABLES, WATERMARKS]
+    open_warehouse(spark, args.data, args.warehouse, needed, args.watermark)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,7 +112,8 @@ def _batch(spark: SparkSession, args: argparse.Namespace) -> NightlyBatch:
 def _job_options(job: Callable, warehouse: str | None, settings: Sequence[str]) -> dict:
     """A job's keyword arguments. Each setting is read as the type of the default it replaces."""
     parameters = inspect.signature(job).parameters
-    parsers = {n: _PARSERS[type(p.default)] for n, p in parameters.items() if type(p.default) in _PARSERS}
+    types = {name: type(parameter.default) for name, parameter in parameters.items()}
+    parsers = {name: _PARSERS[kind] for name, kind in types.items() if kind in _PARSERS}
     options = {}
     if warehouse:
         if "warehouse_dir" not in parameters:
@@ -170,5 +172,6 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="a parameter of the job; times in ISO form, lengths of time in minutes",
     )
-    job.epilog = "\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in JOBS.items())
+    summaries = (f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in JOBS.items())
+    job.epilog = "\n".join(summaries)
     return parser

@@ -65,20 +65,24 @@ def two_cities(
     return (city != other_city) & (gap < interval(limit))
 
 
-def attempt(null_amount_as_zero: bool = False) -> Column:
-    """What later operations need to know of this one to recognize amount guessing."""
+def rejected_attempt(null_amount_as_zero: bool = False) -> Column:
+    """What later operations need to know of this one if it was rejected; else null."""
     amount = F.col("amt")
     if null_amount_as_zero:
         amount = F.coalesce(amount, F.lit(0).cast("decimal(18,2)"))
-    return F.struct("trans_id", "trans_date", amount.alias("amt"), "oper_result")
+    return F.when(rejected(), F.struct("trans_id", "trans_date", amount.alias("amt")))
+
+
+def earlier_attempts(null_amount_as_zero: bool = False) -> dict[str, tuple[Column, int]]:
+    """The neighbours that ``amount_guessed`` looks at: the two operations before this one."""
+    attempt = rejected_attempt(null_amount_as_zero)
+    return {"first": (attempt, -2), "second": (attempt, -1)}
 
 
 def amount_guessed(limit: timedelta = GUESSING_LIMIT) -> Column:
     """This success follows the rejected attempts ``first`` and ``second``, each for less."""
     return (
         succeeded()
-        & rejected("second.oper_result")
-        & rejected("first.oper_result")
         & (F.col("amt") < F.col("second.amt"))
         & (F.col("second.amt") < F.col("first.amt"))
         & (F.col("trans_date") - F.col("first.trans_date") < interval(limit))

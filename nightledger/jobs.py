@@ -12,6 +12,7 @@ from nightledger.plans.fraud.enrichment import (
 )
 from nightledger.plans.fraud.incremental import fraud_alerts_incremental
 from nightledger.plans.fraud.patterns import amount_guessing_chains, other_city_within_hour
+from nightledger.plans.fraud.reconciliation import fraud_report_reconciliation
 from nightledger.plans.fraud.report import fraud_report
 from nightledger.plans.fraud.single_rules import (
     rule_amount_guessing,
@@ -48,6 +49,7 @@ from nightledger.plans.ingest.blacklist import blacklist_file_load
 from nightledger.plans.ingest.controls import (
     duplicate_transactions,
     inbox_batch_plan,
+    late_arrival_profile,
     transaction_file_controls,
 )
 from nightledger.plans.ingest.extract import advance_watermarks, source_increment_extract
@@ -85,6 +87,7 @@ from nightledger.plans.quality.warehouse import (
     history_integrity_audit,
     orphan_references,
     report_fanout_audit,
+    uses_outside_lifetime,
 )
 from nightledger.streaming.activity import stream_card_sessions, stream_terminal_reject_bursts
 from nightledger.streaming.dimensions import stream_accounts_history, stream_terminal_registry
@@ -108,6 +111,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         fraud_daily_summary,
         fraud_report,
         fraud_report_as_of,
+        fraud_report_reconciliation,
         other_city_within_hour,
         rule_amount_guessing,
         rule_contract,
@@ -132,6 +136,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         blacklist_file_load,
         duplicate_transactions,
         inbox_batch_plan,
+        late_arrival_profile,
         source_increment_extract,
         transaction_file_controls,
         transactions_fact_rewrite,
@@ -161,6 +166,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         source_history_reconciliation,
         source_key_changes,
         source_validation,
+        uses_outside_lifetime,
         stream_accounts_history,
         stream_amount_guessing_alerts,
         stream_blacklist_lookback,

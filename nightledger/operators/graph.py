@@ -111,7 +111,9 @@ def _finish_small_components(
         return pa.Table.from_pylist(reached, schema)
 
     entered = having_key(small, small.where(F.isnotnull("source")), "component")
-    finished = entered.groupBy("component").applyInArrow(search, "source string, hops int, node string")
+    finished = entered.groupBy("component").applyInArrow(
+        search, "source string, hops int, node string"
+    )
     return finished, materialize(sized.where(~is_small).select("node", "group"), "memberships")
 
 
@@ -152,5 +154,5 @@ def _shares(ties: DataFrame, origin: str, target: str) -> DataFrame:
     """The part of its score that each ``node`` on one side passes to each ``target``."""
     outgoing = ties.select(F.col(origin).alias("node"), F.col(target).alias("target"), "weight")
     totals = outgoing.groupBy("node").agg(F.sum("weight").alias("total"))
-    shares = lookup(outgoing, totals, "node").selectExpr("node", "target", "weight / total AS share")
-    return materialize(shares, "shares")
+    shares = lookup(outgoing, totals, "node")
+    return materialize(shares.selectExpr("node", "target", "weight / total AS share"), "shares")

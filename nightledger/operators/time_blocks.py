@@ -30,7 +30,7 @@ def spread_over_blocks(
 def session_start(key: str, gap: timedelta, gap_joins: bool = False) -> Column:
     """The start of the session that a stretch of activity ``[first_dt, last_dt]`` belongs to.
 
-    A pause longer than ``gap`` ends a session; so does one of exactly ``gap``, unless ``gap_joins``.
+    A pause longer than ``gap`` ends a session, as does one of just ``gap`` unless ``gap_joins``.
     Group events by key and ``bucket_number(time, gap)`` first. No session can end inside such a
     bucket, and the clock, not the traffic, then bounds the number of rows that a key has here.
     """

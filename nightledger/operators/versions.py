@@ -80,8 +80,9 @@ def in_period(time: str) -> Column:
 
 def has_long_history(*keys: DataFrame) -> bool:
     """Whether a key has too many rows, in one of these key columns, to try them one by one."""
-    rows = stack(of_one.toDF("key").withColumn("history", F.lit(n)) for n, of_one in enumerate(keys))
-    return not rows.groupBy("history", "key").count().where(F.col("count") > _LONG_HISTORY).isEmpty()
+    rows = stack(part.toDF("key").withColumn("history", F.lit(n)) for n, part in enumerate(keys))
+    lengths = rows.groupBy("history", "key").count()
+    return not lengths.where(F.col("count") > _LONG_HISTORY).isEmpty()
 
 
 def lookup_as_of(
@@ -105,7 +106,8 @@ def lookup_as_of(
     slot = F.concat("_begun", F.lit(" "), key).alias("_slot")
     placed = events.where(F.isnull("_period")).select(*rows.columns, slot)
     numbered = events.where(F.isnotnull("_period")).select(slot, "_period.*").drop(key)
-    return lookup(placed, numbered, "_slot", condition=in_period(time)).drop("_slot", "since", "until")
+    found = lookup(placed, numbered, "_slot", condition=in_period(time))
+    return found.drop("_slot", "since", "until")
 
 
 def overlay(periods: DataFrame, linked: DataFrame, key: str) -> DataFrame:

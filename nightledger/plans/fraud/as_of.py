@@ -36,32 +36,33 @@ def fraud_report_as_of(
 
 
 def in_sequence(transactions: DataFrame, tables: Tables) -> DataFrame:
-    """The distinct transactions, each with its city, its card's next use and two attempts before."""
-    attempt = rules.attempt()
+    """The distinct transactions, each with its city and its card's uses just before and after."""
+    neighbours = rules.earlier_attempts() | {
+        "previous_dt": ("trans_date", -1),
+        "next_dt": ("trans_date", 1),
+        "next_city": ("city", 1),
+    }
+    located = links.with_city_as_of(transactions, tables)
     return with_neighbours(
-        links.with_city_as_of(transactions, tables),
-        ["card_num"],
-        TRANSACTION_ORDER,
-        {
-            "next_dt": ("trans_date", 1),
-            "next_city": ("city", 1),
-            "first": (attempt, -2),
-            "second": (attempt, -1),
-        },
-        outline=transactions,
-        distinct=True,
+        located, ["card_num"], TRANSACTION_ORDER, neighbours, outline=transactions, distinct=True
     )
 
 
 def judge(transactions: DataFrame, tables: Tables) -> DataFrame:
-    """The distinct transactions with their holder, all ``rules_met``, and the first, ``rule_no``."""
+    """The distinct transactions with their holder, all ``rules_met`` and the first, ``rule_no``."""
     has_card = F.isnotnull("card_num")
     gap = F.col("next_dt") - F.col("trans_date")
+    sequenced = in_sequence(transactions, tables).withColumns(
+        {
+            "moved": has_card & rules.two_cities(F.col("city"), F.col("next_city"), gap),
+            "guessed": has_card & rules.amount_guessed(),
+        }
+    )
     met = rules.document_rules_at_transaction_time() | {
-        rules.TWO_CITIES: has_card & rules.two_cities(F.col("city"), F.col("next_city"), gap),
-        rules.AMOUNT_GUESSING: has_card & rules.amount_guessed(),
+        rules.TWO_CITIES: F.col("moved"),
+        rules.AMOUNT_GUESSING: F.col("guessed"),
     }
-    # The holder comes last, so that its many columns stay out of the sort.
-    return links.with_holder_as_of(in_sequence(transactions, tables), tables).withColumns(
+    # In this order the holder's columns stay out of the sort, and the neighbours out of the join.
+    return links.with_holder_as_of(sequenced, tables).withColumns(
         {"rules_met": those_that_hold(met), "rule_no": rules.first_met(met)}
     )

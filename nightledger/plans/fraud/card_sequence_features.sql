@@ -10,7 +10,8 @@ SELECT trans_id, trans_date, card_num, amt, oper_result, city AS terminal_city,
     coalesce(two_back.amt, 0)::DECIMAL(18, 2) AS pre_existing_amt,
     coalesce(two_back.oper_result, 'нет данных') AS pre_existing_result
 FROM (
-    SELECT *, lead(t) OVER card AS later, lag(t) OVER card AS one_back, lag(t, 2) OVER card AS two_back
+    SELECT *, lead(t) OVER card AS later, lag(t) OVER card AS one_back,
+        lag(t, 2) OVER card AS two_back
     FROM located_now AS t
     WINDOW card AS (
         PARTITION BY card_num

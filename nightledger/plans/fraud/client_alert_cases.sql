@@ -1,7 +1,8 @@
 -- Each client's alerts, split where more than a day passes between two.
 -- uses: judged_transactions
 WITH alerts AS (
-    SELECT *, trans_date - lag(trans_date) OVER (PARTITION BY client_id ORDER BY trans_date) AS pause
+    SELECT *,
+        trans_date - lag(trans_date) OVER (PARTITION BY client_id ORDER BY trans_date) AS pause
     FROM judged_transactions
     WHERE rule_no IS NOT NULL AND client_id IS NOT NULL
 ),

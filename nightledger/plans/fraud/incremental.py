@@ -1,13 +1,15 @@
 """Keeping stored alerts up to date without judging every stored transaction again."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.rules import CITY_LIMIT, GUESSING_LIMIT
-from nightledger.functions.times import bucket_number, day_of
+from nightledger.functions.times import bucket_number, day_of, interval, moment
 from nightledger.model import TRANSACTION_COLUMNS
 from nightledger.operators.lookups import lookup
-from nightledger.operators.rows import calendar_days, stack
+from nightledger.operators.rows import calendar_days, scalar, stack
 from nightledger.plans.fraud.as_of import judge
 from nightledger.plans.links import card_transactions
 from nightledger.sources.tables import Tables, open_tables
@@ -54,7 +56,8 @@ def update_alerts(draft: Draft, arrivals: DataFrame, tables: Tables) -> DataFram
     gained, lost = (differences.where(side).select(*_STORED) for side in ("gained", "NOT gained"))
 
     days = calendar_days(differences, "event_dt")
-    kept = old.where(day_of("event_dt").isin(days)).join(lost, _STORED, "left_anti")
+    old = old.where(day_of("event_dt").isin(days))
+    kept = old.join(lost, _STORED, "left_anti")
     draft.detach_days(ALERTS, lambda day: day in days)
     new = draft.append(ALERTS, kept.unionByName(gained), day_of("event_dt"))
 
@@ -73,6 +76,9 @@ def _differences(old: DataFrame, arrivals: DataFrame, tables: Tables) -> DataFra
     two beside it, and those depend on nothing beyond one more hour on either side.
     """
     arrivals = arrivals.where(F.isnotnull("card_num")).select(*TRANSACTION_COLUMNS)
+    arrivals = materialize(arrivals, "arrivals")
+    # A plain bound on time lets the scans skip all that lies before the oldest arrival.
+    oldest = moment(scalar(arrivals, F.min("trans_date")) or datetime.max) - interval(3 * _REACH)
     hours = (
         arrivals.withColumn("distance", F.explode(F.sequence(F.lit(-2), F.lit(2))))
         .groupBy(_card_hour("trans_date", F.col("distance")))
@@ -82,7 +88,7 @@ def _differences(old: DataFrame, arrivals: DataFrame, tables: Tables) -> DataFra
     affected = context.where("distance <= 1")
 
     def within(rows: DataFrame, time: str, card_hours: DataFrame) -> DataFrame:
-        keyed = rows.select("*", _card_hour(time))
+        keyed = rows.where(F.col(time) >= oldest).select("*", _card_hour(time))
         return lookup(keyed, card_hours, "card_hour", "left_semi").drop("card_hour")
 
     nearby = within(card_transactions(tables), "trans_date", context).unionByName(arrivals)

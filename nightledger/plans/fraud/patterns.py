@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.measures import rejected, succeeded
-from nightledger.functions.rules import CITY_LIMIT, GUESSING_LIMIT, attempt
+from nightledger.functions.rules import CITY_LIMIT, GUESSING_LIMIT
 from nightledger.functions.times import interval, ticks, ticks_in
 from nightledger.functions.values import holds
 from nightledger.model import TRANSACTION_COLUMNS, TRANSACTION_ORDER
@@ -14,13 +14,14 @@ from nightledger.operators.sequences import with_neighbours
 from nightledger.operators.time_blocks import spread_over_blocks
 from nightledger.plans import links
 from nightledger.sources.tables import open_tables
+from nightledger.storage.scratch import materialize
 
 
 def amount_guessing_chains(
     spark: SparkSession, data_dir: str, limit: timedelta = GUESSING_LIMIT
 ) -> DataFrame:
     """Find whole runs of two or more rejected, ever smaller amounts that end in a success."""
-    this = attempt()
+    this = F.struct("trans_date", "amt", "oper_result")
     rows = with_neighbours(
         links.card_transactions(open_tables(spark, data_dir)),
         ["card_num"],
@@ -86,8 +87,8 @@ def other_city_within_hour(
     """
     tables = open_tables(spark, data_dir)
     located = links.with_city_as_of(links.card_transactions(tables).distinct(), tables)
-    located = located.where(F.isnotnull("city"))
     instant = ["card_num", "trans_date", "city"]
+    located = materialize(located.where(F.isnotnull("city")).select("trans_id", *instant), "uses")
     uses = (
         located.groupBy(*instant)
         .agg(F.count("*").alias("uses"))

@@ -11,13 +11,15 @@ states AS (
     FROM moments AS m
     LEFT JOIN card_versions AS card ON card.id = m.id AND card.deleted_flg = 0
         AND card.effective_from <= valid_from AND valid_from < card.held_until
-    LEFT JOIN account_versions AS account ON account.id = card.account_num AND account.deleted_flg = 0
+    LEFT JOIN account_versions
+        AS account ON account.id = card.account_num AND account.deleted_flg = 0
         AND account.effective_from <= valid_from AND valid_from < account.held_until
 ),
 changes AS (
     SELECT * FROM states
     QUALIFY (issued, account_num, client_id)
-        IS DISTINCT FROM lag((issued, account_num, client_id)) OVER (PARTITION BY id ORDER BY valid_from)
+        IS DISTINCT FROM lag((issued, account_num, client_id))
+            OVER (PARTITION BY id ORDER BY valid_from)
 )
 SELECT id AS card_num, valid_from,
     strftime(coalesce(lead(valid_from) OVER card, $open_end), '%Y-%m-%d %H:%M:%S') AS valid_until,

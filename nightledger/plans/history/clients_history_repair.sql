@@ -11,7 +11,8 @@ WITH changes AS (
 SELECT client_id,
     last_name, first_name, patronymic, date_of_birth, passport_num, passport_valid_to, phone,
     effective_from,
-    strftime(coalesce(lead(effective_from) OVER client, $open_end), '%Y-%m-%d %H:%M:%S') AS effective_to,
+    strftime(coalesce(lead(effective_from) OVER client, $open_end), '%Y-%m-%d %H:%M:%S')
+        AS effective_to,
     deleted_flg
 FROM changes
 WINDOW client AS (PARTITION BY id ORDER BY effective_from)

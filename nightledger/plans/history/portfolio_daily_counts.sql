@@ -8,12 +8,14 @@ day_ends AS (
     GROUP BY entity, entity_key, as_of_date
 ),
 moves AS (
-    SELECT *, lag(active, 1, false) OVER (PARTITION BY entity, entity_key ORDER BY as_of_date) AS was
+    SELECT *,
+        lag(active, 1, false) OVER (PARTITION BY entity, entity_key ORDER BY as_of_date) AS was
     FROM day_ends
 ),
 calendar AS (
     SELECT entity,
-        unnest(generate_series(min(as_of_date), max(as_of_date), INTERVAL 1 DAY))::DATE AS as_of_date
+        unnest(generate_series(min(as_of_date), max(as_of_date), INTERVAL 1 DAY))::DATE
+            AS as_of_date
     FROM distinct_rows
     GROUP BY entity
 ),

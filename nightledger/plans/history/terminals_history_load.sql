@@ -1,4 +1,4 @@
--- A terminal is added on the first day that lists it, and deleted on the first later day that doesn't.
+-- A terminal is added on the first day that lists it, and deleted on the next one that doesn't.
 WITH listed AS (SELECT * FROM terminal_sheets WHERE terminal_id IS NOT NULL),
 known AS (
     SELECT *, DATE '0001-01-01' AS known_since FROM dim_terminals_hist
@@ -18,7 +18,8 @@ deleted AS (
 )
 SELECT terminal_id, terminal_type, terminal_city, terminal_address,
     CASE WHEN is_copy THEN deleted_at ELSE effective_from END AS effective_from,
-    strftime(coalesce(deleted_at - INTERVAL 1 DAY, effective_to), '%Y-%m-%d %H:%M:%S') AS effective_to,
+    strftime(coalesce(deleted_at - INTERVAL 1 DAY, effective_to), '%Y-%m-%d %H:%M:%S')
+        AS effective_to,
     CASE WHEN is_copy THEN 1 ELSE deleted_flg END AS deleted_flg
 FROM (SELECT *, false AS is_copy FROM known UNION ALL SELECT *, true FROM live)
 LEFT JOIN deleted USING (terminal_id)

@@ -2,7 +2,9 @@
 -- uses: terminal_listings
 WITH calendar AS (
     SELECT terminal_id, file_date AS list_day
-    FROM (SELECT terminal_id, min(file_date) AS first_day FROM terminal_listings GROUP BY terminal_id)
+    FROM (
+        SELECT terminal_id, min(file_date) AS first_day FROM terminal_listings GROUP BY terminal_id
+    )
     JOIN (SELECT DISTINCT file_date FROM terminal_sheets) ON file_date >= first_day
 ),
 states AS (
@@ -14,11 +16,14 @@ states AS (
 ),
 changes AS (
     SELECT * FROM states
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY terminal_id ORDER BY effective_from)
+    QUALIFY state IS DISTINCT FROM lag(state)
+        OVER (PARTITION BY terminal_id ORDER BY effective_from)
 )
 SELECT terminal_id, terminal_type, terminal_city, terminal_address, effective_from,
-    strftime(coalesce(lead(effective_from) OVER terminal - INTERVAL 1 DAY, $open_end), '%Y-%m-%d %H:%M:%S')
-        AS effective_to,
+    strftime(
+        coalesce(lead(effective_from) OVER terminal - INTERVAL 1 DAY, $open_end),
+        '%Y-%m-%d %H:%M:%S'
+    ) AS effective_to,
     deleted_flg
 FROM changes
 WINDOW terminal AS (PARTITION BY terminal_id ORDER BY effective_from)

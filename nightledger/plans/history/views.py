@@ -18,7 +18,7 @@ from nightledger.storage.warehouse import publish_table
 def current_card_holders(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Publish every live card with its account, its holder and whether the holder is blacklisted."""
+    """Publish every live card with its account, its holder and the holder's blacklist state."""
     tables = open_tables(spark, data_dir)
     holders = links.with_listing(links.current_holders(tables), tables["fct_blacklist"]).select(
         "card_num",
@@ -73,7 +73,7 @@ def revised(attribute: str) -> Column:
 
 
 def client_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the client history into an audit trail: which attribute changed when, from what to what."""
+    """Turn the client history into an audit trail of each attribute's old and new values."""
     revisions = client_revisions(open_tables(spark, data_dir)[CLIENTS.history])
     types = dict(revisions.dtypes)
 

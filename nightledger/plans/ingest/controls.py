@@ -63,6 +63,22 @@ def transaction_file_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many days after their date transactions are delivered, to choose a period of grace.
+
+    Lines dated ahead have a negative delay. ``share_arrived`` covers all delays up to a row's own.
+    """
+    lines = well_formed(open_tables(spark, data_dir)["transaction_lines"])
+    delays = lines.groupBy(F.datediff("file_date", day_of("trans_date")).alias("delay_days")).agg(
+        F.count("*").alias("lines"), money_total().alias("total_amt")
+    )
+    # These windows see one row per length of delay in days.
+    by_delay = Window.orderBy("delay_days")
+    all_delays = by_delay.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    share = F.sum("lines").over(by_delay) / F.sum("lines").over(all_delays)
+    return delays.withColumn("share_arrived", share)
+
+
 def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that were delivered more than once, and the columns in which copies disagree."""
     tables = open_tables(spark, data_dir)

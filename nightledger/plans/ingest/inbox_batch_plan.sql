@@ -21,5 +21,6 @@ waiting AS (
     GROUP BY file_date, run_ts
 )
 SELECT *,
-    CASE WHEN is_complete THEN count(*) FILTER (is_complete) OVER (ORDER BY file_date) END::INT AS run_no
+    CASE WHEN is_complete
+        THEN count(*) FILTER (is_complete) OVER (ORDER BY file_date) END::INT AS run_no
 FROM waiting

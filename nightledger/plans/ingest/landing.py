@@ -9,7 +9,7 @@ from nightledger.storage.warehouse import Warehouse
 
 
 def land_inbox(inbox: Inbox, warehouse: Warehouse) -> None:
-    """Replace the three inbox tables with the rows of the waiting files, which stay where they are."""
+    """Replace the three inbox tables with the rows of the waiting files, which are not moved."""
     deliveries = inbox.deliveries()
     with warehouse.update() as draft:
         for kind in FILE_PATTERNS:

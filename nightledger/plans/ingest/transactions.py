@@ -9,10 +9,12 @@ from nightledger.functions.measures import money_total
 from nightledger.functions.times import day_of
 from nightledger.functions.values import differs, sort_key
 from nightledger.model import LINE_ORDER, TRANSACTION_COLUMNS, TRANSACTION_ORDER
+from nightledger.operators.lookups import lacking_key, lookup
 from nightledger.operators.rows import first_per_key, scalar, stack
 from nightledger.sources.inbox import Inbox
 from nightledger.sources.tables import open_tables, open_warehouse
 from nightledger.sources.transaction_files import malformed, well_formed
+from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Draft, Warehouse, publish_table
 from nightledger.storage.watermarks import move_watermarks
 
@@ -34,9 +36,13 @@ def append_lines(draft: Draft, lines: DataFrame) -> datetime | None:
 
 
 def unseen_transactions(lines: DataFrame, fact: DataFrame) -> DataFrame:
-    """The first well-formed line of each id that the fact does not hold."""
-    firsts = first_per_key(well_formed(lines), ["trans_id"], LINE_ORDER)
-    return firsts.join(fact.select("trans_id").distinct(), "trans_id", "left_anti")
+    """The first well-formed line of each id that the fact does not hold.
+
+    The fact's ids are narrowed to those of the lines first, so few lines never shuffle the fact.
+    """
+    firsts = materialize(first_per_key(well_formed(lines), ["trans_id"], LINE_ORDER), "lines")
+    known = lookup(fact.select("trans_id"), firsts.select("trans_id"), "trans_id", "left_semi")
+    return lacking_key(firsts, known, "trans_id")
 
 
 def archive_consumed(inbox: Inbox, warehouse: Warehouse) -> None:
@@ -101,7 +107,7 @@ def transactions_upsert(
 def transactions_fact_rewrite(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rewrite the fact by day without its repeated rows; return each day's totals before and after."""
+    """Rewrite the fact by day without repeated rows; return each day's totals before and after."""
     day = day_of("trans_date")
 
     def totals(fact: DataFrame, when: str) -> DataFrame:

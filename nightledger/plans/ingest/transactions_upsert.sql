@@ -6,7 +6,8 @@ WITH last_stored AS (
 ),
 last_sent AS (
     SELECT * EXCLUDE (file_date, file_name, line_no) FROM well_formed_lines
-    QUALIFY lead(trans_id) OVER (PARTITION BY trans_id ORDER BY file_date, file_name, line_no) IS NULL
+    QUALIFY lead(trans_id)
+        OVER (PARTITION BY trans_id ORDER BY file_date, file_name, line_no) IS NULL
 )
 SELECT sent.*,
     CASE

@@ -6,7 +6,8 @@ WITH listings AS (
     WHERE entry_dt IS NOT NULL
     GROUP BY passport_num
 )
-SELECT client.client_id, client.passport_num, listed_since, count(DISTINCT holder.card_num) AS cards,
+SELECT client.client_id, client.passport_num, listed_since,
+    count(DISTINCT holder.card_num) AS cards,
     count(trans_id) AS transactions, coalesce(sum(amt), 0)::DECIMAL(28, 2) AS total_amt,
     max(trans_date) AS last_dt
 FROM client_versions AS client

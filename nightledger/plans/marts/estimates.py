@@ -99,7 +99,8 @@ def blacklist_prescreen(
     No listed client is missed. About one in a thousand others is returned too.
     """
     tables = open_tables(spark, data_dir)
-    listed = stack(tables[name].select("passport_num") for name in ("fct_blacklist", "blacklist_sheets"))
-    summary = publish_table(bloom.summarize(listed, "passport_num"), BLACKLIST_SUMMARY, warehouse_dir)
+    lists = (tables[name].select("passport_num") for name in ("fct_blacklist", "blacklist_sheets"))
+    summary = bloom.summarize(stack(lists), "passport_num")
+    summary = publish_table(summary, BLACKLIST_SUMMARY, warehouse_dir)
     clients = tables[CLIENTS.source].select(CLIENTS.key, "passport_num")
     return bloom.screen(clients, "passport_num", summary)

@@ -28,10 +28,11 @@ def card_amount_outliers(
     profiles = publish_table(profiles, PROFILES, warehouse_dir)
     excess, spread = F.col("amt") - F.col("median_amt"), F.col("mad_amt")
     score = (excess.cast("double") / spread.cast("double")).alias("score")
+    line = ("file_name", "line_no", "trans_id", "card_num", "amt")
     return (
         lookup(well_formed(tables["transaction_lines"]), profiles, "card_num", "inner")
         .where((spread > 0) & (excess > deviations * spread))
-        .select("file_name", "line_no", "trans_id", "card_num", "amt", "median_amt", "mad_amt", score)
+        .select(*line, "median_amt", "mad_amt", score)
     )
 
 

@@ -2,7 +2,8 @@
 
 A histogram-based outlier score (Goldstein and Dengel, 2012): each trait of a transaction falls in
 a band, and the rarer that band is, the more it adds to the score. The model is a small table of
-bands, and every score comes with the trait that raised it most.
+bands, and every score comes with the trait that raised it most. A missing value is a fault of the
+data rather than of the operation, and adds nothing.
 """
 
 import json
@@ -10,7 +11,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nightledger.functions.measures import rejected, succeeded
+from nightledger.functions.measures import succeeded
 from nightledger.functions.times import seconds_between
 from nightledger.operators.lookups import lookup
 from nightledger.plans.fraud.as_of import judge
@@ -22,32 +23,32 @@ BANDS = "anomaly_bands"
 SCORES = "anomaly_scores"
 
 _SHOWN = ["trans_id", "trans_date", "card_num", "oper_type", "amt", "oper_result", "city"]
-# Bands are logarithmic, so all values fall in this range. The last band means "unknown".
+# Bands are logarithmic, so all values fall in this range.
 _BANDS = range(-64, 65)
 
 
 def transaction_anomaly_scores(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, top: int = 1000
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Score and store every transaction that breaks no rule; rank the ``top`` most unusual."""
+    """Score every transaction that breaks no rule by how unusual it is, and rank them all.
+
+    ``rank_no`` 1 is the most unusual; equal scores share a rank.
+    """
     traits = materialize(_with_traits(open_tables(spark, data_dir)), "traits")
     with Warehouse(spark, warehouse_dir).update() as draft:
         bands = draft.replace(BANDS, _learn_bands(traits))
-        scores = draft.replace(SCORES, _score(traits, bands))
-    order = [F.desc("score"), *_SHOWN]
-    rank_no = F.row_number().over(Window.orderBy(*order)).alias("rank_no")
-    return scores.orderBy(*order).limit(top).select(rank_no, "*")
+        return draft.replace(SCORES, _ranked(_score(traits, bands)))
 
 
 def _with_traits(tables: Tables) -> DataFrame:
     """The unflagged transactions with ``traits``, a struct of small whole numbers."""
-    pause = seconds_between(F.col("second.trans_date"), F.col("trans_date"))
+    pause = seconds_between(F.col("previous_dt"), F.col("trans_date"))
     passed = judge(tables["fct_transactions"], tables).where(F.isnull("rule_no"))
     passed = passed.select(
         *_SHOWN,
         F.log2(1 + F.abs("amt")).alias("size"),
         F.when(F.isnotnull("card_num"), pause).alias("pause"),
-        (succeeded() & rejected("second.oper_result")).alias("after_reject"),
+        (succeeded() & F.isnotnull("second")).alias("after_reject"),
         F.isnotnull("client_id").alias("known_holder"),
         F.array("card_num", "city").cast("string").alias("haunt"),
     )
@@ -63,18 +64,15 @@ def _with_traits(tables: Tables) -> DataFrame:
         "success_after_reject": F.col("after_reject").cast("int"),
         "known_holder": F.col("known_holder").cast("int"),
     }
-    banded = F.struct(*(_band(value).alias(name) for name, value in traits.items()))
+    banded = F.struct(*(F.floor(value).cast("int").alias(name) for name, value in traits.items()))
     rows = lookup(lookup(passed, cards, "card_num"), haunts, "haunt")
     return rows.select(*_SHOWN, banded.alias("traits"))
 
 
-def _band(value: Column) -> Column:
-    return F.coalesce(F.floor(value).cast("int"), F.lit(_BANDS[-1]))
-
-
 def _learn_bands(rows: DataFrame) -> DataFrame:
     """The ``surprise`` of each band: the logarithm of how much rarer it is than the commonest."""
-    counts = rows.select("traits.*").unpivot([], None, "trait", "band").groupBy("trait", "band").count()
+    seen = rows.select("traits.*").unpivot([], None, "trait", "band")
+    counts = seen.dropna().groupBy("trait", "band").count()
     commonest = F.max("count").over(Window.partitionBy("trait"))
     return counts.select("trait", "band", F.log(commonest / F.col("count")).alias("surprise"))
 
@@ -84,12 +82,20 @@ def _score(rows: DataFrame, bands: DataFrame) -> DataFrame:
     learnt = {(trait, band): surprise for trait, band, surprise in bands.collect()}
 
     def surprise_of(trait: str) -> Column:
-        by_band = json.dumps([learnt.get((trait, band)) for band in _BANDS])
-        return F.get(F.from_json(F.lit(by_band), "array<double>"), F.col("traits")[trait] - _BANDS[0])
+        by_band = F.lit(json.dumps([learnt.get((trait, band)) for band in _BANDS]))
+        place = F.col("traits")[trait] - _BANDS[0]
+        return F.zeroifnull(F.get(F.from_json(by_band, "array<double>"), place))
 
     surprises = {trait: surprise_of(trait) for trait in rows.schema["traits"].dataType.names}
-    strongest = F.greatest(
-        *(F.struct(s.alias("surprise"), F.lit(name).alias("trait")) for name, s in surprises.items())
-    )
-    score = sum(surprises.values())
-    return rows.select(*_SHOWN, score.alias("score"), strongest["trait"].alias("main_trait"))
+    place = F.array_position(F.array(*surprises.values()), F.greatest(*surprises.values()))
+    main_trait = F.element_at(F.lit(list(surprises)), place.cast("int"))
+    score = F.rint(sum(surprises.values()) * 1000) / 1000
+    return rows.select(*_SHOWN, score.alias("score"), main_trait.alias("main_trait"))
+
+
+def _ranked(scored: DataFrame) -> DataFrame:
+    """Rank the scores rather than the rows. With three decimals there are under 200,000 of them."""
+    higher = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    rank_no = 1 + F.zeroifnull(F.sum("count").over(higher))
+    ranks = scored.groupBy("score").count().select("score", rank_no.alias("rank_no"))
+    return scored.join(F.broadcast(ranks), "score").select("rank_no", *scored.columns)

@@ -18,8 +18,10 @@ HABITS = "card_habits"
 SCALING = "segment_scaling"
 CENTRES = "segment_centres"
 
+_SCALING_SCHEMA = "feature string, mean double, spread double"
+_CENTRES_SCHEMA = "segment int, centre array<double>"
 # k-means finds a local optimum, so the best of several starts is kept.
-_STARTS = 4
+_STARTS = 3
 # A spread below this is rounding noise: the feature is the same for all cards.
 _LEAST_SPREAD = 1e-9
 
@@ -69,18 +71,16 @@ def fit_segments(draft: Draft, features: DataFrame, segments: int) -> None:
         for name, (mean, spread) in zip(features.columns, moments, strict=True)
         if spread and spread > _LEAST_SPREAD
     ]
-    draft.replace(SCALING, literal_rows(spark, scaling, "feature string, mean double, spread double"))
+    draft.replace(SCALING, literal_rows(spark, scaling, _SCALING_SCHEMA))
 
     centres = [[]]
     if scaling:
         points = features.select(array_to_vector(F.array(*_scaled(scaling))).alias("features"))
-        starts = {
-            f"start {seed}": partial(KMeans(k=segments, maxIter=100, tol=5e-3, seed=seed).fit, points)
-            for seed in range(_STARTS)
-        }
+        learners = (KMeans(k=segments, maxIter=100, tol=5e-3, seed=seed) for seed in range(_STARTS))
+        starts = {learner.uid: partial(learner.fit, points) for learner in learners}
         best = min(run_together(spark, starts).values(), key=lambda fit: fit.summary.trainingCost)
         centres = sorted(centre.tolist() for centre in best.clusterCenters())
-    draft.replace(CENTRES, literal_rows(spark, enumerate(centres), "segment int, centre array<double>"))
+    draft.replace(CENTRES, literal_rows(spark, enumerate(centres), _CENTRES_SCHEMA))
 
 
 def nearest_segment(model: Snapshot) -> Column:

@@ -20,11 +20,8 @@ def shared_details(history: DataFrame, max_holders: int) -> DataFrame:
     """
     kinds = ("passport_num", "phone")
     details = (F.when(F.col(kind) != "", F.concat(F.lit(f"{kind} "), kind)) for kind in kinds)
-    held = (
-        history.select(F.col(CLIENTS.key).alias("node"), F.explode(F.array(*details)).alias("group"))
-        .dropna()
-        .distinct()
-    )
+    held = history.select(CLIENTS.key, F.explode(F.array(*details))).toDF("node", "group")
+    held = held.dropna().distinct()
     shared = (
         held.groupBy("group")
         .agg(F.count("*").alias("holders"), F.min("node").alias("first_holder"))

@@ -17,7 +17,7 @@ def card_terminal_risk_spread(
     """Score all cards and terminals by how closely their use ties them to blacklisted holders.
 
     The cards of those holders share a score of 1. At each step every card and terminal passes on
-    ``damping`` of its score in proportion to its transactions, and the rest returns to the suspects.
+    ``damping`` of its score in proportion to its transactions; the rest returns to the suspects.
     """
     tables = open_tables(spark, data_dir)
     used = tables["fct_transactions"].dropna(subset=["card_num", "terminal"]).distinct()
@@ -26,7 +26,8 @@ def card_terminal_risk_spread(
     cards, terminals = (ties.selectExpr(f"{side} AS node").distinct() for side in ("left", "right"))
 
     barred = having_key(links.current_holders(tables), tables["fct_blacklist"], "passport_num")
-    suspects = materialize(having_key(cards, barred.selectExpr("card_num AS node"), "node"), "seeds")
+    suspects = having_key(cards, barred.selectExpr("card_num AS node"), "node")
+    suspects = materialize(suspects, "suspects")
     seeds = suspects.withColumn("base", F.lit(1 / max(suspects.count(), 1)))
     card_scores, terminal_scores = spread_scores(ties, seeds, steps, damping)
 

@@ -19,7 +19,8 @@ loaded AS (
 )
 SELECT table_name, count(row_time) AS row_count, count(DISTINCT row_key) AS key_count,
     min(row_time) AS min_time, max(row_time) AS max_time,
-    CASE WHEN table_name <> 'dim_terminals_hist' THEN coalesce(max_time, '1900-01-01') END AS watermark
+    CASE WHEN table_name <> 'dim_terminals_hist'
+        THEN coalesce(max_time, '1900-01-01') END AS watermark
 FROM (
     SELECT unnest([
         'dim_cards_hist', 'dim_accounts_hist', 'dim_clients_hist', 'dim_terminals_hist',

@@ -1,5 +1,6 @@
 -- Links that no history row answers.
-SELECT link_name, missing_key, count(*) AS referring_rows, min(seen) AS first_seen, max(seen) AS last_seen
+SELECT link_name, missing_key, count(*) AS referring_rows, min(seen) AS first_seen,
+    max(seen) AS last_seen
 FROM (
     SELECT 'transaction_card' AS link_name, t.card_num AS missing_key, trans_date AS seen
     FROM fct_transactions AS t ANTI JOIN dim_cards_hist AS c ON rtrim(c.card_num, ' ') = t.card_num

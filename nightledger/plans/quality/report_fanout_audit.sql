@@ -1,5 +1,6 @@
 -- The wide join, built and counted per transaction and then per card.
-SELECT card_num, count(*) AS transactions, sum(copies)::BIGINT AS joined_rows, max(copies) AS max_copies
+SELECT card_num, count(*) AS transactions, sum(copies)::BIGINT AS joined_rows,
+    max(copies) AS max_copies
 FROM (
     SELECT t.card_num, count(*) AS copies
     FROM (SELECT *, row_number() OVER () AS row_no FROM fct_transactions) AS t

@@ -30,12 +30,14 @@ compared AS (
             CASE WHEN s.patronymic IS DISTINCT FROM v.patronymic THEN 'patronymic' END,
             CASE WHEN s.date_of_birth IS DISTINCT FROM v.date_of_birth THEN 'date_of_birth' END,
             CASE WHEN s.passport_num IS DISTINCT FROM v.passport_num THEN 'passport_num' END,
-            CASE WHEN s.passport_valid_to IS DISTINCT FROM v.passport_valid_to THEN 'passport_valid_to' END,
+            CASE WHEN s.passport_valid_to IS DISTINCT FROM v.passport_valid_to
+                THEN 'passport_valid_to' END,
             CASE WHEN s.phone IS DISTINCT FROM v.phone THEN 'phone' END
         ) AS differences
     FROM src_clients AS s LEFT JOIN client_versions AS v ON v.id = s.client_id AND v.is_current
 )
-SELECT entity, entity_key, CASE WHEN id IS NULL THEN 'missing' ELSE 'stale' END AS finding, change_ts,
+SELECT entity, entity_key, CASE WHEN id IS NULL THEN 'missing' ELSE 'stale' END AS finding,
+    change_ts,
     CASE WHEN id IS NOT NULL THEN differences END AS differing
 FROM compared JOIN source_stamps USING (entity, entity_key)
 WHERE (change_ts IS NULL OR change_ts <= $watermark) AND (id IS NULL OR differences <> '')

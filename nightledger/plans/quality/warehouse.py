@@ -1,15 +1,32 @@
 """Faults in the stored tables that distort the fraud report."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.functions.times import DAY, interval
+from nightledger.functions.measures import success_total
+from nightledger.functions.times import DAY, interval, moment
 from nightledger.functions.values import entity_columns
-from nightledger.model import ACCOUNTS, CLIENTS, ENTITIES, TERMINALS, VALIDITY_COLUMNS
+from nightledger.model import (
+    ACCOUNTS,
+    CARDS,
+    CLIENTS,
+    ENTITIES,
+    TERMINALS,
+    VALIDITY_COLUMNS,
+    Entity,
+)
 from nightledger.operators.lookups import lookup
 from nightledger.operators.rows import stack
 from nightledger.operators.sequences import with_neighbours
-from nightledger.operators.versions import is_open, is_tombstone
+from nightledger.operators.versions import (
+    has_long_history,
+    is_open,
+    is_tombstone,
+    lookup_as_of,
+    timeline,
+)
 from nightledger.plans.links import card_history, card_transactions
 from nightledger.sources.tables import open_tables
 
@@ -55,16 +72,14 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     transactions, cards = tables["fct_transactions"], card_history(tables)
     accounts, clients, terminals = (tables[e.history] for e in (ACCOUNTS, CLIENTS, TERMINALS))
     links = {
-        "transaction_card": (transactions.select("card_num", "trans_date"), cards.select("card")),
-        "transaction_terminal": (
-            transactions.select("terminal", "trans_date"),
-            terminals.select(TERMINALS.key),
-        ),
-        "card_account": (cards.select("account_num", "effective_from"), accounts.select(ACCOUNTS.key)),
-        "account_client": (accounts.select("client", "effective_from"), clients.select(CLIENTS.key)),
+        "transaction_card": (transactions, "card_num", "trans_date", cards, "card"),
+        "transaction_terminal": (transactions, "terminal", "trans_date", terminals, TERMINALS.key),
+        "card_account": (cards, "account_num", "effective_from", accounts, ACCOUNTS.key),
+        "account_client": (accounts, "client", "effective_from", clients, CLIENTS.key),
     }
     return stack(
-        referring.toDF("missing_key", "seen")
+        referring.select(link, time)
+        .toDF("missing_key", "seen")
         .where(F.isnotnull("missing_key"))
         .groupBy("missing_key")
         .agg(
@@ -72,12 +87,44 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("seen").alias("first_seen"),
             F.max("seen").alias("last_seen"),
         )
-        .join(known.toDF("missing_key").distinct(), "missing_key", "left_anti")
+        .join(target.select(key).toDF("missing_key").distinct(), "missing_key", "left_anti")
         .select(F.lit(name).alias("link_name"), "*")
-        for name, (referring, known) in links.items()
+        for name, (referring, link, time, target, key) in links.items()
     )
 
 
+def uses_outside_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find cards and terminals that were used before their first version or after their deletion.
+
+    The nightly report cannot show these, since it links to versions whatever their dates and flags.
+    """
+    tables = open_tables(spark, data_dir)
+    finding = F.when(F.col("since") == moment(datetime.min), "not_yet_known").otherwise("deleted")
+
+    def findings(entity: Entity, history: DataFrame, key: str, link: str) -> DataFrame:
+        periods = timeline(history.withColumn("in_force", F.lit(True)), entity, ["in_force"], key)
+        absences = periods.where(F.isnull("in_force")).select(
+            F.col(key).alias(link), "since", "until", finding.alias("finding")
+        )
+        by_sorting = has_long_history(history.select(key))
+        return (
+            lookup_as_of(tables["fct_transactions"], absences, link, "trans_date", by_sorting)
+            .where(F.isnotnull("finding"))
+            .distinct()
+            .groupBy(F.lit(entity.name).alias("entity"), F.col(link).alias("entity_key"), "finding")
+            .agg(
+                F.count("*").alias("transactions"),
+                F.min("trans_date").alias("first_dt"),
+                F.max("trans_date").alias("last_dt"),
+                success_total().alias("success_amt"),
+            )
+        )
+
+    cards = findings(CARDS, card_history(tables), "card", "card_num")
+    terminals = findings(TERMINALS, tables[TERMINALS.history], TERMINALS.key, "terminal")
+    return cards.unionByName(terminals)
+
+
 def report_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for which cards versions and repeated blacklist entries multiply the report's input.
 

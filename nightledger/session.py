@@ -36,7 +36,7 @@ def start_session(
 
 @contextmanager
 def shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Use this many shuffle partitions for a while. A stream keeps the number that it starts with."""
+    """Use this many shuffle partitions for a while. A stream keeps those it starts with."""
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
     try:

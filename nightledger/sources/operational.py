@@ -34,7 +34,7 @@ def conform(rows: DataFrame) -> DataFrame:
 
 
 class ExportedSource:
-    """The operational system as exported tables: ``src_cards``, ``src_accounts``, ``src_clients``."""
+    """The operational system as exported tables, named ``src_<entity>``."""
 
     def __init__(self, tables: Tables):
         self._tables = tables

@@ -67,8 +67,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(~field("amt").rlike(AMOUNT_PATTERN), "bad_amount")
     )
     # As the output of a generator the split is done once, not again inside every later filter.
-    fields = F.explode(F.array(F.split("line_text", SEPARATOR)))
-    return lines.withColumn("fields", fields).withColumns(values | {"reason": reason}).drop("fields")
+    split = lines.withColumn("fields", F.explode(F.array(F.split("line_text", SEPARATOR))))
+    return split.withColumns(values | {"reason": reason}).drop("fields")
 
 
 def well_formed(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ manifest in place. A run that stops earlier leaves folders that no reader will e
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from copy import deepcopy
 from datetime import date
@@ -45,9 +45,7 @@ class Snapshot:
         return name in self._tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        folders = map(literal_path, self.folders(name))
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self._read(name, self.folders(name))
 
     def folders(self, name: str) -> list[str]:
         """Where a table's files lie."""
@@ -55,6 +53,12 @@ class Snapshot:
             raise KeyError(f"the warehouse at {self._warehouse.root} has no table {name}")
         return [self._locate(folder) for folder in self._tables[name]["folders"]]
 
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._tables[name]["schema"])
+
+    def _read(self, name: str, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(self._schema(name)).parquet(*map(literal_path, folders))
+
     def _locate(self, folder: str) -> str:
         return f"{self._warehouse.root}/{folder[2:]}" if folder.startswith("./") else folder
 
@@ -67,19 +71,19 @@ class Draft(Snapshot):
         self._base = manifest
 
     def replace(self, name: str, rows: DataFrame, day: Column | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, in one folder per ``day`` if given; return it as stored."""
+        """Make ``rows`` the whole table, with a folder per ``day`` if given; return it stored."""
         self.attach(name, rows.schema, self._write(name, rows, day))
         return self[name]
 
     def append(self, name: str, rows: DataFrame, day: Column | None = None) -> DataFrame:
         """Add rows without touching the stored ones, and return the added rows as stored."""
+        if name not in self:
+            self.attach(name, rows.schema)
+        if rows.schema.simpleString() != self._schema(name).simpleString():
+            raise ValueError(f"{rows.schema.simpleString()} does not fit the table {name}")
         added = self._write(name, rows, day)
-        if name in self:
-            self._tables[name]["folders"] += added
-        else:
-            self.attach(name, rows.schema, added)
-        folders = (literal_path(self._locate(folder)) for folder in added)
-        return self.spark.read.schema(rows.schema).parquet(*folders)
+        self._tables[name]["folders"] += added
+        return self._read(name, map(self._locate, added))
 
     def attach(self, name: str, schema: StructType, folders: Sequence[str] = ()) -> None:
         """Define a table over existing Parquet folders, without copying them."""

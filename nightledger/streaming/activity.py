@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from nightledger.functions.measures import money_total, rejected, success_total
 from nightledger.functions.rules import GUESSING_LIMIT
-from nightledger.functions.times import HOUR, bucket_number, bucket_start, interval, moment
+from nightledger.functions.times import HOUR, bucket_number, interval, moment
 from nightledger.operators.time_blocks import session_start
 from nightledger.sources.tables import open_tables
 from nightledger.storage.scratch import materialize
@@ -60,7 +60,8 @@ def sessions_writer(
                 money_total("success_amt").alias("success_amt"),
             )
         )
-        _settle(draft, SESSIONS, sessions, F.col("last_dt") + interval(gap) <= moment(stretch.until))
+        is_over = F.col("last_dt") + interval(gap) <= moment(stretch.until)
+        _settle(draft, SESSIONS, sessions, is_over)
 
     return publish_batches(transactions.where(F.isnotnull("card_num")), warehouse, SESSIONS, extend)
 
@@ -71,9 +72,10 @@ def reject_bursts(transactions: DataFrame, min_rejects: int = 3) -> DataFrame:
     Few hours have enough rejections at all. Only the uses in those are counted.
     """
     slot = ["terminal", "quarter"]
-    uses = transactions.withColumn("quarter", bucket_start(F.col("trans_date"), _QUARTER))
+    uses = transactions.withColumn("quarter", bucket_number(F.col("trans_date"), _QUARTER))
     hour = F.window("trans_date", "1 hour", "15 minutes")
-    quarters = F.sequence("window.start", F.col("window.end") - interval(_QUARTER), interval(_QUARTER))
+    first_quarter = bucket_number(F.col("window.start"), _QUARTER)
+    quarters = F.sequence(first_quarter, first_quarter + 3)
     candidates = (
         transactions.where(rejected())
         .groupBy("terminal", hour)

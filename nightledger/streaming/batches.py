@@ -18,7 +18,8 @@ def job_folder(warehouse: Warehouse, job: str) -> str:
 
 
 def checkpointed(stream: DataFrame, warehouse: Warehouse, job: str) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", f"{job_folder(warehouse, job)}/checkpoint")
+    checkpoint = f"{job_folder(warehouse, job)}/checkpoint"
+    return stream.writeStream.option("checkpointLocation", checkpoint)
 
 
 def publish_batches(
@@ -32,7 +33,7 @@ def publish_batches(
 
     def publish(batch: DataFrame, number: int) -> None:
         with warehouse.update() as draft:
-            if number != draft.notes.get(f"{job}.batch"):
+            if number > draft.notes.get(f"{job}.batch", -1):
                 apply(draft, batch)
                 draft.notes[f"{job}.batch"] = number
 

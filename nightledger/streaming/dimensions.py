@@ -71,10 +71,11 @@ def apply_list(registry: DataFrame, sheets: DataFrame, day: date) -> DataFrame:
         "last_listed": F.lit(day),
         "moves": F.zeroifnull("moves") + moved.cast("int"),
     }
-    return registry.join(listed, TERMINALS.key, "full").select(
-        TERMINALS.key,
-        *(F.when(is_listed, new).otherwise(F.col(name)).alias(name) for name, new in updates.items()),
-        (~is_listed).cast("int").alias("deleted_flg"),
+    merged = {name: F.when(is_listed, new).otherwise(F.col(name)) for name, new in updates.items()}
+    return (
+        registry.join(listed, TERMINALS.key, "full")
+        .withColumns(merged | {"deleted_flg": (~is_listed).cast("int")})
+        .select(*registry.columns)
     )
 
 

@@ -31,11 +31,17 @@ RECENT_USES = "lookback_uses"
 RECENT_ENTRIES = "lookback_entries"
 
 
-def document_alerts_writer(lines: DataFrame, tables: Tables, warehouse: Warehouse) -> DataStreamWriter:
-    """Append an alert for each line whose holder's passport or contract was void at its time."""
+def document_alerts_writer(
+    lines: DataFrame, tables: Tables, warehouse: Warehouse
+) -> DataStreamWriter:
+    """Append an alert for each line whose holder's passport or contract was void at its time.
+
+    Holders are those of ``tables`` when the job starts; restart it to see a later publication.
+    """
     holders = links.with_listing(links.current_holders(tables), tables["fct_blacklist"])
+    holders = materialize(holders, "holders")
     rule_no = rules.first_met(rules.document_rules_at_transaction_time())
-    alerts = lookup(well_formed(lines), materialize(holders, "holders"), "card_num", "inner").select(
+    alerts = lookup(well_formed(lines), holders, "card_num", "inner").select(
         "file_name",
         "line_no",
         "trans_id",
@@ -83,10 +89,10 @@ def lookback_writer(
         )
         new_entries = listed.rows.distinct()
         all_entries = with_stored(draft, RECENT_ENTRIES, new_entries)
-        found = [matches(draft[RECENT_USES], new_entries)] if RECENT_USES in draft else []
+        uncovered = [matches(draft[RECENT_USES], new_entries)] if RECENT_USES in draft else []
         new_uses = lookup(used.rows.distinct(), holders, "card_num", "inner")
-        found.append(matches(draft.append(RECENT_USES, new_uses, day_of("trans_date")), all_entries))
-        draft.append(MATCHES, stack(found))
+        new_uses = draft.append(RECENT_USES, new_uses, day_of("trans_date"))
+        draft.append(MATCHES, stack([*uncovered, matches(new_uses, all_entries)]))
 
         draft.detach_days(RECENT_USES, lambda day: listed.until.date() - day > before + DAY)
         still_watched = listed_at + interval(after) > moment(used.until)

@@ -66,7 +66,8 @@ def _arrivals(inbox: Inbox, *kinds: str) -> DataFrame:
     return (
         inbox.spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
-        .options(pathGlobFilter=f"{{{patterns}}}", recursiveFileLookup=True, ignoreMissingFiles=True)
+        .option("pathGlobFilter", f"{{{patterns}}}")
+        .options(recursiveFileLookup=True, ignoreMissingFiles=True)
         .load(literal_path(inbox.folder))
         .select("path")
     )

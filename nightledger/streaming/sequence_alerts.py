@@ -25,9 +25,14 @@ def two_cities_writer(
 ) -> DataStreamWriter:
     """Append an alert for each two consecutive uses of a card, too close in different cities.
 
-    Uses in an unknown city are passed over.
+    Uses in an unknown city are passed over. Cities are those of ``tables`` when the job starts.
     """
     cities = materialize(current_cities(tables).dropna(), "cities")
+    following = {
+        "next_trans_id": ("trans_id", 1),
+        "next_dt": ("trans_date", 1),
+        "next_city": ("city", 1),
+    }
 
     def alert(draft: Draft, batch: DataFrame) -> None:
         stretch = advance_clock(draft, TWO_CITIES_ALERTS, batch)
@@ -36,14 +41,14 @@ def two_cities_writer(
             lookup(rows, cities, "terminal", "inner"),
             ["card_num"],
             TRANSACTION_ORDER,
-            {"next_trans_id": ("trans_id", 1), "next_dt": ("trans_date", 1), "next_city": ("city", 1)},
+            following,
             distinct=True,
         ).withColumnRenamed("trans_date", "event_dt")
         gap = F.col("next_dt") - F.col("event_dt")
         alerts = pairs.where(
             rules.two_cities(F.col("city"), F.col("next_city"), gap)
             & (F.col("next_dt") > moment(stretch.since))
-        ).select("card_num", "trans_id", "event_dt", "city", "next_trans_id", "next_dt", "next_city")
+        ).select("card_num", "trans_id", "event_dt", "city", *following)
         draft.append(TWO_CITIES_ALERTS, alerts)
 
     with_card = transactions.where(F.isnotnull("card_num"))
@@ -56,7 +61,7 @@ def amount_guessing_writer(transactions: DataFrame, warehouse: Warehouse) -> Dat
     def alert(draft: Draft, batch: DataFrame) -> None:
         stretch = advance_clock(draft, GUESSING_ALERTS, batch)
         rows = with_recent(draft, GUESSING_ALERTS, stretch, rules.GUESSING_LIMIT)
-        attempts = {"first": (rules.attempt(), -2), "second": (rules.attempt(), -1)}
+        attempts = rules.earlier_attempts()
         alerts = (
             with_neighbours(rows, ["card_num"], TRANSACTION_ORDER, attempts, distinct=True)
             .where(rules.amount_guessed() & (F.col("trans_date") > moment(stretch.since)))

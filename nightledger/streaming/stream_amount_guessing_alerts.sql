@@ -1,5 +1,6 @@
 -- Distinct successes that complete an amount-guessing pattern.
-SELECT trans_id, trans_date AS event_dt, card_num, amt, lag(trans_id, 2) OVER card AS first_trans_id,
+SELECT trans_id, trans_date AS event_dt, card_num, amt,
+    lag(trans_id, 2) OVER card AS first_trans_id,
     lag(trans_date, 2) OVER card AS first_dt, lag(amt, 2) OVER card AS first_amt
 FROM (SELECT DISTINCT * FROM fct_transactions WHERE card_num IS NOT NULL)
 WINDOW card AS (

@@ -77,7 +77,8 @@ def stream_transactions_ingest(
 ) -> DataFrame:
     """Replay the dropped lines into the fact, and return the rows that were added."""
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, [FACT])
-    feed = feed_of_deliveries(open_tables(spark, data_dir)["transaction_lines"], warehouse, INGESTED)
+    lines = open_tables(spark, data_dir)["transaction_lines"]
+    feed = feed_of_deliveries(lines, warehouse, INGESTED)
     play([feed], ingest_writer(feed.stream, warehouse))
     return warehouse.snapshot()[INGESTED]
 

@@ -28,16 +28,19 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Set session settings for the length of one test."""
-    changed = []
+    usual = {}
 
     def apply(settings):
         for name, value in settings.items():
-            changed.append(name)
+            usual.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield apply
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in usual.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture(scope="session")

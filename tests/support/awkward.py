@@ -47,7 +47,7 @@ class _Bank:
 
     def tables(self) -> dict[str, list[tuple]]:
         histories = {
-            "cards": self.history(40, lambda n: f"K{n}" + self.pick((" ",) * 5 + ("", "  ")), self.card),
+            "cards": self.history(40, self.padded_card, self.card),
             "accounts": self.history(30, "A{}".format, self.account),
             "clients": self.history(60, "C{}".format, self.client),
         }
@@ -57,7 +57,9 @@ class _Bank:
             "src_cards": self.source(44, "K{} ".format, self.card, histories["cards"]),
             "src_accounts": self.source(33, "A{}".format, self.account, histories["accounts"]),
             "src_clients": self.source(64, "C{}".format, self.client, histories["clients"]),
-            "fct_transactions": self.with_repeats([self.transaction(FIRST_DAY) for _ in range(9000)]),
+            "fct_transactions": self.with_repeats(
+                [self.transaction(FIRST_DAY) for _ in range(9000)]
+            ),
             "fct_blacklist": self.with_repeats([(self.passport(), self.time()) for _ in range(14)]),
             "transaction_lines": self.files("transactions_{}.csv", 1, 150, self.line),
             "terminal_sheets": self.files("terminals_{}.xlsx", 2, 11, self.terminal_row),
@@ -88,6 +90,9 @@ class _Bank:
         number = f"0000 {self.chance.randrange(160):06d}"
         return self.maybe(self.pick((number,) * 20 + ("", number.replace(" ", ""))))
 
+    def padded_card(self, number: int) -> str:
+        return f"K{number}" + self.pick((" ",) * 5 + ("", "  "))
+
     def card(self) -> tuple:
         return (self.name("A", 33),)
 

@@ -75,7 +75,8 @@ def test_a_file_belongs_to_the_date_in_its_path_or_else_to_the_day_it_was_writte
         "passport_blacklist_03042025.xlsx": date(2025, 4, 3),
         "transactions.csv": date(2025, 4, 4),
     }
-    for name in [*days, ".transactions_20250401.csv", "transactions_20250401.csv.part", "notes.txt"]:
+    ignored = [".transactions_20250401.csv", "transactions_20250401.csv.part", "notes.txt"]
+    for name in [*days, *ignored]:
         (folder / name).touch()
         os.utime(folder / name, (at("2025-04-04 12:00").timestamp(),) * 2)
     assert [(file.name, file.day) for file in inbox.waiting_files()] == list(days.items())

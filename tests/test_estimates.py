@@ -55,7 +55,7 @@ def test_heavy_hitters_keep_their_guarantees(spark, bank):
     rows = database(bank).sql("SELECT card_num, terminal FROM fct_transactions").fetchall()
     true = Counter(key for row in rows for key in zip(("card", "terminal"), row, strict=True))
     found = {row[:2]: row for row in estimates.heavy_hitter_keys(spark, bank).collect()}
-    frequent = {key for key, seen in true.items() if seen >= 0.002 * len(rows) and key[1] is not None}
+    frequent = {key for key in true if true[key] >= 0.002 * len(rows) and key[1] is not None}
     assert frequent and frequent <= set(found)
     for key, row in found.items():
         assert key[1] is not None and row.total_rows == len(rows)

@@ -45,7 +45,7 @@ def story_bank():
     passport_ends = {"expired": EXPIRED, "listed": None}
     return {
         "fct_transactions": [
-            (f"{card} {time}", at(f"2021-03-01 {time}"), card, "PAYMENT", Decimal(amt), result, place)
+            (time, at(f"2021-03-01 {time}"), card, "PAYMENT", Decimal(amt), result, place)
             for card, uses in USES.items()
             for time, amt, result, place in uses
         ],

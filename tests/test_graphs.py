@@ -24,7 +24,8 @@ def test_nearest_sources_along_chains_on_either_side_of_the_task_limit(spark, mo
     monkeypatch.setattr(graph, "_LEVELS_BEFORE_SPLITTING", 2)
     lengths = {"long": 41, "crowded": 7, "unreached": 4}
     chains = {name: [f"{name} {n:02d}" for n in range(size)] for name, size in lengths.items()}
-    memberships = [(node, link[0]) for c in chains.values() for link in pairwise(c) for node in link]
+    links = [link for chain in chains.values() for link in pairwise(chain)]
+    memberships = [(node, link[0]) for link in links for node in link]
     crowd = [f"bystander {n}" for n in range(200)]
     memberships += [(node, "crowd") for node in [*crowd, "crowded 04"]]
     sources = [("long 00",), ("long 40",), ("crowded 00",), ("alone",)]
@@ -56,11 +57,11 @@ def test_risk_spread_equals_brute_force(spark, awkward, steps):
     suspects = set(barred.fetchall()) & set(ties)
     scores = base = {node: (node in suspects) / len(suspects) for node in ties}
     for _ in range(steps):
-        scores = {
-            node: 0.15 * base[node]
-            + 0.85 * sum(scores[other] * weight / ties[other].total() for other, weight in own.items())
+        received = {
+            node: sum(scores[other] * weight / ties[other].total() for other, weight in own.items())
             for node, own in ties.items()
         }
+        scores = {node: 0.15 * base[node] + 0.85 * received[node] for node in ties}
 
     spread = card_terminal_risk_spread(spark, awkward, steps).collect()
     assert len(spread) == len(scores)

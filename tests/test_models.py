@@ -1,4 +1,3 @@
-from datetime import timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -29,7 +28,8 @@ HABITS = """
 def test_reject_probabilities_hold_up_on_lines_never_trained_on(spark, medium_bank, warehouse_dir):
     scored = reject_probability.reject_probability_model(spark, medium_bank, warehouse_dir)
     lines = well_formed(open_tables(spark, medium_bank)["transaction_lines"])
-    results = lines.join(scored, ["file_name", "line_no"]).select("oper_result", "p_reject").collect()
+    paired = lines.join(scored, ["file_name", "line_no"])
+    results = paired.select("oper_result", "p_reject").collect()
     assert len(results) == lines.count() == scored.count()
 
     rejects, successes = (
@@ -48,8 +48,8 @@ def test_reject_probabilities_hold_up_on_lines_never_trained_on(spark, medium_ba
 
 
 def test_every_line_gets_a_probability(spark, awkward):
-    chances = [r.p_reject for r in reject_probability.reject_probability_model(spark, awkward).collect()]
-    assert chances and all(0 < chance < 1 for chance in chances)
+    rows = reject_probability.reject_probability_model(spark, awkward).collect()
+    assert rows and all(0 < row.p_reject < 1 for row in rows)
 
 
 @pytest.mark.parametrize("name", ["small_bank", "medium_bank"])
@@ -74,12 +74,15 @@ def test_there_are_as_many_segments_as_kinds_of_card(spark, tmp_path, amounts):
         for card, amount in enumerate(amounts)
         for n in range(5)
     ]
-    rows = card_behaviour_segments(spark, write_tables(tmp_path, {"fct_transactions": uses})).collect()
+    folder = write_tables(tmp_path, {"fct_transactions": uses})
+    rows = card_behaviour_segments(spark, folder).collect()
     assert len(rows) == len(amounts)
     assert {row.segment for row in rows} == set(range(len(set(amounts))))
 
 
-def test_planted_oddities_rank_high_and_flagged_transactions_not_at_all(spark, small_bank, tmp_path):
+def test_planted_oddities_rank_high_and_flagged_transactions_are_left_out(
+    spark, small_bank, tmp_path
+):
     db = database(small_bank)
     judged = f"({definition('judged_transactions')})"
     spotless = f"""
@@ -87,17 +90,17 @@ def test_planted_oddities_rank_high_and_flagged_transactions_not_at_all(spark, s
         GROUP BY card_num HAVING count(rule_no) = 0 AND count(*) > 15 ORDER BY card_num LIMIT 3
     """
     # Made up for the test: huge withdrawals in the small hours, on cards with modest habits.
+    night = at("2025-03-10 03:00")
     planted = [
-        (f"planted {n}", at("2025-03-10 03:00") + timedelta(n), card, "WITHDRAW", amount, "SUCCESS", place)
+        (f"odd {n}", night, card, "WITHDRAW", Decimal(600_000 * 2**n), "SUCCESS", place)
         for n, (card, place) in enumerate(db.sql(spotless).fetchall())
-        for amount in [Decimal(600_000 * 2**n)]
     ]
     bank = {name: db.sql(f"FROM {name}").fetchall() for name in SCHEMAS}
     folder = write_tables(tmp_path, bank | {"fct_transactions": bank["fct_transactions"] + planted})
 
-    ranked = sorted(transaction_anomaly_scores(spark, folder, top=100).collect())
-    assert [row.rank_no for row in ranked] == list(range(1, 101))
-    assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)
-    assert len(planted) == 3 and {row[0] for row in planted} <= {row.trans_id for row in ranked[:30]}
-    flagged = database(folder).sql(f"SELECT trans_id, trans_date, amt FROM {judged} WHERE rule_no > 0")
-    assert not set(flagged.fetchall()) & {(row.trans_id, row.trans_date, row.amt) for row in ranked}
+    ranked = transaction_anomaly_scores(spark, folder).orderBy(F.desc("score")).collect()
+    scores = [row.score for row in ranked]
+    assert [row.rank_no for row in ranked] == [scores.index(score) + 1 for score in scores]
+    assert {"odd 0", "odd 1", "odd 2"} <= {row.trans_id for row in ranked[:30]}
+    unflagged = f"SELECT trans_id, trans_date FROM {judged} WHERE rule_no IS NULL"
+    assert_same_rows([row[1:3] for row in ranked], database(folder).sql(unflagged).fetchall())

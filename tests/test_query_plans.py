@@ -31,18 +31,20 @@ def test_the_watermark_and_the_choice_of_columns_reach_the_scan(spark, small_ban
     assert "ReadSchema: struct<client_id:string>" in plan_of(source.keys(CLIENTS))
 
 
-def test_a_lookup_into_grouped_details_splits_a_hot_key(spark, configure, plan_of):
+def test_a_lookup_between_two_aggregates_splits_a_hot_key(spark, configure, plan_of):
     configure(
         NOTHING_IS_SMALL
         | {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(200_000, numPartitions=8).selectExpr("id", "if(id % 10 > 0, 'hot', string(id % 999)) card")
+    card = F.expr("if(id % 10 > 0, 'hot', string(id % 999))")
+    rows = spark.range(200_000, numPartitions=8).withColumn("card", card)
     details = spark.range(999).groupBy(F.col("id").cast("string").alias("card")).count()
-    totals = lookup(rows, details, "card").agg(F.count("*"), F.sum("id"), F.sum("count"))
-    assert totals.collect()[0][0] == 200_000
+    totals = lookup(rows, details, "card").groupBy("card").agg(F.sum("id"), F.sum("count"))
+    assert len(totals.collect()) == 1000
     assert "SortMergeJoin(skew=true)" in plan_of(totals)
 
 

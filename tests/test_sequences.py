@@ -62,7 +62,7 @@ def test_neighbours_of_no_rows(spark):
     ids=["spread over time", "all at one time", "all copies"],
 )
 def test_a_single_key_is_shared_among_tasks(spark, place, tag):
-    rows = spark.range(400_000).selectExpr("'hot' owner", f"{place} place", f"{tag} tag", "1L value")
+    rows = spark.range(400_000).selectExpr("'hot'", place, tag, "1L").toDF("owner", *ORDER)
     assert largest_partition(with_neighbours(rows, ["owner"], ORDER, NEIGHBOURS)) <= 160_000
 
 
@@ -85,7 +85,8 @@ def test_running_sums_equal_brute_force(spark):
         return sum(value or 0 for key, place, _, value in rows if key == owner and place <= up_to)
 
     expected = [(*row, *(total(row[0], row[1] - d) for d in delays.values())) for row in rows]
-    assert_same_rows(with_running_sums(frame(spark, SCHEMA, rows), "owner", "place", sums), expected)
+    summed = with_running_sums(frame(spark, SCHEMA, rows), "owner", "place", sums)
+    assert_same_rows(summed, expected)
 
 
 def test_lower_medians_equal_brute_force(spark):

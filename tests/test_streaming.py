@@ -71,7 +71,8 @@ def test_results_do_not_depend_on_where_batches_are_cut(spark, awkward, name, ba
 
 
 def test_rows_that_arrive_out_of_order_are_set_aside(spark, warehouse_dir):
-    rows = [use("1", at("2025-03-02")), use("2", at("2025-03-01")), use("2", at("2025-03-02 00:10"))]
+    arrivals = [("1", "2025-03-02"), ("2", "2025-03-01"), ("2", "2025-03-02 00:10")]
+    rows = [use(batch, at(time)) for batch, time in arrivals]
     warehouse = Warehouse(spark, warehouse_dir)
     feed = Feed(frame(spark, FACT, rows), F.col("trans_id").cast("int"), warehouse, SESSIONS)
     play([feed], sessions_writer(feed.stream, warehouse))
@@ -95,7 +96,8 @@ def test_lookback_matches_whichever_stream_is_ahead_and_forgets_the_past(
     folder = write_tables(tmp_path / "data", bank)
     tables, warehouse = open_tables(spark, folder), Warehouse(spark, warehouse_dir)
     uses = Feed(tables[FACT], F.month("trans_date"), warehouse, "uses")
-    entries = Feed(tables["fct_blacklist"], F.month("entry_dt") - months_ahead, warehouse, "entries")
+    entry_batch = F.month("entry_dt") - months_ahead
+    entries = Feed(tables["fct_blacklist"], entry_batch, warehouse, "entries")
     play([uses, entries], lookback_writer(uses.stream, entries.stream, tables, warehouse))
 
     published = warehouse.snapshot()
@@ -107,7 +109,8 @@ def test_ingest_extends_the_fact_and_quarantines_the_rest(spark, small_bank, war
     added = stream_transactions_ingest(spark, small_bank, warehouse_dir)
     stored, published = open_tables(spark, small_bank), open_tables(spark, warehouse_dir)
     assert_same_rows(published[FACT], stored[FACT].union(added.drop("file_name", "line_no")))
-    assert assert_matches_sql(published[QUARANTINE], small_bank, definition("transactions_quarantine"))
+    malformed = definition("transactions_quarantine")
+    assert assert_matches_sql(published[QUARANTINE], small_bank, malformed) > 0
 
 
 def test_dropped_files_are_ingested_as_they_arrive(spark, tmp_path, warehouse_dir):
@@ -120,11 +123,13 @@ def test_dropped_files_are_ingested_as_they_arrive(spark, tmp_path, warehouse_di
         drop_files(folder, bank, day)
         drain(reader)
         drain(ingest_writer(lines, warehouse))
-    assert_matches_sql(warehouse.snapshot()[INGESTED], data, definition("stream_transactions_ingest"))
+    added = warehouse.snapshot()[INGESTED]
+    assert_matches_sql(added, data, definition("stream_transactions_ingest"))
 
 
 def test_lines_of_closed_hours_are_kept_in_a_side_table(spark, small_bank, warehouse_dir):
-    refused = sum(row.too_late for row in stream_hourly_totals(spark, small_bank, warehouse_dir).collect())
+    hours = stream_hourly_totals(spark, small_bank, warehouse_dir).collect()
+    refused = sum(hour.too_late for hour in hours)
     assert open_tables(spark, warehouse_dir)[TOO_LATE].count() == refused > 0
 
 

@@ -4,7 +4,12 @@ import pytest
 
 from nightledger.definitions import definition
 from nightledger.model import ACCOUNTS, OPEN_END
-from nightledger.operators.versions import current_versions, has_long_history, lookup_as_of, timeline
+from nightledger.operators.versions import (
+    current_versions,
+    has_long_history,
+    lookup_as_of,
+    timeline,
+)
 from nightledger.plans.fraud.enrichment import enrich_transactions_as_of
 from nightledger.sources.tables import open_tables
 from tests.support.awkward import FIRST_DAY, awkward_bank

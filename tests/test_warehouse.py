@@ -71,6 +71,11 @@ def test_days_can_be_replaced_without_touching_the_others(spark, warehouse):
     assert untouched.endswith("day=2025-03-01") and untouched in draft.folders("sales")
 
 
+def test_rows_of_another_shape_are_not_appended(spark, warehouse):
+    with pytest.raises(ValueError, match="does not fit"), warehouse.update() as draft:
+        draft.append("numbers", spark.range(1).selectExpr("string(id) AS id"))
+
+
 def test_a_table_may_be_empty(spark, warehouse):
     with warehouse.update() as draft:
         stored = draft.replace("sales", frame(spark, "sold date", []), F.col("sold"))
