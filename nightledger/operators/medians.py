@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.lookups import lookup
-from nightledger.operators.sequences import with_running_sums
+from nightledger.operators.running_sums import with_running_sums
 
 
 def lower_medians(

@@ -1,126 +1,123 @@
-"""Window functions over a key's ordered rows that do not put a busy key into one task."""
+"""LEAD and LAG over a key's ordered rows, without putting a busy key into one task.
+
+The slices of a busy key overlap: rows near a cut go to both sides of it, so every row finds its
+neighbours in its own slice. The result is exact, and the rows are shuffled once.
+"""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.values import sort_key
+from nightledger.operators.lookups import lookup
 from nightledger.operators.rows import repeat_rows
-from nightledger.operators.slices import plan_slices
+from nightledger.operators.slices import Slicing, plan_slices
+
+# Each new column's value and offset; 1 is the next row, and -2 the row before the previous one.
+type Neighbours = Mapping[str, tuple[Column | str, int]]
+
+
+@dataclass(frozen=True)
+class Sequenced:
+    """Rows that have been given their neighbours, and are still partitioned and sorted for it."""
+
+    _sliced: DataFrame
+    _slicing: Slicing
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._sliced.drop("_slice")
+
+    def lookup(self, details: DataFrame, condition: Column | None = None) -> DataFrame:
+        """Left-join on the sequences' key. The rows stay put; details go to each of its slices."""
+        (key,) = self._slicing.keys
+        if self._slicing.has_crowd:
+            return lookup(self.rows, details, key, condition=condition)
+        matches = [F.col(key) == F.col("_key"), *([] if condition is None else [condition])]
+        if self._slicing.cuts:
+            details = details.withColumn("_key_slice", F.explode(self._slicing.slices_of(key)))
+            matches.append(F.col("_slice") == F.col("_key_slice"))
+        joined = self._sliced.join(details.withColumnRenamed(key, "_key"), matches, "left")
+        return joined.drop("_slice", "_key", "_key_slice")
 
 
 def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    neighbours: Mapping[str, tuple[Column | str, int]],
+    neighbours: Neighbours,
     outline: DataFrame | None = None,
     distinct: bool = False,
 ) -> DataFrame:
-    """Add values from the rows around each row: exactly LEAD and LAG, in one shuffle.
+    """Add values from the rows around each row.
 
-    ``neighbours`` maps a new column to a value and an offset; 1 is the next row and -2 the row
-    before the previous one. ``order`` is ascending with nulls last, and null keys form one group.
-    With ``distinct``, repeated rows are dropped first, within the same shuffle.
+    ``order`` is ascending with nulls last, and null keys form one group. With ``distinct``,
+    repeated rows are dropped first, within the same shuffle.
 
-    The slices of a busy key overlap: rows near a cut go to both sides of it, so every row finds
-    its neighbours in its own slice. Cuts are planned from the keys and the first two order columns.
-    ``outline`` is a cheaper table to plan from, such as ``rows`` before a lookup; each combination
-    of those columns in it must occur in ``rows``.
+    Cuts are planned from the keys and the first two order columns. ``outline`` is a cheaper table
+    to plan from, such as ``rows`` before a lookup; each combination of those columns in it must
+    occur in ``rows``.
     """
+    return sequence(rows, keys, order, neighbours, outline, distinct).rows
+
+
+def sequence(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    neighbours: Neighbours,
+    outline: DataFrame | None = None,
+    distinct: bool = False,
+) -> Sequenced:
+    """Like ``with_neighbours``, for rows that will next be joined on their key."""
     position = sort_key([*keys, *order[:2]])
     reach = max(abs(offset) for _, offset in neighbours.values())
     slicing = plan_slices(rows if outline is None else outline, keys, position, margin=reach)
 
-    def shift_within(part: DataFrame, *partition: str) -> DataFrame:
-        part = part.repartition(*partition)
-        window = Window.partitionBy(*partition).orderBy(*map(F.asc_nulls_last, order))
-        return (part.distinct() if distinct else part).withColumns(
-            {name: F.lead(value, by).over(window) for name, (value, by) in neighbours.items()}
-        )
-
     def shift(part: DataFrame) -> DataFrame:
-        if not slicing.borders:
-            return shift_within(part, *keys)
-        # Borders come in threes: where an overlap starts, the cut, and where the overlap ends.
-        slices = F.expr("sequence(_passed div 3, (_passed + 2) div 3)")
+        if not slicing.cuts:
+            return with_neighbours_unsliced(part, keys, order, neighbours, distinct)
+        # A cut has three borders: where its overlap starts, the cut, and where the overlap ends.
+        slices = F.expr("sequence(int(_passed div 3), int((_passed + 2) div 3))")
         part = slicing.count_borders(part, position, "_passed")
-        part = shift_within(part.withColumn("_slice", F.explode(slices)), *keys, "_slice")
-        return part.where("_slice = (_passed + 1) div 3").drop("_passed", "_slice")
+        part = part.withColumn("_slice", F.explode(slices))
+        part = with_neighbours_unsliced(part, [*keys, "_slice"], order, neighbours, distinct)
+        return part.where("_slice = (_passed + 1) div 3").drop("_passed")
 
     if not slicing.has_crowd:
-        return shift(rows)
+        return Sequenced(shift(rows), slicing)
     if distinct:
-        return shift(rows.distinct())
+        return Sequenced(shift(rows.distinct()), slicing)
+    outer, inner = _split_copies(rows, neighbours, 2 * reach)
+    return Sequenced(shift(outer).drop("_slice").unionByName(inner), slicing)
+
+
+def with_neighbours_unsliced(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    neighbours: Neighbours,
+    distinct: bool = False,
+) -> DataFrame:
+    """Like ``with_neighbours``, as one plain window, for keys that are known to have few rows."""
+    rows = rows.repartition(*keys)
+    window = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order))
+    return (rows.distinct() if distinct else rows).withColumns(
+        {name: F.lead(value, by).over(window) for name, (value, by) in neighbours.items()}
+    )
 
-    # Of many copies of a row only the outer ones see other rows; the rest need no sorting.
+
+def _split_copies(
+    rows: DataFrame, neighbours: Neighbours, kept: int
+) -> tuple[DataFrame, DataFrame]:
+    """Up to ``kept`` copies of each row; and the rest, which are their own neighbours."""
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    outer = F.least("_copies", F.lit(2 * reach))
+    outer = F.least("_copies", F.lit(kept))
     own_values = {
         name: F.col(value) if isinstance(value, str) else value
         for name, (value, _) in neighbours.items()
     }
     inner = repeat_rows(counted, F.col("_copies") - outer).withColumns(own_values)
-    return shift(repeat_rows(counted, outer)).unionByName(inner).drop("_copies")
-
-
-def with_running_sums(
-    rows: DataFrame,
-    key: str,
-    axis: str,
-    sums: Mapping[str, tuple[Column, int]],
-    outline: DataFrame | None = None,
-) -> DataFrame:
-    """Add running sums along ``axis``, a bigint column. Neither it nor ``key`` may be null.
-
-    ``sums`` maps a new column to a value and a delay: the column is the sum of that value over the
-    key's rows whose axis is at most the row's own minus the delay, and 0 if there are none. The sum
-    over a trailing window is the difference of two delays, at a constant cost per row.
-
-    A busy key is summed slice by slice, and each slice starts from the total of those before it.
-    ``outline`` is a cheaper table with a similar spread of key and axis to plan the slices from.
-    """
-
-    def position(delay: int) -> Column:
-        return F.struct(key, (F.col(axis) + delay).alias(axis))
-
-    def running(name: str, *partition: str) -> Column:
-        frame = Window.partitionBy(*partition).orderBy(axis)
-        total = F.sum(name).over(frame.rangeBetween(Window.unboundedPreceding, -sums[name][1]))
-        return F.coalesce(total, F.lit(0))
-
-    valued = rows.withColumns({name: value for name, (value, _) in sums.items()})
-    slicing = plan_slices(rows if outline is None else outline, [key], position(0))
-    if not slicing.borders:
-        return valued.withColumns({name: running(name, key) for name in sums})
-
-    # A row's value is posted to the slice in which its delay runs out.
-    due = {delay: f"_due_{delay}" for delay in sorted({0, *(delay for _, delay in sums.values())})}
-    posted = valued
-    for delay, slice_no in due.items():
-        posted = slicing.count_borders(posted, position(delay), slice_no)
-    posted = posted.withColumn("_slice", F.explode(F.array_distinct(F.array(*due.values()))))
-    posted = posted.withColumns(
-        {
-            name: F.when(F.col("_slice") == F.col(due[delay]), F.col(name))
-            for name, (_, delay) in sums.items()
-        }
-    )
-    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    opening = F.struct(*(F.sum(name).over(earlier).alias(name) for name in sums))
-    openings = (
-        posted.where(slicing.is_busy())
-        .groupBy(key, "_slice")
-        .agg(*(F.sum(name).alias(name) for name in sums))
-        .select(key, "_slice", opening.alias("_opening"))
-    )
-    # There is one opening per slice, and the number of slices has a fixed ceiling.
-    return (
-        posted.repartition(key, "_slice")
-        .withColumns({name: running(name, key, "_slice") for name in sums})
-        .where(F.col("_slice") == F.col(due[0]))
-        .join(F.broadcast(openings), [key, "_slice"], "left")
-        .withColumns({name: F.col(name) + F.zeroifnull(f"_opening.{name}") for name in sums})
-        .select(*valued.columns)
-    )
+    return repeat_rows(counted, outer).drop("_copies"), inner.drop("_copies")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from nightledger.functions.values import holds
 
@@ -30,12 +30,12 @@ _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 class Slicing:
     """Where the busy keys of a table are cut.
 
-    ``borders`` are positions, in order, as JSON. ``has_crowd`` tells that a single position holds
-    more than a slice of rows, which no cut can divide.
+    ``cuts`` are in order, and each lists its borders as JSON. ``has_crowd`` tells that a single
+    position holds more than a slice of rows, which no cut can divide.
     """
 
     keys: Sequence[str]
-    borders: Sequence[str] = ()
+    cuts: Sequence[Sequence[str]] = ()
     busy_hashes: frozenset[int] = frozenset()
     has_crowd: bool = False
 
@@ -49,14 +49,22 @@ class Slicing:
         A binary search with one projection per level, so that it stays within generated code.
         """
         rows = rows.withColumns({"_position": F.when(self.is_busy(), position), name: F.lit(0)})
-        level_type = ArrayType(rows.schema["_position"].dataType)
-        for bit in reversed(range(len(self.borders).bit_length())):
-            level = ",".join(self.borders[2**bit - 1 :: 2 ** (bit + 1)])
-            border = F.get(F.from_json(F.lit(f"[{level}]"), level_type, _JSON_OPTIONS), name)
-            is_past = holds(border <= F.col("_position")).cast("int")
-            rows = rows.withColumn(name, 2 * F.col(name) + is_past)
+        position_type = rows.schema["_position"].dataType
+        borders = [border for cut in self.cuts for border in cut]
+        for bit in reversed(range(len(borders).bit_length())):
+            level = _constant_array(borders[2**bit - 1 :: 2 ** (bit + 1)], position_type)
+            is_past = holds(F.get(level, name) <= F.col("_position"))
+            rows = rows.withColumn(name, 2 * F.col(name) + is_past.cast("int"))
         return rows.drop("_position")
 
+    def slices_of(self, key: str) -> Column:
+        """The numbers of a text key's slices. A slice's number is that of the cuts before it."""
+        key_type = StructType().add(key, "string")
+        cut_keys = _constant_array([cut[0] for cut in self.cuts], key_type)[key]
+        first = F.size(F.filter(cut_keys, lambda cut_key: cut_key < F.col(key)))
+        last = F.size(F.filter(cut_keys, lambda cut_key: cut_key <= F.col(key)))
+        return F.when(self.is_busy(), F.sequence(first, last)).otherwise(F.lit([0]))
+
 
 def plan_slices(rows: DataFrame, keys: Sequence[str], position: Column, margin: int = 0) -> Slicing:
     """Find the busy keys of ``rows``, and where to cut them.
@@ -97,12 +105,17 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], position: Column, margin:
     cuts = [found for found in findings if found.borders]
     return Slicing(
         keys,
-        borders=[border for cut in cuts for border in cut.borders],
+        cuts=[cut.borders for cut in cuts],
         busy_hashes=frozenset(cut.key_hash for cut in cuts),
         has_crowd=any(found.is_crowd for found in findings),
     )
 
 
+def _constant_array(items: Sequence[str], item_type: DataType) -> Column:
+    """One JSON literal, which the optimizer folds, is far cheaper than a literal per item."""
+    return F.from_json(F.lit(f"[{','.join(items)}]"), ArrayType(item_type), _JSON_OPTIONS)
+
+
 def _slice_rows(spark: SparkSession, total: int) -> int:
     tasks = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism

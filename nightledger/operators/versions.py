@@ -4,18 +4,19 @@ Stored intervals leave gaps, overlap and come twice, so ``effective_to`` only te
 is open. What held at a time is decided by ``effective_from`` and the entity's version order.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.times import as_text, moment, ticks
-from nightledger.functions.values import differs
+from nightledger.functions.values import differs, entity_columns
 from nightledger.model import OPEN_END, Entity
 from nightledger.operators.lookups import lookup
 from nightledger.operators.rows import last_per_key, stack
-from nightledger.operators.sequences import with_neighbours, with_running_sums
+from nightledger.operators.running_sums import with_running_sums
+from nightledger.operators.sequences import Neighbours, with_neighbours, with_neighbours_unsliced
 from nightledger.storage.scratch import materialize
 
 _LONG_HISTORY = 500
@@ -45,20 +46,35 @@ def current_versions(history: DataFrame, entity: Entity, key: str | None = None)
     return latest.select(key, *entity.attributes)
 
 
+def has_long_history(histories: Mapping[Entity, DataFrame]) -> bool:
+    """Whether any key of these histories has too many rows to be treated as a small group.
+
+    A load adds one version per key, so this is rare. One check spares the usual case the planning
+    and sorting that such a key needs.
+    """
+    keys = stack(rows.select(*entity_columns(entity)) for entity, rows in histories.items())
+    lengths = keys.groupBy("entity", "entity_key").count()
+    return not lengths.where(F.col("count") > _LONG_HISTORY).isEmpty()
+
+
+def with_adjacent_versions(
+    history: DataFrame, entity: Entity, neighbours: Neighbours, long: bool, key: str | None = None
+) -> DataFrame:
+    """Add values from the rows around each row in version order; see ``has_long_history``."""
+    add = with_neighbours if long else with_neighbours_unsliced
+    return add(history, [key or entity.key], entity.version_order, neighbours)
+
+
 def timeline(
-    history: DataFrame, entity: Entity, values: Sequence[str], key: str | None = None
+    history: DataFrame, entity: Entity, values: Sequence[str], long: bool, key: str | None = None
 ) -> DataFrame:
     """Periods ``[since, until)`` that cover all time exactly once for each key.
 
     Before a key's first version and after a tombstone, all ``values`` are null.
     """
     key = key or entity.key
-    versions = with_neighbours(
-        history,
-        [key],
-        entity.version_order,
-        {"previous_start": ("effective_from", -1), "next_start": ("effective_from", 1)},
-    )
+    starts = {"previous_start": ("effective_from", -1), "next_start": ("effective_from", 1)}
+    versions = with_adjacent_versions(history, entity, starts, long, key)
     start, exists = F.col("effective_from"), F.col("exists")
     phases = F.when(F.isnull("previous_start"), F.lit([False, True])).otherwise(F.lit([True]))
     end = F.coalesce("next_start", moment(datetime.max))
@@ -78,22 +94,13 @@ def in_period(time: str) -> Column:
     return (F.col("since") <= F.col(time)) & (F.col(time) < F.col("until"))
 
 
-def has_long_history(*keys: DataFrame) -> bool:
-    """Whether a key has too many rows, in one of these key columns, to try them one by one."""
-    rows = stack(part.toDF("key").withColumn("history", F.lit(n)) for n, part in enumerate(keys))
-    lengths = rows.groupBy("history", "key").count()
-    return not lengths.where(F.col("count") > _LONG_HISTORY).isEmpty()
-
-
-def lookup_as_of(
-    rows: DataFrame, periods: DataFrame, key: str, time: str, by_sorting: bool = False
-) -> DataFrame:
+def lookup_as_of(rows: DataFrame, periods: DataFrame, key: str, time: str, long: bool) -> DataFrame:
     """Give each row the values that its key had at its time. Rows are neither lost nor copied.
 
     Normally a row is tried against each of its key's few periods, which takes one join. Where
-    histories are long, ``by_sorting`` first finds the one period that fits, at the price of a sort.
+    histories are ``long``, a sort first finds the one period that fits.
     """
-    if not by_sorting:
+    if not long:
         return lookup(rows, periods, key, condition=in_period(time)).drop("since", "until")
 
     # A row and its period are the two for which the same number of the key's periods has begun.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nightledger.functions import rules
 from nightledger.functions.values import full_name, those_that_hold
 from nightledger.model import TRANSACTION_ORDER
-from nightledger.operators.sequences import with_neighbours
+from nightledger.operators.sequences import Sequenced, sequence
 from nightledger.plans import links
 from nightledger.sources.tables import Tables, open_tables
 from nightledger.storage.warehouse import publish_table
@@ -35,7 +35,7 @@ def fraud_report_as_of(
     return publish_table(report, "rep_fraud_as_of", warehouse_dir)
 
 
-def in_sequence(transactions: DataFrame, tables: Tables) -> DataFrame:
+def in_sequence(transactions: DataFrame, tables: Tables) -> Sequenced:
     """The distinct transactions, each with its city and its card's uses just before and after."""
     neighbours = rules.earlier_attempts() | {
         "previous_dt": ("trans_date", -1),
@@ -43,7 +43,7 @@ def in_sequence(transactions: DataFrame, tables: Tables) -> DataFrame:
         "next_city": ("city", 1),
     }
     located = links.with_city_as_of(transactions, tables)
-    return with_neighbours(
+    return sequence(
         located, ["card_num"], TRANSACTION_ORDER, neighbours, outline=transactions, distinct=True
     )
 
@@ -52,17 +52,10 @@ def judge(transactions: DataFrame, tables: Tables) -> DataFrame:
     """The distinct transactions with their holder, all ``rules_met`` and the first, ``rule_no``."""
     has_card = F.isnotnull("card_num")
     gap = F.col("next_dt") - F.col("trans_date")
-    sequenced = in_sequence(transactions, tables).withColumns(
-        {
-            "moved": has_card & rules.two_cities(F.col("city"), F.col("next_city"), gap),
-            "guessed": has_card & rules.amount_guessed(),
-        }
-    )
     met = rules.document_rules_at_transaction_time() | {
-        rules.TWO_CITIES: F.col("moved"),
-        rules.AMOUNT_GUESSING: F.col("guessed"),
+        rules.TWO_CITIES: has_card & rules.two_cities(F.col("city"), F.col("next_city"), gap),
+        rules.AMOUNT_GUESSING: has_card & rules.amount_guessed(),
     }
-    # In this order the holder's columns stay out of the sort, and the neighbours out of the join.
-    return links.with_holder_as_of(sequenced, tables).withColumns(
+    return links.with_holder_as_of(in_sequence(transactions, tables), tables).withColumns(
         {"rules_met": those_that_hold(met), "rule_no": rules.first_met(met)}
     )

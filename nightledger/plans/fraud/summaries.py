@@ -107,9 +107,9 @@ def rule_threshold_sweep(
         rules.AMOUNT_GUESSING: F.when(rules.amount_guessed(widest), from_first),
     }
     patterns = F.map_from_arrays(F.lit(list(durations)), F.array(*durations.values()))
+    sequenced = in_sequence(links.card_transactions(tables), tables)
     counts = (
-        in_sequence(links.card_transactions(tables), tables)
-        .select("card_num", F.explode(patterns).alias("rule_no", "duration"))
+        sequenced.rows.select("card_num", F.explode(patterns).alias("rule_no", "duration"))
         .where(F.isnotnull("duration"))
         .withColumn("limit_minutes", F.explode(F.lit(list(limit_minutes))))
         .where(F.col("duration") < interval(timedelta(minutes=1)) * F.col("limit_minutes"))

@@ -7,7 +7,8 @@ from nightledger.functions.measures import MONEY_TOTAL, rejected
 from nightledger.functions.times import DAY, HOUR, ticks, ticks_in
 from nightledger.functions.values import holds
 from nightledger.model import TRANSACTION_ORDER
-from nightledger.operators.sequences import with_neighbours, with_running_sums
+from nightledger.operators.running_sums import with_running_sums
+from nightledger.operators.sequences import with_neighbours
 from nightledger.plans.links import card_transactions
 from nightledger.sources.tables import open_tables
 

@@ -7,11 +7,13 @@ transactions. The transactions then take one join for the holder and one for the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.model import ACCOUNTS, CARDS, CLIENTS, SOURCE_ENTITIES, TERMINALS
+from nightledger.model import ACCOUNTS, CARDS, CLIENTS, SOURCE_ENTITIES, TERMINALS, Entity
 from nightledger.operators.lookups import lookup
+from nightledger.operators.sequences import Sequenced
 from nightledger.operators.versions import (
     current_versions,
     has_long_history,
+    in_period,
     lookup_as_of,
     overlay,
     timeline,
@@ -54,19 +56,25 @@ def current_cities(tables: Tables) -> DataFrame:
     return terminals.selectExpr("terminal_id AS terminal", "terminal_city AS city")
 
 
-def account_timeline(tables: Tables) -> DataFrame:
+def any_long(tables: Tables, *entities: Entity) -> bool:
+    """Whether a key of one of these entities has a long history."""
+    return has_long_history({entity: tables[entity.history] for entity in entities})
+
+
+def account_timeline(tables: Tables, long: bool) -> DataFrame:
     """Each card's account over time. ``issued`` is true while the card has a version."""
     history = card_history(tables).withColumn("issued", F.lit(True))
-    cards = timeline(history, CARDS, ["issued", "account_num"], key="card")
-    accounts = timeline(tables[ACCOUNTS.history], ACCOUNTS, ACCOUNTS.attributes)
+    cards = timeline(history, CARDS, ["issued", "account_num"], long, key="card")
+    accounts = timeline(tables[ACCOUNTS.history], ACCOUNTS, ACCOUNTS.attributes, long)
     return overlay(cards.withColumnRenamed("card", "card_num"), accounts, "account_num")
 
 
-def holder_timeline(tables: Tables) -> DataFrame:
+def holder_timeline(tables: Tables, long: bool) -> DataFrame:
     """Each card's account and client over the time in which it names an account."""
     history = _keyed_as_owner(tables[CLIENTS.history])
-    clients = timeline(history, CLIENTS, [CLIENTS.key, *CLIENTS.attributes], key="client")
-    return overlay(account_timeline(tables).where(F.isnotnull("account_num")), clients, "client")
+    clients = timeline(history, CLIENTS, [CLIENTS.key, *CLIENTS.attributes], long, key="client")
+    accounts = account_timeline(tables, long).where(F.isnotnull("account_num"))
+    return overlay(accounts, clients, "client")
 
 
 def with_current_city(transactions: DataFrame, tables: Tables) -> DataFrame:
@@ -76,18 +84,24 @@ def with_current_city(transactions: DataFrame, tables: Tables) -> DataFrame:
 
 def with_city_as_of(transactions: DataFrame, tables: Tables) -> DataFrame:
     """Add the ``city`` in which the terminal stood when it was used."""
-    history = tables[TERMINALS.history]
-    cities = timeline(history, TERMINALS, ["terminal_city"])
+    long = any_long(tables, TERMINALS)
+    cities = timeline(tables[TERMINALS.history], TERMINALS, ["terminal_city"], long)
     cities = cities.withColumnsRenamed({"terminal_id": "terminal", "terminal_city": "city"})
-    by_sorting = has_long_history(history.select(TERMINALS.key))
-    return lookup_as_of(transactions, cities, "terminal", "trans_date", by_sorting)
+    return lookup_as_of(transactions, cities, "terminal", "trans_date", long)
+
 
+def with_holder_as_of(transactions: DataFrame | Sequenced, tables: Tables) -> DataFrame:
+    """Add account, client and blacklisting as they were when the card was used.
 
-def with_holder_as_of(transactions: DataFrame, tables: Tables) -> DataFrame:
-    """Add account, client and blacklisting as they were when the card was used."""
-    holders = with_listing(holder_timeline(tables), tables["fct_blacklist"])
-    by_sorting = has_long_history(*(tables[e.history].select(e.key) for e in SOURCE_ENTITIES))
-    return lookup_as_of(transactions, holders, "card_num", "trans_date", by_sorting)
+    Transactions that have just been sequenced by card are joined where they lie.
+    """
+    long = any_long(tables, *SOURCE_ENTITIES)
+    holders = with_listing(holder_timeline(tables, long), tables["fct_blacklist"])
+    if isinstance(transactions, Sequenced):
+        if not long:
+            return transactions.lookup(holders, in_period("trans_date")).drop("since", "until")
+        transactions = transactions.rows
+    return lookup_as_of(transactions, holders, "card_num", "trans_date", long)
 
 
 def _keyed_as_owner(clients: DataFrame) -> DataFrame:

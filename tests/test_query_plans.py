@@ -54,6 +54,15 @@ def test_a_sequence_rule_shuffles_the_transactions_once(spark, configure, awkwar
     assert re.findall(r"hashpartitioning\((\w+)#\d+, (\w+)#", plan) == [("card_num", "_slice")]
 
 
+@pytest.mark.parametrize("slice_rows", ["200", "1000000"])
+def test_judging_shuffles_transactions_only_by_terminal_and_by_card(
+    spark, configure, awkward, plan_of, slice_rows
+):
+    configure(NOTHING_IS_SMALL | {MIN_SLICE_ROWS: slice_rows})
+    plan = plan_of(JOBS["fraud_daily_summary"](spark, awkward))
+    assert len(re.findall(r"\) Exchange\nInput .*trans_date#", plan)) == 2
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from nightledger.operators.medians import lower_medians
 from nightledger.operators.rows import repeat_rows
-from nightledger.operators.sequences import with_neighbours, with_running_sums
+from nightledger.operators.running_sums import with_running_sums
+from nightledger.operators.sequences import sequence, with_neighbours
 from nightledger.operators.slices import MIN_SLICE_ROWS, plan_slices
 from tests.support.tables import assert_same_rows, frame
 
@@ -52,6 +53,18 @@ def test_neighbours_equal_those_of_a_plain_window(spark, copies, distinct):
     assert_same_rows(sliced, by_plain_window(rows.distinct() if distinct else rows))
 
 
+@pytest.mark.parametrize("copies", [0, 1500])
+def test_a_lookup_after_sequencing_equals_a_plain_join(spark, configure, copies):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = frame(spark, SCHEMA, skewed_rows() + [("hot", 200, "a", 3)] * copies)
+    limits = [("hot", 100), ("hot", 300), ("кл\"юч ", 0), ("cold 7", 0), (None, 0), ("absent", 0)]
+    details = frame(spark, "owner string, start bigint", limits)
+    joined = sequence(rows, ["owner"], ORDER, NEIGHBOURS).lookup(details, F.expr("place >= start"))
+    matches = F.expr("owner = other AND place >= start")
+    expected = by_plain_window(rows).join(details.toDF("other", "start"), matches, "left")
+    assert_same_rows(joined, expected.drop("other"))
+
+
 def test_neighbours_of_no_rows(spark):
     assert with_neighbours(frame(spark, SCHEMA, []), ["owner"], ORDER, NEIGHBOURS).collect() == []
 
@@ -66,14 +79,14 @@ def test_a_single_key_is_shared_among_tasks(spark, place, tag):
     assert largest_partition(with_neighbours(rows, ["owner"], ORDER, NEIGHBOURS)) <= 160_000
 
 
-def test_only_busy_keys_are_cut_and_the_borders_do_not_grow_with_the_data(spark):
+def test_only_busy_keys_are_cut_and_the_cuts_do_not_grow_with_the_data(spark):
     def plan(count):
         rows = spark.range(count).selectExpr("if(id % 3 = 0, -1, id) AS owner", "id")
         return plan_slices(rows, ["owner"], F.struct("owner", "id"))
 
     small, large = plan(30_000), plan(3_000_000)
     assert len(small.busy_hashes) == len(large.busy_hashes) == 1
-    assert 0 < len(large.borders) < 2 * len(small.borders)
+    assert 0 < len(large.cuts) < 2 * len(small.cuts)
 
 
 def test_running_sums_equal_brute_force(spark):

@@ -3,14 +3,10 @@ from datetime import timedelta
 import pytest
 
 from nightledger.definitions import definition
-from nightledger.model import ACCOUNTS, OPEN_END
-from nightledger.operators.versions import (
-    current_versions,
-    has_long_history,
-    lookup_as_of,
-    timeline,
-)
-from nightledger.plans.fraud.enrichment import enrich_transactions_as_of
+from nightledger.jobs import JOBS
+from nightledger.model import ACCOUNTS, CARDS, OPEN_END
+from nightledger.operators.versions import current_versions, lookup_as_of, timeline
+from nightledger.plans.links import any_long
 from nightledger.sources.tables import open_tables
 from tests.support.awkward import FIRST_DAY, awkward_bank
 from tests.support.tables import assert_matches_sql, assert_same_rows, at, frame, write_tables
@@ -32,8 +28,8 @@ def test_the_current_version_is_the_last_live_row_with_nulls_sorting_last(spark)
     assert_same_rows(current, [("A", None, "back"), ("B", None, None)])
 
 
-@pytest.mark.parametrize("by_sorting", [False, True])
-def test_lookup_as_of(spark, by_sorting):
+@pytest.mark.parametrize("long", [False, True])
+def test_lookup_as_of(spark, long):
     expected = [
         ("A", at("2024-12-31 23:59:59.999999"), None),
         ("A", at("2025-01-01"), "first"),
@@ -47,17 +43,17 @@ def test_lookup_as_of(spark, by_sorting):
         (None, at("2025-02-01"), None),
     ]
     uses = frame(spark, "account_num string, used timestamp_ntz", [row[:2] for row in expected])
-    periods = timeline(frame(spark, ACCOUNTS.history, HISTORY), ACCOUNTS, ["client"])
-    assert_same_rows(lookup_as_of(uses, periods, "account_num", "used", by_sorting), expected)
+    periods = timeline(frame(spark, ACCOUNTS.history, HISTORY), ACCOUNTS, ["client"], long)
+    assert_same_rows(lookup_as_of(uses, periods, "account_num", "used", long), expected)
 
 
-def test_the_busiest_card_and_terminal_may_also_have_most_of_the_versions(spark, tmp_path):
+@pytest.mark.parametrize("name", ["enrich_transactions_as_of", "fraud_report_as_of"])
+def test_the_busiest_card_and_terminal_may_also_have_most_of_the_versions(spark, tmp_path, name):
     bank = awkward_bank(seed=4)
     for n in range(800):
         start = FIRST_DAY + timedelta(minutes=5 * n)
         bank["dim_cards_hist"].append(("K0 ", f"A{n % 30}", start, OPEN_END, 0))
         bank["dim_terminals_hist"].append(("T0", "POS", f"city {n % 3}", None, start, OPEN_END, 0))
     folder = write_tables(tmp_path, bank)
-    assert has_long_history(open_tables(spark, folder)["dim_cards_hist"].select("card_num"))
-    wide = enrich_transactions_as_of(spark, folder)
-    assert_matches_sql(wide, folder, definition("enrich_transactions_as_of"))
+    assert any_long(open_tables(spark, folder), CARDS)
+    assert_matches_sql(JOBS[name](spark, folder), folder, definition(name))
