@@ -10,14 +10,14 @@ from pyspark.sql import SparkSession
 
 from nightledger.jobs import JOBS
 from nightledger.model import WAREHOUSE_TABLES, LoadRefused
-from nightledger.plans.ingest.landing import land_inbox
+from nightledger.plans.ingest.landing import land_inbox, land_source
 from nightledger.plans.nightly.batch import NightlyBatch
 from nightledger.plans.nightly.first_load import create_tables
 from nightledger.plans.nightly.status import run_account, table_status
 from nightledger.session import start_session
 from nightledger.sources.database import SETTINGS_PREFIX, DatabaseSource
 from nightledger.sources.inbox import Inbox
-from nightledger.sources.operational import ExportedSource
+from nightledger.sources.operational import ExportedSource, Source
 from nightledger.sources.tables import open_tables, open_warehouse
 from nightledger.storage.warehouse import Warehouse
 from nightledger.storage.watermarks import WATERMARKS
@@ -82,8 +82,11 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the waiting files as tables without loading them, for jobs that look at the inbox."""
-    land_inbox(Inbox(spark, args.inbox), Warehouse(spark, args.warehouse))
+    """Publish the waiting files and the source as tables, for jobs that check them unloaded."""
+    with Warehouse(spark, args.warehouse).update() as draft:
+        land_inbox(draft, Inbox(spark, args.inbox))
+        if args.source:
+            land_source(draft, _source(spark, args.source))
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,12 +104,14 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _batch(spark: SparkSession, args: argparse.Namespace) -> NightlyBatch:
-    if args.source == _DATABASE:
-        source = DatabaseSource.from_session(spark)
-    else:
-        source = ExportedSource(open_tables(spark, args.source))
     inbox = Inbox(spark, args.inbox, args.archive)
-    return NightlyBatch(source, inbox, Warehouse(spark, args.warehouse))
+    return NightlyBatch(_source(spark, args.source), inbox, Warehouse(spark, args.warehouse))
+
+
+def _source(spark: SparkSession, location: str) -> Source:
+    if location == _DATABASE:
+        return DatabaseSource.from_session(spark)
+    return ExportedSource(open_tables(spark, location))
 
 
 def _job_options(job: Callable, warehouse: str | None, settings: Sequence[str]) -> dict:
@@ -158,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_watch, "source", "inbox", "warehouse", "archive").add_argument(
         "--every", default="1 minute", help="how often to look into the inbox"
     )
-    add(_land, "inbox", "warehouse")
+    add(_land, "inbox", "warehouse").add_argument("--source", help=locations["source"])
     add(_status, "warehouse")
 
     job = add(_job, "data")

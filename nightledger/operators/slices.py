@@ -18,7 +18,7 @@ from nightledger.functions.values import holds
 # Session setting: keys with fewer rows than this are left whole.
 MIN_SLICE_ROWS = "spark.nightledger.minSliceRows"
 
-_DEFAULT_MIN_SLICE_ROWS = 16_000
+_DEFAULT_MIN_SLICE_ROWS = 2_000
 _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 50
 # Bounds the sample and the list of borders, however large the table is.

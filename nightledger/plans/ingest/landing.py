@@ -1,19 +1,22 @@
-"""Making the inbox queryable, so that it can be checked and scored before it is loaded."""
+"""Putting raw input beside the warehouse's tables, to be checked and scored before it is loaded."""
 
-from pyspark.sql.types import StructType
+from nightledger.model import SCHEMAS, SOURCE_ENTITIES
+from nightledger.sources.inbox import FILE_PATTERNS, Inbox, read_deliveries
+from nightledger.sources.operational import Source
+from nightledger.storage.warehouse import Draft
 
-from nightledger.model import SCHEMAS
-from nightledger.operators.rows import stack
-from nightledger.sources.inbox import FILE_PATTERNS, Inbox
-from nightledger.storage.warehouse import Warehouse
 
-
-def land_inbox(inbox: Inbox, warehouse: Warehouse) -> None:
+def land_inbox(draft: Draft, inbox: Inbox) -> None:
     """Replace the three inbox tables with the rows of the waiting files, which are not moved."""
     deliveries = inbox.deliveries()
-    with warehouse.update() as draft:
-        for kind in FILE_PATTERNS:
-            if days := [delivery[kind] for delivery in deliveries if delivery.paths(kind)]:
-                draft.replace(kind, stack(days))
-            else:
-                draft.attach(kind, StructType.fromDDL(SCHEMAS[kind]))
+    for kind in FILE_PATTERNS:
+        if days := [delivery for delivery in deliveries if delivery.paths(kind)]:
+            draft.replace(kind, read_deliveries(days, kind))
+        else:
+            draft.attach(kind, SCHEMAS[kind])
+
+
+def land_source(draft: Draft, source: Source) -> None:
+    """Replace the three source tables with full copies."""
+    for entity in SOURCE_ENTITIES:
+        draft.replace(entity.source, source.table(entity))

@@ -10,8 +10,8 @@ from nightledger.functions.times import day_of
 from nightledger.functions.values import differs, sort_key
 from nightledger.model import LINE_ORDER, TRANSACTION_COLUMNS, TRANSACTION_ORDER
 from nightledger.operators.lookups import lacking_key, lookup
-from nightledger.operators.rows import first_per_key, scalar, stack
-from nightledger.sources.inbox import Inbox
+from nightledger.operators.rows import first_per_key, scalar
+from nightledger.sources.inbox import Inbox, read_deliveries
 from nightledger.sources.tables import open_tables, open_warehouse
 from nightledger.sources.transaction_files import malformed, well_formed
 from nightledger.storage.scratch import materialize
@@ -56,7 +56,7 @@ def load_transaction_files(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
     deliveries = inbox.deliveries(lambda file: file.kind == "transaction_lines")
     if deliveries:
         with warehouse.update() as draft:
-            lines = stack(delivery["transaction_lines"] for delivery in deliveries)
+            lines = read_deliveries(deliveries, "transaction_lines")
             move_watermarks(draft, {"transactions": append_lines(draft, lines)})
             draft.notes[CONSUMED_FILES] = [f.receipt for d in deliveries for f in d.files]
         archive_consumed(inbox, warehouse)

@@ -4,7 +4,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from nightledger.functions.times import midnight
 from nightledger.model import SCHEMAS, WAREHOUSE_TABLES, LoadRefused
@@ -26,7 +25,7 @@ def create_tables(draft: Draft) -> None:
     if any(name in draft for name in WAREHOUSE_TABLES):
         raise LoadRefused("the warehouse exists already")
     for name in WAREHOUSE_TABLES:
-        draft.attach(name, StructType.fromDDL(SCHEMAS[name]))
+        draft.attach(name, SCHEMAS[name])
     seed_watermarks(draft, NEVER_LOADED)
 
 

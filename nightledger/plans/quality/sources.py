@@ -1,27 +1,17 @@
 """What the sources hold that the watermark load would get wrong or never see."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.times import moment
 from nightledger.functions.values import differs, entity_columns, holds, those_that_hold
-from nightledger.model import (
-    ACCOUNTS,
-    CARDS,
-    CLIENTS,
-    DEFAULT_WATERMARK,
-    SOURCE_ENTITIES,
-    TERMINALS,
-    Entity,
-)
+from nightledger.model import ACCOUNTS, CARDS, CLIENTS, SOURCE_ENTITIES, TERMINALS, Entity
 from nightledger.operators.lookups import lookup
 from nightledger.operators.rows import scalar, stack
 from nightledger.operators.versions import current_versions, is_live
 from nightledger.plans.ingest.blacklist import latest_list
 from nightledger.sources.operational import ExportedSource
-from nightledger.sources.tables import open_tables
+from nightledger.sources.tables import open_tables, watermark_of
 from nightledger.storage.warehouse import publish_table
 
 # A passport is written as its series, a space and its number.
@@ -91,14 +81,13 @@ def source_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def source_history_reconciliation(
-    spark: SparkSession, data_dir: str, watermark: datetime = DEFAULT_WATERMARK
-) -> DataFrame:
+def source_history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find source rows that the history lacks or holds wrongly although they count as loaded."""
     tables = open_tables(spark, data_dir)
     source = ExportedSource(tables)
 
     def findings(entity: Entity) -> DataFrame:
+        watermark = watermark_of(tables, entity.name)
         settled = source.rows(entity).where(~holds(F.col("change_ts") > moment(watermark)))
         current = current_versions(tables[entity.history], entity)
         stored = current.select(entity.key, F.struct(*entity.attributes).alias("stored"))
@@ -118,15 +107,14 @@ def source_history_reconciliation(
     return stack(map(findings, SOURCE_ENTITIES))
 
 
-def blacklist_reconciliation(
-    spark: SparkSession, data_dir: str, watermark: datetime = DEFAULT_WATERMARK
-) -> DataFrame:
+def blacklist_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the newest blacklist with the stored one.
 
     A passport is ``pending`` if the next load will add it, ``missed`` if no load ever will, and
     ``lifted`` if it is stored but no longer listed. ``holders`` counts the clients concerned.
     """
     tables = open_tables(spark, data_dir)
+    watermark = watermark_of(tables, "blacklist")
     sides = {True: latest_list(tables["blacklist_sheets"]), False: tables["fct_blacklist"]}
     entries = stack(
         rows.select("passport_num", "entry_dt", F.lit(listed).alias("listed"))

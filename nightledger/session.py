@@ -3,13 +3,10 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
-
 # Results do not depend on these settings; speed on skewed data does.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -23,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_STEPS_AT_ONCE = 8
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -45,14 +44,14 @@ def shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
-def run_together(
-    spark: SparkSession, steps: Mapping[str, Callable[[], Result]]
-) -> dict[str, Result]:
+def run_together[Name, Result](
+    spark: SparkSession, steps: Mapping[Name, Callable[[], Result]]
+) -> dict[Name, Result]:
     """Submit independent steps at once, so that the cluster is not idle between their stages.
 
     All steps end before this returns or raises; none is left writing in the background.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
         running = {
             name: pool.submit(inheritable_thread_target(spark)(step))
             for name, step in steps.items()

@@ -43,14 +43,16 @@ class DatabaseSource:
         }
         return cls(spark, settings)
 
+    def table(self, entity: Entity) -> DataFrame:
+        return _typed(self._read(entity), entity)
+
     def changes(self, entity: Entity, watermark: datetime) -> DataFrame:
         """The database applies the filter, so unchanged rows never leave it."""
         changed = self._read(entity).where(changed_after(F.lit(str(watermark))))
-        typed = (F.col(f.name).cast(f.dataType).alias(f.name) for f in _fields(entity))
-        return conform(changed.select(*typed))
+        return conform(_typed(changed, entity))
 
     def keys(self, entity: Entity) -> DataFrame:
-        return conform(self._read(entity)).select(entity.key)
+        return conform(self.table(entity)).select(entity.key)
 
     def _read(self, entity: Entity) -> DataFrame:
         # Times travel as text: as JDBC timestamps they would shift with the JVM's time zone.
@@ -86,5 +88,9 @@ class DatabaseSource:
         ]
 
 
+def _typed(rows: DataFrame, entity: Entity) -> DataFrame:
+    return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in _fields(entity)))
+
+
 def _fields(entity: Entity) -> StructType:
     return StructType.fromDDL(SCHEMAS[entity.source])

@@ -14,6 +14,9 @@ from nightledger.sources.tables import Tables
 class Source(Protocol):
     """What a load needs from the operational system."""
 
+    def table(self, entity: Entity) -> DataFrame:
+        """All rows, with the columns that they have there."""
+
     def changes(self, entity: Entity, watermark: datetime) -> DataFrame:
         """The rows that changed strictly after the watermark, with their ``change_ts``."""
 
@@ -39,8 +42,11 @@ class ExportedSource:
     def __init__(self, tables: Tables):
         self._tables = tables
 
+    def table(self, entity: Entity) -> DataFrame:
+        return self._tables[entity.source]
+
     def rows(self, entity: Entity) -> DataFrame:
-        return conform(self._tables[entity.source])
+        return conform(self.table(entity))
 
     def changes(self, entity: Entity, watermark: datetime) -> DataFrame:
         return self.rows(entity).where(changed_after(moment(watermark)))

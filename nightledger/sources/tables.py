@@ -5,12 +5,11 @@ from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from nightledger.model import DEFAULT_WATERMARK, SCHEMAS
 from nightledger.storage.files import FileSystem, literal_path
 from nightledger.storage.warehouse import Snapshot, Warehouse
-from nightledger.storage.watermarks import WATERMARKS, seed_watermarks
+from nightledger.storage.watermarks import WATERMARKS, read_watermarks, seed_watermarks
 
 
 class Tables(Protocol):
@@ -40,6 +39,13 @@ def open_tables(spark: SparkSession, data_dir: str) -> Snapshot | TableFolder:
     return snapshot if snapshot.version else TableFolder(spark, data_dir)
 
 
+def watermark_of(tables: Tables, source: str) -> datetime:
+    """How far a source has been loaded into these tables. Plain folders have the default."""
+    if isinstance(tables, Snapshot) and WATERMARKS in tables:
+        return read_watermarks(tables)[source]
+    return DEFAULT_WATERMARK
+
+
 def open_warehouse(
     spark: SparkSession,
     data_dir: str,
@@ -62,5 +68,5 @@ def open_warehouse(
                 if name == WATERMARKS:
                     seed_watermarks(draft, watermark)
                 else:
-                    draft.attach(name, StructType.fromDDL(SCHEMAS[name]), stored.folders(name))
+                    draft.attach(name, SCHEMAS[name], stored.folders(name))
     return warehouse

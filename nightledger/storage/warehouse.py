@@ -85,8 +85,10 @@ class Draft(Snapshot):
         self._tables[name]["folders"] += added
         return self._read(name, map(self._locate, added))
 
-    def attach(self, name: str, schema: StructType, folders: Sequence[str] = ()) -> None:
-        """Define a table over existing Parquet folders, without copying them."""
+    def attach(self, name: str, schema: StructType | str, folders: Sequence[str] = ()) -> None:
+        """Define a table over existing Parquet folders, which are not copied, or over none."""
+        if isinstance(schema, str):
+            schema = StructType.fromDDL(schema)
         self._tables[name] = {"schema": schema.jsonValue(), "folders": list(folders)}
 
     def detach_days(self, name: str, unwanted: Callable[[date], bool]) -> None:

@@ -5,7 +5,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from nightledger.functions.times import moment
 from nightledger.functions.values import differs
@@ -50,7 +49,7 @@ def registry_writer(sheets: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 
     def register(draft: Draft, batch: DataFrame) -> None:
         if REGISTRY not in draft:
-            draft.attach(REGISTRY, StructType.fromDDL(_REGISTRY_SCHEMA))
+            draft.attach(REGISTRY, _REGISTRY_SCHEMA)
         for day in calendar_days(batch, "file_date"):
             if day.isoformat() > draft.notes.get(f"{REGISTRY}.day", ""):
                 draft.replace(REGISTRY, apply_list(draft[REGISTRY], batch, day))

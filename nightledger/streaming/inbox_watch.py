@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from nightledger.model import SCHEMAS, LoadRefused
-from nightledger.operators.rows import stack
 from nightledger.plans.nightly.batch import NightlyBatch
-from nightledger.sources.inbox import FILE_PATTERNS, Inbox
+from nightledger.sources.inbox import FILE_PATTERNS, Inbox, read_deliveries
 from nightledger.storage.files import literal_path
 from nightledger.storage.warehouse import Warehouse
 from nightledger.streaming.batches import checkpointed, job_folder
@@ -53,7 +52,7 @@ def landing(inbox: Inbox, kind: str, warehouse: Warehouse) -> tuple[DataStreamWr
         deliveries = inbox.deliveries(lambda file: file.path in arrived)
         if deliveries and not warehouse.files.exists(f"{landed}/{number}"):
             unfinished = f"{landed}-{uuid4().hex}"
-            stack(delivery[kind] for delivery in deliveries).write.parquet(unfinished)
+            read_deliveries(deliveries, kind).write.parquet(unfinished)
             warehouse.files.move(unfinished, f"{landed}/{number}")
 
     writer = checkpointed(_arrivals(inbox, kind), warehouse, job).foreachBatch(land)
