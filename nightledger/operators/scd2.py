@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.times import DAY, interval, moment
 from nightledger.functions.values import differs
 from nightledger.model import OPEN_END, Entity
-from nightledger.operators.lookups import lacking_key, lookup
+from nightledger.operators.lookups import having_key, lacking_key, lookup
 from nightledger.operators.versions import current_versions, is_live, is_open
 
 
@@ -48,7 +48,8 @@ def add_versions(history: DataFrame, changes: DataFrame, entity: Entity) -> Data
 
 def add_missing_versions(history: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:
     """Like ``add_versions``, but safe to repeat: a version that is stored is not added again."""
-    added = open_rows(changes, entity, F.col("change_ts")).exceptAll(history.where(is_live()))
+    stored = having_key(history.where(is_live()), changes, entity.key)
+    added = open_rows(changes, entity, F.col("change_ts")).exceptAll(stored)
     return close_replaced(history, changes, entity).unionByName(added)
 
 

@@ -1,23 +1,28 @@
-"""Staging folders of dropped workbooks, one task per workbook."""
+"""Staging all the workbooks that wait in an inbox, each read by a task of its own."""
 
 from pyspark.sql import DataFrame
 
 from nightledger.plans.ingest.blacklist import entries_after
+from nightledger.sources.inbox import Inbox
 from nightledger.sources.workbooks import read_workbooks
 from nightledger.storage.warehouse import Warehouse
 from nightledger.storage.watermarks import read_watermarks
 
 
-def stage_terminal_workbooks(folder: str, warehouse: Warehouse) -> DataFrame:
-    """Replace the terminal staging table with the rows of all workbooks in a folder."""
-    rows = read_workbooks(warehouse.spark, [folder], "terminal_sheets")
+def stage_terminal_workbooks(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
+    """Replace the terminal staging table with the rows of the waiting terminal lists."""
     with warehouse.update() as draft:
-        return draft.replace("stg_terminals", rows.withColumnRenamed("row_no", "sheet_row"))
+        return draft.replace("stg_terminals", _sheet_rows(inbox, "terminal_sheets"))
 
 
-def stage_blacklist_workbooks(folder: str, warehouse: Warehouse) -> DataFrame:
-    """Replace the blacklist staging table with a folder's entries that are past the watermark."""
-    rows = read_workbooks(warehouse.spark, [folder], "blacklist_sheets")
+def stage_blacklist_workbooks(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
+    """Replace the blacklist staging table with the waiting entries that are past the watermark."""
     with warehouse.update() as draft:
-        new = entries_after(rows, read_watermarks(draft)["blacklist"])
-        return draft.replace("stg_blacklist", new.withColumnRenamed("row_no", "sheet_row"))
+        watermark = read_watermarks(draft)["blacklist"]
+        new = entries_after(_sheet_rows(inbox, "blacklist_sheets"), watermark)
+        return draft.replace("stg_blacklist", new)
+
+
+def _sheet_rows(inbox: Inbox, kind: str) -> DataFrame:
+    paths = [file.path for file in inbox.waiting_files() if file.kind == kind]
+    return read_workbooks(inbox.spark, paths, kind).withColumnRenamed("row_no", "sheet_row")

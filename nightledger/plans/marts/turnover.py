@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.functions.measures import MONEY_TOTAL, money_total, rejected, success_total
+from nightledger.functions.measures import money_total, rejected, success_total
 from nightledger.functions.times import day_of
 from nightledger.operators.rows import calendar_days
 from nightledger.plans.ingest.transactions import unseen_transactions
@@ -52,17 +52,17 @@ def daily_totals_restatement(
     fact, day = tables["fct_transactions"], F.col("trans_day")
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.update() as draft:
-        old = draft.replace(DAILY_TOTALS, _totals(fact.distinct(), stored=True), day)
+        old = draft.replace(DAILY_TOTALS, _stored_totals(fact), day)
 
-    additions = unseen_transactions(tables["transaction_lines"], fact)
-    additions = materialize(_totals(additions, stored=False), "additions")
+    additions = _added_totals(unseen_transactions(tables["transaction_lines"], fact))
+    additions = materialize(additions, "additions")
     touched = calendar_days(additions, "trans_day")
     restated = (
         old.where(day.isin(touched))
-        .unionByName(additions)
+        .unionByName(additions, allowMissingColumns=True)
         .groupBy("trans_day")
         .agg(
-            F.sum("old_rows").alias("old_rows"),
+            F.zeroifnull(F.sum("old_rows")).alias("old_rows"),
             money_total("old_amt").alias("old_amt"),
             F.sum("new_rows").alias("new_rows"),
             money_total("new_amt").alias("new_amt"),
@@ -76,15 +76,24 @@ def daily_totals_restatement(
         return draft[DAILY_TOTALS]
 
 
-def _totals(transactions: DataFrame, stored: bool) -> DataFrame:
-    """What stored transactions, or lines from the inbox, contribute to each day's totals."""
-    rows, amount, zero = F.count("*"), money_total(), F.lit(0)
-    delay = zero if stored else F.greatest(F.datediff("file_date", day_of("trans_date")), zero)
-    return transactions.groupBy(day_of("trans_date").alias("trans_day")).agg(
-        (rows if stored else zero.cast("bigint")).alias("old_rows"),
-        (amount if stored else zero.cast(MONEY_TOTAL)).alias("old_amt"),
-        rows.alias("new_rows"),
-        amount.alias("new_amt"),
+def _stored_totals(fact: DataFrame) -> DataFrame:
+    """The daily totals before any restatement, when old and new figures are the same."""
+    days = fact.distinct().groupBy(day_of("trans_date").alias("trans_day"))
+    return days.agg(
+        F.count("*").alias("old_rows"),
+        money_total().alias("old_amt"),
+        F.count("*").alias("new_rows"),
+        money_total().alias("new_amt"),
+        F.lit(0).cast("bigint").alias("late_rows"),
+        F.lit(0).alias("max_delay_days"),
+    )
+
+
+def _added_totals(lines: DataFrame) -> DataFrame:
+    delay = F.greatest(F.datediff("file_date", day_of("trans_date")), F.lit(0))
+    return lines.groupBy(day_of("trans_date").alias("trans_day")).agg(
+        F.count("*").alias("new_rows"),
+        money_total().alias("new_amt"),
         F.count_if(delay > 0).alias("late_rows"),
         F.max(delay).alias("max_delay_days"),
     )

@@ -68,6 +68,8 @@ def train(draft: Draft, transactions: DataFrame) -> None:
         )
         fitted = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4).fit(vectors)
         weights = dict(zip(names, fitted.coefficients, strict=True), intercept=fitted.intercept)
+    # The last digits depend on the order of summation. Without them, retraining is repeatable.
+    weights = {term: round(weight, 5) for term, weight in weights.items()}
     weights["base_rate"] = base_rate
     draft.replace(WEIGHTS, literal_rows(draft.spark, weights.items(), "term string, weight double"))
 

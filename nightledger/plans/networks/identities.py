@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.model import CLIENTS
-from nightledger.operators.graph import connected_components, nearest_sources
+from nightledger.operators.graphs.components import connected_components
+from nightledger.operators.graphs.distances import nearest_sources
 from nightledger.operators.lookups import having_key, lookup
 from nightledger.sources.tables import open_tables
 from nightledger.storage.scratch import materialize

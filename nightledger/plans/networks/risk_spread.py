@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.operators.graph import spread_scores
+from nightledger.operators.graphs.page_rank import spread_scores
 from nightledger.operators.lookups import having_key
 from nightledger.operators.rows import stack
 from nightledger.plans import links

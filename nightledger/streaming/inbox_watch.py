@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from nightledger.model import SCHEMAS, LoadRefused
 from nightledger.plans.nightly.batch import NightlyBatch
-from nightledger.sources.inbox import FILE_PATTERNS, Inbox, read_deliveries
+from nightledger.sources.inbox import Inbox, read_deliveries
 from nightledger.storage.files import literal_path
 from nightledger.storage.warehouse import Warehouse
 from nightledger.streaming.batches import checkpointed, job_folder
@@ -33,7 +33,7 @@ def inbox_writer(batch: NightlyBatch) -> DataStreamWriter:
         except LoadRefused as refusal:
             log.warning("waiting: %s", refusal)
 
-    arrivals = _arrivals(batch.inbox, *FILE_PATTERNS)
+    arrivals = _arrivals(batch.inbox)
     return checkpointed(arrivals, batch.warehouse, "inbox").foreachBatch(load_waiting_days)
 
 
@@ -49,23 +49,21 @@ def landing(inbox: Inbox, kind: str, warehouse: Warehouse) -> tuple[DataStreamWr
 
     def land(files: DataFrame, number: int) -> None:
         arrived = {path for (path,) in files.collect()}
-        deliveries = inbox.deliveries(lambda file: file.path in arrived)
+        deliveries = inbox.deliveries(lambda file: file.kind == kind and file.path in arrived)
         if deliveries and not warehouse.files.exists(f"{landed}/{number}"):
             unfinished = f"{landed}-{uuid4().hex}"
             read_deliveries(deliveries, kind).write.parquet(unfinished)
             warehouse.files.move(unfinished, f"{landed}/{number}")
 
-    writer = checkpointed(_arrivals(inbox, kind), warehouse, job).foreachBatch(land)
+    writer = checkpointed(_arrivals(inbox), warehouse, job).foreachBatch(land)
     return writer, inbox.spark.readStream.schema(SCHEMAS[kind]).parquet(f"{literal_path(landed)}/*")
 
 
-def _arrivals(inbox: Inbox, *kinds: str) -> DataFrame:
+def _arrivals(inbox: Inbox) -> DataFrame:
     """A stream of the ``path`` of each new file. Contents are not read."""
-    patterns = ",".join(FILE_PATTERNS[kind] for kind in kinds)
     return (
         inbox.spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
-        .option("pathGlobFilter", f"{{{patterns}}}")
         .options(recursiveFileLookup=True, ignoreMissingFiles=True)
         .load(literal_path(inbox.folder))
         .select("path")

@@ -82,6 +82,13 @@ def test_a_file_belongs_to_the_date_in_its_path_or_else_to_the_day_it_was_writte
     assert [(file.name, file.day) for file in inbox.waiting_files()] == list(days.items())
 
 
+def test_a_folder_named_after_a_table_gives_its_files_their_kind(inbox, folder):
+    (folder / "blacklist_sheets").mkdir()
+    for name in ("from the registry", "terminals.xlsx"):
+        (folder / "blacklist_sheets" / name).touch()
+    assert [file.kind for file in inbox.waiting_files()] == ["blacklist_sheets"] * 2
+
+
 def test_archiving_never_replaces_an_earlier_file(inbox, folder):
     for content in ("first", "second"):
         (folder / "transactions.csv").write_text(content)
@@ -95,22 +102,24 @@ def test_a_missing_inbox_is_not_mistaken_for_an_empty_one(spark, tmp_path):
         Inbox(spark, str(tmp_path / "misspelt"))
 
 
-def test_terminal_workbooks_come_back_exactly(spark, folder, warehouse_dir):
+def test_terminal_workbooks_come_back_exactly(spark, inbox, folder, warehouse_dir):
     odd = ("007", " POS ", None, 'г. Тверь, "А" & <Б>;\r\n_x0041_')
-    write_workbook(folder / "a.xlsx", [odd, (None, "", None, None), odd, (None, None, "Псков", "")])
-    write_workbook(folder / "b.xlsx", [])
+    name = "terminals.xlsx"
+    write_workbook(folder / name, [odd, (None, "", None, None), odd, (None, None, "Псков", "")])
+    write_workbook(folder / "terminals 2.xlsx", [])
     assert_same_rows(
-        stage_terminal_workbooks(str(folder), Warehouse(spark, warehouse_dir)),
-        [("a.xlsx", 2, *odd), ("a.xlsx", 4, *odd), ("a.xlsx", 5, None, None, "Псков", None)],
+        stage_terminal_workbooks(inbox, Warehouse(spark, warehouse_dir)),
+        [(name, 2, *odd), (name, 4, *odd), (name, 5, None, None, "Псков", None)],
     )
 
 
-def test_blacklist_workbooks_are_staged_past_the_watermark(spark, folder, warehouse_dir):
+def test_blacklist_workbooks_are_staged_past_the_watermark(spark, inbox, folder, warehouse_dir):
     new = [(at("2025-03-31 00:00:01"), "0001 000002 "), (at("2026-03-29 02:59:59"), None)]
-    write_workbook(folder / "list.xlsx", [*new, (DEFAULT_WATERMARK, "old"), (None, "undated")])
+    name = "passport_blacklist.xlsx"
+    write_workbook(folder / name, [*new, (DEFAULT_WATERMARK, "old"), (None, "undated")])
     warehouse = open_warehouse(spark, str(folder), warehouse_dir, [WATERMARKS])
-    expected = [("list.xlsx", number, *row) for number, row in enumerate(new, 2)]
-    assert_same_rows(stage_blacklist_workbooks(str(folder), warehouse), expected)
+    expected = [(name, number, *row) for number, row in enumerate(new, 2)]
+    assert_same_rows(stage_blacklist_workbooks(inbox, warehouse), expected)
 
 
 def test_the_ways_in_which_spreadsheets_write_cells(spark, folder):
@@ -124,7 +133,7 @@ def test_the_ways_in_which_spreadsheets_write_cells(spark, folder):
     formatted = "<si><r><t>bold </t></r><r><t>plain</t></r><rPh><t>hint</t></rPh></si>"
     write_package(folder / "mac.xlsx", rows, formatted, '<workbookPr date1904="1"/>')
     assert_same_rows(
-        read_workbooks(spark, [str(folder)], "blacklist_sheets").drop("file_name"),
+        read_workbooks(spark, [str(folder / "mac.xlsx")], "blacklist_sheets").drop("file_name"),
         [
             (2, at("1904-01-02 12:00"), "bold plain"),
             (7, at("2025-04-01 10:00"), None),
@@ -137,4 +146,4 @@ def test_the_ways_in_which_spreadsheets_write_cells(spark, folder):
 def test_a_broken_workbook_is_named_in_the_error(spark, folder):
     (folder / "terminals.xlsx").write_text("cut off in transfer")
     with pytest.raises(PythonException, match="terminals.xlsx is not a readable workbook"):
-        read_workbooks(spark, [str(folder)], "terminal_sheets").collect()
+        read_workbooks(spark, [str(folder / "terminals.xlsx")], "terminal_sheets").collect()

@@ -5,7 +5,8 @@ from itertools import pairwise
 import pytest
 
 from nightledger.definitions import definition
-from nightledger.operators import graph
+from nightledger.operators.graphs.components import connected_components
+from nightledger.operators.graphs.distances import nearest_sources
 from nightledger.plans.networks.risk_spread import card_terminal_risk_spread
 from tests.support.tables import assert_same_rows, database, frame
 
@@ -15,13 +16,12 @@ def test_a_long_chain_is_one_component(spark):
     parts = [names[:250], names[250:298], names[298:]]
     edges = frame(spark, "node string, other string", [e for p in parts for e in pairwise(p)])
     found = defaultdict(list)
-    for node, component in graph.connected_components(edges).collect():
+    for node, component in connected_components(edges).collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, parts))
 
 
-def test_nearest_sources_along_chains_on_either_side_of_the_task_limit(spark, monkeypatch):
-    monkeypatch.setattr(graph, "_LEVELS_BEFORE_SPLITTING", 2)
+def test_nearest_sources_along_chains_on_either_side_of_the_task_limit(spark):
     lengths = {"long": 41, "crowded": 7, "unreached": 4}
     chains = {name: [f"{name} {n:02d}" for n in range(size)] for name, size in lengths.items()}
     links = [link for chain in chains.values() for link in pairwise(chain)]
@@ -30,9 +30,10 @@ def test_nearest_sources_along_chains_on_either_side_of_the_task_limit(spark, mo
     memberships += [(node, "crowd") for node in [*crowd, "crowded 04"]]
     sources = [("long 00",), ("long 40",), ("crowded 00",), ("alone",)]
 
-    found = graph.nearest_sources(
+    found = nearest_sources(
         frame(spark, "node string, group string", memberships),
         frame(spark, "node string", sources),
+        levels=2,
         task_limit=100,
     )
     assert_same_rows(

@@ -1,10 +1,15 @@
 import pytest
+from pyspark.sql import functions as F
 
+from nightledger.functions.times import moment
 from nightledger.jobs import JOBS
 from nightledger.model import CARDS, OPEN_END, TERMINALS, LoadRefused
+from nightledger.operators import scd2
+from nightledger.operators.versions import is_open
 from nightledger.plans.history.loads import cards_history_load
 from nightledger.plans.history.terminals import UNIDENTIFIED, load_terminal_list
 from nightledger.plans.history.upkeep import cards_inferred_members
+from nightledger.sources.operational import ExportedSource
 from nightledger.sources.tables import open_tables, open_warehouse
 from nightledger.storage.warehouse import Warehouse
 from nightledger.storage.watermarks import WATERMARKS, read_watermarks
@@ -64,6 +69,24 @@ def test_a_load_adds_closes_and_deletes(spark, tmp_path):
     assert (marks["cards"], marks["accounts"]) == (at("2021-03-01 12:00"), WATERMARK)
 
 
+def test_no_changes_and_no_missing_keys_leave_a_history_as_it_is(spark, awkward):
+    tables = open_tables(spark, awkward)
+    history = tables[CARDS.history]
+    no_changes = ExportedSource(tables).changes(CARDS, OPEN_END)
+    assert_same_rows(scd2.add_versions(history, no_changes, CARDS), history)
+    vanished = scd2.vanished_keys(history, history, CARDS)
+    assert_same_rows(scd2.mark_deleted(history, vanished, CARDS, RUN_TIME), history)
+
+
+def test_a_change_after_all_versions_leaves_one_open_row_even_if_it_comes_twice(spark, awkward):
+    history = open_tables(spark, awkward)[CARDS.history]
+    keys = history.select(CARDS.key).distinct()
+    changes = keys.withColumns({"account_num": F.lit("A"), "change_ts": moment(at("2026-01-01"))})
+    once = scd2.add_missing_versions(history, changes, CARDS)
+    assert_same_rows(once.where(is_open()).select(CARDS.key), keys)
+    assert_same_rows(scd2.add_missing_versions(once, changes, CARDS), once)
+
+
 def test_a_key_staged_twice_stops_the_load_and_changes_nothing(spark, tmp_path):
     folder, warehouse = card_warehouse(spark, tmp_path, [*SOURCE, SOURCE[1]])
     version = warehouse.snapshot().version

@@ -1,7 +1,6 @@
-from collections import defaultdict
 from datetime import timedelta
 from decimal import Decimal
-from itertools import count, pairwise
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,7 +15,6 @@ from nightledger.sources.tables import open_tables, open_warehouse
 from nightledger.storage.warehouse import Warehouse
 from nightledger.streaming.activity import SESSIONS, closed_and_open, sessions_writer
 from nightledger.streaming.batches import drain
-from nightledger.streaming.dimensions import stream_terminal_registry
 from nightledger.streaming.documents import MATCHES, RECENT_ENTRIES, RECENT_USES, lookback_writer
 from nightledger.streaming.inbox_watch import landing
 from nightledger.streaming.replay import Feed, play
@@ -42,6 +40,7 @@ def use(trans_id, time):
         "stream_accounts_history",
         "stream_amount_guessing_alerts",
         "stream_hourly_totals",
+        "stream_terminal_registry",
         "stream_transactions_ingest",
     ],
 )
@@ -131,23 +130,3 @@ def test_lines_of_closed_hours_are_kept_in_a_side_table(spark, small_bank, wareh
     hours = stream_hourly_totals(spark, small_bank, warehouse_dir).collect()
     refused = sum(hour.too_late for hour in hours)
     assert open_tables(spark, warehouse_dir)[TOO_LATE].count() == refused > 0
-
-
-def test_the_terminal_registry_equals_brute_force(spark, awkward):
-    sheets = open_tables(spark, awkward)["terminal_sheets"].collect()
-    listings = defaultdict(dict)
-    for row in sorted(sheets, key=lambda row: (row.file_date, row.file_name, row.row_no)):
-        if row.terminal_id is not None:
-            listings[row.terminal_id][row.file_date] = row
-    latest = max(row.file_date for row in sheets)
-    expected = [
-        (
-            *days[max(days)][3:],
-            min(days),
-            max(days),
-            sum(a.terminal_city != b.terminal_city for a, b in pairwise(days.values())),
-            int(latest not in days),
-        )
-        for days in listings.values()
-    ]
-    assert_same_rows(stream_terminal_registry(spark, awkward), expected)
