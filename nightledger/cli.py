@@ -94,6 +94,12 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     table_status(Warehouse(spark, args.warehouse).snapshot()).show(truncate=False)
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that the latest publications do not need. Nothing is deleted."""
+    for folder in Warehouse(spark, args.warehouse).unused_folders(args.keep):
+        print(folder)
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one job by name."""
     result = JOBS[args.name](spark, args.data, **args.options)
@@ -165,6 +171,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     add(_land, "inbox", "warehouse").add_argument("--source", help=locations["source"])
     add(_status, "warehouse")
+    add(_unused, "warehouse").add_argument(
+        "--keep", type=int, default=7, help="how many publications must stay readable"
+    )
 
     job = add(_job, "data")
     job.add_argument("name", choices=JOBS, metavar="name", help="one of the jobs below")

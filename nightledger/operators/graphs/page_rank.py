@@ -15,8 +15,8 @@ def spread_scores(
 ) -> tuple[DataFrame, DataFrame]:
     """Personalised PageRank on a two-sided graph, for a fixed number of steps.
 
-    ``ties`` has the columns ``left, right, weight``; ``seeds`` has ``node, base`` and lies on the
-    left. Returns ``node, score`` for the nodes of either side that anything reached.
+    ``ties`` has the columns ``left, right, weight``; ``seeds`` has ``node, base`` for every node
+    on the left. Returns ``node, score`` for the left side and for the right.
 
     A side's scores depend only on the other side's scores of the step before. So each join carries
     two consecutive steps across in one direction, rather than one step in both.
@@ -24,9 +24,11 @@ def spread_scores(
     directions = [_shares(ties, "left", "right"), _shares(ties, "right", "left")]
     restart = (1 - damping) * F.col("base")
     restarts = seeds.select("node", restart.alias("score"), restart.alias("next_score"))
+    restarts = restarts.where("score != 0")
 
     def cross(scores: DataFrame, step: int) -> DataFrame:
-        passed = lookup(directions[step % 2], scores, "node", "inner").select(
+        # Hashing the scores, one row per node, saves sorting the ties at every step.
+        passed = lookup(directions[step % 2], scores.hint("shuffle_hash"), "node").select(
             F.col("target").alias("node"),
             *((damping * F.col("share") * F.col(s)).alias(s) for s in ("score", "next_score")),
         )

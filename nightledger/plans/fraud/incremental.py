@@ -32,7 +32,8 @@ def fraud_alerts_incremental(
     """Update the stored alerts for newly dropped lines; return the alerts added and withdrawn.
 
     A late line can complete a pattern among stored transactions, or break one by coming between.
-    If there are no stored alerts yet, those of the stored transactions are built first.
+    If there are no stored alerts yet, those of the stored transactions are built first. Lines of
+    earlier updates must have been loaded by now; changes to the histories are not looked for.
     """
     tables = open_tables(spark, data_dir)
     warehouse = Warehouse(spark, warehouse_dir)

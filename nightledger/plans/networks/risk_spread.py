@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.operators.graphs.page_rank import spread_scores
-from nightledger.operators.lookups import having_key
-from nightledger.operators.rows import stack
+from nightledger.operators.lookups import having_key, lookup
+from nightledger.operators.rows import scalar, stack
 from nightledger.plans import links
 from nightledger.sources.tables import open_tables
 from nightledger.storage.scratch import materialize
@@ -23,20 +23,15 @@ def card_terminal_risk_spread(
     used = tables["fct_transactions"].dropna(subset=["card_num", "terminal"]).distinct()
     ties = used.groupBy("card_num", "terminal").count().toDF("left", "right", "weight")
     ties = materialize(ties, "ties")
-    cards, terminals = (ties.selectExpr(f"{side} AS node").distinct() for side in ("left", "right"))
 
     barred = having_key(links.current_holders(tables), tables["fct_blacklist"], "passport_num")
-    suspects = having_key(cards, barred.selectExpr("card_num AS node"), "node")
-    suspects = materialize(suspects, "suspects")
-    seeds = suspects.withColumn("base", F.lit(1 / max(suspects.count(), 1)))
-    card_scores, terminal_scores = spread_scores(ties, seeds, steps, damping)
+    cards = ties.selectExpr("left AS node").distinct()
+    cards = lookup(cards, barred.selectExpr("card_num AS node", "1D AS suspect"), "node").fillna(0)
+    cards = materialize(cards, "cards")
+    seeds = cards.withColumn("base", F.col("suspect") / (scalar(cards, F.sum("suspect")) or 1))
 
-    sides = {"card": (cards, card_scores), "terminal": (terminals, terminal_scores)}
+    sides = zip(("card", "terminal"), spread_scores(ties, seeds, steps, damping), strict=True)
     return stack(
-        nodes.join(scores, "node", "left").select(
-            F.lit(kind).alias("node_kind"),
-            F.col("node").alias("node_id"),
-            F.coalesce("score", F.lit(0.0)).alias("score"),
-        )
-        for kind, (nodes, scores) in sides.items()
+        scores.select(F.lit(kind).alias("node_kind"), F.col("node").alias("node_id"), "score")
+        for kind, scores in sides
     )

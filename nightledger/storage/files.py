@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -84,9 +85,12 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def discard_at_exit(self, folder: str) -> None:
-        """Have a folder that this application made for itself removed when it ends."""
+    def make_temporary_folder(self, prefix: str) -> str:
+        """Make a folder with a new random name, to be removed when the application ends."""
+        folder = f"{prefix}-{uuid4().hex}"
+        self.make_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
+        return folder
 
     def _matches(self, folder: str, pattern: str) -> Sequence:
         return self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []

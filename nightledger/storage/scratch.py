@@ -6,13 +6,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.storage.files import FileSystem
+from nightledger.storage.files import FileSystem, literal_path
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path below ``spark.checkpoint.dir``, in a folder named after the application."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/nightledger-{application}/{label}-{uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -22,10 +21,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     It is removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
-    FileSystem(spark, folder).discard_at_exit(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    parent = _application_folder(spark)
+    folder = FileSystem(spark, parent).make_temporary_folder(f"{parent}/{label}")
+    rows.write.parquet(folder, mode="append")
+    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark)}/nightledger-{spark.sparkContext.applicationId}"
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -20,6 +20,8 @@ from nightledger.storage.files import FileSystem, literal_path
 from nightledger.storage.scratch import scratch_folder
 
 _DAY_FOLDER = "day="
+# A written folder is named after its publication's number and a random id.
+_WRITTEN_FOLDER = "[0-9]*-" + "[0-9a-f]" * 32
 # Not every file system can rename on condition that the target is free, so threads take turns.
 _PUBLISHING = Lock()
 
@@ -53,6 +55,9 @@ class Snapshot:
             raise KeyError(f"the warehouse at {self._warehouse.root} has no table {name}")
         return [self._locate(folder) for folder in self._tables[name]["folders"]]
 
+    def all_folders(self) -> list[str]:
+        return [folder for name in self._tables for folder in self.folders(name)]
+
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._tables[name]["schema"])
 
@@ -158,11 +163,31 @@ class Warehouse:
                     self.files.move(pending, f"{self._manifests}/{manifest['version']:012d}.json")
                     return
 
+    def unused_folders(self, kept_publications: int) -> list[str]:
+        """The folders written here that none of the latest publications needs.
+
+        Ask while no job is writing, since a draft's folders are not in any publication yet.
+        """
+        if kept_publications < 1:
+            raise ValueError("the latest publication must be kept")
+        used = {
+            folder.partition(f"/{_DAY_FOLDER}")[0]
+            for name in self.files.names(self._manifests, "*.json")[-kept_publications:]
+            for folder in Snapshot(self, self._manifest(name)).all_folders()
+        }
+        written = (
+            f"{self.root}/{table}/{folder}"
+            for table in self.files.names(self.root, "[^_]*")
+            for folder in self.files.names(f"{self.root}/{table}", _WRITTEN_FOLDER)
+        )
+        return [folder for folder in written if folder not in used]
+
     def _latest_manifest(self) -> dict:
         latest = self.files.last_name(self._manifests, "*.json")
-        if latest is None:
-            return {"version": 0, "notes": {}, "tables": {}}
-        return json.loads(self.files.read_text(f"{self._manifests}/{latest}"))
+        return self._manifest(latest) if latest else {"version": 0, "notes": {}, "tables": {}}
+
+    def _manifest(self, name: str) -> dict:
+        return json.loads(self.files.read_text(f"{self._manifests}/{name}"))
 
 
 def publish_table(rows: DataFrame, name: str, warehouse_dir: str | None) -> DataFrame:

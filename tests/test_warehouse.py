@@ -76,6 +76,17 @@ def test_rows_of_another_shape_are_not_appended(spark, warehouse):
         draft.append("numbers", spark.range(1).selectExpr("string(id) AS id"))
 
 
+def test_superseded_and_abandoned_folders_are_listed_as_unused(spark, warehouse):
+    superseded = warehouse.snapshot().folders("numbers")
+    with pytest.raises(RuntimeError), warehouse.update() as failed:
+        failed.replace("others", spark.range(1))
+        raise RuntimeError
+    with warehouse.update() as draft:
+        draft.replace("numbers", spark.range(5), F.lit(date(2025, 3, 1)))
+    assert warehouse.unused_folders(kept_publications=2) == failed.folders("others")
+    assert warehouse.unused_folders(kept_publications=1) == superseded + failed.folders("others")
+
+
 def test_a_table_may_be_empty(spark, warehouse):
     with warehouse.update() as draft:
         stored = draft.replace("sales", frame(spark, "sold date", []), F.col("sold"))
