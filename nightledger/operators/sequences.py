@@ -53,8 +53,8 @@ def with_neighbours(
 ) -> DataFrame:
     """Add values from the rows around each row.
 
-    ``order`` is ascending with nulls last, and null keys form one group. With ``distinct``,
-    repeated rows are dropped first, within the same shuffle.
+    ``order`` is ascending with nulls last and should leave only equal rows tied. Null keys form one
+    group. With ``distinct``, repeated rows are dropped first, within the same shuffle.
 
     Cuts are planned from the keys and the first two order columns. ``outline`` is a cheaper table
     to plan from, such as ``rows`` before a lookup; each combination of those columns in it must

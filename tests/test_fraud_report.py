@@ -109,6 +109,16 @@ def test_the_report_equals_the_wide_join_when_many_cards_are_unknown(
     assert not report.where("rule_no = 4").isEmpty()
 
 
+def test_the_report_does_not_depend_on_the_order_in_which_copies_lie(spark, configure, tmp_path):
+    bank = awkward_bank(seed=7)
+    stored = bank["fct_transactions"]
+    bank["fct_transactions"] = stored + stored[:3000] + stored[:1] * 2000
+    folder = write_tables(tmp_path, bank | {"dim_cards_hist": [], "dim_terminals_hist": []})
+    configure({MIN_SLICE_ROWS: "500"})
+    report = fraud_report(spark, folder).drop("report_dt")
+    assert assert_matches_sql(report, folder, definition("fraud_report")) > 0
+
+
 def test_incremental_alerts_equal_a_full_rebuild(spark, awkward, warehouse_dir):
     db = database(awkward)
     alerts = f"""
