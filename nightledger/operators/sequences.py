@@ -16,7 +16,7 @@ from nightledger.operators.rows import repeat_rows
 from nightledger.operators.slices import Slicing, plan_slices
 
 # Each new column's value and offset; 1 is the next row, and -2 the row before the previous one.
-type Neighbours = Mapping[str, tuple[Column | str, int]]
+Neighbours = Mapping[str, tuple[Column | str, int]]
 
 
 @dataclass(frozen=True)

@@ -3,10 +3,14 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Name = TypeVar("Name")
+Result = TypeVar("Result")
+
 # Results do not depend on these settings; speed on skewed data does.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -44,7 +48,7 @@ def shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
-def run_together[Name, Result](
+def run_together(
     spark: SparkSession, steps: Mapping[Name, Callable[[], Result]]
 ) -> dict[Name, Result]:
     """Submit independent steps at once, so that the cluster is not idle between their stages.

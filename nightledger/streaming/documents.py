@@ -83,10 +83,11 @@ def lookback_writer(
         )
 
     def match(draft: Draft, batch: DataFrame) -> None:
-        used = advance_clock(draft, RECENT_USES, batch.dropna(subset="use").select("use.*"))
-        listed = advance_clock(
-            draft, RECENT_ENTRIES, batch.dropna(subset="entry").select("entry.*"), "entry_dt"
-        )
+        arrived_uses = batch.where(used_at.isNotNull()).select(*transactions.columns)
+        arrived_entries = batch.where(listed_at.isNotNull()).select(*entries.columns)
+        used = advance_clock(draft, RECENT_USES, arrived_uses)
+        listed = advance_clock(draft, RECENT_ENTRIES, arrived_entries, "entry_dt")
+
         new_entries = listed.rows.distinct()
         all_entries = with_stored(draft, RECENT_ENTRIES, new_entries)
         uncovered = [matches(draft[RECENT_USES], new_entries)] if RECENT_USES in draft else []
@@ -98,9 +99,7 @@ def lookback_writer(
         still_watched = listed_at + interval(after) > moment(used.until)
         draft.replace(RECENT_ENTRIES, all_entries.where(still_watched))
 
-    both = transactions.select(F.struct("*").alias("use")).unionByName(
-        entries.select(F.struct("*").alias("entry")), allowMissingColumns=True
-    )
+    both = transactions.unionByName(entries, allowMissingColumns=True)
     return publish_batches(both, warehouse, MATCHES, match)
 
 

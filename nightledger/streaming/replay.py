@@ -20,8 +20,8 @@ DEFAULT_BATCHES = 3
 class Feed:
     """A table laid out in batches beside a job's checkpoint, and the ``stream`` of those released.
 
-    ``batch`` is a whole number per row. A batch is a folder of any number of files,
-    released by one rename. A feed that is there already is continued, not written again.
+    ``batch`` is a whole number per row. A batch is a folder of any number of files, released by
+    one rename. A feed that is there already is continued, not written again.
     """
 
     def __init__(self, rows: DataFrame, batch: Column, warehouse: Warehouse, name: str):
