@@ -5,65 +5,80 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.operators.slices import plan_slices
+from nightledger.operators.slices import Slicing, plan_slices
+from nightledger.storage.scratch import materialize
+
+# Each new column's value, and how far behind a row's own place on the axis its sum ends.
+Sums = Mapping[str, tuple[Column, int]]
 
 
 def with_running_sums(
-    rows: DataFrame,
-    key: str,
-    axis: str,
-    sums: Mapping[str, tuple[Column, int]],
-    outline: DataFrame | None = None,
+    rows: DataFrame, key: str, axis: str, sums: Sums, outline: DataFrame | None = None
 ) -> DataFrame:
     """Add running sums along ``axis``, a bigint column. Neither it nor ``key`` may be null.
 
-    ``sums`` maps a new column to a value and a delay: the column is the sum of that value over the
-    key's rows whose axis is at most the row's own minus the delay, and 0 if there are none. The sum
-    over a trailing window is the difference of two delays, at a constant cost per row.
+    Each new column is the sum of its value over the key's rows whose axis is at most the row's own
+    minus the delay, and 0 if there are none. The sum over a trailing window is the difference of
+    two delays, at a constant cost per row.
 
     A busy key is summed slice by slice, and each slice starts from the total of those before it.
     ``outline`` is a cheaper table with a similar spread of key and axis to plan the slices from.
     """
+    valued = rows.withColumns({name: value for name, (value, _) in sums.items()})
+    delays = {name: delay for name, (_, delay) in sums.items()}
+    slicing = plan_slices(rows if outline is None else outline, [key], F.struct(key, axis))
+    if slicing.has_crowd:
+        # Rows at one place cannot be cut apart. They share their sums, so one can stand for all.
+        places = valued.groupBy(key, axis).agg(*(F.sum(name).alias(name) for name in sums))
+        of_places = {name: (F.col(name), delay) for name, delay in delays.items()}
+        summed = with_running_sums(materialize(places, "places"), key, axis, of_places)
+        summed = rows.join(materialize(summed, "sums"), [key, axis])
+    elif slicing.cuts:
+        summed = _sum_in_slices(valued, key, axis, delays, slicing)
+    else:
+        summed = _sum_within(valued, [key], axis, delays)
+    return summed.select(*valued.columns)
 
-    def position(delay: int) -> Column:
-        return F.struct(key, (F.col(axis) + delay).alias(axis))
 
-    def running(name: str, *partition: str) -> Column:
-        frame = Window.partitionBy(*partition).orderBy(axis)
-        total = F.sum(name).over(frame.rangeBetween(Window.unboundedPreceding, -sums[name][1]))
-        return F.coalesce(total, F.lit(0))
+def _sum_within(
+    rows: DataFrame, partition: list[str], axis: str, delays: Mapping[str, int]
+) -> DataFrame:
+    in_order = Window.partitionBy(*partition).orderBy(axis)
 
-    valued = rows.withColumns({name: value for name, (value, _) in sums.items()})
-    slicing = plan_slices(rows if outline is None else outline, [key], position(0))
-    if not slicing.cuts:
-        return valued.withColumns({name: running(name, key) for name in sums})
+    def running(name: str) -> Column:
+        frame = in_order.rangeBetween(Window.unboundedPreceding, -delays[name])
+        return F.coalesce(F.sum(name).over(frame), F.lit(0))
+
+    return rows.withColumns({name: running(name) for name in delays})
 
+
+def _sum_in_slices(
+    rows: DataFrame, key: str, axis: str, delays: Mapping[str, int], slicing: Slicing
+) -> DataFrame:
     # A row's value is posted to the slice in which its delay runs out.
-    due = {delay: f"_due_{delay}" for delay in sorted({0, *(delay for _, delay in sums.values())})}
-    posted = valued
+    due = {delay: f"_due_{n}" for n, delay in enumerate(sorted({0, *delays.values()}))}
     for delay, slice_no in due.items():
-        posted = slicing.count_borders(posted, position(delay), slice_no)
-    posted = posted.withColumn("_slice", F.explode(F.array_distinct(F.array(*due.values()))))
-    posted = posted.withColumns(
-        {
-            name: F.when(F.col("_slice") == F.col(due[delay]), F.col(name))
-            for name, (_, delay) in sums.items()
-        }
-    )
+        position = F.struct(key, (F.col(axis) + delay).alias(axis))
+        rows = slicing.count_borders(rows, position, slice_no)
+    when_due = {
+        name: F.when(F.col("_slice") == F.col(due[delay]), F.col(name))
+        for name, delay in delays.items()
+    }
+    slices = F.array_distinct(F.array(*due.values()))
+    posted = rows.withColumn("_slice", F.explode(slices)).withColumns(when_due)
+
     earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    opening = F.struct(*(F.sum(name).over(earlier).alias(name) for name in sums))
+    opening = F.struct(*(F.sum(name).over(earlier).alias(name) for name in delays))
     openings = (
         posted.where(slicing.is_busy())
         .groupBy(key, "_slice")
-        .agg(*(F.sum(name).alias(name) for name in sums))
+        .agg(*(F.sum(name).alias(name) for name in delays))
         .select(key, "_slice", opening.alias("_opening"))
     )
     # There is one opening per slice, and the number of slices has a fixed ceiling.
     return (
-        posted.repartition(key, "_slice")
-        .withColumns({name: running(name, key, "_slice") for name in sums})
+        _sum_within(posted.repartition(key, "_slice"), [key, "_slice"], axis, delays)
         .where(F.col("_slice") == F.col(due[0]))
         .join(F.broadcast(openings), [key, "_slice"], "left")
-        .withColumns({name: F.col(name) + F.zeroifnull(f"_opening.{name}") for name in sums})
-        .select(*valued.columns)
+        .withColumns({name: F.col(name) + F.zeroifnull(f"_opening.{name}") for name in delays})
     )

@@ -89,8 +89,9 @@ def test_only_busy_keys_are_cut_and_the_cuts_do_not_grow_with_the_data(spark):
     assert 0 < len(large.cuts) < 2 * len(small.cuts)
 
 
-def test_running_sums_equal_brute_force(spark):
-    rows = [row for row in skewed_rows(900) if row[0] is not None]
+@pytest.mark.parametrize("copies", [0, 500])
+def test_running_sums_equal_brute_force(spark, copies):
+    rows = [row for row in skewed_rows(900) if row[0] is not None] + [("hot", 9, "a", 3)] * copies
     delays = {"now": 0, "soon": 3, "late": 150, "ahead": -20}
     sums = {name: (F.col("value"), delay) for name, delay in delays.items()}
 
