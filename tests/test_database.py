@@ -4,8 +4,11 @@ from uuid import uuid4
 
 import pytest
 
-from nightledger.model import ACCOUNTS, CARDS, DEFAULT_WATERMARK
+from nightledger.model import ACCOUNTS, CARDS, DEFAULT_RUN_TIME, DEFAULT_WATERMARK, OPEN_END
+from nightledger.plans.history.loads import load_history
+from nightledger.plans.nightly.first_load import create_tables
 from nightledger.sources.database import SETTINGS_PREFIX, DatabaseSource
+from nightledger.storage.warehouse import Warehouse
 from tests.support.tables import assert_same_rows, at
 
 # Made up for the test; Derby does not check it.
@@ -62,6 +65,18 @@ def test_the_database_does_the_filtering_and_the_plan_shows_no_secret(
     assert PASSWORD not in plan and settings["url"] not in plan
 
 
+def test_a_history_is_loaded_from_the_database(spark, settings, warehouse_dir, capsys):
+    source = DatabaseSource(spark, settings)
+    with Warehouse(spark, warehouse_dir).update() as draft:
+        create_tables(draft)
+        newest = load_history(draft, source, CARDS, DEFAULT_WATERMARK, DEFAULT_RUN_TIME)
+    assert newest == at("2025-04-02")
+    versions = [(*row[:2], row[3] or row[2], OPEN_END, 0) for row in CHANGED]
+    assert_same_rows(draft[CARDS.history], versions)
+    source.keys(CARDS).explain("formatted")
+    assert "ReadSchema: struct<CARD_NUM:string>" in capsys.readouterr().out
+
+
 def test_the_address_must_be_configured(spark):
     with pytest.raises(ValueError, match="source.url"):
         DatabaseSource.from_session(spark)

@@ -11,7 +11,7 @@ from nightledger.jobs import JOBS
 from nightledger.model import OPEN_END
 from nightledger.plans.ingest.transactions import FACT, QUARANTINE
 from nightledger.sources.inbox import Inbox
-from nightledger.sources.tables import open_tables, open_warehouse
+from nightledger.sources.tables import open_tables
 from nightledger.storage.warehouse import Warehouse
 from nightledger.streaming.activity import SESSIONS, closed_and_open, sessions_writer
 from nightledger.streaming.batches import drain
@@ -112,13 +112,17 @@ def test_ingest_extends_the_fact_and_quarantines_the_rest(spark, small_bank, war
     assert assert_matches_sql(published[QUARANTINE], small_bank, malformed) > 0
 
 
-def test_dropped_files_are_ingested_as_they_arrive(spark, tmp_path, warehouse_dir):
+def test_a_job_filled_by_a_replay_goes_on_with_files_as_they_arrive(spark, tmp_path, warehouse_dir):
     bank, folder = awkward_bank(seed=1), tmp_path / "in box"
     data = write_tables(tmp_path / "data", bank)
-    warehouse = open_warehouse(spark, data, warehouse_dir, [FACT])
+    first_day = [line for line in bank["transaction_lines"] if line[1] == FILE_DATES[0]]
+    past = write_tables(tmp_path / "past", bank | {"transaction_lines": first_day})
+    stream_transactions_ingest(spark, past, warehouse_dir)
+
     folder.mkdir()
+    warehouse = Warehouse(spark, warehouse_dir)
     reader, lines = landing(Inbox(spark, str(folder)), "transaction_lines", warehouse)
-    for day in FILE_DATES:
+    for day in FILE_DATES[1:]:
         drop_files(folder, bank, day)
         drain(reader)
         drain(ingest_writer(lines, warehouse))
