@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,14 +39,25 @@ def start_session(
 
 
 @contextmanager
-def shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Use this many shuffle partitions for a while. A stream keeps those it starts with."""
-    usual = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+def setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
+    """Change a session setting for a while."""
+    usual = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", usual)
+        spark.conf.set(name, usual)
+
+
+def shuffle_partitions(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    """Use this many shuffle partitions for a while. A stream keeps those it starts with."""
+    return setting(spark, "spark.sql.shuffle.partitions", partitions)
+
+
+def parallel_tasks(spark: SparkSession) -> int:
+    """Into how many tasks the session is set up to divide a step."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
 
 
 def run_together(
@@ -57,7 +69,7 @@ def run_together(
     """
     with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(step))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for name, step in steps.items()
         }
     return {name: step.result() for name, step in running.items()}

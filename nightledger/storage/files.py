@@ -85,12 +85,19 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def make_temporary_folder(self, prefix: str) -> str:
-        """Make a folder with a new random name, to be removed when the application ends."""
-        folder = f"{prefix}-{uuid4().hex}"
-        self.make_folder(folder)
-        self._fs.deleteOnExit(self._path(folder))
-        return folder
-
     def _matches(self, folder: str, pattern: str) -> Sequence:
         return self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
+
+
+class TemporaryFolder:
+    """A new folder with a random name, which lasts until ``remove`` or the application's end."""
+
+    def __init__(self, files: FileSystem, prefix: str):
+        self.path = f"{prefix}-{uuid4().hex}"
+        self._fs, self._folder = files._fs, files._path(self.path)
+        self._fs.mkdirs(self._folder)
+        self._fs.deleteOnExit(self._folder)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._folder)
+        self._fs.delete(self._folder, True)

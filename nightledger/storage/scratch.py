@@ -1,12 +1,43 @@
 """Scratch space in the folder that all machines of the cluster share."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.storage.files import FileSystem, literal_path
+from nightledger.storage.files import FileSystem, TemporaryFolder, literal_path
+
+
+class ScratchScope:
+    """The intermediate results of one piece of work, such as a night or a stream's batch."""
+
+    def __init__(self, outer: "ScratchScope | None"):
+        self.outer = outer
+        self.folders: list[TemporaryFolder] = []
+
+    def outlive(self, rows: DataFrame, label: str) -> DataFrame:
+        """Materialize the work's result, so that it stays readable after the scope has ended."""
+        return _write_copy(rows, label, self.outer)
+
+
+_SCOPE: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[ScratchScope]:
+    """Remove all that the block materializes when it ends."""
+    scope = ScratchScope(_SCOPE.get())
+    token = _SCOPE.set(scope)
+    try:
+        yield scope
+    finally:
+        _SCOPE.reset(token)
+        for folder in scope.folders:
+            folder.remove()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -18,13 +49,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and continue from the written copy.
 
     The copy outlives any executor, ends the lineage, and tells the optimizer its true size.
-    It is removed when the application ends.
+    It is removed with the enclosing ``scratch_scope``, or else when the application ends.
     """
+    return _write_copy(rows, label, _SCOPE.get())
+
+
+def _write_copy(rows: DataFrame, label: str, scope: ScratchScope | None) -> DataFrame:
     spark = rows.sparkSession
     parent = _application_folder(spark)
-    folder = FileSystem(spark, parent).make_temporary_folder(f"{parent}/{label}")
-    rows.write.parquet(folder, mode="append")
-    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+    folder = TemporaryFolder(FileSystem(spark, parent), f"{parent}/{label}")
+    if scope:
+        scope.folders.append(folder)
+    rows.write.parquet(folder.path, mode="append")
+    return spark.read.schema(rows.schema).parquet(literal_path(folder.path))
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -43,4 +80,5 @@ def _shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="nightledger-")
+    prefix = f"file:{tempfile.gettempdir()}/nightledger"
+    return TemporaryFolder(FileSystem(SparkSession.active(), prefix), prefix).path
