@@ -1,77 +1,47 @@
 """Shortest distances from many sources at once."""
 
-from collections import defaultdict
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.operators.graphs.components import connected_components
-from nightledger.operators.lookups import having_key, lacking_key, lookup
+from nightledger.operators.lookups import lacking_key, lookup
 from nightledger.operators.rows import stack
-from nightledger.storage.scratch import materialize
+from nightledger.storage.scratch import materialize, scratch_scope
 
+_HOPS_PER_WRITE = 3
 
-def nearest_sources(
-    memberships: DataFrame, sources: DataFrame, levels: int = 12, task_limit: int = 500_000
-) -> DataFrame:
+
+def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """The ``hops`` from each reachable ``node`` to its nearest ``source``, the least if several.
 
-    Nodes are adjacent if they share a group in ``memberships (node, group)``. The search goes level
-    by level and passes through the groups, so their members are never paired. A long thin chain
-    would need a pass per link; so after so many ``levels``, each remaining component of at most
-    ``task_limit`` memberships is finished by a task of its own.
+    Nodes are adjacent if they share a group in ``memberships (node, group)``. The search passes
+    through the groups, so their members are never paired. It goes a few hops at a time, for as long
+    as it reaches new nodes, and then forgets the memberships of those that it has left behind.
     """
-    memberships = materialize(memberships, "memberships")
-    frontier = materialize(sources.selectExpr("node", "node AS source", "0 AS hops"), "level")
-    previous, found = frontier, [frontier]
-    nearest = F.min("source").alias("source")
-    for hops in count(1):
-        if frontier.isEmpty():
-            return stack(found)
-        if hops == levels:
-            unsettled = lacking_key(memberships, stack(found[:-1]), "node")
-            finished, memberships = _finish_small_components(unsettled, frontier, task_limit)
-            found.append(finished)
-        groups = lookup(memberships, frontier, "node", "inner").groupBy("group").agg(nearest)
-        reached = lookup(memberships, groups, "group", "inner").groupBy("node").agg(nearest)
-        # In an undirected graph a step can only lead back into the last two levels.
-        new = reached.join(stack([previous, frontier]), "node", "left_anti")
-        previous, frontier = frontier, materialize(new.withColumn("hops", F.lit(hops)), "level")
-        found.append(frontier)
-
-
-def _finish_small_components(
-    memberships: DataFrame, frontier: DataFrame, task_limit: int
-) -> tuple[DataFrame, DataFrame]:
-    """All that the frontier reaches in small components, and the memberships of the large ones."""
-    leaders = memberships.groupBy("group").agg(F.min("node").alias("other"))
-    edges = materialize(lookup(memberships, leaders, "group"), "edges")
-    labelled = materialize(lookup(edges, connected_components(edges), "node"), "components")
-    sized = lookup(labelled, labelled.groupBy("component").count(), "component")
-    is_small = F.col("count") <= task_limit
-    small = lookup(sized.where(is_small), frontier, "node")
-
-    def search(component: pa.Table) -> pa.Table:
-        groups_of, members, level = defaultdict(list), defaultdict(list), {}
-        for row in component.to_pylist():
-            groups_of[row["node"]].append(row["group"])
-            members[row["group"]].append(row["node"])
-            if row["source"] is not None:
-                level[row["node"]] = (row["source"], row["hops"])
-        # A queue that starts in order of source stays in that order within every level.
-        queue, seen = sorted((*start, node) for node, start in level.items()), set(level)
-        for source, hops, node in queue:
-            fresh = {other for group in groups_of[node] for other in members.pop(group, ())} - seen
-            seen |= fresh
-            queue.extend((source, hops + 1, other) for other in fresh)
-        schema = component.select(["source", "hops", "node"]).schema
-        reached = [dict(zip(schema.names, row, strict=True)) for row in queue[len(level) :]]
-        return pa.Table.from_pylist(reached, schema)
-
-    entered = having_key(small, small.where(F.isnotnull("source")), "component")
-    finished = entered.groupBy("component").applyInArrow(
-        search, "source string, hops int, node string"
-    )
-    return finished, materialize(sized.where(~is_small).select("node", "group"), "memberships")
+    # Each node is also alone in a group that costs no hop, through which it keeps what it has.
+    shared = memberships.selectExpr("node", "concat('+', `group`) AS way", "1 AS cost")
+    nodes = memberships.select("node").union(sources.select("node")).distinct()
+    own = nodes.selectExpr("node", "concat('=', node) AS way", "0 AS cost")
+    nearest = F.min(F.struct("hops", "source")).alias("nearest")
+
+    def spread(reached: DataFrame, ways: DataFrame) -> DataFrame:
+        entered = lookup(ways, reached, "node", "inner").groupBy("way").agg(nearest)
+        offers = lookup(ways, entered, "way", "inner").selectExpr(
+            "node", "nearest.hops + cost AS hops", "nearest.source"
+        )
+        return offers.groupBy("node").agg(nearest).select("node", "nearest.source", "nearest.hops")
+
+    with scratch_scope() as scope:
+        ways, found = shared.union(own), []
+        reached = sources.selectExpr("node", "node AS source", "0 AS hops")
+        for horizon in count(_HOPS_PER_WRITE, _HOPS_PER_WRITE):
+            ways = materialize(ways, "ways")
+            for _ in range(_HOPS_PER_WRITE):
+                reached = spread(reached, ways)
+            reached = materialize(reached, "reached")
+            found.append(reached.where(F.col("hops") < horizon))
+            reached = reached.where(F.col("hops") == horizon)
+            if reached.isEmpty():
+                return scope.outlive(stack(found), "distances")
+            ways = lacking_key(ways, found[-1], "node")

@@ -78,12 +78,12 @@ def sequence(
 
     def shift(part: DataFrame) -> DataFrame:
         if not slicing.cuts:
-            return with_neighbours_unsliced(part, keys, order, neighbours, distinct)
+            return _in_one_window(part, keys, order, neighbours, distinct)
         # A cut has three borders: where its overlap starts, the cut, and where the overlap ends.
         slices = F.expr("sequence(int(_passed div 3), int((_passed + 2) div 3))")
         part = slicing.count_borders(part, position, "_passed")
         part = part.withColumn("_slice", F.explode(slices))
-        part = with_neighbours_unsliced(part, [*keys, "_slice"], order, neighbours, distinct)
+        part = _in_one_window(part, [*keys, "_slice"], order, neighbours, distinct)
         return part.where("_slice = (_passed + 1) div 3").drop("_passed")
 
     if not slicing.has_crowd:
@@ -94,14 +94,14 @@ def sequence(
     return Sequenced(shift(outer).drop("_slice").unionByName(inner), slicing)
 
 
-def with_neighbours_unsliced(
+def _in_one_window(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     neighbours: Neighbours,
     distinct: bool = False,
 ) -> DataFrame:
-    """Like ``with_neighbours``, as one plain window, for keys that are known to have few rows."""
+    """The neighbours within each group of ``keys``, none of which is busy."""
     rows = rows.repartition(*keys)
     window = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order))
     return (rows.distinct() if distinct else rows).withColumns(

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from nightledger.functions.values import holds
+from nightledger.session import parallel_tasks
 
 # Session setting: keys with fewer rows than this are left whole.
 MIN_SLICE_ROWS = "spark.nightledger.minSliceRows"
 
-_DEFAULT_MIN_SLICE_ROWS = 2_000
+_DEFAULT_MIN_SLICE_ROWS = 20_000
 _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 50
 # Bounds the sample and the list of borders, however large the table is.
@@ -72,6 +73,8 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], position: Column, margin:
     ``position`` is a struct that starts with the keys and orders the rows. Each cut is one border.
     With a ``margin`` it is three: the cut itself, and a position on either side of it that is at
     least ``margin`` distinct rows away.
+
+    ``rows`` should be a stored table, so that its footers give the count and one pass the sample.
     """
     total = rows.count()
     slice_rows = max(_slice_rows(rows.sparkSession, total), 2 * margin + 1)
@@ -117,8 +120,5 @@ def _constant_array(items: Sequence[str], item_type: DataType) -> Column:
 
 
 def _slice_rows(spark: SparkSession, total: int) -> int:
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    slices = min(_SLICES_PER_PARTITION * tasks, _MAX_SLICES)
+    slices = min(_SLICES_PER_PARTITION * parallel_tasks(spark), _MAX_SLICES)
     return max(int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))), total // slices)

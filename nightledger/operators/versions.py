@@ -4,22 +4,22 @@ Stored intervals leave gaps, overlap and come twice, so ``effective_to`` only te
 is open. What held at a time is decided by ``effective_from`` and the entity's version order.
 """
 
-from collections.abc import Mapping, Sequence
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.times import as_text, moment, ticks
-from nightledger.functions.values import differs, entity_columns
+from nightledger.functions.times import as_text, bucket_number, moment
+from nightledger.functions.values import differs
 from nightledger.model import OPEN_END, Entity
 from nightledger.operators.lookups import lookup
-from nightledger.operators.rows import last_per_key, stack
-from nightledger.operators.running_sums import with_running_sums
-from nightledger.operators.sequences import Neighbours, with_neighbours, with_neighbours_unsliced
+from nightledger.operators.rows import last_per_key
+from nightledger.operators.sequences import Neighbours, Sequenced, with_neighbours
 from nightledger.storage.scratch import materialize
 
-_LONG_HISTORY = 500
+# A key's periods that start within one such stretch of time are joined as one row.
+_PAGE = timedelta(days=32)
 
 
 def is_open() -> Column:
@@ -46,27 +46,19 @@ def current_versions(history: DataFrame, entity: Entity, key: str | None = None)
     return latest.select(key, *entity.attributes)
 
 
-def has_long_history(histories: Mapping[Entity, DataFrame]) -> bool:
-    """Whether any key of these histories has too many rows to be treated as a small group.
-
-    A load adds one version per key, so this is rare. One check spares the usual case the planning
-    and sorting that such a key needs.
-    """
-    keys = stack(rows.select(*entity_columns(entity)) for entity, rows in histories.items())
-    lengths = keys.groupBy("entity", "entity_key").count()
-    return not lengths.where(F.col("count") > _LONG_HISTORY).isEmpty()
-
-
 def with_adjacent_versions(
-    history: DataFrame, entity: Entity, neighbours: Neighbours, long: bool, key: str | None = None
+    history: DataFrame,
+    entity: Entity,
+    neighbours: Neighbours,
+    key: str | None = None,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
-    """Add values from the rows around each row in version order; see ``has_long_history``."""
-    add = with_neighbours if long else with_neighbours_unsliced
-    return add(history, [key or entity.key], entity.version_order, neighbours)
+    """Add values from the rows around each row in version order; see ``with_neighbours``."""
+    return with_neighbours(history, [key or entity.key], entity.version_order, neighbours, outline)
 
 
 def timeline(
-    history: DataFrame, entity: Entity, values: Sequence[str], long: bool, key: str | None = None
+    history: DataFrame, entity: Entity, values: Sequence[str], key: str | None = None
 ) -> DataFrame:
     """Periods ``[since, until)`` that cover all time exactly once for each key.
 
@@ -74,7 +66,7 @@ def timeline(
     """
     key = key or entity.key
     starts = {"previous_start": ("effective_from", -1), "next_start": ("effective_from", 1)}
-    versions = with_adjacent_versions(history, entity, starts, long, key)
+    versions = with_adjacent_versions(history, entity, starts, key)
     start, exists = F.col("effective_from"), F.col("exists")
     phases = F.when(F.isnull("previous_start"), F.lit([False, True])).otherwise(F.lit([True]))
     end = F.coalesce("next_start", moment(datetime.max))
@@ -94,27 +86,37 @@ def in_period(time: str) -> Column:
     return (F.col("since") <= F.col(time)) & (F.col(time) < F.col("until"))
 
 
-def lookup_as_of(rows: DataFrame, periods: DataFrame, key: str, time: str, long: bool) -> DataFrame:
+def lookup_as_of(rows: DataFrame | Sequenced, periods: DataFrame, key: str, time: str) -> DataFrame:
     """Give each row the values that its key had at its time. Rows are neither lost nor copied.
 
-    Normally a row is tried against each of its key's few periods, which takes one join. Where
-    histories are ``long``, a sort first finds the one period that fits.
+    Periods are joined in sorted pages of about a month, and the fitting page is bisected. So the
+    calendar bounds what a row is compared with, however many versions its key has. Rows that have
+    just been sequenced by the key are joined where they lie.
     """
-    if not long:
-        return lookup(rows, periods, key, condition=in_period(time)).drop("since", "until")
-
-    # A row and its period are the two for which the same number of the key's periods has begun.
-    starts = periods.select(key, F.col("since").alias(time), F.struct("*").alias("_period"))
-    events = rows.unionByName(starts, allowMissingColumns=True).withColumns(
-        {"_owner": F.coalesce(key, F.lit("")), "_tick": ticks(F.col(time))}
+    values = [name for name in periods.columns if name not in (key, "since", "until")]
+    pages = periods.groupBy(key, bucket_number(F.col("since"), _PAGE).alias("_page")).agg(
+        F.min("since").alias("since"),
+        F.max("until").alias("until"),
+        F.sort_array(F.collect_list(F.struct("since", "until", *values))).alias("_periods"),
+    )
+    if isinstance(rows, Sequenced):
+        paged = rows.lookup(pages, in_period(time))
+    else:
+        paged = lookup(rows, pages, key, condition=in_period(time))
+
+    def advance(at: Column, bit: Column) -> Column:
+        further = at + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get("_periods", further)["since"] <= F.col(time), further).otherwise(at)
+
+    bits = F.sequence(F.log2(F.size("_periods")).cast("int"), F.lit(0))
+    place = F.when(F.size("_periods") > 1, F.aggregate(bits, F.lit(0), advance)).otherwise(0)
+    period = F.get("_periods", "_place")
+    lasts = F.col(time) < period["until"]
+    return (
+        paged.withColumn("_place", place)
+        .withColumns({name: F.when(lasts, period[name]) for name in values})
+        .drop("_page", "since", "until", "_periods", "_place")
     )
-    begun = {"_begun": (F.isnotnull("_period").cast("int"), 0)}
-    events = with_running_sums(materialize(events, "events"), "_owner", "_tick", begun)
-    slot = F.concat("_begun", F.lit(" "), key).alias("_slot")
-    placed = events.where(F.isnull("_period")).select(*rows.columns, slot)
-    numbered = events.where(F.isnotnull("_period")).select(slot, "_period.*").drop(key)
-    found = lookup(placed, numbered, "_slot", condition=in_period(time))
-    return found.drop("_slot", "since", "until")
 
 
 def overlay(periods: DataFrame, linked: DataFrame, key: str) -> DataFrame:
@@ -127,13 +129,15 @@ def overlay(periods: DataFrame, linked: DataFrame, key: str) -> DataFrame:
     )
 
 
-def keep_changes(rows: DataFrame, key: str, start: str, values: Sequence[str]) -> DataFrame:
+def keep_changes(
+    rows: DataFrame, key: str, start: str, values: Sequence[str], outline: DataFrame | None = None
+) -> DataFrame:
     """Drop the rows that repeat their predecessor's values; ``until`` is the next one's start.
 
     A key must have at most one row per start. Its last row lasts until the open end.
     """
     state = F.struct(*values)
-    compared = with_neighbours(rows, [key], [start], {"_before": (state, -1)})
+    compared = with_neighbours(rows, [key], [start], {"_before": (state, -1)}, outline)
     changes = compared.where(differs(state, F.col("_before"))).drop("_before")
     ended = with_neighbours(materialize(changes, "changes"), [key], [start], {"until": (start, 1)})
     return ended.withColumn("until", F.coalesce("until", moment(OPEN_END)))

@@ -52,9 +52,9 @@ def clients_history_repair(
     ``effective_to`` is then exclusive, and a plain interval lookup finds exactly one row.
     """
     with open_warehouse(spark, data_dir, warehouse_dir, [CLIENTS.history]).update() as draft:
-        moments = [CLIENTS.key, "effective_from"]
-        versions = last_per_key(draft[CLIENTS.history], moments, CLIENTS.version_order)
-        changes = keep_changes(versions, *moments, [*CLIENTS.attributes, "deleted_flg"])
+        history, moments = draft[CLIENTS.history], [CLIENTS.key, "effective_from"]
+        versions = last_per_key(history, moments, CLIENTS.version_order)
+        changes = keep_changes(versions, *moments, [*CLIENTS.attributes, "deleted_flg"], history)
         repaired = changes.withColumn("effective_to", F.col("until")).select(*CLIENTS.columns)
         return with_end_as_text(draft.replace(CLIENTS.history, repaired))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.times import as_text, day_of
 from nightledger.functions.values import differs, entity_columns, full_name
-from nightledger.model import ACCOUNTS, CARDS, CLIENTS, ENTITIES
+from nightledger.model import CLIENTS, ENTITIES
 from nightledger.operators.rows import last_per_key, stack
 from nightledger.operators.sequences import with_neighbours
 from nightledger.operators.versions import is_tombstone, keep_changes
@@ -37,7 +37,7 @@ def card_ownership_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the longest unbroken periods in which each card belonged to one account and client."""
     state = ["issued", "account_num", "client"]
     tables = open_tables(spark, data_dir)
-    periods = links.account_timeline(tables, links.any_long(tables, CARDS, ACCOUNTS))
+    periods = links.account_timeline(tables)
     periods = materialize(periods.select("card_num", "since", *state), "periods")
     return (
         keep_changes(periods, "card_num", "since", state)

@@ -21,7 +21,7 @@ from nightledger.operators.lookups import lookup
 from nightledger.operators.rows import stack
 from nightledger.operators.sequences import with_neighbours
 from nightledger.operators.versions import is_open, is_tombstone, lookup_as_of, timeline
-from nightledger.plans.links import any_long, card_history, card_transactions
+from nightledger.plans.links import card_history, card_transactions
 from nightledger.sources.tables import open_tables
 
 
@@ -96,14 +96,13 @@ def uses_outside_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     finding = F.when(F.col("since") == moment(datetime.min), "not_yet_known").otherwise("deleted")
 
     def findings(entity: Entity, history: DataFrame, key: str, link: str) -> DataFrame:
-        long = any_long(tables, entity)
         marked = history.withColumn("in_force", F.lit(True))
-        periods = timeline(marked, entity, ["in_force"], long, key)
+        periods = timeline(marked, entity, ["in_force"], key)
         absences = periods.where(F.isnull("in_force")).select(
             F.col(key).alias(link), "since", "until", finding.alias("finding")
         )
         return (
-            lookup_as_of(tables["fct_transactions"], absences, link, "trans_date", long)
+            lookup_as_of(tables["fct_transactions"], absences, link, "trans_date")
             .where(F.isnotnull("finding"))
             .distinct()
             .groupBy(F.lit(entity.name).alias("entity"), F.col(link).alias("entity_key"), "finding")

@@ -21,7 +21,7 @@ def test_a_long_chain_is_one_component(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, parts))
 
 
-def test_nearest_sources_along_chains_on_either_side_of_the_task_limit(spark):
+def test_nearest_sources_along_long_chains_and_through_a_crowd(spark):
     lengths = {"long": 41, "crowded": 7, "unreached": 4}
     chains = {name: [f"{name} {n:02d}" for n in range(size)] for name, size in lengths.items()}
     links = [link for chain in chains.values() for link in pairwise(chain)]
@@ -33,8 +33,6 @@ def test_nearest_sources_along_chains_on_either_side_of_the_task_limit(spark):
     found = nearest_sources(
         frame(spark, "node string, group string", memberships),
         frame(spark, "node string", sources),
-        levels=2,
-        task_limit=100,
     )
     assert_same_rows(
         found,

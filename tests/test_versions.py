@@ -4,10 +4,9 @@ import pytest
 
 from nightledger.definitions import definition
 from nightledger.jobs import JOBS
-from nightledger.model import ACCOUNTS, CARDS, OPEN_END
+from nightledger.model import ACCOUNTS, OPEN_END
+from nightledger.operators.slices import MIN_SLICE_ROWS
 from nightledger.operators.versions import current_versions, lookup_as_of, timeline
-from nightledger.plans.links import any_long
-from nightledger.sources.tables import open_tables
 from tests.support.awkward import FIRST_DAY, awkward_bank
 from tests.support.tables import assert_matches_sql, assert_same_rows, at, frame, write_tables
 
@@ -28,8 +27,7 @@ def test_the_current_version_is_the_last_live_row_with_nulls_sorting_last(spark)
     assert_same_rows(current, [("A", None, "back"), ("B", None, None)])
 
 
-@pytest.mark.parametrize("long", [False, True])
-def test_lookup_as_of(spark, long):
+def test_lookup_as_of(spark):
     expected = [
         ("A", at("2024-12-31 23:59:59.999999"), None),
         ("A", at("2025-01-01"), "first"),
@@ -43,17 +41,34 @@ def test_lookup_as_of(spark, long):
         (None, at("2025-02-01"), None),
     ]
     uses = frame(spark, "account_num string, used timestamp_ntz", [row[:2] for row in expected])
-    periods = timeline(frame(spark, ACCOUNTS.history, HISTORY), ACCOUNTS, ["client"], long)
-    assert_same_rows(lookup_as_of(uses, periods, "account_num", "used", long), expected)
+    periods = timeline(frame(spark, ACCOUNTS.history, HISTORY), ACCOUNTS, ["client"])
+    assert_same_rows(lookup_as_of(uses, periods, "account_num", "used"), expected)
+
+
+def test_a_key_may_have_thousands_of_versions_and_no_row_is_copied_to_scratch(spark):
+    starts = [FIRST_DAY + timedelta(minutes=20 * n) for n in range(5000)]
+    history = [("A", None, str(n), start, OPEN_END, 0) for n, start in enumerate(starts)]
+    expected = [
+        ("A", start + timedelta(seconds=later), str(n))
+        for n, start in enumerate(starts)
+        for later in (0, 1199)
+    ]
+    uses = frame(spark, "account_num string, used timestamp_ntz", [row[:2] for row in expected])
+    periods = timeline(frame(spark, ACCOUNTS.history, history), ACCOUNTS, ["client"])
+    found = lookup_as_of(uses, periods, "account_num", "used")
+    assert_same_rows(found, expected)
+    assert found.inputFiles() == []
 
 
 @pytest.mark.parametrize("name", ["enrich_transactions_as_of", "fraud_report_as_of"])
-def test_the_busiest_card_and_terminal_may_also_have_most_of_the_versions(spark, tmp_path, name):
+def test_the_busiest_card_and_terminal_may_also_have_most_of_the_versions(
+    spark, configure, tmp_path, name
+):
     bank = awkward_bank(seed=4)
     for n in range(800):
         start = FIRST_DAY + timedelta(minutes=5 * n)
         bank["dim_cards_hist"].append(("K0 ", f"A{n % 30}", start, OPEN_END, 0))
         bank["dim_terminals_hist"].append(("T0", "POS", f"city {n % 3}", None, start, OPEN_END, 0))
     folder = write_tables(tmp_path, bank)
-    assert any_long(open_tables(spark, folder), CARDS)
+    configure({MIN_SLICE_ROWS: "100"})
     assert_matches_sql(JOBS[name](spark, folder), folder, definition(name))
