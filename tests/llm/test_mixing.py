@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from nightledger.llm.mixing import apply_mix, fit_budget, mix_sources, repeating_weights
 from nightledger.llm.queries import source_mix
-from tests.llm.samples import bag, documents
+from tests.llm.samples import documents
 
 
 def expected_targets(sizes):
