@@ -4,7 +4,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from typing import get_args
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +14,15 @@ from nightledger.model import WAREHOUSE_TABLES, LoadRefused
 from nightledger.plans.ingest.landing import land_inbox, land_source
 from nightledger.plans.nightly.batch import NightlyBatch
 from nightledger.plans.nightly.first_load import create_tables
-from nightledger.plans.nightly.status import run_account, table_status
+from nightledger.plans.nightly.past_nights import record_report_changes, replay_nights
+from nightledger.plans.nightly.status import (
+    daily_account,
+    history_links,
+    run_account,
+    table_changes,
+    table_status,
+)
+from nightledger.plans.nightly.withdrawal import withdraw_night
 from nightledger.session import start_session
 from nightledger.sources.database import SETTINGS_PREFIX, DatabaseSource
 from nightledger.sources.inbox import Inbox
@@ -27,7 +36,9 @@ log = logging.getLogger("nightledger")
 
 REFUSED = 3
 _DATABASE = "database"
+_VIEWS = {"tables": table_status, "days": daily_account, "links": history_links}
 _PARSERS = {
+    date: date.fromisoformat,
     datetime: datetime.fromisoformat,
     timedelta: lambda minutes: timedelta(minutes=float(minutes)),
     tuple: lambda numbers: tuple(map(int, numbers.split(","))),
@@ -68,11 +79,34 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the oldest waiting day, rebuild the fraud report, publish and archive."""
-    for run in _batch(spark, args).run_backlog():
+    """Load late files and the oldest waiting day, rebuild the fraud report, publish and archive."""
+    batch = _batch(spark, args)
+    for run in batch.run_backlog():
         run_account(spark, [run]).show(truncate=False)
-        if not args.all_days:
+        if not (args.all_days or run.is_catch_up):
             break
+    batch.refuse_outdated_lists()
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take one night's files back, and load the later nights again from the archive."""
+    batch = _batch(spark, args)
+    before = batch.warehouse.snapshot()
+    withdraw_night(batch, args.night)
+    table_changes(before, batch.warehouse.snapshot()).show(truncate=False)
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the lines that each night added to the fraud report or dropped from it."""
+    changes = record_report_changes(Warehouse(spark, args.warehouse))
+    counts = changes.groupBy("file_date", "change_kind").count()
+    counts.orderBy("file_date", "change_kind", ascending=[False, True]).show()
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compute every night's reports again from the warehouse alone, and sum them up."""
+    summaries = replay_nights(Warehouse(spark, args.warehouse))
+    summaries.orderBy("file_date", "job_name", ascending=[False, True]).show(truncate=False)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,8 +124,8 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the size, time span and watermark of each history and fact."""
-    table_status(Warehouse(spark, args.warehouse).snapshot()).show(truncate=False)
+    """Show what the warehouse holds: by table, by day of the fact, or by link of the histories."""
+    _VIEWS[args.by](Warehouse(spark, args.warehouse).snapshot()).show(truncate=False)
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,10 +155,14 @@ def _source(spark: SparkSession, location: str) -> Source:
 
 
 def _job_options(job: Callable, warehouse: str | None, settings: Sequence[str]) -> dict:
-    """A job's keyword arguments. Each setting is read as the type of the default it replaces."""
+    """A job's keyword arguments. Each setting is read as the type of its parameter."""
     parameters = inspect.signature(job).parameters
-    types = {name: type(parameter.default) for name, parameter in parameters.items()}
-    parsers = {name: _PARSERS[kind] for name, kind in types.items() if kind in _PARSERS}
+    parsers = {
+        name: _PARSERS[kind]
+        for name, parameter in parameters.items()
+        for kind in (*get_args(parameter.annotation), type(parameter.default))
+        if kind in _PARSERS
+    }
     options = {}
     if warehouse:
         if "warehouse_dir" not in parameters:
@@ -170,7 +208,12 @@ def _parser() -> argparse.ArgumentParser:
         "--every", default="1 minute", help="how often to look into the inbox"
     )
     add(_land, "inbox", "warehouse").add_argument("--source", help=locations["source"])
-    add(_status, "warehouse")
+    add(_withdraw, "source", "inbox", "warehouse", "archive").add_argument(
+        "--night", required=True, type=date.fromisoformat, help="the day of the wrong files"
+    )
+    add(_changes, "warehouse")
+    add(_replay, "warehouse")
+    add(_status, "warehouse").add_argument("--by", choices=_VIEWS, default="tables")
     add(_unused, "warehouse").add_argument(
         "--keep", type=int, default=7, help="how many publications must stay readable"
     )

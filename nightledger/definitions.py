@@ -9,9 +9,16 @@ from datetime import datetime
 from pathlib import Path
 from string import Template
 
-from nightledger.model import DEFAULT_COMPARISON_TIME, DEFAULT_RUN_TIME, DEFAULT_WATERMARK, OPEN_END
+from nightledger.model import OPEN_END
+from nightledger.storage import calendar
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_DECLARED = {
+    "run_time": calendar.RUN_TIME,
+    "watermark": calendar.WATERMARK,
+    "comparison_time": calendar.COMPARISON_TIME,
+    "cutoff": calendar.RETENTION_CUTOFF,
+}
 
 
 def definition_files() -> dict[str, Path]:
@@ -19,7 +26,7 @@ def definition_files() -> dict[str, Path]:
 
 
 def definition(
-    name: str, run_time: datetime = DEFAULT_RUN_TIME, watermark: datetime = DEFAULT_WATERMARK
+    name: str, run_time: datetime | None = None, watermark: datetime | None = None
 ) -> str:
     """The complete statement for a job, over tables named as in ``SCHEMAS``."""
     files = definition_files()
@@ -34,11 +41,7 @@ def definition(
 
     include(name)
     statement = "WITH RECURSIVE " + ",\n".join(f"{n} AS (\n{text})" for n, text in parts.items())
-    times = {
-        "run_time": run_time,
-        "watermark": watermark,
-        "comparison_time": DEFAULT_COMPARISON_TIME,
-        "open_end": OPEN_END,
-    }
-    literals = {placeholder: f"TIMESTAMP '{time}'" for placeholder, time in times.items()}
-    return Template(f"{statement}\nSELECT * FROM {name}").substitute(literals)
+    template = Template(f"{statement}\nSELECT * FROM {name}")
+    given = {"run_time": run_time, "watermark": watermark, "open_end": OPEN_END}
+    times = {p: given.get(p) or calendar.declared(_DECLARED[p]) for p in template.get_identifiers()}
+    return template.substitute({p: f"TIMESTAMP '{time}'" for p, time in times.items()})

@@ -4,7 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from nightledger.plans.corrections.backdated import backdated_changes_restatement
+from nightledger.plans.corrections.erasure import former_clients_erasure
+from nightledger.plans.corrections.retention import warehouse_retention
 from nightledger.plans.fraud.as_of import fraud_report_as_of
+from nightledger.plans.fraud.compromise import common_points_of_compromise
 from nightledger.plans.fraud.enrichment import (
     card_sequence_features,
     enrich_transactions,
@@ -105,6 +109,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         card_sequence_features,
         card_velocity_features,
         client_alert_cases,
+        common_points_of_compromise,
         enrich_transactions,
         enrich_transactions_as_of,
         fraud_alerts_incremental,
@@ -132,6 +137,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         portfolio_daily_counts,
         terminals_history_load,
         terminals_history_tracked,
+        backdated_changes_restatement,
+        former_clients_erasure,
+        warehouse_retention,
         advance_watermarks,
         blacklist_file_load,
         duplicate_transactions,

@@ -6,12 +6,6 @@ from datetime import datetime
 # The effective_to of a history row that has not ended.
 OPEN_END = datetime(5999, 12, 1)
 
-# The calendar of a warehouse that is taken over from plain tables, for jobs that are not given
-# their own times: how far it had been loaded, its next load, and its next full comparison.
-DEFAULT_WATERMARK = datetime(2025, 3, 31)
-DEFAULT_RUN_TIME = datetime(2025, 4, 1)
-DEFAULT_COMPARISON_TIME = datetime(2025, 4, 5)
-
 _CLIENT = (
     "client_id string, last_name string, first_name string, patronymic string, "
     "date_of_birth timestamp_ntz, passport_num string, passport_valid_to timestamp_ntz, "

@@ -36,6 +36,14 @@ def _pick(extreme, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return picked.select(*keys, "picked.*")
 
 
+def count_copies(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each distinct row of two like tables, with its ``old_copies`` and its ``new_copies``."""
+    both = old.withColumn("_is_old", F.lit(True)).union(new.withColumn("_is_old", F.lit(False)))
+    return both.groupBy(*old.columns).agg(
+        F.expr("count_if(_is_old) AS old_copies"), F.expr("count_if(NOT _is_old) AS new_copies")
+    )
+
+
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     """Each row as many times as given. A large number is spread over tasks in lots."""
     lots = F.sequence(times, F.lit(1), F.lit(-_COPIES_PER_LOT))

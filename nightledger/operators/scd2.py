@@ -12,6 +12,7 @@ from nightledger.functions.times import DAY, interval, moment
 from nightledger.functions.values import differs
 from nightledger.model import OPEN_END, Entity
 from nightledger.operators.lookups import having_key, lacking_key, lookup
+from nightledger.operators.rows import stack
 from nightledger.operators.versions import current_versions, is_live, is_open
 
 
@@ -31,28 +32,45 @@ def open_rows(rows: DataFrame, entity: Entity, start: Column, deleted: bool = Fa
 
 def close_replaced(history: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:
     """End the open rows that started strictly before their key's one ``change_ts``."""
-    changed_at = F.col("change_ts")
-    replaced = is_open() & (F.col("effective_from") < changed_at)
-    return (
-        lookup(history, changes.select(entity.key, "change_ts"), entity.key)
-        .withColumn("effective_to", _end_where(replaced, changed_at))
-        .select(*entity.columns)
-    )
+    stamped = lookup(history, changes.select(entity.key, "change_ts"), entity.key)
+    return _close_stamped(stamped).select(*entity.columns)
 
 
-def add_versions(history: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:
-    """Make every change a new version from its ``change_ts``, whether or not a value differs."""
-    added = open_rows(changes, entity, F.col("change_ts"))
-    return close_replaced(history, changes, entity).unionByName(added)
+def apply_changes(
+    history: DataFrame, changes: DataFrame, vanished: DataFrame, entity: Entity, run_time: datetime
+) -> DataFrame:
+    """Make every change a version from its ``change_ts``, and then ``mark_deleted`` what vanished.
+
+    A change counts whether or not a value differs. The history is joined once, to both at a time.
+    """
+    events = changes.join(vanished.withColumn("marked", F.lit(True)), entity.key, "full")
+    stored = lookup(history, events.select(entity.key, "change_ts", "marked"), entity.key)
+    added = events.where(F.isnotnull("change_ts")).select(
+        entity.key, *entity.attributes, *open_from(F.col("change_ts")), "marked"
+    )
+    rows = _close_stamped(stored).drop("change_ts").unionByName(added)
+    return _delete_marked(rows, entity, run_time)
 
 
 def add_missing_versions(history: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:
-    """Like ``add_versions``, but safe to repeat: a version that is stored is not added again."""
+    """Make every change a version, unless that is stored already. So it is safe to repeat."""
     stored = having_key(history.where(is_live()), changes, entity.key)
     added = open_rows(changes, entity, F.col("change_ts")).exceptAll(stored)
     return close_replaced(history, changes, entity).unionByName(added)
 
 
+def insert_past_versions(history: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:
+    """Put each key's one change at its ``change_ts``, in place of the rows that start just then."""
+    stamps = changes.select(entity.key, "change_ts")
+    later = lookup(history, stamps, entity.key, "inner", F.expr("effective_from > change_ts"))
+    successors = later.groupBy(entity.key).agg(F.min("effective_from").alias("next_start"))
+    added = open_rows(changes, entity, F.col("change_ts")).join(successors, entity.key, "left")
+    end = _end_where(F.isnotnull("next_start"), F.col("next_start"))
+    kept = lookup(history, stamps, entity.key).where("NOT effective_from <=> change_ts")
+    parts = (_close_stamped(kept), added.withColumn("effective_to", end))
+    return stack(rows.select(*entity.columns) for rows in parts)
+
+
 def add_differing_versions(
     history: DataFrame, source: DataFrame, entity: Entity, run_time: datetime
 ) -> DataFrame:
@@ -89,12 +107,15 @@ def mark_deleted(
 
     That includes its closed rows and the tombstones. ``mark_deleted_keeping_past`` spares them.
     """
+    return _delete_marked(_marked(history, vanished, entity), entity, run_time)
+
+
+def _delete_marked(rows: DataFrame, entity: Entity, run_time: datetime) -> DataFrame:
     marked, is_copy = F.col("marked"), F.col("is_copy")
     copies = F.when(marked & is_live(), F.lit([False, True])).otherwise(F.lit([False]))
     deleted_at = moment(run_time)
     return (
-        _marked(history, vanished, entity)
-        .withColumn("is_copy", F.explode(copies))
+        rows.withColumn("is_copy", F.explode(copies))
         .withColumns(
             {
                 "effective_from": F.when(is_copy, deleted_at).otherwise(F.col("effective_from")),
@@ -119,6 +140,11 @@ def mark_deleted_keeping_past(
     )
 
 
+def _close_stamped(rows: DataFrame) -> DataFrame:
+    replaced = is_open() & (F.col("effective_from") < F.col("change_ts"))
+    return rows.withColumn("effective_to", _end_where(replaced, F.col("change_ts")))
+
+
 def _marked(history: DataFrame, unique_keys: DataFrame, entity: Entity) -> DataFrame:
     return lookup(history, unique_keys.select(entity.key, F.lit(True).alias("marked")), entity.key)
 

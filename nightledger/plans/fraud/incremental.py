@@ -1,28 +1,28 @@
 """Keeping stored alerts up to date without judging every stored transaction again."""
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.rules import CITY_LIMIT, GUESSING_LIMIT
-from nightledger.functions.times import bucket_number, day_of, interval, moment
+from nightledger.functions.times import bucket_number, day_of, interval, midnight, moment
 from nightledger.model import TRANSACTION_COLUMNS
 from nightledger.operators.lookups import lookup
-from nightledger.operators.rows import calendar_days, scalar, stack
+from nightledger.operators.rows import calendar_days, stack
 from nightledger.plans.fraud.as_of import judge
 from nightledger.plans.links import card_transactions
-from nightledger.sources.tables import Tables, open_tables
+from nightledger.sources.tables import TableFolder, Tables, open_tables
 from nightledger.sources.transaction_files import well_formed
 from nightledger.storage.scratch import materialize
-from nightledger.storage.warehouse import Draft, Warehouse
+from nightledger.storage.warehouse import Draft, Snapshot, Warehouse
 
 ALERTS = "fraud_alerts"
 ALERT_CHANGES = "fraud_alert_changes"
 
 # An alert is stored once per card behind it, since one id can occur on several cards.
-_ALERT = ["trans_id", "event_dt", "rule_no"]
-_STORED = [*_ALERT, "card_num"]
+ALERT = ["trans_id", "event_dt", "rule_no"]
+_STORED = [*ALERT, "card_num"]
 _REACH = max(CITY_LIMIT, GUESSING_LIMIT)
 
 
@@ -50,36 +50,43 @@ def alerts_of(transactions: DataFrame, tables: Tables) -> DataFrame:
     return flagged.withColumnRenamed("trans_date", "event_dt").select(*_STORED).distinct()
 
 
-def update_alerts(draft: Draft, arrivals: DataFrame, tables: Tables) -> DataFrame:
+def update_alerts(draft: Draft, arrivals: DataFrame, tables: Snapshot | TableFolder) -> DataFrame:
     """Apply to the stored alerts what ``arrivals`` change, rewriting only the days that differ."""
-    old = draft[ALERTS]
-    differences = materialize(_differences(old, arrivals, tables), "differences")
+    differences = materialize(_differences(draft, arrivals, tables), "differences")
     gained, lost = (differences.where(side).select(*_STORED) for side in ("gained", "NOT gained"))
 
     days = calendar_days(differences, "event_dt")
-    old = old.where(day_of("event_dt").isin(days))
+    old = draft.days(ALERTS, lambda day: day in days)
     kept = old.join(lost, _STORED, "left_anti")
     draft.detach_days(ALERTS, lambda day: day in days)
     new = draft.append(ALERTS, kept.unionByName(gained), day_of("event_dt"))
 
     changes = {
-        "added": gained.select(*_ALERT).subtract(old.select(*_ALERT)),
-        "withdrawn": lost.select(*_ALERT).subtract(new.select(*_ALERT)),
+        "added": gained.select(*ALERT).subtract(old.select(*ALERT)),
+        "withdrawn": lost.select(*ALERT).subtract(new.select(*ALERT)),
     }
     labelled = (rows.withColumn("change_kind", F.lit(kind)) for kind, rows in changes.items())
     return draft.replace(ALERT_CHANGES, stack(labelled))
 
 
-def _differences(old: DataFrame, arrivals: DataFrame, tables: Tables) -> DataFrame:
-    """Judge again the hours around each arrival, on its card only, and compare with ``old``.
+def days_in_reach(arrivals: DataFrame) -> set[date]:
+    """The days that can hold a verdict which these transactions change, or one of its causes."""
+    times = F.array(*(F.col("trans_date") + interval(side * 3 * _REACH) for side in (-1, 1)))
+    return set(calendar_days(arrivals.select(F.explode(times).alias("time")), "time"))
+
+
+def _differences(draft: Draft, arrivals: DataFrame, tables: Snapshot | TableFolder) -> DataFrame:
+    """Judge again the hours around each arrival, on its card only, and compare with what is stored.
 
     No rule looks further than an hour. So an arrival can change verdicts in its own hour and the
     two beside it, and those depend on nothing beyond one more hour on either side.
     """
     arrivals = arrivals.where(F.isnotnull("card_num")).select(*TRANSACTION_COLUMNS)
     arrivals = materialize(arrivals, "arrivals")
-    # A plain bound on time lets the scans skip all that lies before the oldest arrival.
-    oldest = moment(scalar(arrivals, F.min("trans_date")) or datetime.max) - interval(3 * _REACH)
+    days = days_in_reach(arrivals)
+    stored = tables.days("fct_transactions", lambda day: day in days)
+    # Folders that were not written by day can still skip what lies before the first.
+    oldest = moment(midnight(min(days, default=date.max)))
     hours = (
         arrivals.withColumn("distance", F.explode(F.sequence(F.lit(-2), F.lit(2))))
         .groupBy(_card_hour("trans_date", F.col("distance")))
@@ -92,10 +99,10 @@ def _differences(old: DataFrame, arrivals: DataFrame, tables: Tables) -> DataFra
         keyed = rows.where(F.col(time) >= oldest).select("*", _card_hour(time))
         return lookup(keyed, card_hours, "card_hour", "left_semi").drop("card_hour")
 
-    nearby = within(card_transactions(tables), "trans_date", context).unionByName(arrivals)
+    nearby = within(stored, "trans_date", context).unionByName(arrivals)
     sides = (
         alerts_of(materialize(nearby, "nearby"), tables).withColumn("gained", F.lit(True)),
-        old.withColumn("gained", F.lit(False)),
+        draft.days(ALERTS, lambda day: day in days).withColumn("gained", F.lit(False)),
     )
     return (
         within(stack(sides), "event_dt", affected)

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.times import day_of
-from nightledger.model import DEFAULT_RUN_TIME
 from nightledger.plans.fraud.as_of import judge
 from nightledger.plans.fraud.report import build_report
 from nightledger.sources.tables import open_tables
+from nightledger.storage.calendar import run_time_of
 
 
 def fraud_report_reconciliation(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """Count per day and rule what the nightly report repeats, overstates and misses.
 
@@ -22,6 +22,7 @@ def fraud_report_reconciliation(
     and ``missed`` if only the other does. ``report_lines`` counts the report's lines with repeats.
     """
     tables = open_tables(spark, data_dir)
+    run_time = run_time or run_time_of(tables)
     event = ["event_dt", "passport", "rule_no"]
     nightly = build_report(tables, run_time).select(*event, F.lit(True).alias("nightly"))
     as_of = (

@@ -8,8 +8,9 @@ WITH used AS (
     )
     GROUP BY card
 )
-SELECT card AS card_num, min(account) AS account_num, effective_from,
-    $open_end::VARCHAR AS effective_to, 0 AS deleted_flg, count(s.card_num) > 0 AS in_source
+SELECT coalesce(s.card_num, card || repeat(' ', 20 - length(card))) AS card_num,
+    account AS account_num, effective_from, $open_end::VARCHAR AS effective_to, 0 AS deleted_flg,
+    s.card_num IS NOT NULL AS in_source
 FROM used LEFT JOIN src_cards AS s ON rtrim(s.card_num, ' ') = card
 WHERE card <> '' AND card NOT IN (SELECT rtrim(card_num, ' ') FROM dim_cards_hist)
-GROUP BY card, effective_from
+QUALIFY row_number() OVER (PARTITION BY card ORDER BY account NULLS LAST, s.card_num) = 1

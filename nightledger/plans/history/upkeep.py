@@ -5,25 +5,30 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.model import ACCOUNTS, CARDS, CLIENTS, DEFAULT_COMPARISON_TIME, DEFAULT_RUN_TIME
+from nightledger.model import ACCOUNTS, CARDS, CLIENTS
 from nightledger.operators import scd2
 from nightledger.operators.lookups import lacking_key, lookup
-from nightledger.operators.rows import last_per_key, stack
+from nightledger.operators.rows import first_per_key, last_per_key, stack
 from nightledger.operators.versions import keep_changes, with_end_as_text
 from nightledger.plans.links import card_history
 from nightledger.sources.operational import ExportedSource
 from nightledger.sources.tables import open_tables, open_warehouse
 from nightledger.sources.transaction_files import well_formed
+from nightledger.storage.calendar import COMPARISON_TIME, declared, run_time_of
+
+# The operational system pads card numbers with spaces to this length.
+CARD_WIDTH = 20
 
 
 def accounts_delete_keep_history(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Mark accounts that left the source as deleted, without rewriting their closed versions."""
-    present = ExportedSource(open_tables(spark, data_dir)).keys(ACCOUNTS)
+    tables = open_tables(spark, data_dir)
+    present, run_time = ExportedSource(tables).keys(ACCOUNTS), run_time or run_time_of(tables)
     with open_warehouse(spark, data_dir, warehouse_dir, [ACCOUNTS.history]).update() as draft:
         history = draft[ACCOUNTS.history]
         vanished = scd2.vanished_keys(history, present, ACCOUNTS)
@@ -35,10 +40,11 @@ def clients_history_by_comparison(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    run_time: datetime = DEFAULT_COMPARISON_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Merge the whole client source by value, which catches changes that were never stamped."""
     source = ExportedSource(open_tables(spark, data_dir)).rows(CLIENTS)
+    run_time = run_time or declared(COMPARISON_TIME)
     with open_warehouse(spark, data_dir, warehouse_dir, [CLIENTS.history]).update() as draft:
         merged = scd2.add_differing_versions(draft[CLIENTS.history], source, CLIENTS, run_time)
         return with_end_as_text(draft.replace(CLIENTS.history, merged))
@@ -64,7 +70,8 @@ def cards_inferred_members(
 ) -> DataFrame:
     """Add a placeholder to the card history for each card that is used but unknown; return those.
 
-    A placeholder starts with the card's first use, and has an account if the source knows one.
+    A placeholder starts with the card's first use. If the source knows the card, it has the number
+    and account as written there, so the next load does not take it for deleted.
     """
     tables = open_tables(spark, data_dir)
     card = F.rtrim("card_num").alias("card")
@@ -75,18 +82,16 @@ def cards_inferred_members(
         .groupBy("card")
         .agg(F.min("trans_date").alias("first_used"))
     )
-    issued = (
-        tables[CARDS.source]
-        .groupBy(card)
-        .agg(F.min("account").alias("account_num"), F.lit(True).alias("in_source"))
-    )
+    issued = tables[CARDS.source].select(card, "account", CARDS.key)
+    issued = first_per_key(issued, ["card"], ["account", CARDS.key])
+    padded = F.rpad("card", F.greatest(F.length("card"), F.lit(CARD_WIDTH)), " ")
     with open_warehouse(spark, data_dir, warehouse_dir, [CARDS.history]).update() as draft:
         unknown = lookup(lacking_key(used, card_history(draft), "card"), issued, "card")
         placeholders = unknown.select(
-            F.col("card").alias(CARDS.key),
-            "account_num",
+            F.coalesce(CARDS.key, padded).alias(CARDS.key),
+            F.col("account").alias("account_num"),
             *scd2.open_from(F.col("first_used")),
-            F.isnotnull("in_source").alias("in_source"),
+            F.isnotnull(CARDS.key).alias("in_source"),
         )
         placeholders = draft.replace("stg_inferred_cards", placeholders)
         draft.append(CARDS.history, placeholders.select(*CARDS.columns))

@@ -13,7 +13,7 @@ from nightledger.sources.tables import open_tables
 from nightledger.sources.transaction_files import parse_lines, well_formed
 
 
-def run_time_of_lines() -> Column:
+def _run_time() -> Column:
     """A day's run time, as an aggregate of parsed lines: the time on the first well-formed one."""
     return F.min_by("trans_date", F.when(F.isnull("reason"), F.struct(*LINE_ORDER)))
 
@@ -26,7 +26,7 @@ def inbox_batch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     days = (
         parse_lines(tables["transaction_lines"])
         .groupBy("file_date")
-        .agg(transactions, run_time_of_lines().alias("run_ts"))
+        .agg(transactions, _run_time().alias("run_ts"))
         .join(tables["terminal_sheets"].groupBy("file_date").agg(terminals), "file_date", "full")
         .join(tables["blacklist_sheets"].groupBy("file_date").agg(blacklist), "file_date", "full")
         .fillna(0, counts)

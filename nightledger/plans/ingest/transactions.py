@@ -1,5 +1,6 @@
 """Loading, merging and rewriting the transaction fact."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,16 @@ from nightledger.functions.values import differs, sort_key
 from nightledger.model import LINE_ORDER, TRANSACTION_COLUMNS, TRANSACTION_ORDER
 from nightledger.operators.lookups import lacking_key, lookup
 from nightledger.operators.rows import first_per_key, scalar
-from nightledger.sources.inbox import Inbox, read_deliveries
+from nightledger.session import run_together
+from nightledger.sources.inbox import Delivery, Inbox
 from nightledger.sources.tables import open_tables, open_warehouse
-from nightledger.sources.transaction_files import malformed, well_formed
-from nightledger.storage.scratch import materialize
+from nightledger.sources.transaction_files import (
+    SortedLines,
+    malformed,
+    read_transactions,
+    well_formed,
+)
+from nightledger.storage.scratch import materialize, scratch_scope
 from nightledger.storage.warehouse import Draft, Warehouse, publish_table
 from nightledger.storage.watermarks import move_watermarks
 
@@ -25,23 +32,36 @@ QUARANTINE = "quarantined_lines"
 CONSUMED_FILES = "consumed_files"
 
 
-def append_lines(draft: Draft, lines: DataFrame) -> datetime | None:
+def append_lines(draft: Draft, lines: SortedLines) -> datetime | None:
     """Append well-formed lines to the fact and the rest to quarantine; return the newest time.
 
-    Nothing is merged or held back: repeated and late transactions are stored as they come.
+    Nothing is merged or held back: repeated and late transactions are stored as they come, each in
+    a folder of its own day.
     """
-    draft.append(QUARANTINE, malformed(lines))
-    appended = draft.append(FACT, well_formed(lines).select(*TRANSACTION_COLUMNS))
-    return scalar(appended, F.max("trans_date"))
+    transactions = lines.transactions.select(*TRANSACTION_COLUMNS)
+    steps = {
+        "fact": lambda: draft.append(FACT, transactions, day_of("trans_date")),
+        "quarantine": lambda: draft.append(QUARANTINE, lines.malformed),
+        "newest": lambda: scalar(transactions, F.max("trans_date")),
+    }
+    return run_together(draft.spark, steps)["newest"]
 
 
-def unseen_transactions(lines: DataFrame, fact: DataFrame) -> DataFrame:
-    """The first well-formed line of each id that the fact does not hold.
+def delivered_lines(deliveries: Sequence[Delivery]) -> SortedLines:
+    paths = {delivery.day: delivery.paths("transaction_lines") for delivery in deliveries}
+    return read_transactions(deliveries[0].spark, paths)
 
-    The fact's ids are narrowed to those of the lines first, so few lines never shuffle the fact.
+
+def unseen_transactions(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first well-formed line of each ``trans_id`` that ``stored`` does not hold.
+
+    Stored ids are narrowed to those of the lines first, so few lines never shuffle them all, and
+    files that hold only ids outside the lines' range are not read.
     """
     firsts = materialize(first_per_key(well_formed(lines), ["trans_id"], LINE_ORDER), "lines")
-    known = lookup(fact.select("trans_id"), firsts.select("trans_id"), "trans_id", "left_semi")
+    span = firsts.agg(F.min("trans_id"), F.max("trans_id")).first()
+    near = stored.select("trans_id").where(F.col("trans_id").between(*span))
+    known = lookup(near, firsts.select("trans_id"), "trans_id", "left_semi")
     return lacking_key(firsts, known, "trans_id")
 
 
@@ -55,10 +75,10 @@ def load_transaction_files(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
     archive_consumed(inbox, warehouse)
     deliveries = inbox.deliveries(lambda file: file.kind == "transaction_lines")
     if deliveries:
-        with warehouse.update() as draft:
-            lines = read_deliveries(deliveries, "transaction_lines")
-            move_watermarks(draft, {"transactions": append_lines(draft, lines)})
-            draft.notes[CONSUMED_FILES] = [f.receipt for d in deliveries for f in d.files]
+        with scratch_scope(), warehouse.update() as draft:
+            newest = append_lines(draft, delivered_lines(deliveries))
+            move_watermarks(draft, {"transactions": newest})
+            draft.notes[CONSUMED_FILES] = inbox.receipts(deliveries)
         archive_consumed(inbox, warehouse)
     return warehouse.snapshot()[FACT]
 
@@ -97,10 +117,12 @@ def transactions_upsert(
             .select(F.coalesce("sent", "stored").alias("winner"), outcome.alias("outcome"))
             .select("winner.*", "outcome")
         )
-        draft.append(QUARANTINE, malformed(lines))
-        outcomes = draft.replace("merged_transactions", merged)
-        # The fact is the same files, read without the outcome.
-        draft.attach(FACT, fact.schema, draft.folders("merged_transactions"))
+        faults = malformed(lines)
+        if QUARANTINE in draft:
+            faults = faults.exceptAll(draft[QUARANTINE])
+        draft.append(QUARANTINE, faults)
+        outcomes = draft.replace("merged_transactions", merged, day_of("trans_date"))
+        draft.share(FACT, fact.schema, "merged_transactions")
         return outcomes
 
 

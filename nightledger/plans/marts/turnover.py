@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.measures import money_total, rejected, success_total
-from nightledger.functions.times import day_of
+from nightledger.functions.times import day_of, midnight, moment
 from nightledger.operators.rows import calendar_days
-from nightledger.plans.ingest.transactions import unseen_transactions
+from nightledger.plans.ingest.transactions import FACT, unseen_transactions
 from nightledger.plans.links import with_city_as_of
-from nightledger.sources.tables import open_tables
+from nightledger.sources.tables import TableFolder, open_tables
+from nightledger.storage.files import FileSystem
 from nightledger.storage.scratch import materialize
-from nightledger.storage.warehouse import Warehouse, publish_table
+from nightledger.storage.warehouse import Draft, Snapshot, Warehouse, day_of_folder, publish_table
 
 DAILY_TOTALS = "daily_totals"
+# The totals of the fact alone, and the note that lists the folders which they cover.
+FACT_TOTALS = "fact_daily_totals"
 
 
 def turnover_rollup(
@@ -46,19 +49,21 @@ def daily_totals_restatement(
 ) -> DataFrame:
     """Add the inbox's new transactions to the daily totals, restating days that late ones touch.
 
-    The totals of the stored fact are published first; then only the touched days are rewritten.
+    The totals of the stored fact are brought up to date and published first. Both steps compute
+    and rewrite only the days that have changed.
     """
     tables = open_tables(spark, data_dir)
     fact, day = tables["fct_transactions"], F.col("trans_day")
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.update() as draft:
-        old = draft.replace(DAILY_TOTALS, _stored_totals(fact), day)
+        _total_changed_days(draft, tables)
+        draft.share(DAILY_TOTALS, draft[FACT_TOTALS].schema, FACT_TOTALS)
 
     additions = _added_totals(unseen_transactions(tables["transaction_lines"], fact))
     additions = materialize(additions, "additions")
     touched = calendar_days(additions, "trans_day")
     restated = (
-        old.where(day.isin(touched))
+        draft.days(FACT_TOTALS, lambda stored_day: stored_day in touched)
         .unionByName(additions, allowMissingColumns=True)
         .groupBy("trans_day")
         .agg(
@@ -76,6 +81,27 @@ def daily_totals_restatement(
         return draft[DAILY_TOTALS]
 
 
+def _total_changed_days(draft: Draft, tables: Snapshot | TableFolder) -> None:
+    """Total the days whose folders came or went. An undivided folder can have changed any day."""
+    covered = draft.notes.get(FACT_TOTALS, {})
+    present = {folder: _last_change(draft.spark, folder) for folder in tables.folders(FACT)}
+    days = {day_of_folder(folder) for folder, _ in covered.items() ^ present.items()}
+    if None in days or FACT_TOTALS not in draft:
+        draft.replace(FACT_TOTALS, _stored_totals(tables[FACT]), F.col("trans_day"))
+    elif days:
+        rows = tables.days(FACT, lambda day: day in days).where(
+            (F.col("trans_date") >= moment(midnight(min(days)))) & day_of("trans_date").isin(days)
+        )
+        draft.detach_days(FACT_TOTALS, lambda day: day in days)
+        draft.append(FACT_TOTALS, _stored_totals(rows), F.col("trans_day"))
+    draft.notes[FACT_TOTALS] = present
+
+
+def _last_change(spark: SparkSession, folder: str) -> str:
+    """A day's folder never changes, but a plain table can be replaced where it lies."""
+    return "" if day_of_folder(folder) else str(FileSystem(spark, folder).info(folder).modified)
+
+
 def _stored_totals(fact: DataFrame) -> DataFrame:
     """The daily totals before any restatement, when old and new figures are the same."""
     days = fact.distinct().groupBy(day_of("trans_date").alias("trans_day"))

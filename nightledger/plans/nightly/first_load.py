@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from nightledger.functions.times import midnight
 from nightledger.model import SCHEMAS, WAREHOUSE_TABLES, LoadRefused
 from nightledger.operators.rows import scalar
-from nightledger.plans.nightly.day import LOADED_DAY, load_day
+from nightledger.plans.nightly.day import load_day
 from nightledger.plans.nightly.status import table_status
 from nightledger.sources.inbox import FILE_PATTERNS
 from nightledger.sources.operational import ExportedSource
 from nightledger.sources.tables import open_tables
+from nightledger.sources.transaction_files import sort_lines
+from nightledger.storage.calendar import record_night, record_run
 from nightledger.storage.warehouse import Draft, Warehouse
 from nightledger.storage.watermarks import seed_watermarks
 
@@ -41,6 +43,8 @@ def warehouse_initial_load(
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.update() as draft:
         create_tables(draft)
-        load_day(draft, ExportedSource(tables), files, midnight(day))
-        draft.notes[LOADED_DAY] = day.isoformat()
+        before, lines = draft.bookmark(), sort_lines(files["transaction_lines"])
+        load_day(draft, ExportedSource(tables), lines, files, midnight(day))
+        record_night(draft, day, midnight(day))
+        record_run(draft, before)
     return table_status(warehouse.snapshot()).drop("live_rows")

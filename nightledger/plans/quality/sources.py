@@ -11,7 +11,7 @@ from nightledger.operators.rows import scalar, stack
 from nightledger.operators.versions import current_versions, is_live
 from nightledger.plans.ingest.blacklist import latest_list
 from nightledger.sources.operational import ExportedSource
-from nightledger.sources.tables import open_tables, watermark_of
+from nightledger.sources.tables import Tables, open_tables, watermark_of
 from nightledger.storage.warehouse import publish_table
 
 # A passport is written as its series, a space and its number.
@@ -81,27 +81,27 @@ def source_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def skipped_changes(tables: Tables, history: DataFrame, entity: Entity) -> DataFrame:
+    """The source rows that count as loaded, yet differ from their key's version, ``stored``."""
+    is_waiting = F.col("change_ts") > moment(watermark_of(tables, entity.name))
+    settled = ExportedSource(tables).rows(entity).where(~holds(is_waiting))
+    values = F.struct(*entity.attributes)
+    stored = current_versions(history, entity).select(entity.key, values.alias("stored"))
+    return settled.join(stored, entity.key, "left").where(differs(values, F.col("stored")))
+
+
 def source_history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find source rows that the history lacks or holds wrongly although they count as loaded."""
     tables = open_tables(spark, data_dir)
-    source = ExportedSource(tables)
 
     def findings(entity: Entity) -> DataFrame:
-        watermark = watermark_of(tables, entity.name)
-        settled = source.rows(entity).where(~holds(F.col("change_ts") > moment(watermark)))
-        current = current_versions(tables[entity.history], entity)
-        stored = current.select(entity.key, F.struct(*entity.attributes).alias("stored"))
         stale = {name: differs(F.col(name), F.col(f"stored.{name}")) for name in entity.attributes}
         is_stored = F.isnotnull("stored")
-        return (
-            settled.join(stored, entity.key, "left")
-            .where(differs(F.struct(*entity.attributes), F.col("stored")))
-            .select(
-                *entity_columns(entity),
-                F.when(is_stored, "stale").otherwise("missing").alias("finding"),
-                "change_ts",
-                F.when(is_stored, F.array_join(those_that_hold(stale), ",")).alias("differing"),
-            )
+        return skipped_changes(tables, tables[entity.history], entity).select(
+            *entity_columns(entity),
+            F.when(is_stored, "stale").otherwise("missing").alias("finding"),
+            "change_ts",
+            F.when(is_stored, F.array_join(those_that_hold(stale), ",")).alias("differing"),
         )
 
     return stack(map(findings, SOURCE_ENTITIES))

@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run has several hundred generated classes, and each further day or batch needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A table has a folder per day, and listing a few hundred is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.ui.enabled": "false",
 }
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from nightledger.model import SCHEMAS, Entity
-from nightledger.sources.operational import changed_after, conform
+from nightledger.sources.operational import conform
 
 SETTINGS_PREFIX = "spark.nightledger.source."
 _DEFAULT_CONNECTIONS = 8
@@ -48,22 +48,22 @@ class DatabaseSource:
 
     def changes(self, entity: Entity, watermark: datetime) -> DataFrame:
         """The database applies the filter, so unchanged rows never leave it."""
-        changed = self._read(entity).where(changed_after(F.lit(str(watermark))))
-        return conform(_typed(changed, entity))
+        mark = _literal(watermark)
+        changed = f"update_dt > {mark} OR (update_dt IS NULL AND create_dt > {mark})"
+        return conform(_typed(self._read(entity, changed), entity))
 
     def keys(self, entity: Entity) -> DataFrame:
         return conform(self.table(entity)).select(entity.key)
 
-    def _read(self, entity: Entity) -> DataFrame:
-        # Times travel as text: as JDBC timestamps they would shift with the JVM's time zone.
+    def _read(self, entity: Entity, condition: str = "1 = 1") -> DataFrame:
+        # Times come back as text: as JDBC timestamps they would shift with the JVM's time zone.
         times = [f.name for f in _fields(entity) if f.dataType == TimestampNTZType()]
         options = {**self._options, "customSchema": ", ".join(f"{name} string" for name in times)}
         table = self._tables.get(f"table.{entity.name}", entity.name)
-        return self._spark.read.jdbc(
-            self._url, table, predicates=self._ranges(table), properties=options
-        )
+        parts = [f"({part}) AND ({condition})" for part in self._ranges(table)]
+        return self._spark.read.jdbc(self._url, table, predicates=parts, properties=options)
 
-    def _ranges(self, table: str) -> list[str] | None:
+    def _ranges(self, table: str) -> list[str]:
         """One condition per connection; every row meets exactly one.
 
         They divide the creation time, which an update during the read cannot move a row out of.
@@ -76,18 +76,22 @@ class DatabaseSource:
             .first()
         )
         if oldest == newest or self._connections < 2:
-            return None
+            return ["1 = 1"]
         step = (newest - oldest) / self._connections
-        cuts = sorted(
-            {(oldest + step * n).replace(microsecond=0) for n in range(1, self._connections)}
-        )
+        times = {(oldest + step * n).replace(microsecond=0) for n in range(1, self._connections)}
+        cuts = list(map(_literal, sorted(times)))
         return [
-            f"create_dt < '{cuts[0]}' OR create_dt IS NULL",
-            *(f"create_dt >= '{low}' AND create_dt < '{high}'" for low, high in pairwise(cuts)),
-            f"create_dt >= '{cuts[-1]}'",
+            f"create_dt < {cuts[0]} OR create_dt IS NULL",
+            *(f"create_dt >= {low} AND create_dt < {high}" for low, high in pairwise(cuts)),
+            f"create_dt >= {cuts[-1]}",
         ]
 
 
+def _literal(time: datetime) -> str:
+    """JDBC's own spelling of a timestamp, which does not depend on the database's time format."""
+    return f"{{ts '{time.isoformat(sep=' ')}'}}"
+
+
 def _typed(rows: DataFrame, entity: Entity) -> DataFrame:
     return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in _fields(entity)))
 

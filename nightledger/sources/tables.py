@@ -1,12 +1,13 @@
 """Finding a job's input tables, and the warehouse that it updates."""
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.model import DEFAULT_WATERMARK, SCHEMAS
+from nightledger.model import SCHEMAS
+from nightledger.storage.calendar import WATERMARK, declared, recorded_night
 from nightledger.storage.files import FileSystem, literal_path
 from nightledger.storage.warehouse import Snapshot, Warehouse
 from nightledger.storage.watermarks import WATERMARKS, read_watermarks, seed_watermarks
@@ -29,21 +30,30 @@ class TableFolder:
         folders = map(literal_path, self.folders(name))
         return self._spark.read.schema(SCHEMAS[name]).parquet(*folders)
 
+    def days(self, name: str, wanted: Callable[[date], bool]) -> DataFrame:
+        """All of the table, since any of its files can hold any day."""
+        return self[name]
+
     def folders(self, name: str) -> list[str]:
         return [f"{self._folder}/{name}.parquet"]
 
 
-def open_tables(spark: SparkSession, data_dir: str) -> Snapshot | TableFolder:
-    """The latest snapshot if ``data_dir`` is a warehouse, else its plain Parquet tables."""
-    snapshot = Warehouse(spark, data_dir).snapshot()
+def open_tables(
+    spark: SparkSession, data_dir: str, night: date | None = None
+) -> Snapshot | TableFolder:
+    """A warehouse as it is, or as a ``night`` published it; else a folder's plain tables."""
+    warehouse = Warehouse(spark, data_dir)
+    snapshot = warehouse.snapshot()
+    if night:
+        return warehouse.bookmarked(recorded_night(snapshot, night).after)
     return snapshot if snapshot.version else TableFolder(spark, data_dir)
 
 
 def watermark_of(tables: Tables, source: str) -> datetime:
-    """How far a source has been loaded into these tables. Plain folders have the default."""
+    """How far a source has been loaded into these tables."""
     if isinstance(tables, Snapshot) and WATERMARKS in tables:
         return read_watermarks(tables)[source]
-    return DEFAULT_WATERMARK
+    return declared(WATERMARK)
 
 
 def open_warehouse(
@@ -51,12 +61,12 @@ def open_warehouse(
     data_dir: str,
     warehouse_dir: str | None,
     needed: Sequence[str],
-    watermark: datetime = DEFAULT_WATERMARK,
+    watermark: datetime | None = None,
 ) -> Warehouse:
     """The warehouse at ``warehouse_dir``, given the ``needed`` tables that it does not have yet.
 
     Those are taken over from ``data_dir`` where they lie: their files are neither copied nor ever
-    changed. A missing watermark table starts at ``watermark``.
+    changed. Where ``data_dir`` has no watermarks, they start at ``watermark``.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     published = warehouse.snapshot()
@@ -65,8 +75,10 @@ def open_warehouse(
         stored = open_tables(spark, data_dir)
         with warehouse.update() as draft:
             for name in missing:
-                if name == WATERMARKS:
-                    seed_watermarks(draft, watermark)
-                else:
+                if name != WATERMARKS:
                     draft.attach(name, SCHEMAS[name], stored.folders(name))
+                elif isinstance(stored, Snapshot) and name in stored:
+                    draft.attach(name, stored[name].schema, stored.folders(name))
+                else:
+                    seed_watermarks(draft, watermark or declared(WATERMARK))
     return warehouse

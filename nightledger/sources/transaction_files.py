@@ -4,11 +4,15 @@ The files have no quoting, and a malformed line must be kept with its place, so
 text. Spark's CSV reader would skip blank lines and forgive dates and amounts that are not exact.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nightledger.model import LINE_ORDER
+from nightledger.operators.rows import stack
 from nightledger.storage.files import file_name, literal_path
 from nightledger.storage.scratch import materialize
 
@@ -18,30 +22,48 @@ FIELDS = ("trans_id", "trans_date", "amt", "card_num", "oper_type", "oper_result
 TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 AMOUNT_PATTERN = r"\A(-?[0-9]{1,16}(,[0-9]{1,2})?)?\z"
 
+_FAULT_COLUMNS = ("file_name", "line_no", "file_date", "reason", "line_text")
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` of every line of the files.
 
-    Large files are read in parallel splits. A line's number is its place in its split plus the
-    sizes of the splits before, so no file passes through one task. The files are read once, here.
+@dataclass(frozen=True)
+class SortedLines:
+    """Lines as ``well_formed`` and ``malformed`` give them.
+
+    The ``line_no`` of a transaction need not be a number; it only sorts as the number would.
     """
-    text = spark.read.text([literal_path(path) for path in paths]).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
-    )
-    lines = materialize(text, "lines")
-    so_far = Window.partitionBy("path").orderBy("split")
-    shift = F.sum("lines").over(so_far) - F.col("last_serial")
-    splits = (
-        lines.groupBy("path", "split")
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select("path", "split", file_name(F.col("path")).alias("file_name"), shift.alias("shift"))
+
+    transactions: DataFrame
+    malformed: DataFrame
+
+
+def sort_lines(lines: DataFrame) -> SortedLines:
+    return SortedLines(well_formed(lines), malformed(lines))
+
+
+def read_transactions(spark: SparkSession, paths: Mapping[date, Sequence[str]]) -> SortedLines:
+    """Read and parse each day's files, once. Only malformed lines keep their text and number."""
+    text = stack(
+        _text(spark, of_day).withColumn("file_date", F.lit(day)) for day, of_day in paths.items()
     )
-    return lines.join(materialize(splits, "splits"), ["path", "split"]).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
+    # Which line is a header shows only afterwards, so all are parsed as if they came second.
+    parsed = parse_lines(_with_serials(text).withColumn("line_no", F.lit(2))).drop("line_no")
+    evidence = F.when(F.isnotnull("reason"), F.col("line_text"))
+    lines = materialize(parsed.withColumn("line_text", evidence), "lines")
+
+    headers = lines.where("split = 0").groupBy("path").min("serial").collect()
+    body = lines.where(~F.col("serial").isin([serial for _, serial in headers]))
+    transactions = body.where(F.isnull("reason")).withColumns(
+        {"file_name": file_name(F.col("path")), "line_no": F.struct("split", "serial")}
     )
+    faults = _numbered(body.where(F.isnotnull("reason")), _splits(lines))
+    return SortedLines(transactions.select(*LINE_ORDER, *FIELDS), faults.select(*_FAULT_COLUMNS))
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``file_name``, ``line_no`` and ``line_text`` of every line of the files, read once, here."""
+    lines = materialize(_with_serials(_text(spark, paths)), "lines")
+    numbered = _numbered(lines, materialize(_splits(lines), "splits"))
+    return numbered.select("file_name", "line_no", "line_text")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -79,4 +101,35 @@ def well_formed(lines: DataFrame) -> DataFrame:
 def malformed(lines: DataFrame) -> DataFrame:
     """The lines that are neither a header nor a transaction, with the first fault of each."""
     faulty = parse_lines(lines).where(F.col("reason") != "header")
-    return faulty.select("file_name", "line_no", "file_date", "reason", "line_text")
+    return faulty.select(*_FAULT_COLUMNS)
+
+
+def _text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.text([literal_path(path) for path in paths]).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def _with_serials(text: DataFrame) -> DataFrame:
+    return text.withColumn("serial", F.monotonically_increasing_id())
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """What to add to the serials of each split to get line numbers.
+
+    Large files are read in parallel splits. A line's number is its place in its split plus the
+    sizes of the splits before, so no file passes through one task.
+    """
+    so_far = Window.partitionBy("path").orderBy("split")
+    shift = F.sum("lines").over(so_far) - F.col("last_serial")
+    return (
+        lines.groupBy("path", "split")
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
+        .select("path", "split", file_name(F.col("path")).alias("file_name"), shift.alias("shift"))
+    )
+
+
+def _numbered(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    return lines.join(splits, ["path", "split"]).withColumn("line_no", F.expr("serial + shift"))

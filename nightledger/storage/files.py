@@ -6,9 +6,16 @@ from dataclasses import dataclass
 from datetime import datetime
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# Session setting: true promises that no other process publishes to the same warehouse.
+SINGLE_WRITER = "spark.nightledger.singleWriter"
+
+# The file systems on which a rename is atomic and refuses an existing target.
+_EXCLUSIVE_RENAMES = ("hdfs", "webhdfs", "swebhdfs", "abfs", "abfss")
+
 
 @dataclass(frozen=True)
 class FileInfo:
@@ -31,6 +38,7 @@ class FileSystem:
     """The Hadoop file system that holds ``location``, reached with the session's settings."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -55,12 +63,13 @@ class FileSystem:
     def walk(self, folder: str) -> Iterator[FileInfo]:
         """All files below a folder, except hidden ones, whose names start with ``.`` or ``_``."""
         for entry in self._matches(folder, "[^._]*"):
-            path = entry.getPath().toString()
             if entry.isDirectory():
-                yield from self.walk(path)
+                yield from self.walk(entry.getPath().toString())
             else:
-                modified = datetime.fromtimestamp(entry.getModificationTime() / 1000)
-                yield FileInfo(path, entry.getLen(), modified)
+                yield _described(entry)
+
+    def info(self, path: str) -> FileInfo:
+        return _described(self._fs.getFileStatus(self._path(path)))
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -85,10 +94,41 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def claim(self, path: str, text: str) -> bool:
+        """Put a whole new file in place, unless another process has. Tell whether this one did."""
+        pending = f"{path}.{uuid4().hex}.pending"
+        self.write_text(pending, text)
+        place = self._fs.resolvePath(self._path(pending)).toUri()
+        try:
+            if place.getScheme() == "file":
+                # A local rename replaces its target, but a hard link never does.
+                source = self._spark._jvm.java.io.File(place).toPath()
+                target = source.resolveSibling(self._path(path).getName())
+                self._spark._jvm.java.nio.file.Files.createLink(target, source)
+            elif place.getScheme() in _EXCLUSIVE_RENAMES or self._is_single_writer():
+                self.move(pending, path)
+            else:
+                raise RuntimeError(f"{path} cannot be claimed exclusively; see {SINGLE_WRITER}")
+        except (OSError, Py4JJavaError):
+            if self.exists(path):
+                return False
+            raise
+        finally:
+            self._fs.delete(self._path(pending), False)
+        return True
+
+    def _is_single_writer(self) -> bool:
+        return self._spark.conf.get(SINGLE_WRITER, "false") == "true"
+
     def _matches(self, folder: str, pattern: str) -> Sequence:
         return self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
 
 
+def _described(entry) -> FileInfo:
+    modified = datetime.fromtimestamp(entry.getModificationTime() / 1000)
+    return FileInfo(entry.getPath().toString(), entry.getLen(), modified)
+
+
 class TemporaryFolder:
     """A new folder with a random name, which lasts until ``remove`` or the application's end."""
 

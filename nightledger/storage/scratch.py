@@ -54,14 +54,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_copy(rows, label, _SCOPE.get())
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder that lasts as long as a materialized table does."""
+    return _new_folder(spark, label, _SCOPE.get())
+
+
 def _write_copy(rows: DataFrame, label: str, scope: ScratchScope | None) -> DataFrame:
-    spark = rows.sparkSession
+    folder = _new_folder(rows.sparkSession, label, scope)
+    rows.write.parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
+
+
+def _new_folder(spark: SparkSession, label: str, scope: ScratchScope | None) -> str:
     parent = _application_folder(spark)
     folder = TemporaryFolder(FileSystem(spark, parent), f"{parent}/{label}")
     if scope:
         scope.folders.append(folder)
-    rows.write.parquet(folder.path, mode="append")
-    return spark.read.schema(rows.schema).parquet(literal_path(folder.path))
+    return folder.path
 
 
 def _application_folder(spark: SparkSession) -> str:

@@ -1,29 +1,34 @@
 """Parquet tables that change together or not at all.
 
 Every write goes to a new folder, and no folder is ever changed afterwards. A numbered manifest
-lists the folders that make up each table, and publishing is the one rename that puts the next
-manifest in place. A run that stops earlier leaves folders that no reader will ever look at.
+lists the folders that make up each table, and publishing is the one step that claims the next
+number for a manifest. A run that stops earlier leaves folders that no reader will ever look at.
 """
 
 import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from copy import deepcopy
 from datetime import date
-from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightledger.storage.files import FileSystem, literal_path
 from nightledger.storage.scratch import scratch_folder
 
 _DAY_FOLDER = "day="
+_BOOKMARK = "./_bookmarks/{}.json"
 # A written folder is named after its publication's number and a random id.
 _WRITTEN_FOLDER = "[0-9]*-" + "[0-9a-f]" * 32
-# Not every file system can rename on condition that the target is free, so threads take turns.
-_PUBLISHING = Lock()
+
+
+def day_of_folder(folder: str) -> date | None:
+    """The day whose rows a folder holds, or None if it was not written by day."""
+    name = folder.rpartition("/")[2]
+    return date.fromisoformat(name[len(_DAY_FOLDER) :]) if name.startswith(_DAY_FOLDER) else None
 
 
 class PublicationConflict(Exception):
@@ -49,6 +54,10 @@ class Snapshot:
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name, self.folders(name))
 
+    def days(self, name: str, wanted: Callable[[date], bool]) -> DataFrame:
+        """Read only the folders that can hold the wanted days. Undivided ones come whole."""
+        return self._read(name, (f for f in self.folders(name) if _can_hold(f, wanted)))
+
     def folders(self, name: str) -> list[str]:
         """Where a table's files lie."""
         if name not in self:
@@ -90,19 +99,46 @@ class Draft(Snapshot):
         self._tables[name]["folders"] += added
         return self._read(name, map(self._locate, added))
 
+    def replace_apart_from(self, name: str, rows: DataFrame, aside: str) -> DataFrame:
+        """Make the table of the rows whose column ``aside`` is null; return its other values.
+
+        Both come from a single pass over ``rows``.
+        """
+        folder, table = self._new_folder(name), rows.drop(aside).schema
+        divided = rows.withColumn("is_aside", F.isnotnull(aside)).write.partitionBy("is_aside")
+        divided.parquet(self._locate(folder))
+        kept, others = (self._subfolders(folder, f"is_aside={side}") for side in ("false", "true"))
+        self.attach(name, table, kept)
+        paths = (literal_path(self._locate(other)) for other in others)
+        return self.spark.read.schema(rows.select(aside).schema).parquet(*paths)
+
     def attach(self, name: str, schema: StructType | str, folders: Sequence[str] = ()) -> None:
         """Define a table over existing Parquet folders, which are not copied, or over none."""
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
         self._tables[name] = {"schema": schema.jsonValue(), "folders": list(folders)}
 
+    def share(self, name: str, schema: StructType, wider: str) -> None:
+        """Define a table as some of the columns in the files of a ``wider`` one."""
+        self.attach(name, schema, self._tables[wider]["folders"])
+
     def detach_days(self, name: str, unwanted: Callable[[date], bool]) -> None:
-        """Take some days out of a table written by day. Earlier snapshots keep them."""
-        self._tables[name]["folders"] = [
-            folder
-            for folder in self._tables[name]["folders"]
-            if not unwanted(date.fromisoformat(folder.rpartition(_DAY_FOLDER)[2]))
-        ]
+        """Take out of a table what ``days`` reads. Earlier snapshots keep it."""
+        folders = self._tables[name]["folders"]
+        self._tables[name]["folders"] = [f for f in folders if not _can_hold(f, unwanted)]
+
+    def bookmark(self) -> str:
+        """A name under which ``Warehouse.bookmarked`` finds the draft as it stands now."""
+        name = uuid4().hex
+        state = {"version": self.version + 1, "notes": self.notes, "tables": self._tables}
+        self._warehouse.files.write_text(self._locate(_BOOKMARK.format(name)), json.dumps(state))
+        return name
+
+    def restore(self, earlier: Snapshot, names: Iterable[str]) -> None:
+        """Put tables back as they were. Those that did not exist become empty."""
+        for name in filter(self.__contains__, names):
+            emptied = {**self._tables[name], "folders": []}
+            self._tables[name] = deepcopy(earlier._tables.get(name, emptied))
 
     def has_changes(self) -> bool:
         return (self.notes, self._tables) != (self._base["notes"], self._base["tables"])
@@ -119,15 +155,21 @@ class Draft(Snapshot):
         return following
 
     def _write(self, name: str, rows: DataFrame, day: Column | None) -> list[str]:
-        folder = f"./{name}/{self.version + 1:08d}-{uuid4().hex}"
+        folder = self._new_folder(name)
         path = self._locate(folder)
         if day is None:
             rows.write.parquet(path)
             return [folder]
         # Rebalancing gives a quiet day one file and spreads a busy one over many tasks.
         rows.withColumn("day", day).hint("rebalance", "day").write.partitionBy("day").parquet(path)
-        days = self._warehouse.files.names(path, f"{_DAY_FOLDER}*")
-        return [f"{folder}/{day_folder}" for day_folder in days]
+        return self._subfolders(folder, f"{_DAY_FOLDER}*")
+
+    def _new_folder(self, name: str) -> str:
+        return f"./{name}/{self.version + 1:08d}-{uuid4().hex}"
+
+    def _subfolders(self, folder: str, pattern: str) -> list[str]:
+        names = self._warehouse.files.names(self._locate(folder), pattern)
+        return [f"{folder}/{name}" for name in names]
 
 
 class Warehouse:
@@ -144,6 +186,11 @@ class Warehouse:
         """The latest publication. It stays readable, and the same, whatever is published later."""
         return Snapshot(self, self._latest_manifest())
 
+    def bookmarked(self, name: str) -> Snapshot:
+        """The tables as a draft held them when it made this bookmark."""
+        state = self.files.read_text(f"{self.root}/{_BOOKMARK.format(name)}")
+        return Snapshot(self, json.loads(state))
+
     @contextmanager
     def update(self) -> Iterator[Draft]:
         """A draft that is published if the block changes it and ends without an error."""
@@ -154,14 +201,11 @@ class Warehouse:
 
     def publish(self, draft: Draft) -> None:
         """Show a draft to readers. Jobs may share a warehouse if they change different tables."""
-        with _PUBLISHING:
-            while True:
-                manifest = draft.applied_to(self._latest_manifest())
-                pending = f"{self._manifests}/{uuid4().hex}.pending"
-                self.files.write_text(pending, json.dumps(manifest))
-                with suppress(FileExistsError):
-                    self.files.move(pending, f"{self._manifests}/{manifest['version']:012d}.json")
-                    return
+        while True:
+            manifest = draft.applied_to(self._latest_manifest())
+            path = f"{self._manifests}/{manifest['version']:012d}.json"
+            if self.files.claim(path, json.dumps(manifest)):
+                return
 
     def unused_folders(self, kept_publications: int) -> list[str]:
         """The folders written here that none of the latest publications needs.
@@ -171,9 +215,10 @@ class Warehouse:
         if kept_publications < 1:
             raise ValueError("the latest publication must be kept")
         used = {
-            folder.partition(f"/{_DAY_FOLDER}")[0]
+            whole_or_parent
             for name in self.files.names(self._manifests, "*.json")[-kept_publications:]
             for folder in Snapshot(self, self._manifest(name)).all_folders()
+            for whole_or_parent in (folder, folder.rpartition("/")[0])
         }
         written = (
             f"{self.root}/{table}/{folder}"
@@ -194,3 +239,8 @@ def publish_table(rows: DataFrame, name: str, warehouse_dir: str | None) -> Data
     """Replace one table of a warehouse and return it as published."""
     with Warehouse(rows.sparkSession, warehouse_dir).update() as draft:
         return draft.replace(name, rows)
+
+
+def _can_hold(folder: str, wanted: Callable[[date], bool]) -> bool:
+    day = day_of_folder(folder)
+    return day is None or wanted(day)

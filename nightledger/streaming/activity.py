@@ -17,7 +17,13 @@ from nightledger.operators.time_blocks import session_start
 from nightledger.sources.tables import open_tables
 from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Draft, Snapshot, Warehouse
-from nightledger.streaming.batches import advance_clock, publish_batches, with_recent, with_stored
+from nightledger.streaming.batches import (
+    NO_GRACE,
+    advance_clock,
+    publish_batches,
+    with_recent,
+    with_stored,
+)
 from nightledger.streaming.replay import DEFAULT_BATCHES, feed_of_transactions, play
 
 SESSIONS = "card_sessions"
@@ -32,12 +38,15 @@ def closed_and_open(published: Snapshot, table: str) -> DataFrame:
 
 
 def sessions_writer(
-    transactions: DataFrame, warehouse: Warehouse, gap: timedelta = GUESSING_LIMIT
+    transactions: DataFrame,
+    warehouse: Warehouse,
+    gap: timedelta = GUESSING_LIMIT,
+    grace: timedelta = NO_GRACE,
 ) -> DataStreamWriter:
     """Group each card's transactions into sessions, which a pause of ``gap`` or more ends."""
 
     def extend(draft: Draft, batch: DataFrame) -> None:
-        stretch = advance_clock(draft, SESSIONS, batch)
+        stretch = advance_clock(draft, SESSIONS, batch, grace)
         pieces = (
             stretch.rows.distinct()
             .groupBy("card_num", bucket_number(F.col("trans_date"), gap).alias("bucket"))
@@ -97,11 +106,13 @@ def reject_bursts(transactions: DataFrame, min_rejects: int = 3) -> DataFrame:
     )
 
 
-def reject_bursts_writer(transactions: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def reject_bursts_writer(
+    transactions: DataFrame, warehouse: Warehouse, grace: timedelta = NO_GRACE
+) -> DataStreamWriter:
     """Keep the ``reject_bursts`` of a stream, a sign of card testing or of a faulty terminal."""
 
     def watch(draft: Draft, batch: DataFrame) -> None:
-        stretch = advance_clock(draft, BURSTS, batch)
+        stretch = advance_clock(draft, BURSTS, batch, grace)
         end = F.col("window_start") + interval(HOUR)
         bursts = reject_bursts(with_recent(draft, BURSTS, stretch, HOUR))
         was_open, is_over = end > moment(stretch.since), end <= moment(stretch.until)

@@ -2,15 +2,23 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from nightledger.functions.times import interval, moment
+from nightledger.functions.times import day_of, interval, moment
+from nightledger.model import LINE_ORDER
+from nightledger.operators.rows import scalar
+from nightledger.storage.scratch import scratch_scope
 from nightledger.storage.warehouse import Draft, Warehouse
 
+NO_GRACE = timedelta(0)
+
+# Where rows do not tell their delivery day, a batch's day is that reached by this share of them.
+_NOT_AHEAD = 0.99
+
 
 def job_folder(warehouse: Warehouse, job: str) -> str:
     """Where a job keeps its checkpoint. It lies in the warehouse, since it is void without it."""
@@ -28,11 +36,12 @@ def publish_batches(
     """A writer that makes one publication of each batch.
 
     The batch's number is published with its effects. When Spark hands a batch over again after a
-    stop, it is therefore either wholly done, and skipped, or wholly undone.
+    stop, it is therefore either wholly done, and skipped, or wholly undone. Its scratch space is
+    freed either way.
     """
 
     def publish(batch: DataFrame, number: int) -> None:
-        with warehouse.update() as draft:
+        with scratch_scope(), warehouse.update() as draft:
             if number > draft.notes.get(f"{job}.batch", -1):
                 apply(draft, batch)
                 draft.notes[f"{job}.batch"] = number
@@ -65,21 +74,30 @@ class Stretch:
     until: datetime
 
 
-def advance_clock(draft: Draft, clock: str, batch: DataFrame, time: str = "trans_date") -> Stretch:
+def advance_clock(
+    draft: Draft, clock: str, batch: DataFrame, grace: timedelta, time: str = "trans_date"
+) -> Stretch:
     """Take a batch of a stream that arrives in order of time, though unordered within a batch.
 
-    Rows that are not after all earlier batches cannot be placed any more. They are not lost, but
-    appended to the table ``<clock>_late``.
+    The clock follows the newest row at a distance of ``grace``, but rows dated after the batch's
+    ``file_date`` do not move it. Rows that it has not reached wait in ``<clock>_ahead``. Rows that
+    it has passed cannot be placed any more, and are appended to ``<clock>_late``.
     """
-    note = f"{clock}.until"
+    note, ahead, at = f"{clock}.until", f"{clock}_ahead", F.col(time)
     since = datetime.fromisoformat(draft.notes[note]) if note in draft.notes else datetime.min
-    oldest, newest = batch.agg(F.min(time), F.max(time)).first()
-    is_late = F.col(time) <= moment(since)
+    estimated = F.percentile_approx(day_of(time), _NOT_AHEAD)
+    delivered = F.max("file_date") if "file_date" in batch.columns else estimated
+    today, oldest, newest = batch.agg(delivered, F.min(time), F.max(time)).first()
     if oldest and oldest <= since:
-        draft.append(f"{clock}_late", batch.where(is_late))
-    until = max(since, newest or since)
+        draft.append(f"{clock}_late", batch.drop(*LINE_ORDER).where(at <= moment(since)))
+
+    rows = with_stored(draft, ahead, batch.drop(*LINE_ORDER).where(at > moment(since)))
+    now = scalar(rows.where(day_of(time) <= (today or date.min)), F.max(time))
+    until = now - grace if now and now - since > grace else since
+    if ahead in draft or (newest and newest > until):
+        draft.replace(ahead, rows.where(at > moment(until)))
     draft.notes[note] = until.isoformat()
-    return Stretch(batch.where(~is_late), since, until)
+    return Stretch(rows.where(at <= moment(until)), since, until)
 
 
 def with_recent(draft: Draft, job: str, stretch: Stretch, memory: timedelta) -> DataFrame:

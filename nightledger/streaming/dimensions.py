@@ -8,14 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from nightledger.functions.times import moment
 from nightledger.functions.values import differs
-from nightledger.model import ACCOUNTS, DEFAULT_WATERMARK, TERMINALS, Entity
+from nightledger.model import ACCOUNTS, OPEN_END, TERMINALS, Entity
 from nightledger.operators.rows import calendar_days
 from nightledger.operators.scd2 import add_missing_versions
-from nightledger.operators.versions import with_end_as_text
+from nightledger.operators.versions import is_open, with_end_as_text
 from nightledger.plans.history.terminals import daily_listings
 from nightledger.plans.ingest.extract import refuse_repeated_keys
 from nightledger.sources.operational import changed_after, conform
-from nightledger.sources.tables import open_tables, open_warehouse
+from nightledger.sources.tables import open_tables, open_warehouse, watermark_of
 from nightledger.storage.warehouse import Draft, Warehouse
 from nightledger.streaming.batches import publish_batches
 from nightledger.streaming.replay import DEFAULT_BATCHES, Feed, feed_of_deliveries, play
@@ -34,18 +34,28 @@ def history_writer(
     """Merge source rows that changed after ``loaded_until`` into the warehouse's history.
 
     That limit does not move, so batches may come in any order. Nothing is marked as deleted.
+    Closed rows are stored apart from open ones, and are never read or written again.
     """
 
+    def is_open_end(day: date) -> bool:
+        return day == OPEN_END.date()
+
     def merge(draft: Draft, changes: DataFrame) -> None:
         refuse_repeated_keys(entity, changes)
-        draft.replace(entity.history, add_missing_versions(draft[entity.history], changes, entity))
+        merged = add_missing_versions(draft.days(entity.history, is_open_end), changes, entity)
+        draft.detach_days(entity.history, is_open_end)
+        filed_under = F.when(is_open(), OPEN_END.date()).otherwise(loaded_until.date())
+        draft.append(entity.history, merged, filed_under)
 
     changed = conform(source_rows).where(changed_after(moment(loaded_until)))
     return publish_batches(changed, warehouse, entity.history, merge)
 
 
 def registry_writer(sheets: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep each terminal's latest state from daily lists, of which a batch holds whole ones."""
+    """Keep each terminal's latest state from daily lists, of which a batch holds whole ones.
+
+    Rows of a day that has been applied, or overtaken, are appended to ``terminal_registry_late``.
+    """
 
     def register(draft: Draft, batch: DataFrame) -> None:
         if REGISTRY not in draft:
@@ -54,6 +64,8 @@ def registry_writer(sheets: DataFrame, warehouse: Warehouse) -> DataStreamWriter
             if day.isoformat() > draft.notes.get(f"{REGISTRY}.day", ""):
                 draft.replace(REGISTRY, apply_list(draft[REGISTRY], batch, day))
                 draft.notes[f"{REGISTRY}.day"] = day.isoformat()
+            else:
+                draft.append(f"{REGISTRY}_late", batch.where(F.col("file_date") == day))
 
     return publish_batches(sheets, warehouse, REGISTRY, register)
 
@@ -83,10 +95,11 @@ def stream_accounts_history(
     data_dir: str,
     warehouse_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
-    watermark: datetime = DEFAULT_WATERMARK,
+    watermark: datetime | None = None,
 ) -> DataFrame:
     """Replay the source accounts, in no particular order, into their history and return it."""
-    accounts = open_tables(spark, data_dir)[ACCOUNTS.source]
+    tables = open_tables(spark, data_dir)
+    accounts, watermark = tables[ACCOUNTS.source], watermark or watermark_of(tables, ACCOUNTS.name)
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, [ACCOUNTS.history])
     feed = Feed(accounts, F.pmod(F.hash("account"), F.lit(batches)), warehouse, ACCOUNTS.history)
     play([feed], history_writer(feed.stream, ACCOUNTS, warehouse, watermark))

@@ -15,12 +15,11 @@ from nightledger.sources.tables import Tables, open_tables
 from nightledger.sources.transaction_files import well_formed
 from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Draft, Warehouse
-from nightledger.streaming.batches import advance_clock, publish_batches, with_stored
+from nightledger.streaming.batches import NO_GRACE, advance_clock, publish_batches, with_stored
 from nightledger.streaming.replay import (
     DEFAULT_BATCHES,
-    Feed,
-    batch_of,
     batch_starts,
+    feed_in_order,
     feed_of_deliveries,
     play,
 )
@@ -65,6 +64,7 @@ def lookback_writer(
     warehouse: Warehouse,
     before: timedelta = timedelta(days=7),
     after: timedelta = timedelta(days=30),
+    grace: timedelta = NO_GRACE,
 ) -> DataStreamWriter:
     """Append each use of a passport from ``before`` its listing until ``after`` it.
 
@@ -85,8 +85,8 @@ def lookback_writer(
     def match(draft: Draft, batch: DataFrame) -> None:
         arrived_uses = batch.where(used_at.isNotNull()).select(*transactions.columns)
         arrived_entries = batch.where(listed_at.isNotNull()).select(*entries.columns)
-        used = advance_clock(draft, RECENT_USES, arrived_uses)
-        listed = advance_clock(draft, RECENT_ENTRIES, arrived_entries, "entry_dt")
+        used = advance_clock(draft, RECENT_USES, arrived_uses, grace)
+        listed = advance_clock(draft, RECENT_ENTRIES, arrived_entries, grace, "entry_dt")
 
         new_entries = listed.rows.distinct()
         all_entries = with_stored(draft, RECENT_ENTRIES, new_entries)
@@ -122,7 +122,7 @@ def stream_blacklist_lookback(
     """Replay stored transactions and blacklist entries side by side, and return their matches."""
     tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
     starts = batch_starts(tables["fct_transactions"], batches)
-    uses = Feed(tables["fct_transactions"], batch_of("trans_date", starts), warehouse, RECENT_USES)
-    entries = Feed(tables["fct_blacklist"], batch_of("entry_dt", starts), warehouse, RECENT_ENTRIES)
+    uses = feed_in_order(tables["fct_transactions"], "trans_date", starts, warehouse, RECENT_USES)
+    entries = feed_in_order(tables["fct_blacklist"], "entry_dt", starts, warehouse, RECENT_ENTRIES)
     play([uses, entries], lookback_writer(uses.stream, entries.stream, tables, warehouse))
     return warehouse.snapshot()[MATCHES]

@@ -16,36 +16,57 @@ from nightledger.streaming.batches import drain, job_folder
 
 DEFAULT_BATCHES = 3
 
+# The number of an edition, and that of a batch within it.
+Batch = tuple[int, int]
+
 
 class Feed:
     """A table laid out in batches beside a job's checkpoint, and the ``stream`` of those released.
 
     ``batch`` is a whole number per row. A batch is a folder of any number of files, released by
-    one rename. A feed that is there already is continued, not written again.
+    one rename. A feed that is there already is continued: the rows that the table has gained since
+    become a further edition, whose batches follow those of the earlier ones.
     """
 
     def __init__(self, rows: DataFrame, batch: Column, warehouse: Warehouse, name: str):
         self._files = warehouse.files
         self._waiting = f"{job_folder(warehouse, name)}/waiting"
         self._released = f"{job_folder(warehouse, name)}/released"
-        self.resumed = self._files.exists(self._waiting)
-        if not self.resumed:
+        self._files.make_folder(self._released)
+        edition = len(self._files.names(self._waiting, "*"))
+        self.resumed = edition > 0
+        if (fresh := self._not_fed(rows, batch) if self.resumed else rows) is not None:
             unfinished = f"{self._waiting}-{uuid4().hex}"
-            rows.withColumn("batch", batch).write.partitionBy("batch").parquet(unfinished)
+            fresh.withColumn("batch", batch).write.partitionBy("batch").parquet(unfinished)
             if not self._files.names(unfinished, "batch=*"):
-                rows.write.parquet(f"{unfinished}/batch=0")
-            self._files.make_folder(self._released)
-            self._files.move(unfinished, self._waiting)
+                fresh.write.parquet(f"{unfinished}/batch=0")
+            self._files.move(unfinished, f"{self._waiting}/{edition}")
         reader = rows.sparkSession.readStream.schema(rows.schema)
         self.stream = reader.parquet(f"{literal_path(self._released)}/*")
 
-    def waiting(self) -> set[int]:
-        """The batches that have not been released."""
-        return {int(name.partition("=")[2]) for name in self._files.names(self._waiting, "batch=*")}
-
-    def release(self, batch: int) -> None:
-        if batch in self.waiting():
-            self._files.move(f"{self._waiting}/batch={batch}", f"{self._released}/{batch}")
+    def waiting(self) -> dict[Batch, str]:
+        """The folders of the batches that have not been released."""
+        return {
+            (int(edition), int(name.partition("=")[2])): f"{self._waiting}/{edition}/{name}"
+            for edition in self._files.names(self._waiting, "*")
+            for name in self._files.names(f"{self._waiting}/{edition}", "batch=*")
+        }
+
+    def release(self, batch: Batch) -> None:
+        if folder := self.waiting().get(batch):
+            self._files.move(folder, "{}/{}_{}".format(self._released, *batch))
+
+    def _not_fed(self, rows: DataFrame, batch: Column) -> DataFrame | None:
+        """The rows that no edition holds. Only batches whose checksums differ are compared."""
+        released = (f"{self._released}/{name}" for name in self._files.names(self._released, "*"))
+        folders = map(literal_path, [*released, *self.waiting().values()])
+        fed = rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", True)
+        fed = fed.parquet(*folders)
+        checksum = F.sum(F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(28)"))
+        own, known = (set(side.groupBy(batch).agg(checksum).collect()) for side in (rows, fed))
+        if changed := [number for number, _ in own - known]:
+            return rows.where(batch.isin(changed)).exceptAll(fed.where(batch.isin(changed)))
+        return None
 
 
 def play(feeds: Sequence[Feed], *writers: DataStreamWriter) -> None:
@@ -65,7 +86,7 @@ def feed_of_deliveries(rows: DataFrame, warehouse: Warehouse, name: str) -> Feed
 
 def feed_of_transactions(rows: DataFrame, warehouse: Warehouse, name: str, batches: int) -> Feed:
     """Transactions in up to ``batches`` batches of whole days."""
-    return Feed(rows, batch_of("trans_date", batch_starts(rows, batches)), warehouse, name)
+    return feed_in_order(rows, "trans_date", batch_starts(rows, batches), warehouse, name)
 
 
 def batch_starts(transactions: DataFrame, batches: int) -> list[date]:
@@ -74,5 +95,9 @@ def batch_starts(transactions: DataFrame, batches: int) -> list[date]:
     return sorted({days[len(days) * n // batches] for n in range(1, batches) if days})
 
 
-def batch_of(time: str, starts: Sequence[date]) -> Column:
-    return sum(((day_of(time) >= start).cast("int") for start in starts), F.lit(0))
+def feed_in_order(
+    rows: DataFrame, time: str, starts: Sequence[date], warehouse: Warehouse, name: str
+) -> Feed:
+    """Stored rows in batches that begin on the given days, each as if delivered on its own day."""
+    batch = F.lit(0).cast("long") + sum((day_of(time) >= start).cast("int") for start in starts)
+    return Feed(rows.withColumn("file_date", day_of(time)), batch, warehouse, name)

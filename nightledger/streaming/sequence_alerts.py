@@ -1,5 +1,7 @@
 """The two sequence rules on a stream of transactions that arrives in order of time."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,7 +15,7 @@ from nightledger.plans.links import current_cities
 from nightledger.sources.tables import Tables, open_tables
 from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Draft, Warehouse
-from nightledger.streaming.batches import advance_clock, publish_batches, with_recent
+from nightledger.streaming.batches import NO_GRACE, advance_clock, publish_batches, with_recent
 from nightledger.streaming.replay import DEFAULT_BATCHES, feed_of_transactions, play
 
 TWO_CITIES_ALERTS = "two_cities_alerts"
@@ -21,7 +23,7 @@ GUESSING_ALERTS = "amount_guessing_alerts"
 
 
 def two_cities_writer(
-    transactions: DataFrame, tables: Tables, warehouse: Warehouse
+    transactions: DataFrame, tables: Tables, warehouse: Warehouse, grace: timedelta = NO_GRACE
 ) -> DataStreamWriter:
     """Append an alert for each two consecutive uses of a card, too close in different cities.
 
@@ -35,14 +37,11 @@ def two_cities_writer(
     }
 
     def alert(draft: Draft, batch: DataFrame) -> None:
-        stretch = advance_clock(draft, TWO_CITIES_ALERTS, batch)
+        stretch = advance_clock(draft, TWO_CITIES_ALERTS, batch, grace)
         rows = with_recent(draft, TWO_CITIES_ALERTS, stretch, rules.CITY_LIMIT)
+        located = materialize(lookup(rows, cities, "terminal", "inner"), "located")
         pairs = with_neighbours(
-            lookup(rows, cities, "terminal", "inner"),
-            ["card_num"],
-            TRANSACTION_ORDER,
-            following,
-            distinct=True,
+            located, ["card_num"], TRANSACTION_ORDER, following, distinct=True
         ).withColumnRenamed("trans_date", "event_dt")
         gap = F.col("next_dt") - F.col("event_dt")
         alerts = pairs.where(
@@ -55,11 +54,13 @@ def two_cities_writer(
     return publish_batches(with_card, warehouse, TWO_CITIES_ALERTS, alert)
 
 
-def amount_guessing_writer(transactions: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def amount_guessing_writer(
+    transactions: DataFrame, warehouse: Warehouse, grace: timedelta = NO_GRACE
+) -> DataStreamWriter:
     """Append an alert for each success that completes an amount-guessing pattern."""
 
     def alert(draft: Draft, batch: DataFrame) -> None:
-        stretch = advance_clock(draft, GUESSING_ALERTS, batch)
+        stretch = advance_clock(draft, GUESSING_ALERTS, batch, grace)
         rows = with_recent(draft, GUESSING_ALERTS, stretch, rules.GUESSING_LIMIT)
         attempts = rules.earlier_attempts()
         alerts = (

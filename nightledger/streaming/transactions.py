@@ -11,11 +11,13 @@ from nightledger.plans.ingest.transactions import FACT, QUARANTINE, unseen_trans
 from nightledger.session import shuffle_partitions
 from nightledger.sources.tables import open_tables, open_warehouse
 from nightledger.sources.transaction_files import malformed, well_formed
+from nightledger.storage.files import literal_path
 from nightledger.storage.warehouse import Draft, Warehouse
 from nightledger.streaming.batches import publish_batches
 from nightledger.streaming.replay import feed_of_deliveries, play
 
 INGESTED = "ingested_transactions"
+STORED_IDS = "transaction_ids"
 HOURLY_TOTALS = "hourly_totals"
 TOO_LATE = "too_late_transactions"
 
@@ -26,19 +28,35 @@ HOURLY_STATE_PARTITIONS = 4
 def ingest_writer(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append to the warehouse's fact each transaction id that it lacks, and quarantine bad lines.
 
-    The fact itself is the memory of ids, so a repeat is recognized however long after it comes.
+    All ids of the fact are remembered, so a repeat is recognized however long after it comes.
     ``ingested_transactions`` tells from which line each added row came.
     """
 
     def load(draft: Draft, batch: DataFrame) -> None:
         draft.append(QUARANTINE, malformed(batch))
-        new = unseen_transactions(batch, draft[FACT])
+        new = unseen_transactions(batch, stored_ids(draft))
         added = draft.append(INGESTED, new.select(*TRANSACTION_COLUMNS, "file_name", "line_no"))
-        draft.append(FACT, added.select(*TRANSACTION_COLUMNS))
+        draft.append(FACT, added.select(*TRANSACTION_COLUMNS), day_of("trans_date"))
 
     return publish_batches(lines, warehouse, INGESTED, load)
 
 
+def stored_ids(draft: Draft) -> DataFrame:
+    """The ids of the fact in sorted files, which a lookup of a narrow range can mostly skip.
+
+    Only folders that the fact has gained are read, whoever wrote them, unless it was rewritten.
+    """
+    covered, present = set(draft.notes.get(STORED_IDS, ())), set(draft.folders(FACT))
+    if STORED_IDS not in draft or covered - present:
+        draft.attach(STORED_IDS, "trans_id string")
+        covered = set()
+    if gained := present - covered:
+        ids = draft.spark.read.schema("trans_id string").parquet(*map(literal_path, gained))
+        draft.append(STORED_IDS, ids.orderBy("trans_id"))
+    draft.notes[STORED_IDS] = sorted(present)
+    return draft[STORED_IDS]
+
+
 def hourly_totals_writers(
     lines: DataFrame, warehouse: Warehouse, days_of_grace: int = 1
 ) -> tuple[DataStreamWriter, DataStreamWriter]:

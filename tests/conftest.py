@@ -5,8 +5,17 @@ import pytest
 
 from nightledger.session import start_session
 from tests.support.awkward import awkward_bank
+from tests.support.calendar import SAMPLE_CALENDAR
 from tests.support.tables import write_tables
 
+os.environ.update(SAMPLE_CALENDAR)
+
+
+def sample_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -45,12 +54,12 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def small_bank():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_bank():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -9,7 +9,8 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from nightledger.model import DEFAULT_WATERMARK, OPEN_END
+from nightledger.model import OPEN_END
+from tests.support.calendar import SAMPLE_WATERMARK
 
 FIRST_DAY = datetime(2025, 3, 28)
 FILE_DATES = (date(2025, 4, 1), date(2025, 4, 2), date(2025, 4, 4))
@@ -125,7 +126,7 @@ class _Bank:
         stored = {row[0]: row for row in history}
         rows = []
         for name in map(key, self.chance.sample(range(keys), keys * 4 // 5)):
-            stamps = (None, DEFAULT_WATERMARK, self.time(), self.time(DEFAULT_WATERMARK))
+            stamps = (None, SAMPLE_WATERMARK, self.time(), self.time(SAMPLE_WATERMARK))
             row = (name, *attributes(), self.pick(stamps), self.pick(stamps))
             rows.append(self.pick((row, (*stored[name][:-2], None))) if name in stored else row)
         return rows

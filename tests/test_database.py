@@ -4,11 +4,12 @@ from uuid import uuid4
 
 import pytest
 
-from nightledger.model import ACCOUNTS, CARDS, DEFAULT_RUN_TIME, DEFAULT_WATERMARK, OPEN_END
+from nightledger.model import ACCOUNTS, CARDS, OPEN_END
 from nightledger.plans.history.loads import load_history
 from nightledger.plans.nightly.first_load import create_tables
 from nightledger.sources.database import SETTINGS_PREFIX, DatabaseSource
 from nightledger.storage.warehouse import Warehouse
+from tests.support.calendar import SAMPLE_RUN_TIME, SAMPLE_WATERMARK
 from tests.support.tables import assert_same_rows, at
 
 # Made up for the test; Derby does not check it.
@@ -20,7 +21,7 @@ CHANGED = [
     ("0003", "", None, at("2025-04-02")),
 ]
 UNCHANGED = [
-    ("at the watermark", "A", at("2022-06-01"), DEFAULT_WATERMARK),
+    ("at the watermark", "A", at("2022-06-01"), SAMPLE_WATERMARK),
     ("updated before created", "A", at("2025-04-03"), at("2024-01-01")),
     ("undated", "A", None, None),
 ]
@@ -46,21 +47,23 @@ def settings(spark):
 def test_every_row_comes_once_however_the_read_is_divided(spark, settings, connections):
     source = DatabaseSource(spark, settings | {"connections": connections})
     expected = [(*row, row[3] or row[2]) for row in CHANGED]
-    assert_same_rows(source.changes(CARDS, DEFAULT_WATERMARK), expected)
+    assert_same_rows(source.changes(CARDS, SAMPLE_WATERMARK), expected)
     assert_same_rows(source.keys(CARDS), [row[:1] for row in CHANGED + UNCHANGED])
 
 
 def test_an_empty_table(spark, settings):
-    assert DatabaseSource(spark, settings).changes(ACCOUNTS, DEFAULT_WATERMARK).collect() == []
+    assert DatabaseSource(spark, settings).changes(ACCOUNTS, SAMPLE_WATERMARK).collect() == []
 
 
 def test_the_database_does_the_filtering_and_the_plan_shows_no_secret(
     spark, configure, settings, capsys
 ):
     configure({SETTINGS_PREFIX + name: value for name, value in settings.items()})
-    DatabaseSource.from_session(spark).changes(CARDS, DEFAULT_WATERMARK).explain("formatted")
+    changes = DatabaseSource.from_session(spark).changes(CARDS, SAMPLE_WATERMARK)
+    changes.explain("formatted")
     plan = capsys.readouterr().out
-    assert "PushedFilters: [*Or(GreaterThan(UPDATE_DT,2025-03-31 00:00:00)" in plan
+    sent = [part.toString() for part in changes._jdf.rdd().partitions()]
+    assert sent and all("update_dt > {ts '2025-03-31 00:00:00'}" in part for part in sent)
     assert ") Filter" not in plan and "PIN" not in plan
     assert PASSWORD not in plan and settings["url"] not in plan
 
@@ -69,7 +72,7 @@ def test_a_history_is_loaded_from_the_database(spark, settings, warehouse_dir, c
     source = DatabaseSource(spark, settings)
     with Warehouse(spark, warehouse_dir).update() as draft:
         create_tables(draft)
-        newest = load_history(draft, source, CARDS, DEFAULT_WATERMARK, DEFAULT_RUN_TIME)
+        newest = load_history(draft, source, CARDS, SAMPLE_WATERMARK, SAMPLE_RUN_TIME)
     assert newest == at("2025-04-02")
     versions = [(*row[:2], row[3] or row[2], OPEN_END, 0) for row in CHANGED]
     assert_same_rows(draft[CARDS.history], versions)

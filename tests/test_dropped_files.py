@@ -5,15 +5,16 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PythonException
 
-from nightledger.model import DEFAULT_WATERMARK, LoadRefused
+from nightledger.model import LoadRefused
 from nightledger.plans.ingest.transactions import FACT, QUARANTINE, load_transaction_files
 from nightledger.plans.ingest.workbooks import stage_blacklist_workbooks, stage_terminal_workbooks
 from nightledger.sources.inbox import Inbox
 from nightledger.sources.tables import open_warehouse
-from nightledger.sources.transaction_files import read_lines
+from nightledger.sources.transaction_files import read_lines, read_transactions
 from nightledger.sources.workbooks import read_workbooks
 from nightledger.storage.warehouse import Warehouse
 from nightledger.storage.watermarks import WATERMARKS, read_watermarks
+from tests.support.calendar import SAMPLE_WATERMARK
 from tests.support.files import write_package, write_workbook
 from tests.support.tables import assert_same_rows, at, write_tables
 
@@ -38,7 +39,10 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, configure
     for name, lines in files.items():
         (folder / name).write_text("\r\n".join(lines), encoding="utf-8-sig", newline="")
     expected = [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)]
-    assert_same_rows(read_lines(spark, [str(folder / name) for name in files]), expected)
+    paths = [str(folder / name) for name in files]
+    assert_same_rows(read_lines(spark, paths), expected)
+    faults = read_transactions(spark, {date(2025, 4, 1): paths}).malformed
+    assert_same_rows(faults.drop("file_date", "reason"), [row for row in expected if row[1] > 1])
 
 
 def test_transaction_files_are_appended_quarantined_and_archived(spark, inbox, folder, tmp_path):
@@ -67,6 +71,18 @@ def test_transaction_files_are_appended_quarantined_and_archived(spark, inbox, f
     assert_same_rows(load_transaction_files(inbox, warehouse), expected)
 
 
+def test_a_resent_file_of_the_same_name_size_and_time_is_loaded(spark, inbox, folder, tmp_path):
+    data, resent = write_tables(tmp_path / "data", {}), folder / "transactions_20250401.csv"
+    warehouse = open_warehouse(spark, data, str(tmp_path / "warehouse"), [FACT, WATERMARKS])
+    for trans_id, day in (("1", "2025-04-01"), ("2", "2025-03-30")):
+        resent.write_text(f"header\n{trans_id};{day} 10:00:00;5;K;PAYMENT;SUCCESS;P\n")
+        os.utime(resent, (0, 0))
+        fact = load_transaction_files(inbox, warehouse)
+    assert_same_rows(fact.select("trans_id"), [("1",), ("2",)])
+    days = [folder.rpartition("=")[2] for folder in warehouse.snapshot().folders(FACT)[1:]]
+    assert days == ["2025-04-01", "2025-03-30"]
+
+
 def test_a_file_belongs_to_the_date_in_its_path_or_else_to_the_day_it_was_written(inbox, folder):
     (folder / "2025-04-02").mkdir()
     days = {
@@ -92,7 +108,7 @@ def test_a_folder_named_after_a_table_gives_its_files_their_kind(inbox, folder):
 def test_archiving_never_replaces_an_earlier_file(inbox, folder):
     for content in ("first", "second"):
         (folder / "transactions.csv").write_text(content)
-        inbox.archive(file.receipt for file in inbox.waiting_files())
+        inbox.archive(inbox.receipts(inbox.deliveries()))
     archived = {path.name: path.read_text() for path in (folder.parent / "archive").iterdir()}
     assert archived == {"transactions.csv.backup": "first", "transactions.csv.1.backup": "second"}
 
@@ -116,7 +132,7 @@ def test_terminal_workbooks_come_back_exactly(spark, inbox, folder, warehouse_di
 def test_blacklist_workbooks_are_staged_past_the_watermark(spark, inbox, folder, warehouse_dir):
     new = [(at("2025-03-31 00:00:01"), "0001 000002 "), (at("2026-03-29 02:59:59"), None)]
     name = "passport_blacklist.xlsx"
-    write_workbook(folder / name, [*new, (DEFAULT_WATERMARK, "old"), (None, "undated")])
+    write_workbook(folder / name, [*new, (SAMPLE_WATERMARK, "old"), (None, "undated")])
     warehouse = open_warehouse(spark, str(folder), warehouse_dir, [WATERMARKS])
     expected = [(name, number, *row) for number, row in enumerate(new, 2)]
     assert_same_rows(stage_blacklist_workbooks(inbox, warehouse), expected)

@@ -9,8 +9,10 @@ from nightledger.operators.versions import is_open
 from nightledger.plans.history.loads import cards_history_load
 from nightledger.plans.history.terminals import UNIDENTIFIED, load_terminal_list
 from nightledger.plans.history.upkeep import cards_inferred_members
+from nightledger.plans.ingest.transactions import QUARANTINE
 from nightledger.sources.operational import ExportedSource
 from nightledger.sources.tables import open_tables, open_warehouse
+from nightledger.sources.transaction_files import malformed
 from nightledger.storage.warehouse import Warehouse
 from nightledger.storage.watermarks import WATERMARKS, read_watermarks
 from tests.support.tables import assert_same_rows, at, frame, write_tables
@@ -73,9 +75,8 @@ def test_no_changes_and_no_missing_keys_leave_a_history_as_it_is(spark, awkward)
     tables = open_tables(spark, awkward)
     history = tables[CARDS.history]
     no_changes = ExportedSource(tables).changes(CARDS, OPEN_END)
-    assert_same_rows(scd2.add_versions(history, no_changes, CARDS), history)
     vanished = scd2.vanished_keys(history, history, CARDS)
-    assert_same_rows(scd2.mark_deleted(history, vanished, CARDS, RUN_TIME), history)
+    assert_same_rows(scd2.apply_changes(history, no_changes, vanished, CARDS, RUN_TIME), history)
 
 
 def test_a_change_after_all_versions_leaves_one_open_row_even_if_it_comes_twice(spark, awkward):
@@ -137,6 +138,22 @@ def test_a_second_run_changes_nothing(spark, awkward, warehouse_dir, name):
     assert_same_rows(second.drop("outcome"), first.drop("outcome"))
 
 
+def test_a_second_upsert_leaves_the_quarantine_as_it_is(spark, awkward, warehouse_dir):
+    for _ in range(2):
+        JOBS["transactions_upsert"](spark, awkward, warehouse_dir)
+    faults = malformed(open_tables(spark, awkward)["transaction_lines"])
+    assert_same_rows(open_tables(spark, warehouse_dir)[QUARANTINE], faults)
+
+
+def test_a_load_deletes_only_the_placeholders_that_the_source_lacks(spark, tmp_path, warehouse_dir):
+    uses = [("1", LONG_AGO, card, None, None, None, None) for card in ("issued", "forged")]
+    bank = {"fct_transactions": uses, CARDS.source: [("issued  ", "A", LONG_AGO, None)]}
+    folder = write_tables(tmp_path / "data", bank)
+    cards_inferred_members(spark, folder, warehouse_dir)
+    history = cards_history_load(spark, folder, warehouse_dir).select(CARDS.key, "deleted_flg")
+    assert_same_rows(history, [("issued  ", 0), ("forged".ljust(20), 0), ("forged".ljust(20), 1)])
+
+
 def test_placeholder_cards_are_appended_once(spark, awkward, warehouse_dir):
     added = cards_inferred_members(spark, awkward, warehouse_dir).count()
     assert added > 0

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightledger.jobs import JOBS
-from nightledger.model import CLIENTS, DEFAULT_WATERMARK
+from nightledger.model import CLIENTS
+from nightledger.operators import scd2
 from nightledger.operators.lookups import lookup
 from nightledger.operators.slices import MIN_SLICE_ROWS
 from nightledger.sources.operational import ExportedSource
 from nightledger.sources.tables import open_tables
+from tests.support.calendar import SAMPLE_RUN_TIME, SAMPLE_WATERMARK
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SLICE_ROWS: "200"}
 
@@ -26,11 +28,21 @@ def plan_of(capsys):
 
 def test_the_watermark_and_the_choice_of_columns_reach_the_scan(spark, small_bank, plan_of):
     source = ExportedSource(open_tables(spark, small_bank))
-    changes = plan_of(source.changes(CLIENTS, DEFAULT_WATERMARK))
+    changes = plan_of(source.changes(CLIENTS, SAMPLE_WATERMARK))
     assert "PushedFilters: [Or(GreaterThan(update_dt" in changes
     assert "ReadSchema: struct<client_id:string>" in plan_of(source.keys(CLIENTS))
 
 
+def test_a_load_shuffles_the_whole_rows_of_a_history_once(spark, configure, awkward, plan_of):
+    configure(NOTHING_IS_SMALL)
+    tables = open_tables(spark, awkward)
+    source, history = ExportedSource(tables), tables[CLIENTS.history]
+    changes = source.changes(CLIENTS, SAMPLE_WATERMARK)
+    vanished = scd2.vanished_keys(history, source.keys(CLIENTS), CLIENTS)
+    plan = plan_of(scd2.apply_changes(history, changes, vanished, CLIENTS, SAMPLE_RUN_TIME))
+    assert len(re.findall(r"\) Exchange\nInput .*phone#.*effective_from#", plan)) == 1
+
+
 def test_a_lookup_between_two_aggregates_splits_a_hot_key(spark, configure, plan_of):
     configure(
         NOTHING_IS_SMALL

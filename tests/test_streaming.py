@@ -12,7 +12,8 @@ from nightledger.model import OPEN_END
 from nightledger.plans.ingest.transactions import FACT, QUARANTINE
 from nightledger.sources.inbox import Inbox
 from nightledger.sources.tables import open_tables
-from nightledger.storage.warehouse import Warehouse
+from nightledger.storage.scratch import scratch_folder
+from nightledger.storage.warehouse import Warehouse, day_of_folder
 from nightledger.streaming.activity import SESSIONS, closed_and_open, sessions_writer
 from nightledger.streaming.batches import drain
 from nightledger.streaming.documents import MATCHES, RECENT_ENTRIES, RECENT_USES, lookback_writer
@@ -34,16 +35,7 @@ def use(trans_id, time):
     return trans_id, time, "K", "PAYMENT", Decimal(1), "SUCCESS", "T"
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "stream_accounts_history",
-        "stream_amount_guessing_alerts",
-        "stream_hourly_totals",
-        "stream_terminal_registry",
-        "stream_transactions_ingest",
-    ],
-)
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
 def test_a_job_resumes_after_stops_on_either_side_of_a_publication(
     spark, awkward, warehouse_dir, monkeypatch, name
 ):
@@ -80,6 +72,58 @@ def test_rows_that_arrive_out_of_order_are_set_aside(spark, warehouse_dir):
     assert_same_rows(closed_and_open(published, SESSIONS), [("K", rows[0][1], rows[2][1], 2, 0, 2)])
 
 
+def test_a_replay_takes_up_what_its_table_has_gained(spark, tmp_path, warehouse_dir):
+    bank = awkward_bank(seed=1)
+    lines = [line for line in bank["transaction_lines"] if line[1] < FILE_DATES[2]]
+    for known in (lines[:100], lines, lines):
+        folder = write_tables(tmp_path / "data", bank | {"transaction_lines": known})
+        added = stream_transactions_ingest(spark, folder, warehouse_dir)
+    assert_matches_sql(added, folder, definition("stream_transactions_ingest"))
+    quarantine = open_tables(spark, warehouse_dir)[QUARANTINE]
+    assert_matches_sql(quarantine, folder, definition("transactions_quarantine"))
+
+
+def test_batches_leave_nothing_in_scratch_space(spark, small_bank, warehouse_dir):
+    files, scratch = Warehouse(spark).files, scratch_folder(spark, "any").rpartition("/")[0]
+    before = files.names(scratch, "*")
+    JOBS["stream_terminal_reject_bursts"](spark, small_bank, warehouse_dir, batches=2)
+    assert files.names(scratch, "*") == before
+
+
+@pytest.mark.parametrize("tells_delivery_day", [True, False])
+def test_a_row_dated_ahead_waits_for_its_day(spark, warehouse_dir, tells_delivery_day):
+    start, minute = at("2025-03-01"), timedelta(minutes=1)
+    rows = [use(str(d), start + timedelta(d) + n * minute) for d in range(3) for n in range(200)]
+    rows += [use("0", at("2025-03-03 00:00:30")), use("1", at("2031-01-01"))]
+    uses, day = frame(spark, FACT, rows), F.col("trans_id").cast("int")
+    if tells_delivery_day:
+        uses = uses.withColumn("file_date", F.date_add(F.lit(start.date()), day))
+    warehouse = Warehouse(spark, warehouse_dir)
+    feed = Feed(uses, day, warehouse, SESSIONS)
+    play([feed], sessions_writer(feed.stream, warehouse))
+
+    published = warehouse.snapshot()
+    sessions = closed_and_open(published, SESSIONS)
+    assert_same_rows(sessions.select("transactions"), [(200,), (200,), (201,)])
+    assert f"{SESSIONS}_late" not in published
+    assert_same_rows(published[f"{SESSIONS}_ahead"], rows[-1:])
+
+
+def test_a_period_of_grace_lets_late_rows_take_their_place(spark, warehouse_dir):
+    arrivals = [("1", "10:00"), ("1", "10:30"), ("2", "10:15"), ("2", "12:00")]
+    rows = [use(batch, at(f"2025-03-01 {time}")) for batch, time in arrivals]
+    warehouse = Warehouse(spark, warehouse_dir)
+    feed = Feed(frame(spark, FACT, rows), F.col("trans_id").cast("int"), warehouse, SESSIONS)
+    play([feed], sessions_writer(feed.stream, warehouse, grace=timedelta(hours=1)))
+    assert_same_rows(warehouse.snapshot()[SESSIONS], [("K", rows[0][1], rows[1][1], 3, 0, 3)])
+
+
+def test_closed_versions_are_written_once(spark, awkward, warehouse_dir):
+    JOBS["stream_accounts_history"](spark, awkward, warehouse_dir)
+    folders = open_tables(spark, warehouse_dir).folders("dim_accounts_hist")
+    assert [day_of_folder(folder) == OPEN_END.date() for folder in folders] == [False] * 3 + [True]
+
+
 @pytest.mark.parametrize("months_ahead", [-1, 0, 1])
 def test_lookback_matches_whichever_stream_is_ahead_and_forgets_the_past(
     spark, tmp_path, warehouse_dir, months_ahead

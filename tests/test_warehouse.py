@@ -1,10 +1,13 @@
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from nightledger.storage.scratch import materialize, scratch_folder
+from nightledger.session import run_together
+from nightledger.storage.files import FileSystem
+from nightledger.storage.scratch import materialize, scratch_folder, scratch_scope
 from nightledger.storage.warehouse import PublicationConflict, Warehouse
 from tests.support.tables import assert_same_rows, frame
 
@@ -59,6 +62,13 @@ def test_of_two_runs_on_one_table_the_later_is_refused(spark, warehouse):
     assert warehouse.snapshot()["numbers"].count() == 6
 
 
+def test_of_writers_that_race_for_one_version_only_one_claims_it(spark, tmp_path):
+    files, path = FileSystem(spark, str(tmp_path)), tmp_path / "1.json"
+    claims = run_together(spark, {n: partial(files.claim, str(path), str(n)) for n in range(8)})
+    assert [str(n) for n, won in claims.items() if won] == [path.read_text()]
+    assert list(tmp_path.iterdir()) == [path]
+
+
 def test_days_can_be_replaced_without_touching_the_others(spark, warehouse):
     first, second = date(2025, 3, 1), date(2025, 3, 2)
     schema, day = "sold date, units int", F.col("sold")
@@ -98,4 +108,12 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert str(shared) == spark.conf.get("spark.checkpoint.dir", str(shared)).rstrip("/")
     stored = materialize(spark.range(3), "numbers")
     assert stored.count() == 3
-    assert all(str(shared) in path for path in stored.inputFiles())
+    assert all(str(shared).removeprefix("file:") in path for path in stored.inputFiles())
+
+
+def test_a_scope_removes_what_it_and_its_threads_made_but_not_its_result(spark, warehouse):
+    with scratch_scope() as scope:
+        step = run_together(spark, {0: lambda: materialize(spark.range(3), "step")})[0]
+        result = scope.outlive(step, "result")
+    assert not any(map(warehouse.files.exists, step.inputFiles()))
+    assert result.count() == 3
