@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,7 +92,7 @@ def advance_clock(
         draft.append(f"{clock}_late", batch.drop(*LINE_ORDER).where(at <= moment(since)))
 
     rows = with_stored(draft, ahead, batch.drop(*LINE_ORDER).where(at > moment(since)))
-    now = scalar(rows.where(day_of(time) <= (today or date.min)), F.max(time))
+    now = today and scalar(rows.where(day_of(time) <= today), F.max(time))
     until = now - grace if now and now - since > grace else since
     if ahead in draft or (newest and newest > until):
         draft.replace(ahead, rows.where(at > moment(until)))
