@@ -76,7 +76,7 @@ def _neighbourhoods(nodes: DataFrame, hashing: PolytopeHashing) -> DataFrame:
     """Memberships ``(group, node)``. A group unites the buckets with the same lowest visitor."""
 
     def visits(batch: pa.RecordBatch) -> Records:
-        numbers, spaces = as_numpy(batch, "node", "space")
+        numbers, spaces = as_numpy(batch, "owner", "space")
         lengths = batch["vector"].value_lengths().to_numpy()
         order = np.argsort(lengths, kind="stable")
         alike = np.split(order, run_offsets(lengths[order])[1:-1])
@@ -88,7 +88,7 @@ def _neighbourhoods(nodes: DataFrame, hashing: PolytopeHashing) -> DataFrame:
         }
 
     expected = nodes.count() * hashing.tables * hashing.probes
-    vectors = nodes.select("node", "space", "vector")
+    vectors = nodes.selectExpr("node AS owner", "space", "vector")
     shared = shared_keys(vectors, visits, expected, {"is_probe": "boolean"}, "is_probe")
     shared = materialize(shared.withColumnRenamed("owner", "node"), "visits")
     buckets = shared.groupBy("key").agg(F.min("node"), F.every("is_probe"))

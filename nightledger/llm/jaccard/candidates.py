@@ -104,7 +104,7 @@ def _index(nodes: DataFrame, width: int, bands: Bands) -> DataFrame:
         at = placed.placements[slots]
         return {
             "key": np.concatenate([placed.keys, placed.keys[shortened] - placed.shingles]),
-            "owner": batch["node"].to_numpy()[placed.sets][at],
+            "owner": batch["owner"].to_numpy()[placed.sets][at],
             "size": np.diff(offsets)[placed.sets][at],
             "segment": placed.segments[slots],
             "is_guest": placed.is_guest[at],
@@ -113,7 +113,8 @@ def _index(nodes: DataFrame, width: int, bands: Bands) -> DataFrame:
 
     details = {"size": "int", "segment": "int", "is_guest": "boolean", "is_deletion": "boolean"}
     expected = 2 * (scalar(nodes, F.sum("n_shingles")) or 0)
-    shared = shared_keys(nodes.select("node", "text"), entries, expected, details, "is_deletion")
+    texts = nodes.selectExpr("node AS owner", "text")
+    shared = shared_keys(texts, entries, expected, details, "is_deletion")
     return shared.withColumnRenamed("owner", "node")
 
 

@@ -144,7 +144,8 @@ def _cut_pieces(marked: DataFrame, length: int) -> DataFrame:
         return [rows[name].combine_chunks() for name in [*names, "start_list"]]
 
     schema = "key long, position long, owner long, length int, piece binary, starts array<int>"
-    return map_batches(marked, cut, schema)
+    # What is settled early depends on the batch, so a repeated task must form the same batches.
+    return map_batches(marked.sortWithinPartitions(*_DOCUMENT), cut, schema)
 
 
 def _thin_out(pieces: _Pieces, data: np.ndarray, positions: np.ndarray, length: int) -> _Pieces:

@@ -28,6 +28,7 @@ def shared_keys(
     """The records ``(key, owner, *details)`` whose key another owner holds too.
 
     ``make_records`` turns a batch of rows into records, of which about ``expected`` exist in all.
+    The rows have a column ``owner``, and those of one owner are equal.
     Records that are true in the column ``passive`` match others, but need not match each other.
     Where an owner repeats a key, one or more of those records are returned.
 
@@ -64,7 +65,8 @@ def shared_keys(
 
     bundle_schema = ", ".join(["part long", *(f"{name} binary" for name in packed)])
     record_schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
-    bundled = map_batches(rows, deal_keys, bundle_schema)
+    # Where a record goes depends on its batch, so a repeated task must form the same batches.
+    bundled = map_batches(rows.sortWithinPartitions("owner"), deal_keys, bundle_schema)
     return map_groups(bundled, ["part"], match_keys, record_schema)
 
 

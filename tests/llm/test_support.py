@@ -12,7 +12,8 @@ from tests.llm.samples import bag, smallest_reachable
 
 
 def as_records(batch):
-    return {name: batch[name].to_numpy() for name in batch.column_names}
+    owners = batch["owner"].take(batch["keys"].value_parent_indices())
+    return {"key": batch["keys"].flatten().to_numpy(), "owner": owners.to_numpy()}
 
 
 def test_batches_are_balanced_by_bytes():
@@ -33,11 +34,11 @@ def test_no_group_is_cut_between_batches():
 
 def test_shared_keys_are_those_of_several_owners(spark):
     chance = random.Random(1)
-    records = [(chance.randrange(3000), chance.randrange(50)) for _ in range(3000)]
-    records += [(-1, owner) for owner in range(500)] + [(-2, 7)] * 50
-    owners = Counter(key for key, _ in set(records))
-    rows = spark.createDataFrame(records, "key long, owner long").repartition(5)
-    found = shared_keys(rows, as_records, 0, {})
+    held = [(owner, [-1, *chance.choices(range(3000), k=6) * 2]) for owner in range(500)]
+    records = {(key, owner) for owner, keys in held for key in keys}
+    owners = Counter(key for key, _ in records)
+    rows = spark.createDataFrame(held + held[:1] * 50, "owner long, keys array<long>")
+    found = shared_keys(rows.repartition(5), as_records, len(records), {})
     assert set(bag(found)) == {record for record in records if owners[record[0]] > 1}
 
 
@@ -45,9 +46,9 @@ def test_a_key_of_all_rows_is_spread_over_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
     def one_key(batch):
-        return {"key": np.zeros(len(batch)), "owner": as_numpy(batch, "id")[0]}
+        return {"key": np.zeros(len(batch)), "owner": as_numpy(batch, "owner")[0]}
 
-    found = shared_keys(spark.range(20_000, numPartitions=2), one_key, 20_000, {})
+    found = shared_keys(spark.range(20_000, numPartitions=2).toDF("owner"), one_key, 20_000, {})
     per_task = bag(found.selectExpr("spark_partition_id() AS task"))
     assert per_task.total() == 20_000 and max(per_task.values()) < 6000
 
