@@ -50,6 +50,7 @@ def with_neighbours(
     neighbours: Neighbours,
     outline: DataFrame | None = None,
     distinct: bool = False,
+    row_cost: int = 1,
 ) -> DataFrame:
     """Add values from the rows around each row.
 
@@ -58,9 +59,9 @@ def with_neighbours(
 
     Cuts are planned from the keys and the first two order columns. ``outline`` is a cheaper table
     to plan from, such as ``rows`` before a lookup; each combination of those columns in it must
-    occur in ``rows``.
+    occur in ``rows``. Keys of rows with a high ``row_cost`` are cut sooner; see ``plan_slices``.
     """
-    return sequence(rows, keys, order, neighbours, outline, distinct).rows
+    return sequence(rows, keys, order, neighbours, outline, distinct, row_cost).rows
 
 
 def sequence(
@@ -70,11 +71,12 @@ def sequence(
     neighbours: Neighbours,
     outline: DataFrame | None = None,
     distinct: bool = False,
+    row_cost: int = 1,
 ) -> Sequenced:
     """Like ``with_neighbours``, for rows that will next be joined on their key."""
     position = sort_key([*keys, *order[:2]])
     reach = max(abs(offset) for _, offset in neighbours.values())
-    slicing = plan_slices(rows if outline is None else outline, keys, position, margin=reach)
+    slicing = plan_slices(rows if outline is None else outline, keys, position, reach, row_cost)
 
     def shift(part: DataFrame) -> DataFrame:
         if not slicing.cuts:

@@ -67,7 +67,9 @@ class Slicing:
         return F.when(self.is_busy(), F.sequence(first, last)).otherwise(F.lit([0]))
 
 
-def plan_slices(rows: DataFrame, keys: Sequence[str], position: Column, margin: int = 0) -> Slicing:
+def plan_slices(
+    rows: DataFrame, keys: Sequence[str], position: Column, margin: int = 0, row_cost: int = 1
+) -> Slicing:
     """Find the busy keys of ``rows``, and where to cut them.
 
     ``position`` is a struct that starts with the keys and orders the rows. Each cut is one border.
@@ -75,9 +77,10 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], position: Column, margin:
     least ``margin`` distinct rows away.
 
     ``rows`` should be a stored table, so that its footers give the count and one pass the sample.
+    ``row_cost`` is the work on one row as a multiple of that on a transaction.
     """
     total = rows.count()
-    slice_rows = max(_slice_rows(rows.sparkSession, total), 2 * margin + 1)
+    slice_rows = max(_slice_rows(rows.sparkSession, total, row_cost), 2 * margin + 1)
     if total <= slice_rows:
         return Slicing(keys)
 
@@ -119,6 +122,7 @@ def _constant_array(items: Sequence[str], item_type: DataType) -> Column:
     return F.from_json(F.lit(f"[{','.join(items)}]"), ArrayType(item_type), _JSON_OPTIONS)
 
 
-def _slice_rows(spark: SparkSession, total: int) -> int:
+def _slice_rows(spark: SparkSession, total: int, row_cost: int) -> int:
     slices = min(_SLICES_PER_PARTITION * parallel_tasks(spark), _MAX_SLICES)
-    return max(int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))), total // slices)
+    least = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+    return max(least // row_cost, total // slices)
