@@ -22,21 +22,28 @@ from nightledger.storage.scratch import materialize
 _URL = r"^\s*(?:[^:/?#]+:)?//(?:[^/?#]*@)?([^/?#:]*)[^/?#]*([^?#]*)"
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
+def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
     """For every row its ``page_id``, ``url`` and the ``text`` of its ``html``.
 
-    Blocks are joined by empty lines, with references decoded and white space collapsed. What the
-    markup declares is believed: see ``page_lines``. Every other line goes if it is in the longest
-    common subsequence with the page's partner. That is its neighbour in the host's order of paths,
-    the one with the longer common prefix, else the earlier. A copy or another state of the page, at
-    the same path or with all of its lines, is no partner. A page without a partner loses no line.
+    Blocks are joined by empty lines, with references decoded and white space collapsed. A line goes
+    if it is in the longest common subsequence with the page's partner. That is its neighbour in the
+    host's order of paths, the one with the longer common prefix, else the earlier. A copy or
+    another state of the page, at the same path or with all of its lines, is no partner.
+
+    Differencing cannot see an advert that changes from page to page, and takes a paragraph that two
+    articles share for the template's. With ``trust_markup``, what a page declares to be furniture
+    or article settles those cases; see ``page_lines``.
 
     Null html is empty, and a null URL or one without a host has no partner. Ids play no role, and
     repeated rows get the same text. Other columns are ignored, and no rows give no rows.
     """
+
+    def parse(htmls: pa.Array) -> list:
+        return [[page_lines(html or "", trust_markup) for html in htmls.to_pylist()]]
+
     schema = "lines array<struct<text: string, is_declared: boolean>>"
     host = F.lower(F.regexp_extract("url", _URL, 1))
-    parsed = map_column(pages, "html", ["page_id", "url"], _parse, schema).withColumns(
+    parsed = map_column(pages, "html", ["page_id", "url"], parse, schema).withColumns(
         {"host": host, "page": F.xxhash64(host, "lines")}
     )
     with stepwise(pages.sparkSession) as scope:
@@ -65,10 +72,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     )
 
 
-def _parse(pages: pa.Array) -> list:
-    return [[page_lines(html or "") for html in pages.to_pylist()]]
-
-
 def _difference(batch: pa.RecordBatch) -> list:
     return [batch["page"], [_shared_lines(page) for page in batch.to_pylist()]]
 

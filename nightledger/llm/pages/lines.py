@@ -49,18 +49,19 @@ class Line(NamedTuple):
 class _Element(NamedTuple):
     tag: str
     block: str
-    zone: int
-    is_furniture: bool
-    is_link: bool
+    zone: int = _PAGE
+    is_furniture: bool = False
+    is_link: bool = False
 
 
-def page_lines(html: str) -> list[Line]:
+def page_lines(html: str, trust_markup: bool = True) -> list[Line]:
     """The lines of the page's articles; without any, of its <main>; without that, of all of it.
 
-    Outside articles, a line that consists only of links is a menu entry. Markup may be broken: an
-    end tag closes all that is open within its element, and is ignored if it has none.
+    Outside articles, a line that consists only of links is a menu entry. Without ``trust_markup``
+    all lines come back, and none is declared. Markup may be broken: an end tag closes all that is
+    open within its element, and is ignored if it has none.
     """
-    stack, open_tags = [_Element("", "", _PAGE, False, False)], Counter()
+    stack, open_tags = [_Element("", "")], Counter()
     zones: list[list[Line]] = [[], [], []]
     pending: list[tuple[str, _Element]] = []
 
@@ -90,7 +91,8 @@ def page_lines(html: str) -> list[Line]:
         if closing:
             close(tag)
         elif tag and tag not in _VOID and not attributes.endswith((" /", '"/', "'/")):
-            stack.append(_enter(stack[-1], tag, attributes))
+            entered = _enter(stack[-1], tag, attributes)
+            stack.append(entered if trust_markup else _Element(tag, entered.block))
             open_tags[tag] += 1
     end_line()
     return zones[_ARTICLE] or zones[_MAIN] or zones[_PAGE]

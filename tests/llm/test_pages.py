@@ -20,10 +20,10 @@ from tests.llm.samples import bag, prose, with_clashes
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 
 
-def extracted(spark, rows):
+def extracted(spark, rows, **options):
     records = [dict(zip(PAGES.names, row, strict=True)) for row in rows]
     pages = with_clashes(spark, pa.Table.from_pylist(records, PAGES))
-    return bag(extract_main_text(pages), "page_id", "text")
+    return bag(extract_main_text(pages, **options), "page_id", "text")
 
 
 def unmarked_page(section, *blocks):
@@ -102,6 +102,12 @@ def test_copies_and_declared_articles_keep_their_text(spark):
     ]
 
 
+def test_differencing_alone_needs_no_honest_markup(spark):
+    page = "<article><p>Welcome</p></article><nav><a href=/>Home</a></nav><aside>Story {}</aside>"
+    rows = [(at, f"http://a.example/{at}", page.format(at)) for at in (1, 2)]
+    assert sorted(extracted(spark, rows, trust_markup=False)) == [(1, "Story 1"), (2, "Story 2")]
+
+
 def test_odd_rows(spark):
     long = {name: [f"{name} {at}" for at in range(60_000)] for name in "ab"}
     rows = [(None, None, None), (1, "no url", "x"), (1, None, "x<p>y"), (2, "http://h/", "")]
