@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # Session setting: true promises that no other process publishes to the same warehouse.
 SINGLE_WRITER = "spark.nightledger.singleWriter"
 
+# Options for a folder whose completeness is known otherwise, which saves a file per write.
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 # The file systems on which a rename is atomic and refuses an existing target.
 _EXCLUSIVE_RENAMES = ("hdfs", "webhdfs", "swebhdfs", "abfs", "abfss")
 

@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.storage.files import FileSystem, TemporaryFolder, literal_path
+from nightledger.storage.files import NO_MARKER, FileSystem, TemporaryFolder, literal_path
 
 
 class ScratchScope:
@@ -61,7 +61,7 @@ def temporary_folder(spark: SparkSession, label: str) -> str:
 
 def _write_copy(rows: DataFrame, label: str, scope: ScratchScope | None) -> DataFrame:
     folder = _new_folder(rows.sparkSession, label, scope)
-    rows.write.parquet(folder, mode="append")
+    rows.write.options(**NO_MARKER).parquet(folder, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
 
 

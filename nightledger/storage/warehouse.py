@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nightledger.storage.files import FileSystem, literal_path
+from nightledger.storage.files import NO_MARKER, FileSystem, literal_path
 from nightledger.storage.scratch import scratch_folder
 
 _DAY_FOLDER = "day="
@@ -106,7 +106,7 @@ class Draft(Snapshot):
         """
         folder, table = self._new_folder(name), rows.drop(aside).schema
         divided = rows.withColumn("is_aside", F.isnotnull(aside)).write.partitionBy("is_aside")
-        divided.parquet(self._locate(folder))
+        divided.options(**NO_MARKER).parquet(self._locate(folder))
         kept, others = (self._subfolders(folder, f"is_aside={side}") for side in ("false", "true"))
         self.attach(name, table, kept)
         paths = (literal_path(self._locate(other)) for other in others)
@@ -158,10 +158,11 @@ class Draft(Snapshot):
         folder = self._new_folder(name)
         path = self._locate(folder)
         if day is None:
-            rows.write.parquet(path)
+            rows.write.options(**NO_MARKER).parquet(path)
             return [folder]
         # Rebalancing gives a quiet day one file and spreads a busy one over many tasks.
-        rows.withColumn("day", day).hint("rebalance", "day").write.partitionBy("day").parquet(path)
+        balanced = rows.withColumn("day", day).hint("rebalance", "day")
+        balanced.write.options(**NO_MARKER).partitionBy("day").parquet(path)
         return self._subfolders(folder, f"{_DAY_FOLDER}*")
 
     def _new_folder(self, name: str) -> str:
