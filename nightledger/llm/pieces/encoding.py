@@ -13,16 +13,11 @@ from pyspark.sql import DataFrame
 from nightledger.llm.pieces.model import PieceModel
 from nightledger.llm.support.batches import map_column
 
-# Larger batches repeat more of their words, each of which is merged only once.
-_BATCH_BYTES = 4 << 20
-
 
 def encode_pieces(docs: DataFrame, model_path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The ``ids`` of each ``text``, without begin or end ids. A null or empty text has none."""
     model = PieceModel(model_path)
-    return map_column(
-        docs, "text", keep, lambda texts: [model.encode(texts)], "ids array<int>", _BATCH_BYTES
-    )
+    return map_column(docs, "text", keep, lambda texts: [model.encode(texts)], "ids array<int>")
 
 
 def decode_pieces(
@@ -43,4 +38,4 @@ def encode_and_decode(
         ids = model.encode(texts)
         return [ids, model.decode(ids)]
 
-    return map_column(docs, "text", keep, both_ways, "ids array<int>, decoded string", _BATCH_BYTES)
+    return map_column(docs, "text", keep, both_ways, "ids array<int>, decoded string")

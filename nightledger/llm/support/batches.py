@@ -19,11 +19,9 @@ BATCH_BYTES = 2 << 20
 BatchFunction = Callable[[pa.RecordBatch], Sequence[np.ndarray | pa.Array | list]]
 
 
-def map_batches(
-    rows: DataFrame, compute: BatchFunction, schema: str | StructType, limit: int = BATCH_BYTES
-) -> DataFrame:
-    """Apply ``compute`` to batches that exceed ``limit`` bytes by at most one row."""
-    return _map(rows, lambda batches: by_bytes(batches, limit), compute, schema)
+def map_batches(rows: DataFrame, compute: BatchFunction, schema: str | StructType) -> DataFrame:
+    """Apply ``compute`` to batches that exceed ``BATCH_BYTES`` by at most one row."""
+    return _map(rows, lambda batches: by_bytes(batches, BATCH_BYTES), compute, schema)
 
 
 def map_groups(
@@ -47,24 +45,26 @@ def map_column(
     keep: Sequence[str],
     compute: Callable[[pa.Array], Sequence],
     schema: str,
-    limit: int = BATCH_BYTES,
 ) -> DataFrame:
     """For each row, the columns to ``keep`` and those that ``compute`` makes from one column.
 
-    A computed column replaces a kept one of its name. Text reaches ``compute`` as valid UTF-8.
+    A computed column replaces a kept one of its name. If the one column is text, bytes that are no
+    UTF-8 become U+FFFD, also where it is kept.
     """
     made = StructType.fromDDL(schema)
     kept = [name for name in keep if name.lower() not in made.names]
-    quoted = ["`{}`".format(name.replace("`", "``")) for name in kept]
+    sent = list(dict.fromkeys([column, *kept]))
+    quoted = ["`{}`".format(name.replace("`", "``")) for name in sent[1:]]
     is_text = dict(rows.dtypes)[column] in ("string", "void")
     source = F.make_valid_utf8(F.col(column).cast("string")) if is_text else F.col(column)
-    given = rows.select(source, *quoted).toDF(*(f"given_{at}" for at in range(len(kept) + 1)))
-    fields = StructType([*given.schema.fields[1:], *made.fields])
+    given = rows.select(source, *quoted).toDF(*(f"given_{at}" for at in range(len(sent))))
+    places = [sent.index(name) for name in kept]
+    fields = StructType([*(given.schema[at] for at in places), *made.fields])
 
     def extend(batch: pa.RecordBatch) -> list:
-        return [*batch.columns[1:], *compute(batch.column(0))]
+        return [*batch.select(places).columns, *compute(batch.column(0))]
 
-    return map_batches(given, extend, fields, limit).toDF(*kept, *made.names)
+    return map_batches(given, extend, fields).toDF(*kept, *made.names)
 
 
 def as_numpy(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
@@ -106,6 +106,8 @@ def _map(
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches):
             yield pa.RecordBatch.from_arrays(list(compute(batch)), schema=arrow_schema)
+        # The worker may now wait a long time for its next task.
+        pa.default_memory_pool().release_unused()
 
     task.__name__ = getattr(compute, "func", compute).__name__
     return rows.mapInArrow(task, fields)
