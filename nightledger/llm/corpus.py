@@ -9,6 +9,8 @@ from nightledger.storage.files import literal_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+_LOCATORS_PER_WORD, _MAX_FILTER_WORDS = 4, 1 << 22
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
@@ -33,8 +35,18 @@ def lowest_locator(column: str = "locator") -> Column:
 
 
 def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add the ``text`` to each row of ``wanted``, whose ``locator``s must be distinct."""
-    return docs.select(locator(), "text").join(wanted, "locator").dropDuplicates(["locator"])
+    """Add the ``text`` to each row of the stored ``wanted``, whose ``locator``s must be distinct.
+
+    A blocked Bloom filter keeps most other texts out of the shuffle. It has a fixed ceiling on its
+    size, beyond which it merely lets more of them through.
+    """
+    words = min(wanted.count() // _LOCATORS_PER_WORD + 1, _MAX_FILTER_WORDS)
+    word = F.pmod(F.xxhash64("locator"), words)
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, locator))" for seed in range(3)))
+    sieve = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
+    likely = docs.select(locator(), "text").join(F.broadcast(sieve), passes, "left_semi")
+    return likely.join(wanted, "locator").dropDuplicates(["locator"])
 
 
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -68,6 +68,7 @@ def _impostors(rows: DataFrame, docs: DataFrame, history: DataFrame) -> DataFram
     """The ``locator``s whose text, given as ``variant``, is not that of their digest's model."""
     claims = rows.where("locator != model").select("locator", "model").distinct()
     wanted = claims.select(F.explode(F.array("locator", "model")).alias("locator")).distinct()
+    wanted = materialize(wanted, "wanted")
     texts = materialize(fetch_texts(docs, wanted), "texts")
     earlier = materialize(wanted.join(texts, "locator", "left_anti"), "earlier")
     models = texts.unionByName(fetch_texts(history, earlier)).toDF("model", "model_text")
