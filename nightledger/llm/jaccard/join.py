@@ -15,7 +15,7 @@ from nightledger.llm.support.arrays import offsets_of, ranges, run_offsets, segm
 from nightledger.llm.support.batches import as_numpy, map_groups
 from nightledger.llm.support.links import link_groups
 from nightledger.llm.support.steps import stepwise
-from nightledger.llm.support.tiles import TILE, deal_tiles
+from nightledger.llm.support.tiles import TILE, across_families, deal_tiles
 from nightledger.operators.lookups import lookup
 from nightledger.storage.scratch import materialize
 
@@ -70,27 +70,10 @@ def _around_anchors(near: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def _across_groups(near: DataFrame, groups: DataFrame) -> DataFrame:
-    """The comparisons that can still unite two groups.
-
-    A neighbourhood's largest group is its core, within which nothing is left to learn. Probing
-    strays meet all members, and the core's probing members meet the strays.
-    """
+    """The comparisons that can still unite two groups."""
     members = near.where("node != anchor").join(groups, "node", "left")
-    members = materialize(members.withColumn("component", F.coalesce("component", "node")), "near")
-    cores = (
-        members.groupBy("anchor", "component")
-        .count()
-        .groupBy("anchor")
-        .agg(F.max(F.struct("count", "component"))["component"], F.count("*"))
-        .toDF("anchor", "core", "components")
-        .where("components > 1")
-    )
-    sides = """inline(array(
-        struct(2 * anchor AS `group`, probes AND component != core AS on_left, true AS on_right),
-        struct(2 * anchor + 1 AS `group`, probes AND component = core AS on_left,
-               component != core AS on_right)))"""
-    mixed = lookup(members, cores, "anchor", "inner")
-    return mixed.selectExpr("node", "weight", sides).where("on_left OR on_right")
+    members = members.withColumn("family", F.coalesce("component", "node"))
+    return across_families(materialize(members, "near"))
 
 
 def _verify(tiles: DataFrame, width: int, bands: Bands) -> DataFrame:

@@ -8,6 +8,29 @@ from nightledger.operators.lookups import lookup
 TILE = ("group", "tile")
 
 
+def across_families(members: DataFrame) -> DataFrame:
+    """Give sides to ``members (anchor, node, weight, family, probes)``, for ``deal_tiles``.
+
+    Within a family nothing is left to learn. So the largest family around an anchor, its core, is
+    never compared with itself: in the group ``2 * anchor`` the probing strays meet all members, and
+    in the next the core's probing members meet the strays.
+    """
+    cores = (
+        members.groupBy("anchor", "family")
+        .count()
+        .groupBy("anchor")
+        .agg(F.max(F.struct("count", "family"))["family"], F.count("*"))
+        .toDF("anchor", "core", "families")
+        .where("families > 1")
+    )
+    sides = """inline(array(
+        struct(2 * anchor AS `group`, probes AND family != core AS on_left, true AS on_right),
+        struct(2 * anchor + 1 AS `group`, probes AND family = core AS on_left,
+               family != core AS on_right)))"""
+    mixed = lookup(members, cores, "anchor", "inner")
+    return mixed.selectExpr("node", "weight", sides).where("on_left OR on_right")
+
+
 def deal_tiles(members: DataFrame, capacity: int) -> DataFrame:
     """Deal ``members (group, node, weight, on_left, on_right)`` into the ``tile``s of their group.
 
