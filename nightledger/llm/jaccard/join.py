@@ -21,7 +21,7 @@ from nightledger.storage.scratch import materialize
 
 
 def jaccard_groups(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_shingles: int = 250_000
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_shingles: int = 100_000
 ) -> DataFrame:
     """For every row its ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``locator``.
 
