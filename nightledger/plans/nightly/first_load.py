@@ -44,7 +44,7 @@ def warehouse_initial_load(
     with warehouse.update() as draft:
         create_tables(draft)
         before, lines = draft.bookmark(), sort_lines(files["transaction_lines"])
-        load_day(draft, ExportedSource(tables), lines, files, midnight(day))
+        load_day(draft, ExportedSource(tables), lambda: (lines, midnight(day)), files.get)
         record_night(draft, day, midnight(day))
         record_run(draft, before)
     return table_status(warehouse.snapshot()).drop("live_rows")
