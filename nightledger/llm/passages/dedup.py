@@ -32,7 +32,7 @@ from nightledger.llm.support.shared_keys import Records, shared_keys
 from nightledger.llm.support.steps import stepwise
 from nightledger.operators.lookups import lookup
 from nightledger.operators.rows import scalar
-from nightledger.storage.scratch import materialize
+from nightledger.storage.scratch import materialize, scratch_scope
 
 _LAST_POSITION = 2**63 - 1
 _BYTES_PER_SORT = 1 << 20
@@ -80,10 +80,10 @@ def remove_repeated_passages(
         copies = copies.where("position > first").selectExpr(*_DOCUMENT, "0 AS start", "end")
 
         expected = int((scalar(sized, F.sum("end")) or 0) / mean_run(length))
-        marks = _shared_runs(texts.select("owner", "text"), length, expected, windows_per_key)
-        marked = texts.select(*_DOCUMENT, "text").join(
-            materialize(firsts.drop("digest").join(marks, "owner"), "marks"), _DOCUMENT
-        )
+        with scratch_scope() as marking:
+            marks = _shared_runs(texts.select("owner", "text"), length, expected, windows_per_key)
+            marks = marking.outlive(firsts.drop("digest").join(marks, "owner"), "marks")
+        marked = texts.select(*_DOCUMENT, "text").join(marks, _DOCUMENT)
         found = _search(_cut_pieces(marked.dropDuplicates(_DOCUMENT), length), length)
         spans = found.unionByName(copies).groupBy(*_DOCUMENT)
         spans = spans.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
