@@ -52,14 +52,14 @@ class _Pieces(NamedTuple):
 
 
 def remove_repeated_passages(
-    docs: DataFrame, length: int = 50, windows_per_key: int = 100_000
+    docs: DataFrame, length: int = 50, bytes_per_key: int = 256 << 10
 ) -> DataFrame:
     """Cut every byte covered by ``length`` bytes that also occur in a document with a smaller id.
 
     Returns for every row its ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed ``spans``
     as byte offsets, and the ``remaining`` bytes, which may end within a character. Texts are judged
-    as they came, and what a document only repeats within itself stays. A key with more than
-    ``windows_per_key`` windows is spread over tasks; that never affects a result.
+    as they came, and what a document only repeats within itself stays. A key that would gather
+    more than ``bytes_per_key`` is spread over tasks; that never affects a result.
 
     A null text is empty. Null ids come after all others. Rows with the same id take nothing from
     each other. Other columns are ignored, and no rows give no rows.
@@ -81,7 +81,7 @@ def remove_repeated_passages(
 
         expected = int((scalar(sized, F.sum("end")) or 0) / mean_run(length))
         with scratch_scope() as marking:
-            marks = _shared_runs(texts.select("owner", "text"), length, expected, windows_per_key)
+            marks = _shared_runs(texts.select("owner", "text"), length, expected, bytes_per_key)
             marks = marking.outlive(firsts.drop("digest").join(marks, "owner"), "marks")
         marked = texts.select(*_DOCUMENT, "text").join(marks, _DOCUMENT)
         found = _search(_cut_pieces(marked.dropDuplicates(_DOCUMENT), length), length)
@@ -94,7 +94,7 @@ def remove_repeated_passages(
     return map_batches(judged, _remove_spans, schema)
 
 
-def _shared_runs(texts: DataFrame, length: int, expected: int, windows_per_key: int) -> DataFrame:
+def _shared_runs(texts: DataFrame, length: int, expected: int, bytes_per_key: int) -> DataFrame:
     """For each text, the keys that other texts have too: ``plain`` ones, and ``crowded`` ones."""
 
     def keys(batch: pa.RecordBatch) -> Records:
@@ -103,8 +103,8 @@ def _shared_runs(texts: DataFrame, length: int, expected: int, windows_per_key:
         return {"key": runs.keys, "owner": owners, "windows": runs.windows}
 
     shared = materialize(shared_keys(texts, keys, expected, {"windows": "int"}), "keys")
-    crowds = shared.groupBy("key").agg(F.sum("windows").alias("crowd"))
-    crowds = materialize(crowds.where(F.col("crowd") > windows_per_key), "crowds")
+    crowds = shared.groupBy("key").agg(F.sum(F.col("windows") + length).alias("crowd"))
+    crowds = materialize(crowds.where(F.col("crowd") > bytes_per_key), "crowds")
     return (
         shared.join(crowds, "key", "left")
         .groupBy("owner")

@@ -46,8 +46,8 @@ def test_longest_previous_factors_equal_their_definition(text, depth):
     ]
 
 
-@pytest.mark.parametrize(("length", "windows_per_key"), [(50, 100_000), (50, 60), (7, 500)])
-def test_removal_equals_brute_force(spark, length, windows_per_key):
+@pytest.mark.parametrize(("length", "bytes_per_key"), [(50, 256 << 10), (50, 250), (7, 2000)])
+def test_removal_equals_brute_force(spark, length, bytes_per_key):
     chance = random.Random(0)
     passages = [prose(seed, 60, "bb")[:size] for seed, size in enumerate(range(40, 64))]
     texts = [
@@ -57,7 +57,7 @@ def test_removal_equals_brute_force(spark, length, windows_per_key):
     texts += [edited(chance, prose(1, 6000), 40) for _ in range(4)] + [passages[-1]] * 30
     texts += ["x" * 49, "x" * 49, "x" * 50, "x" * 5000, "y" * 30, "y" * 30, prose(2, 30) * 2]
     rows = list(zip(chance.sample(range(len(texts)), len(texts)), texts, strict=True))
-    found = remove_repeated_passages(documents(spark, rows), length, windows_per_key)
+    found = remove_repeated_passages(documents(spark, rows), length, bytes_per_key)
     assert results(found) == Counter(brute_force(rows, length))
 
 
