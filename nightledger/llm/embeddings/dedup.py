@@ -1,10 +1,11 @@
 """Grouping embeddings that point nearly the same way."""
 
 from itertools import pairwise
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.llm.embeddings.polytopes import PolytopeHashing
@@ -13,13 +14,15 @@ from nightledger.llm.support.batches import as_numpy, map_groups
 from nightledger.llm.support.links import link_groups, lowest_connected
 from nightledger.llm.support.shared_keys import Records, shared_keys
 from nightledger.llm.support.steps import stepwise
-from nightledger.llm.support.tiles import TILE, deal_tiles
+from nightledger.llm.support.tiles import TILE, across_families, deal_tiles
 from nightledger.operators.lookups import lookup
 from nightledger.storage.scratch import materialize
 
 _IS_COMPARABLE = """label IS NOT NULL
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('Infinity'))
     AND exists(vector, x -> x != 0)"""
+# Squared lengths that are safe from overflow and underflow, and a margin for a cosine's rounding.
+_PRECISE_SQUARES, _ROUNDING = (1e-200, 1e200), 1e-9
 
 
 def embedding_groups(
@@ -52,7 +55,9 @@ def embedding_groups(
         nodes = nodes.withColumn("space", F.xxhash64("label", F.size("vector")))
         nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
         near = materialize(_neighbourhoods(nodes, hashing or PolytopeHashing()), "near")
-        found = materialize(_verify(near, nodes, threshold, tile_vectors), "links")
+        details = materialize(_with_families(near, nodes, threshold), "details")
+        verified = _verify(near, details, threshold, tile_vectors)
+        found = materialize(verified.unionByName(_within_families(details)), "links")
 
         counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         groups = link_groups(found.select("node", "other")).join(counts, "node")
@@ -73,7 +78,7 @@ def embedding_groups(
 
 
 def _neighbourhoods(nodes: DataFrame, hashing: PolytopeHashing) -> DataFrame:
-    """Memberships ``(group, node)``. A group unites the buckets with the same lowest visitor."""
+    """Memberships ``(anchor, node)``, which unite the buckets with the same lowest visitor."""
 
     def visits(batch: pa.RecordBatch) -> Records:
         numbers, spaces = as_numpy(batch, "owner", "space")
@@ -92,11 +97,46 @@ def _neighbourhoods(nodes: DataFrame, hashing: PolytopeHashing) -> DataFrame:
     shared = shared_keys(vectors, visits, expected, {"is_probe": "boolean"}, "is_probe")
     shared = materialize(shared.withColumnRenamed("owner", "node"), "visits")
     buckets = shared.groupBy("key").agg(F.min("node"), F.every("is_probe"))
-    inhabited = buckets.toDF("key", "group", "is_empty").where("NOT is_empty")
-    return lookup(shared, inhabited, "key", "inner").select("group", "node").distinct()
+    inhabited = buckets.toDF("key", "anchor", "is_empty").where("NOT is_empty")
+    return lookup(shared, inhabited, "key", "inner").select("anchor", "node").distinct()
 
 
-def _verify(near: DataFrame, nodes: DataFrame, threshold: float, tile_vectors: int) -> DataFrame:
+def _with_families(near: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """The candidates with all their ``anchors``, and their ``family``.
+
+    Vectors within half the threshold's angle of their lowest anchor are all linked with each other,
+    by the triangle inequality, and form its family. Any other vector has a negative one of its own.
+    """
+
+    def dot(one: str, other: str) -> Column:
+        return F.expr(f"aggregate(zip_with({one}, {other}, (x, y) -> x * y), 0D, (s, x) -> s + x)")
+
+    squares = [dot(name, name) for name in ("vector", "centre")]
+    precise = [F.when(square.between(*_PRECISE_SQUARES), F.sqrt(square)) for square in squares]
+    half_angle_cosine = sqrt((1 + threshold) / 2) + _ROUNDING
+    is_close = dot("vector", "centre") >= half_angle_cosine * precise[0] * precise[1]
+    family = F.when(F.expr("space = centre_space") & is_close, F.col("anchor"))
+
+    anchored = near.groupBy("node").agg(
+        F.collect_list("anchor").alias("anchors"), F.min("anchor").alias("anchor")
+    )
+    centres = nodes.selectExpr("node AS anchor", "vector AS centre", "space AS centre_space")
+    return (
+        lookup(nodes.join(anchored, "node"), centres, "anchor")
+        .withColumn("family", family.otherwise(-1 - F.col("node")))
+        .select("node", "space", "copies", "vector", "anchors", "family")
+    )
+
+
+def _within_families(details: DataFrame) -> DataFrame:
+    """What ``_verify`` would find within families, at a cost that is linear in their size."""
+    members = details.where("family >= 0")
+    sizes = members.groupBy("family").agg(F.sum("copies").alias("size"))
+    counted = lookup(members, sizes, "family")
+    return counted.selectExpr("node", "family AS other", "size - copies AS n_links")
+
+
+def _verify(near: DataFrame, details: DataFrame, threshold: float, tile_vectors: int) -> DataFrame:
     """Per tile, each linked ``node`` with its ``n_links`` there and an ``other`` of its group."""
 
     def verify(batch: pa.RecordBatch) -> list:
@@ -110,28 +150,27 @@ def _verify(near: DataFrame, nodes: DataFrame, threshold: float, tile_vectors: i
         linked = labels >= 0
         return [numbers[linked], numbers[labels[linked]], n_links[linked]]
 
-    members = near.selectExpr("*", "1 AS weight", "true AS on_left", "true AS on_right")
-    groups = near.groupBy("node").agg(F.collect_list("group").alias("groups"))
-    details = groups.join(nodes.select("node", "space", "copies", "vector"), "node")
-    tiles = deal_tiles(members, tile_vectors).join(details, "node")
+    members = details.selectExpr("node", "family", "1 AS weight", "true AS probes")
+    sides = materialize(across_families(near.join(members, "node")), "sides")
+    tiles = deal_tiles(sides, tile_vectors).join(details, "node")
     return map_groups(tiles, [*TILE, "space"], verify, "node long, other long, n_links long")
 
 
 def _links(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The linked rows of a tile. A pair counts only in the lowest group that holds both."""
+    """The linked rows of different families. A pair counts only at its lowest common anchor."""
     vectors = _matrix(tile["vector"])
     left, right = map(np.flatnonzero, as_numpy(tile, "on_left", "on_right"))
     lengths = np.sqrt((vectors * vectors).sum(axis=1))
     cosines = vectors[left] @ vectors[right].T / np.outer(lengths[left], lengths[right])
     is_link = np.zeros((len(tile), len(tile)), bool)
-    is_link[np.ix_(left, right)] = cosines >= threshold
-    np.fill_diagonal(is_link, False)
+    family = tile["family"].to_numpy()
+    is_link[np.ix_(left, right)] = (cosines >= threshold) & (family[left, None] != family[right])
     if is_link.any():
-        groups = tile["groups"].flatten().to_numpy()
-        rows = owners_of(np.diff(list_offsets(tile["groups"])))
-        lower = np.flatnonzero(groups < tile["group"][0].as_py())
-        lower = lower[np.argsort(groups[lower])]
-        for start, end in pairwise(run_offsets(groups[lower])):
+        anchors = tile["anchors"].flatten().to_numpy()
+        rows = owners_of(np.diff(list_offsets(tile["anchors"])))
+        lower = np.flatnonzero(anchors < tile["group"][0].as_py() // 2)
+        lower = lower[np.argsort(anchors[lower])]
+        for start, end in pairwise(run_offsets(anchors[lower])):
             if end - start > 1:
                 is_link[np.ix_(rows[lower[start:end]], rows[lower[start:end]])] = False
     return np.nonzero(is_link)

@@ -47,7 +47,8 @@ def test_hashing_keeps_unrelated_vectors_apart():
 def test_groups_and_counts_equal_brute_force(spark):
     chance = np.random.default_rng(1)
     centres = unit(chance.normal(size=(150, 64)))
-    crowd = turned(chance, centres[[0] * 300], 0.966)
+    spreads = {0: 0.966, 1: 0.9912, 2: 0.999}
+    crowd = np.vstack([turned(chance, centres[[at] * 200], own) for at, own in spreads.items()])
     vectors = np.vstack([centres, crowd, *(turned(chance, centres, c) for c in (0.9299, 0.94, 1))])
     vectors *= chance.choice([1, 0.01, 7], (len(vectors), 1))
     ids, labels = chance.permutation(len(vectors)).tolist(), chance.random(len(vectors)) < 0.2
