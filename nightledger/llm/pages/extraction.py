@@ -20,6 +20,8 @@ from nightledger.storage.scratch import materialize
 
 # The host and the path of a URL.
 _URL = r"^\s*(?:[^:/?#]+:)?//(?:[^/?#]*@)?([^/?#:]*)[^/?#]*([^?#]*)"
+# Aligning a page is far more work than sorting a row, so a busy host is cut into short slices.
+_PAGE_COST = 100
 
 
 def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
@@ -60,6 +62,7 @@ def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
             ["host"],
             ["path", "page"],
             {"before": (seen, -1), "after": (seen, 1)},
+            row_cost=_PAGE_COST,
         )
         shared = map_batches(paired, _difference, "page long, shared array<int>")
         shared = scope.outlive(shared.where("size(shared) > 0"), "shared")
