@@ -1,6 +1,6 @@
 """The corpus tables, and how their rows are told apart when ids are null or repeated."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -65,9 +65,9 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def whole_row() -> Column:
-    """All columns as one, ``row``, so that none of them can clash with a working column."""
-    return F.struct("*").alias("row")
+def whole_row(keep: Sequence[str] = ("*",)) -> Column:
+    """The columns to keep as one, ``row``, so that none of them can clash with a working column."""
+    return F.struct(*keep).alias("row")
 
 
 def unpack_row(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:

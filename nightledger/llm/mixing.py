@@ -4,6 +4,8 @@ Documents are counted by exact length. A subset-sum over those counts tells how
 each length meet the budget, and a seeded order tells which.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -41,8 +43,9 @@ def mix_sources(
     share: float = 1.0,
     max_repeats: int = 3,
     seed: int = 0,
+    keep: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target``, ``copies`` and ``taken`` to every document.
+    """The columns to ``keep``, with ``size``, ``source_size``, ``target``, ``copies``, ``taken``.
 
     The sources divide ``share`` of all sizes by ``weights (source, weight)``. No target exceeds
     ``max_repeats`` times its source; the excess goes to the others by weight. A source is taken
@@ -51,12 +54,12 @@ def mix_sources(
 
     Null is a source like any other, and a source without a weight gets nothing. A document of size
     0 or null is taken only with its whole source. Repeated rows and null ids count as documents of
-    their own. Other columns are kept, unless a result has their name. No rows give no rows.
+    their own. A result replaces a kept column of its name. No rows give no rows.
     """
     size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
     ticket = F.xxhash64(F.lit(seed), "doc_id", "text")
     sized = docs.select(
-        whole_row(),
+        whole_row(keep),
         F.struct("source").alias("origin"),
         size.alias("size"),
         F.pmod(ticket, _CELLS).alias("cell"),

@@ -34,7 +34,8 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many of each document's words a mix of the corpus's own size takes."""
     docs = read_table(spark, data_dir, "documents")
-    mixed = mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS), share=1.0, max_repeats=3)
+    weights = repeating_weights(docs, SOURCE_WEIGHTS)
+    mixed = mix_sources(docs, weights, share=1.0, max_repeats=3, keep=["doc_id"])
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 

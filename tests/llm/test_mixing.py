@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import product
 
@@ -6,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from nightledger.llm.corpus import read_table
 from nightledger.llm.mixing import apply_mix, fit_budget, mix_sources, repeating_weights
 from nightledger.llm.queries import source_mix
 from tests.llm.samples import documents
@@ -93,6 +95,13 @@ def test_no_rows(no_docs):
     assert mix_sources(no_docs, repeating_weights(no_docs, (1,))).collect() == []
 
 
-def test_the_query_shuffles_no_text(spark, small_bank):
-    plan = source_mix(spark, small_bank)._jdf.queryExecution().optimizedPlan().toString()
-    assert "text" not in plan.partition("Join")[0]
+def test_the_query_meets_its_targets_and_shuffles_no_text(spark, small_bank):
+    mixed = source_mix(spark, small_bank)
+    plan = mixed._jdf.queryExecution().optimizedPlan().toString()
+    assert "text#" not in plan.partition("Join")[0] and not re.search(r"struct\([^)]*text#", plan)
+
+    found = mixed.join(read_table(spark, small_bank, "documents"), "doc_id").collect()
+    taken, longest = totals(found, "taken"), max(row.size for row in found)
+    targets = expected_targets(totals(found, "size"))
+    assert {row.source: row.target for row in found} == pytest.approx(targets)
+    assert taken == pytest.approx(targets, abs=longest / 2)
