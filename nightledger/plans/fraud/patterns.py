@@ -10,6 +10,7 @@ from nightledger.functions.rules import CITY_LIMIT, GUESSING_LIMIT
 from nightledger.functions.times import interval, ticks, ticks_in
 from nightledger.functions.values import holds
 from nightledger.model import TRANSACTION_COLUMNS, TRANSACTION_ORDER
+from nightledger.operators.fills import fill_from_later
 from nightledger.operators.sequences import with_neighbours
 from nightledger.operators.time_blocks import spread_over_blocks
 from nightledger.plans import links
@@ -38,22 +39,16 @@ def amount_guessing_chains(
         )
 
     # Few rows are part of a run. Each of those learns which row ends its run.
+    ending = F.when(~F.col("retried"), F.struct(*TRANSACTION_COLUMNS))
     members = (
         rows.withColumn("retried", retried("this", "after"))
         .where(F.col("retried") | retried("before", "this"))
-        .select(*TRANSACTION_COLUMNS, "retried")
+        .select(*TRANSACTION_COLUMNS, "retried", ending.alias("ending"))
     )
-    backwards = Window.partitionBy("card_num", "block").orderBy(
-        *map(F.desc_nulls_first, TRANSACTION_ORDER)
-    )
-    ending = F.when(~F.col("retried"), F.struct(*TRANSACTION_COLUMNS, "home"))
     runs = (
-        spread_over_blocks(members, "trans_date", 2 * limit, behind=limit, ahead=timedelta())
-        .repartition("card_num", "block")
-        .withColumn("ending", F.last(ending, ignorenulls=True).over(backwards))
+        fill_from_later(materialize(members, "runs"), "card_num", TRANSACTION_ORDER, "ending")
         .where(
-            (F.col("ending.home") == F.col("block"))
-            & succeeded("ending.oper_result")
+            succeeded("ending.oper_result")
             & (F.col("ending.trans_date") - F.col("trans_date") < interval(limit))
         )
         .groupBy("ending")
