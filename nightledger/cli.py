@@ -30,7 +30,7 @@ from nightledger.sources.operational import ExportedSource, Source
 from nightledger.sources.tables import open_tables, open_warehouse
 from nightledger.storage.warehouse import Warehouse
 from nightledger.storage.watermarks import WATERMARKS
-from nightledger.streaming.inbox_watch import inbox_writer
+from nightledger.streaming.inbox_watch import polling_writer
 
 log = logging.getLogger("nightledger")
 
@@ -111,7 +111,7 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep running, and load each day as soon as its files are complete."""
-    writer = inbox_writer(_batch(spark, args))
+    writer = polling_writer(_batch(spark, args))
     writer.trigger(processingTime=args.every).start().awaitTermination()
 
 

@@ -25,16 +25,30 @@ def inbox_writer(batch: NightlyBatch) -> DataStreamWriter:
     records which days are loaded, so an arrival that is announced twice does no harm.
     """
 
-    def load_waiting_days(files: DataFrame, number: int) -> None:
+    def on_arrival(files: DataFrame, number: int) -> None:
         log.info("arrival %d brought %d files", number, files.count())
-        try:
-            for run in batch.run_backlog():
-                log.info("loaded %s", run.day)
-        except LoadRefused as refusal:
-            log.warning("waiting: %s", refusal)
+        _load_waiting_days(batch)
 
-    arrivals = _arrivals(batch.inbox)
-    return checkpointed(arrivals, batch.warehouse, "inbox").foreachBatch(load_waiting_days)
+    return checkpointed(_arrivals(batch.inbox), batch.warehouse, "inbox").foreachBatch(on_arrival)
+
+
+def polling_writer(batch: NightlyBatch) -> DataStreamWriter:
+    """Like ``inbox_writer``, but list the inbox on every trigger and act on any change in it.
+
+    A file stream announces each path only once, so it misses a file that is repaired in place or
+    sent again under its old name. A refused day is not read again while the inbox stays the same.
+    """
+    seen = None
+
+    def on_tick(tick: DataFrame, number: int) -> None:
+        nonlocal seen
+        waiting = batch.inbox.receipts(batch.inbox.deliveries())
+        if waiting != seen:
+            _load_waiting_days(batch)
+            seen = waiting
+
+    ticks = batch.inbox.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return checkpointed(ticks, batch.warehouse, "inbox_polls").foreachBatch(on_tick)
 
 
 def landing(inbox: Inbox, kind: str, warehouse: Warehouse) -> tuple[DataStreamWriter, DataFrame]:
@@ -59,6 +73,14 @@ def landing(inbox: Inbox, kind: str, warehouse: Warehouse) -> tuple[DataStreamWr
     return writer, inbox.spark.readStream.schema(SCHEMAS[kind]).parquet(f"{literal_path(landed)}/*")
 
 
+def _load_waiting_days(batch: NightlyBatch) -> None:
+    try:
+        for run in batch.run_backlog():
+            log.info("loaded %s", run.day)
+    except LoadRefused as refusal:
+        log.warning("waiting: %s", refusal)
+
+
 def _arrivals(inbox: Inbox) -> DataFrame:
     """A stream of the ``path`` of each new file. Contents are not read."""
     return (
