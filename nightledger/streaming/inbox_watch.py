@@ -42,7 +42,7 @@ def polling_writer(batch: NightlyBatch) -> DataStreamWriter:
 
     def on_tick(tick: DataFrame, number: int) -> None:
         nonlocal seen
-        waiting = batch.inbox.receipts(batch.inbox.deliveries())
+        waiting = batch.inbox.waiting_files()
         if waiting != seen:
             _load_waiting_days(batch)
             seen = waiting
