@@ -14,6 +14,7 @@ from nightledger.model import OPEN_END, Entity
 from nightledger.operators.lookups import having_key, lacking_key, lookup
 from nightledger.operators.rows import stack
 from nightledger.operators.versions import current_versions, is_live, is_open
+from nightledger.storage.scratch import materialize
 
 
 def open_from(start: Column, deleted: bool = False) -> tuple[Column, Column, Column]:
@@ -44,6 +45,8 @@ def apply_changes(
     A change counts whether or not a value differs. The history is joined once, to both at a time.
     """
     events = changes.join(vanished.withColumn("marked", F.lit(True)), entity.key, "full")
+    # Stored first, so that Spark leaves the history where it is if the events are few.
+    events = materialize(events, "events")
     stored = lookup(history, events.select(entity.key, "change_ts", "marked"), entity.key)
     added = events.where(F.isnotnull("change_ts")).select(
         entity.key, *entity.attributes, *open_from(F.col("change_ts")), "marked"
