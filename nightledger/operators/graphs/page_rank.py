@@ -1,13 +1,17 @@
 """Scores that spread along weighted ties."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.lookups import lookup
+from nightledger.operators.rows import stack
+from nightledger.session import tasks_for
 from nightledger.storage.scratch import materialize
 
-# The steps between two writes form one query, in which the ties are shuffled only once.
-_STEPS_PER_WRITE = 5
+_SIDES = ("left", "right")
+_TIES_PER_TASK = 2_000_000
+# A node's ties are divided into lots of about this weight, so that a hub is spread over tasks.
+_WEIGHT_PER_LOT = 20_000
 
 
 def spread_scores(
@@ -15,39 +19,84 @@ def spread_scores(
 ) -> tuple[DataFrame, DataFrame]:
     """Personalised PageRank on a two-sided graph, for a fixed number of steps.
 
-    ``ties`` has the columns ``left, right, weight``; ``seeds`` has ``node, base`` for every node
-    on the left. Returns ``node, score`` for the left side and for the right.
+    ``ties`` is a stored table of ``left, right, weight``, whose weights are counts; ``seeds`` has
+    ``node, base`` for every node on the left. Returns ``node, score`` for the left side and for
+    the right.
 
-    A side's scores depend only on the other side's scores of the step before. So each join carries
-    two consecutive steps across in one direction, rather than one step in both.
+    What restarts at one step travels just as what restarted at any other. So the base is passed
+    on alone, from side to side, and a node's score is a weighted sum of all that reached it. The
+    ties are partitioned once per direction and stay put; only the scores move.
     """
-    directions = [_shares(ties, "left", "right"), _shares(ties, "right", "left")]
-    restart = (1 - damping) * F.col("base")
-    restarts = seeds.select("node", restart.alias("score"), restart.alias("next_score"))
-    restarts = restarts.where("score != 0")
-
-    def cross(scores: DataFrame, step: int) -> DataFrame:
-        # Hashing the scores, one row per node, saves sorting the ties at every step.
-        passed = lookup(directions[step % 2], scores.hint("shuffle_hash"), "node").select(
-            F.col("target").alias("node"),
-            *((damping * F.col("share") * F.col(s)).alias(s) for s in ("score", "next_score")),
-        )
-        received = passed.unionByName(restarts) if step % 2 else passed
-        return received.groupBy("node").agg(*(F.sum(s).alias(s) for s in ("score", "next_score")))
-
-    scores = seeds.select("node", F.col("base").alias("score"), restart.alias("next_score"))
-    for step in range(steps - 1):
-        scores = cross(scores, step)
-        if (steps - 2 - step) % _STEPS_PER_WRITE == 0:
-            scores = materialize(scores, "scores")
-    this_side = scores.selectExpr("node", "next_score AS score")
-    far_side = cross(scores, steps - 1).select("node", "score")
-    return (this_side, far_side) if steps % 2 else (far_side, this_side)
-
-
-def _shares(ties: DataFrame, origin: str, target: str) -> DataFrame:
-    """The part of its score that each ``node`` on one side passes to each ``target``."""
-    outgoing = ties.select(F.col(origin).alias("node"), F.col(target).alias("target"), "weight")
-    totals = outgoing.groupBy("node").agg(F.sum("weight").alias("total"))
-    shares = lookup(outgoing, totals, "node")
-    return materialize(shares.selectExpr("node", "target", "weight / total AS share"), "shares")
+    nodes = [_numbered(ties, side) for side in _SIDES]
+    tasks = tasks_for(ties, _TIES_PER_TASK)
+    for side, of_side in zip(_SIDES, nodes, strict=True):
+        numbers = of_side.toDF(side, f"{side}_id", f"{side}_total")
+        ties = lookup(ties, numbers.hint("shuffle_hash"), side).drop(side)
+    ties = materialize(ties, "ties")
+
+    start = nodes[0].join(seeds.where("base != 0"), "node")
+    reached = [start.selectExpr("id", "total", "base AS score")]
+    directions = [_outgoing(ties, *ends, tasks).persist() for ends in (_SIDES, _SIDES[::-1])]
+    try:
+        # Spark relies on a cached table's partitioning only once it has been computed.
+        for direction in directions:
+            direction.count()
+        for step in range(steps):
+            passed = _cross(reached[-1], directions[step % 2], damping)
+            reached.append(materialize(passed, "scores"))
+    finally:
+        for direction in directions:
+            direction.unpersist()
+
+    parts = [
+        scores.select("id", (F.col("score") * (1 - damping if step < steps else 1)).alias("score"))
+        for step, scores in enumerate(reached)
+    ]
+    return _summed(nodes[0], parts[::2]), _summed(nodes[1], parts[1::2])
+
+
+def _numbered(ties: DataFrame, side: str) -> DataFrame:
+    """Each ``node`` of one side with an ``id``, shorter than its name, and its ``total`` weight."""
+    totals = ties.groupBy(F.col(side).alias("node")).agg(F.sum("weight").alias("total"))
+    return materialize(
+        totals.select("node", F.monotonically_increasing_id().alias("id"), "total"), "nodes"
+    )
+
+
+def _lots() -> Column:
+    return F.floor(F.col("total") / _WEIGHT_PER_LOT) + 1
+
+
+def _outgoing(ties: DataFrame, origin: str, target: str, tasks: int) -> DataFrame:
+    """The ties in one direction, partitioned by the ``id`` and ``lot`` that they start from."""
+    directed = ties.selectExpr(
+        f"{origin}_id AS id",
+        f"{origin}_total AS total",
+        f"{target}_id AS target",
+        f"{target}_total AS target_total",
+        "weight",
+    )
+    lot = F.pmod(F.xxhash64("target"), _lots())
+    return directed.withColumn("lot", lot).drop("total").repartition(tasks, "id", "lot")
+
+
+def _cross(scores: DataFrame, outgoing: DataFrame, damping: float) -> DataFrame:
+    """What the nodes of the other side receive of these scores."""
+    offered = scores.select(
+        "id",
+        F.explode(F.sequence(F.lit(0), _lots() - 1)).alias("lot"),
+        (damping * F.col("score") / F.col("total")).alias("per_weight"),
+    )
+    # Hashing the scores, one row per lot, saves sorting the ties at every step.
+    return (
+        outgoing.join(offered.hint("shuffle_hash"), ["id", "lot"])
+        .groupBy("target", "target_total")
+        .agg(F.sum(F.col("per_weight") * F.col("weight")))
+        .toDF("id", "total", "score")
+    )
+
+
+def _summed(nodes: DataFrame, parts: list[DataFrame]) -> DataFrame:
+    received = stack([nodes.selectExpr("id", "0D AS score"), *parts])
+    scores = received.groupBy("id").agg(F.sum("score").alias("score"))
+    return nodes.join(scores, "id").select("node", "score")

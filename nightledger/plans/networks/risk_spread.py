@@ -7,9 +7,12 @@ from nightledger.operators.graphs.page_rank import spread_scores
 from nightledger.operators.lookups import having_key, lookup
 from nightledger.operators.rows import scalar, stack
 from nightledger.plans import links
+from nightledger.session import tasks_for
 from nightledger.sources.tables import open_tables
 from nightledger.storage.scratch import materialize
 
+_TRANSACTIONS_PER_TASK = 500_000
+
 
 def card_terminal_risk_spread(
     spark: SparkSession, data_dir: str, steps: int = 20, damping: float = 0.85
@@ -20,8 +23,11 @@ def card_terminal_risk_spread(
     ``damping`` of its score in proportion to its transactions; the rest returns to the suspects.
     """
     tables = open_tables(spark, data_dir)
-    used = tables["fct_transactions"].dropna(subset=["card_num", "terminal"]).distinct()
-    ties = used.groupBy("card_num", "terminal").count().toDF("left", "right", "weight")
+    pair, transactions = ["card_num", "terminal"], tables["fct_transactions"]
+    tasks = tasks_for(transactions, _TRANSACTIONS_PER_TASK)
+    # One shuffle serves both to drop the repeats and to count what is left.
+    used = transactions.dropna(subset=pair).repartition(tasks, *pair).distinct()
+    ties = used.groupBy(*pair).count().toDF("left", "right", "weight")
     ties = materialize(ties, "ties")
 
     barred = having_key(links.current_holders(tables), tables["fct_blacklist"], "passport_num")

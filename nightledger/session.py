@@ -7,7 +7,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Name = TypeVar("Name")
 Result = TypeVar("Result")
@@ -64,6 +64,15 @@ def parallel_tasks(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
+    """How many tasks keep the cluster busy and give none more than its share of a stored table.
+
+    Adaptive execution sizes tasks by compressed bytes, which tell little of the memory they need.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * (rows.count() // (cores * rows_per_task) + 1)
+
+
 def run_together(
     spark: SparkSession, steps: Mapping[Name, Callable[[], Result]]
 ) -> dict[Name, Result]:
