@@ -14,9 +14,13 @@ from nightledger.operators.fills import fill_from_later
 from nightledger.operators.sequences import with_neighbours
 from nightledger.operators.time_blocks import spread_over_blocks
 from nightledger.plans import links
+from nightledger.session import tasks_for
 from nightledger.sources.tables import open_tables
 from nightledger.storage.scratch import materialize
 
+# A task holds its uses in four orders at once, which takes about a kilobyte for each.
+USES_PER_TASK = 250_000
+
 
 def amount_guessing_chains(
     spark: SparkSession, data_dir: str, limit: timedelta = GUESSING_LIMIT
@@ -72,18 +76,25 @@ def amount_guessing_chains(
 
 
 def other_city_within_hour(
-    spark: SparkSession, data_dir: str, limit: timedelta = CITY_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    limit: timedelta = CITY_LIMIT,
+    uses_per_task: int = USES_PER_TASK,
 ) -> DataFrame:
     """Find transactions whose card was used in another city less than an hour before or after.
 
     No pairs are formed: a transaction's conflicts are its card's uses within the limit, less those
     in its own city. Uses are first counted per instant and city, so a block of hours holds a
-    bounded number of rows however busy the card is.
+    bounded number of rows however busy the card is. More transactions make more tasks, each with
+    about ``uses_per_task`` at most.
     """
     tables = open_tables(spark, data_dir)
-    located = links.with_city_as_of(links.card_transactions(tables).distinct(), tables)
+    tasks = tasks_for(tables["fct_transactions"], uses_per_task)
+    transactions = links.card_transactions(tables).repartition(tasks, *TRANSACTION_COLUMNS)
+    located = links.with_city_as_of(transactions.distinct(), tables)
     instant = ["card_num", "trans_date", "city"]
     located = materialize(located.where(F.isnotnull("city")).select("trans_id", *instant), "uses")
+    located = located.repartition(tasks, *instant)
     uses = (
         located.groupBy(*instant)
         .agg(F.count("*").alias("uses"))
@@ -108,7 +119,7 @@ def other_city_within_hour(
     nearest = F.least(gap_to_other_city(F.asc), gap_to_other_city(F.desc))
     conflicted = (
         spread_over_blocks(uses, "trans_date", 12 * limit, behind=limit, ahead=limit)
-        .repartition("card_num", "block")
+        .repartition(tasks, "card_num", "block")
         .withColumns(
             {
                 "conflicts": uses_around() - uses_around("city"),
