@@ -102,7 +102,8 @@ def lookup_as_of(rows: DataFrame | Sequenced, periods: DataFrame, key: str, time
     if isinstance(rows, Sequenced):
         paged = rows.lookup(pages, in_period(time))
     else:
-        paged = lookup(rows, pages, key, condition=in_period(time))
+        # With the pages hashed, the rows stream past them. Sorting would hold all of a busy key.
+        paged = lookup(rows, pages.hint("shuffle_hash"), key, condition=in_period(time))
 
     def advance(at: Column, bit: Column) -> Column:
         further = at + F.call_function("shiftleft", F.lit(1), bit)
