@@ -70,6 +70,9 @@ def lookback_writer(
 
     Either stream arrives in order of time, and either may be ahead. Rows of one are kept only as
     long as the other can still bring a partner for them.
+
+    Entries are few, so they are traced to their cards, rather than each use to its passport.
+    Holders are those of ``tables`` when the job starts.
     """
     holders = links.current_holders(tables).select("card_num", "client_id", "passport_num")
     holders = materialize(holders.dropna(), "holders")
@@ -78,9 +81,10 @@ def lookback_writer(
 
     def matches(uses: DataFrame, listings: DataFrame) -> DataFrame:
         columns = ("trans_id", "trans_date", "card_num", "client_id", "passport_num", "entry_dt")
-        return lookup(uses, listings, "passport_num", "inner", close).select(
-            *columns, (used_at < listed_at).alias("before_listing")
-        )
+        cards = materialize(lookup(holders, listings, "passport_num", "inner"), "cards")
+        # A use's repeats share its time, and so its batch: they can be dropped among the matches.
+        found = lookup(uses, cards, "card_num", "inner", close).distinct()
+        return found.select(*columns, (used_at < listed_at).alias("before_listing"))
 
     def match(draft: Draft, batch: DataFrame) -> None:
         arrived_uses = batch.where(used_at.isNotNull()).select(*transactions.columns)
@@ -90,11 +94,15 @@ def lookback_writer(
 
         new_entries = listed.rows.distinct()
         all_entries = with_stored(draft, RECENT_ENTRIES, new_entries)
-        uncovered = [matches(draft[RECENT_USES], new_entries)] if RECENT_USES in draft else []
-        new_uses = lookup(used.rows.distinct(), holders, "card_num", "inner")
-        new_uses = draft.append(RECENT_USES, new_uses, day_of("trans_date"))
-        draft.append(MATCHES, stack([*uncovered, matches(new_uses, all_entries)]))
-
+        found = [matches(used.rows, all_entries)]
+        if RECENT_USES in draft:
+            # Uses that were stored together with their holder are read without.
+            draft.share(RECENT_USES, used.rows.schema, RECENT_USES)
+            found.append(matches(draft[RECENT_USES], new_entries))
+        draft.append(MATCHES, stack(found))
+
+        still_open = used_at + interval(before) > moment(listed.until)
+        draft.append(RECENT_USES, used.rows.where(still_open), day_of("trans_date"))
         draft.detach_days(RECENT_USES, lambda day: listed.until.date() - day > before + DAY)
         still_watched = listed_at + interval(after) > moment(used.until)
         draft.replace(RECENT_ENTRIES, all_entries.where(still_watched))
