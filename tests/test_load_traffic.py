@@ -12,6 +12,9 @@ def test_few_changes_leave_the_history_where_it_is(spark, configure, awkward):
     source, history = ExportedSource(tables), tables[CLIENTS.history]
     changes = source.changes(CLIENTS, SAMPLE_WATERMARK)
     vanished = scd2.vanished_keys(history, source.keys(CLIENTS), CLIENTS)
+    # Few keys that are picked from very many, so that no estimate can tell that they are few.
+    picked = spark.range(1_000_000).where("id % 500000 = 0").selectExpr("string(id)")
+    vanished = vanished.union(picked)
     loaded = scd2.apply_changes(history, changes, vanished, CLIENTS, SAMPLE_RUN_TIME)
     assert not steps_on(loaded, "Exchange", "phone", "effective_from")
     assert steps_on(loaded, "BroadcastExchange", "change_ts")
