@@ -111,8 +111,8 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep running, and load each day as soon as its files are complete."""
-    writer = polling_writer(_batch(spark, args))
-    writer.trigger(processingTime=args.every).start().awaitTermination()
+    with _batch(spark, args).keeping_inputs() as batch:
+        polling_writer(batch).trigger(processingTime=args.every).start().awaitTermination()
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
